@@ -1,0 +1,21 @@
+"""Set operations with explicit bag or set semantics."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def union_rows(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Concatenate two tables by column name, keeping duplicates (UNION ALL)."""
+    return a.unionByName(b)
+
+
+def intersect_rows(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Rows present in both tables, each once (nulls compare equal)."""
+    return a.intersect(b)
+
+
+def distinct_rows(df: DataFrame, num_partitions: int | None = None) -> DataFrame:
+    """Each distinct row once."""
+    out = df.distinct()
+    return out.repartition(num_partitions) if num_partitions else out
