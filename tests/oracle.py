@@ -24,12 +24,14 @@ def norm(v):
         return ("t", v.replace(tzinfo=None).isoformat())
     if isinstance(v, dt.date):
         return ("t", v.isoformat())
+    if hasattr(v, "asDict"):
+        return ("m", tuple(sorted((norm(k), norm(x)) for k, x in v.asDict().items())))
     if isinstance(v, dict):
+        if set(v) == {"key", "value"} and isinstance(v["key"], list):
+            v = dict(zip(v["key"], v["value"]))
         return ("m", tuple(sorted((norm(k), norm(x)) for k, x in v.items())))
     if isinstance(v, (list, tuple)):
         return ("a", tuple(norm(x) for x in v))
-    if hasattr(v, "asDict"):
-        return ("s", tuple(norm(x) for x in v))
     return ("s", str(v))
 
 
