@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# A word is a maximal run of Unicode letters, digits (any script) or apostrophes.
+# A word is a maximal run of Unicode letters (with their combining marks),
+# decimal digits of any script, or apostrophes.
 WORD_PATTERN = r"[\p{L}\p{M}\p{Nd}']+"
 
 
@@ -15,6 +18,12 @@ def space_tokens(c: Column) -> Column:
     return F.filter(F.split(c, " ", -1), lambda t: t != "")
 
 
+@F.pandas_udf(T.StringType())
+def nfc(text: pd.Series) -> pd.Series:
+    """Unicode NFC normalisation (Spark has no built-in for it), per Arrow batch."""
+    return text.str.normalize("NFC")
+
+
 def words(c: Column) -> Column:
-    """Lower-cased words (letters, digits, apostrophes) of NFC-normalised text."""
-    return F.regexp_extract_all(F.lower(c), F.lit(WORD_PATTERN), 0)
+    """Lower-cased, NFC-normalised words: runs of letters, digits, apostrophes."""
+    return F.regexp_extract_all(nfc(F.lower(c)), F.lit(WORD_PATTERN), 0)
