@@ -15,3 +15,12 @@ same code runs on a laptop or a large cluster.  Modules:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python functions that run on executors (pandas UDFs, stateful stream
+# operators, caller merges) are shipped by value, so workers need not have
+# this package installed or on their path.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
