@@ -37,7 +37,8 @@ def write_text(df: DataFrame, path: str, sep: str = "\t") -> str:
 
 def read_text(spark: SparkSession, path: str, schema: T.StructType | str, sep: str = "\t") -> DataFrame:
     """Read lines written by :func:`write_text` back into typed columns."""
-    return (spark.read.schema(schema).options(**_TEXT_OPTIONS).option("sep", sep)
+    options = {k: v for k, v in _TEXT_OPTIONS.items() if k != "emptyValue"}
+    return (spark.read.schema(schema).options(**options).option("sep", sep)
             .option("mode", "FAILFAST").csv(path))
 
 
