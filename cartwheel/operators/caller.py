@@ -58,11 +58,12 @@ def apply_aggregate(df: DataFrame, keys: list[str],
     plus the accumulator fields of ``acc_schema``).  ``merge`` folds the
     accumulator rows of one key into a single accumulator (a dict of fields).
 
-    The merge runs three times: inside each Arrow batch before the shuffle,
-    then per (key, salt) so a hot key's partials are spread over ``fan_in``
-    tasks, then per key over at most ``fan_in`` partials.  The result does not
-    depend on row order or partitioning when ``merge`` is associative and
-    commutative.
+    The merge runs three times: inside each Arrow batch before any shuffle;
+    then after a shuffle on (key, salt), which spreads a hot key's partials
+    over ``fan_in`` tasks; then after a shuffle on the key, over at most
+    ``fan_in`` partials per key.  Each step folds a whole partition in one
+    pandas pass.  The result does not depend on row order or partitioning
+    when ``merge`` is associative and commutative.
     """
     key_fields = [df.schema[k] for k in keys]
     out_schema = T.StructType(key_fields + list(acc_schema.fields))
@@ -72,8 +73,7 @@ def apply_aggregate(df: DataFrame, keys: list[str],
         rows = []
         for key, group in pdf.groupby(keys, sort=False, dropna=False):
             key = key if isinstance(key, tuple) else (key,)
-            acc = merge(group)
-            rows.append({**dict(zip(keys, key)), **acc})
+            rows.append({**dict(zip(keys, key)), **merge(group)})
         return pd.DataFrame(rows, columns=names)
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -81,8 +81,12 @@ def apply_aggregate(df: DataFrame, keys: list[str],
             if len(pdf):
                 yield fold(init(pdf))
 
+    def fold_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = [pdf for pdf in batches if len(pdf)]
+        if parts:
+            yield fold(pd.concat(parts, ignore_index=True)[names])
+
     partials = df.mapInPandas(partial, out_schema)
-    salted = partials.withColumn("_salt", F.pmod(F.xxhash64(*partials.columns), F.lit(fan_in)))
-    level1 = salted.groupBy(*keys, "_salt").applyInPandas(
-        lambda pdf: fold(pdf.drop(columns=["_salt"])), out_schema)
-    return level1.groupBy(*keys).applyInPandas(fold, out_schema)
+    salted = partials.repartition(*keys, F.pmod(F.xxhash64(*partials.columns), F.lit(fan_in)))
+    level1 = salted.mapInPandas(fold_partition, out_schema)
+    return level1.repartition(*keys).mapInPandas(fold_partition, out_schema)
