@@ -8,7 +8,7 @@ reduces them to one row per order or item with the helpers below.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.text import normalize_status
@@ -41,30 +41,30 @@ def order_days(orders: DataFrame) -> DataFrame:
     return orders.select("order_id", F.to_date("order_date").alias("order_day")).distinct()
 
 
+def current_row_struct() -> Column:
+    """The ordering struct of a status row: newest update time, then newest
+    ingest time, then the normalised status and remaining fields."""
+    return F.struct(
+        F.col("updated_at").alias("u"),
+        F.col("ingested_at").alias("i"),
+        normalize_status("status").alias("status"),
+        F.col("order_date").alias("order_date"),
+        F.col("customer_id").alias("customer_id"),
+    )
+
+
 def current_status(orders: DataFrame) -> DataFrame:
     """One current row per order from its status history.
 
     The current row has the newest ``updated_at``; among rows tied on it
     (resent copies) the newest ``ingested_at`` wins.  ``versions`` counts the
-    distinct update times.  A single ``max_by`` over a struct keeps this a
-    hash aggregation with map-side partials, so a hot order or customer never
-    gathers its rows in one task.
+    distinct update times.  Rows are shuffled once on the order id; both the
+    per-(order, update time) step and the per-order step then run inside that
+    partitioning, with no second exchange for the distinct count.
     """
-    rows = orders.select(
-        "order_id",
-        F.struct(
-            F.col("updated_at").alias("u"),
-            F.col("ingested_at").alias("i"),
-            normalize_status("status").alias("status"),
-            F.col("order_date").alias("order_date"),
-            F.col("customer_id").alias("customer_id"),
-        ).alias("r"),
-        "updated_at",
-    )
-    agg = rows.groupBy("order_id").agg(
-        F.max("r").alias("r"),
-        F.count_distinct("updated_at").alias("versions"),
-    )
+    rows = orders.select("order_id", "updated_at", current_row_struct().alias("r")).repartition("order_id")
+    per_time = rows.groupBy("order_id", "updated_at").agg(F.max("r").alias("r"))
+    agg = per_time.groupBy("order_id").agg(F.max("r").alias("r"), F.count(F.lit(1)).alias("versions"))
     return agg.select(
         "order_id",
         F.col("r.order_date").alias("order_date"),

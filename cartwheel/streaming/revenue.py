@@ -1,104 +1,39 @@
 """Daily shop revenue maintained incrementally from the order and item streams.
 
-Both feeds are unioned and grouped by order id into a custom stateful
-operator (``applyInPandasWithState``).  Per order the state holds the days
-seen on its order rows and its distinct items with their subtotals (so
-resent copies never count twice, and items that arrive before their order
-wait in state).  Whenever items can be attributed to a day, the operator
-emits a delta (day, subtotal sum, item count).  Each micro-batch's deltas are summed per day
-and merged into a stored daily table exactly once per epoch.
-
-Nothing is dropped for lateness: an item arriving weeks after its order, or
-before it, still counts.  State grows with the number of orders; on a cluster
-use the RocksDB state store provider so it lives on local disk with
-incremental checkpoints.
+Built from Spark's own stateful streaming operators, all JVM-side:
+
+* item copies are removed by streaming de-duplication on ``item_id``;
+* order status rows are reduced to distinct (order id, order day) pairs;
+* a stream-stream inner join on the order id pairs each item with each day of
+  its order exactly once, whichever side arrives first and however late;
+* every micro-batch's pairs are summed per day and merged into a stored daily
+  table exactly once per epoch.
+
+Nothing is dropped for lateness, so the de-duplication and join state keep
+every key; on a cluster use the RocksDB state store provider so the state
+lives on local disk with incremental checkpoints.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from decimal import Decimal
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cartwheel.operators.tables import SnapshotTable
-from cartwheel.schemas import MONEY, MONEY_SUM
+from cartwheel.schemas import MONEY_SUM
 from cartwheel.streaming.sinks import idempotent_batch_writer
 
-DELTA_SCHEMA = T.StructType([
-    T.StructField("order_day", T.DateType()),
-    T.StructField("total", T.DecimalType(38, 4)),
-    T.StructField("items", T.LongType()),
-])
-STATE_SCHEMA = T.StructType([
-    T.StructField("days", T.ArrayType(T.DateType())),
-    T.StructField("item_ids", T.ArrayType(T.LongType())),
-    T.StructField("subtotals", T.ArrayType(MONEY)),
-])
-EVENT_SCHEMA = "order_id bigint, order_day date, item_id bigint, subtotal decimal(19,4)"
-
-
-def revenue_events(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Orders and items as one stream of (order_id, order_day | item_id, subtotal)."""
-    o = orders.select("order_id", F.to_date("order_date").alias("order_day"),
-                      F.lit(None).cast("bigint").alias("item_id"), F.lit(None).cast(MONEY).alias("subtotal"))
-    i = items.select("order_id", F.lit(None).cast("date").alias("order_day"), "item_id", "subtotal")
-    return o.unionByName(i)
-
-
-def _contribution(day, subtotals: list) -> dict:
-    present = [x for x in subtotals if x is not None]
-    return {"order_day": day, "total": sum(present, Decimal(0)) if present else None, "items": len(subtotals)}
-
-
-def _attribute(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per order: attribute every distinct item to every day the order has.
-
-    New items count on the days already known; a newly seen day receives all
-    items of the order so far.  Item ids already counted are ignored, so
-    resent copies never count twice, in whatever batch they arrive.
-    """
-    if state.exists:
-        days, ids, subs = state.get
-        days = list(days or [])
-        items = dict(zip(ids or [], subs or []))
-    else:
-        days, items = [], {}
-    new_days, new_items = [], {}
-    for pdf in batches:
-        for day in pdf["order_day"].dropna().unique():
-            if day not in days and day not in new_days:
-                new_days.append(day)
-        rows = pdf[pdf["item_id"].notna()]
-        for item_id, subtotal in zip(rows["item_id"].astype("int64"), rows["subtotal"]):
-            item_id = int(item_id)
-            if item_id not in items and item_id not in new_items:
-                new_items[item_id] = None if pd.isna(subtotal) else Decimal(subtotal)
-    out = []
-    if new_items:
-        out += [_contribution(day, list(new_items.values())) for day in days]
-    items.update(new_items)
-    if items:
-        out += [_contribution(day, list(items.values())) for day in new_days]
-    days += new_days
-    state.update((days, list(items.keys()), list(items.values())))
-    if out:
-        yield pd.DataFrame(out, columns=["order_day", "total", "items"])
-
 
-def revenue_deltas(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Stream of per-order revenue deltas attributed to order days."""
-    events = revenue_events(orders, items)
-    return events.groupBy("order_id").applyInPandasWithState(
-        _attribute, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+def revenue_pairs(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Stream of (order_day, item_id, subtotal): each distinct item once per day of its order."""
+    days = orders.select("order_id", F.to_date("order_date").alias("order_day")).dropDuplicates(
+        ["order_id", "order_day"])
+    once = items.select("item_id", "order_id", "subtotal").dropDuplicates(["item_id"])
+    return once.join(days, "order_id").select("order_day", "item_id", "subtotal")
 
 
-def _merge_deltas(table: SnapshotTable, batch: DataFrame, tag: str) -> None:
-    deltas = batch.groupBy("order_day").agg(F.sum("total").alias("d_total"), F.sum("items").alias("d_items"))
+def _merge_pairs(table: SnapshotTable, batch: DataFrame, tag: str) -> None:
+    deltas = batch.groupBy("order_day").agg(F.sum("subtotal").alias("d_total"), F.count(F.lit(1)).alias("d_items"))
     current = table.current()
     if current is None:
         merged = deltas.select("order_day", F.col("d_total").cast(MONEY_SUM).alias("total"),
@@ -120,8 +55,8 @@ def start_daily_revenue_stream(spark: SparkSession, orders: DataFrame, items: Da
     columns.  Progress and operator state live in ``checkpoint``; results are
     in the snapshot table at ``table_path``.
     """
-    writer = idempotent_batch_writer(spark, table_path, _merge_deltas)
-    stream = revenue_deltas(orders, items).writeStream.foreachBatch(writer).option(
+    writer = idempotent_batch_writer(spark, table_path, _merge_pairs)
+    stream = revenue_pairs(orders, items).writeStream.foreachBatch(writer).option(
         "checkpointLocation", checkpoint).outputMode("append")
     stream = stream.trigger(availableNow=True) if available_now else stream
     return stream.start()

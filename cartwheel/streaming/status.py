@@ -1,24 +1,21 @@
 """Current order status kept up to date from the stream of status rows.
 
-A stateful operator per order id keeps the newest row seen (by update time,
-then ingest time) and the set of distinct update times, and emits the
-current row whenever it changes.  Late rows older than the stored status are
-absorbed into the version count but never replace it.  Emitted rows are
-upserted into a stored table keyed by order id, exactly once per epoch.
+A streaming aggregation per order id keeps, in Spark's state store, the
+newest row seen (by update time, then ingest time) and the set of distinct
+update times.  In update mode each micro-batch emits the orders whose
+aggregate changed; those rows are upserted into a stored table keyed by order
+id exactly once per epoch.  A late row older than the stored status adds to
+the version count but never replaces the status.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from cartwheel.functions.text import normalize_status
 from cartwheel.operators.tables import SnapshotTable
+from cartwheel.plans.shop import current_row_struct
 from cartwheel.streaming.sinks import idempotent_batch_writer
 
 CURRENT_SCHEMA = T.StructType([
@@ -29,57 +26,22 @@ CURRENT_SCHEMA = T.StructType([
     T.StructField("updated_at", T.TimestampNTZType()),
     T.StructField("versions", T.LongType()),
 ])
-STATE_SCHEMA = T.StructType([
-    T.StructField("order_date", T.TimestampNTZType()),
-    T.StructField("customer_id", T.LongType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("updated_at", T.TimestampNTZType()),
-    T.StructField("ingested_at", T.TimestampNTZType()),
-    T.StructField("update_times", T.ArrayType(T.TimestampNTZType())),
-])
-
-
-def _rank(row: tuple) -> tuple:
-    """Ordering of candidate rows: update time, ingest time, then the remaining
-    fields with nulls lowest (the same order as the batch job's struct max)."""
-    updated_at, ingested_at, status, order_date, customer_id = row
-    return tuple((v is not None, v) if v is not None else (False, 0) for v in
-                 (updated_at, ingested_at, status, order_date, customer_id))
-
-
-def _track(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    best = None
-    times: set = set()
-    if state.exists:
-        order_date, customer_id, status, updated_at, ingested_at, update_times = state.get
-        best = (updated_at, ingested_at, status, order_date, customer_id)
-        times = set(update_times or [])
-    before = (best, len(times))
-    for pdf in batches:
-        for r in pdf.itertuples(index=False):
-            cand = (r.updated_at.to_pydatetime(), r.ingested_at.to_pydatetime(),
-                    None if pd.isna(r.status) else r.status,
-                    r.order_date.to_pydatetime(), None if pd.isna(r.customer_id) else int(r.customer_id))
-            times.add(cand[0])
-            if best is None or _rank(cand) > _rank(best):
-                best = cand
-    updated_at, ingested_at, status, order_date, customer_id = best
-    state.update((order_date, customer_id, status, updated_at, ingested_at, sorted(times)))
-    if (best, len(times)) != before:
-        yield pd.DataFrame([{"order_id": key[0], "order_date": order_date, "customer_id": customer_id,
-                             "status": status, "updated_at": updated_at, "versions": len(times)}])
 
 
 def current_status_changes(orders: DataFrame) -> DataFrame:
-    """Stream of changed current rows per order id."""
-    rows = orders.select("order_id", "order_date", "customer_id", normalize_status("status").alias("status"),
-                         "updated_at", "ingested_at")
-    return rows.groupBy("order_id").applyInPandasWithState(
-        _track, CURRENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    """Stream of changed current rows per order id (update output mode)."""
+    agg = orders.groupBy("order_id").agg(
+        F.max(current_row_struct()).alias("r"),
+        F.collect_set("updated_at").alias("times"))
+    return agg.select(
+        "order_id", F.col("r.order_date").alias("order_date"), F.col("r.customer_id").alias("customer_id"),
+        F.col("r.status").alias("status"), F.col("r.u").alias("updated_at"),
+        F.size("times").cast("bigint").alias("versions"))
 
 
 def _upsert(table: SnapshotTable, batch: DataFrame, tag: str) -> None:
-    # The operator emits at most one row per order per micro-batch.
+    # Update mode emits each changed order once per micro-batch, with its full
+    # aggregate, so the incoming row always wins.
     table.upsert(batch, ["order_id"], batch=tag)
 
 
@@ -88,7 +50,7 @@ def start_status_upsert_stream(spark: SparkSession, orders: DataFrame, table_pat
     """Start the status upsert query over the streaming ``orders`` DataFrame."""
     writer = idempotent_batch_writer(spark, table_path, _upsert)
     stream = current_status_changes(orders).writeStream.foreachBatch(writer).option(
-        "checkpointLocation", checkpoint).outputMode("append")
+        "checkpointLocation", checkpoint).outputMode("update")
     stream = stream.trigger(availableNow=True) if available_now else stream
     return stream.start()
 
