@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 
 
 def _maybe_repartition(df: DataFrame, keys: list[str], num_partitions: int | None) -> DataFrame:
+    """Spread an aggregated result over ``num_partitions`` partitions by key.
+
+    Applied after the aggregation, so partial (map-side) merging still happens
+    and only one row per key is moved again.
+    """
     return df.repartition(num_partitions, *keys) if num_partitions else df
 
 
@@ -29,8 +34,7 @@ def reduce_by_key(df: DataFrame, keys: list[str], value: str, op: str = "sum",
         "bit_and": F.bit_and, "bit_or": F.bit_or, "bit_xor": F.bit_xor,
         "bool_and": F.bool_and, "bool_or": F.bool_or,
     }
-    return _maybe_repartition(df, keys, num_partitions).groupBy(*keys).agg(
-        fns[op](value).alias(alias or value))
+    return _maybe_repartition(df.groupBy(*keys).agg(fns[op](value).alias(alias or value)), keys, num_partitions)
 
 
 def count_by_key(df: DataFrame, keys: list[str], alias: str = "n") -> DataFrame:
@@ -47,8 +51,8 @@ def aggregate_by_key(df: DataFrame, keys: list[str], zero: Mapping[str, Column],
     those parts to output columns (e.g. an average).  This is the declarative
     form of a fold with a sequence and a combine step.
     """
-    acc = _maybe_repartition(df, keys, num_partitions).groupBy(*keys).agg(
-        *[expr.alias(name) for name, expr in zero.items()])
+    acc = _maybe_repartition(df.groupBy(*keys).agg(*[expr.alias(name) for name, expr in zero.items()]),
+                             keys, num_partitions)
     parts = {name: F.col(name) for name in zero}
     return acc.select(*keys, *finish(parts))
 
@@ -61,8 +65,8 @@ def group_by_key(df: DataFrame, keys: list[str], value: str, alias: str | None =
     :func:`reduce_by_key` or :func:`aggregate_by_key` when only a summary is
     needed.  Values are wrapped in a struct so nulls survive ``collect_list``.
     """
-    grouped = _maybe_repartition(df, keys, num_partitions).groupBy(*keys).agg(
-        F.sort_array(F.collect_list(F.struct(F.col(value).alias("v")))).alias("_vs"))
+    grouped = _maybe_repartition(df.groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.struct(F.col(value).alias("v")))).alias("_vs")), keys, num_partitions)
     return grouped.select(*keys, F.transform("_vs", lambda s: s["v"]).alias(alias or value))
 
 

@@ -26,14 +26,15 @@ def items_once(items: DataFrame, *cols: str) -> DataFrame:
 
 
 def items_once_by_order(items: DataFrame, *cols: str) -> DataFrame:
-    """Like :func:`items_once`, but hash-partitioned on ``order_id``.
+    """Like :func:`items_once`, keeping ``order_id`` for per-order work.
 
-    Copies share their order id, so de-duplicating on (order_id, item_id)
-    after one shuffle on ``order_id`` is exact, and the result is already
-    partitioned for a join or aggregation on the order id (no second shuffle).
+    De-duplication runs partially on the map side before the shuffle, so even
+    a very large group of resent copies of one item is reduced to one row per
+    task before it moves; the following per-order aggregation shuffles only
+    those reduced rows.
     """
     wanted = ["order_id", "item_id"] + [c for c in cols if c not in ("order_id", "item_id")]
-    return items.select(*wanted).repartition("order_id").dropDuplicates(["order_id", "item_id"])
+    return items.select(*wanted).dropDuplicates(["order_id", "item_id"])
 
 
 def order_days(orders: DataFrame) -> DataFrame:
@@ -58,11 +59,11 @@ def current_status(orders: DataFrame) -> DataFrame:
 
     The current row has the newest ``updated_at``; among rows tied on it
     (resent copies) the newest ``ingested_at`` wins.  ``versions`` counts the
-    distinct update times.  Rows are shuffled once on the order id; both the
-    per-(order, update time) step and the per-order step then run inside that
-    partitioning, with no second exchange for the distinct count.
+    distinct update times.  Both steps aggregate partially before their
+    shuffle: resent copies collapse per (order, update time) on the map side,
+    then one row per update time and order moves to the per-order step.
     """
-    rows = orders.select("order_id", "updated_at", current_row_struct().alias("r")).repartition("order_id")
+    rows = orders.select("order_id", "updated_at", current_row_struct().alias("r"))
     per_time = rows.groupBy("order_id", "updated_at").agg(F.max("r").alias("r"))
     agg = per_time.groupBy("order_id").agg(F.max("r").alias("r"), F.count(F.lit(1)).alias("versions"))
     return agg.select(

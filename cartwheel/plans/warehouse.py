@@ -154,7 +154,7 @@ def fact_incremental_load(spark: SparkSession, facts: DataFrame, table_path: str
 def order_margin(facts: DataFrame) -> DataFrame:
     """Per web order: distinct lines, amount, cost and margin."""
     lines = (facts.select("order_number", "line_number", "sales_amount", "product_cost")
-             .repartition("order_number").dropDuplicates(FACT_KEY))
+             .dropDuplicates(FACT_KEY))
     agg = lines.groupBy("order_number").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("sales_amount").cast(MONEY_SUM).alias("amount"),
