@@ -133,8 +133,8 @@ def late_item_report(orders: DataFrame, items: DataFrame) -> DataFrame:
     the order time, and the largest delay in whole hours."""
     order_times = orders.select("order_id", "order_date").distinct()
     once = items_once_by_order(items, "ingested_at")
-    delay = (F.unix_micros(F.col("ingested_at").cast("timestamp"))
-             - F.unix_micros(F.col("order_date").cast("timestamp")))
+    # Wall-clock difference of two zone-less timestamps (no session-zone shifts).
+    delay = F.timestamp_diff("MICROSECOND", F.col("order_date"), F.col("ingested_at"))
     hour = F.lit(3_600_000_000)
     joined = once.join(order_times, "order_id").select(
         F.to_date("order_date").alias("order_day"), delay.alias("delay_us"))

@@ -90,3 +90,17 @@ def test_join_pairs_nests_both_sides(spark):
     right = spark.createDataFrame([(1, 10), (1, 11), (None, 0)], "k int, r int")
     rows = join_pairs(left, right, "k").collect()
     assert sorted((r["k"], r["left"]["l"], r["right"]["r"]) for r in rows) == [(1, "a", 10), (1, "a", 11)]
+
+
+def test_timestamp_parsing_ignores_session_zone(spark):
+    from cartwheel.functions.parsing import parse_timestamp
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = spark.createDataFrame([("2023-03-12 02:30:00",), ("2023-02-30 10:00:00",), ("2023-3-12 02:30:00",)],
+                                   "s string")
+        got = [r[0] for r in df.select(parse_timestamp("s").cast("string")).collect()]
+        assert got == ["2023-03-12 02:30:00", None, None]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
