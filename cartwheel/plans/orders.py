@@ -14,7 +14,7 @@ from cartwheel.operators.sampling import hash_sample, sample_with_replacement
 from cartwheel.operators.tables import SnapshotTable
 from cartwheel.plans.datasets import dataset_dir
 from cartwheel.plans.revenue import _per_order
-from cartwheel.plans.shop import current_status, items_once
+from cartwheel.plans.shop import current_row_struct, current_status, items_once
 from cartwheel.schemas import MONEY_SUM
 from cartwheel.sources.tables import Tables
 
@@ -179,6 +179,25 @@ def order_item_nested(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def status_transition_counts(orders: DataFrame) -> DataFrame:
+    """How orders move between statuses: counts of consecutive status changes.
+
+    Each order's history is first reduced to one row per distinct update time
+    (the current-row rule among resent copies), with partial aggregation
+    before the shuffle.  Consecutive update times whose statuses differ form a
+    transition (null statuses included).  Per (from, to): transitions and
+    distinct orders making it.
+    """
+    per_time = (orders.select("order_id", "updated_at", current_row_struct().alias("r"))
+                .groupBy("order_id", "updated_at").agg(F.max("r").alias("r")))
+    w = Window.partitionBy("order_id").orderBy("updated_at")
+    steps = per_time.select("order_id", F.lag("r.status").over(w).alias("from_status"),
+                            F.col("r.status").alias("to_status"), F.row_number().over(w).alias("k"))
+    moves = steps.where((F.col("k") > 1) & ~F.col("from_status").eqNullSafe(F.col("to_status")))
+    return moves.groupBy("from_status", "to_status").agg(
+        F.count(F.lit(1)).alias("transitions"), F.count_distinct("order_id").alias("orders"))
+
+
 # --- jobs -------------------------------------------------------------------------
 
 def current_order_status_job(spark: SparkSession, base: str) -> DataFrame:
@@ -237,6 +256,10 @@ def sample_items_with_replacement_job(spark: SparkSession, base: str) -> DataFra
     return sample_items_with_replacement(Tables(spark, base).retail_order_items)
 
 
+def status_transition_counts_job(spark: SparkSession, base: str) -> DataFrame:
+    return status_transition_counts(Tables(spark, base).retail_orders)
+
+
 def order_item_nested_job(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return order_item_nested(t.retail_orders, t.retail_order_items)
@@ -335,3 +358,16 @@ SELECT c.order_id, i.item_id,
                    price := i.price) AS item
 FROM {_CURRENT} c JOIN (SELECT DISTINCT * FROM retail_order_items) i ON c.order_id = i.order_id
 """
+
+STATUS_TRANSITION_COUNTS_SQL = f"""
+WITH t AS (
+  SELECT order_id, updated_at, status FROM (
+    SELECT order_id, updated_at, upper({_TRIM.format(c='status')}) AS status,
+           ROW_NUMBER() OVER (PARTITION BY order_id, updated_at ORDER BY ingested_at DESC,
+                              upper({_TRIM.format(c='status')}) DESC, order_date DESC, customer_id DESC) AS rn
+    FROM retail_orders) WHERE rn = 1),
+s AS (SELECT order_id, LAG(status) OVER (PARTITION BY order_id ORDER BY updated_at) AS from_status,
+             status AS to_status, ROW_NUMBER() OVER (PARTITION BY order_id ORDER BY updated_at) AS k FROM t)
+SELECT from_status, to_status, COUNT(*) AS transitions, COUNT(DISTINCT order_id) AS orders
+FROM s WHERE k > 1 AND from_status IS DISTINCT FROM to_status GROUP BY 1, 2
+"""

@@ -200,6 +200,26 @@ def average_item_value(items: DataFrame) -> DataFrame:
     )
 
 
+def discount_by_month(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per order month: matched items, items sold below full price and the
+    discount given (quantity times price minus subtotal over those items).
+
+    Items with a null subtotal count as items but never as discounted.
+    """
+    months = orders.select("order_id", F.date_format("order_date", "yyyy-MM").alias("month")).distinct()
+    full = F.col("quantity") * F.col("price")
+    once = items_once_by_order(items, "quantity", "subtotal", "price")
+    per_order = once.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.count(F.when(F.col("subtotal") < full, 1)).alias("discounted"),
+        F.sum(F.when(F.col("subtotal") < full, full - F.col("subtotal"))).alias("discount"))
+    joined = per_order.join(months, "order_id")
+    return joined.groupBy("month").agg(
+        F.sum("items").cast("bigint").alias("items"),
+        F.sum("discounted").cast("bigint").alias("discounted_items"),
+        F.coalesce(F.sum("discount"), F.lit(0)).cast(MONEY_SUM).alias("discount"))
+
+
 # --- jobs over a dataset folder -------------------------------------------------
 
 def daily_revenue_job(spark: SparkSession, base: str) -> DataFrame:
@@ -250,6 +270,11 @@ def item_units_job(spark: SparkSession, base: str) -> DataFrame:
     return item_units(Tables(spark, base).retail_order_items)
 
 
+def discount_by_month_job(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return discount_by_month(t.retail_orders, t.retail_order_items)
+
+
 def average_item_value_job(spark: SparkSession, base: str) -> DataFrame:
     return average_item_value(Tables(spark, base).retail_order_items)
 
@@ -348,3 +373,14 @@ SELECT product_id, COUNT(subtotal) AS n, CAST(SUM(subtotal) AS DECIMAL(29,4)) AS
                  // (2 * COUNT(subtotal)) AS DECIMAL(29,0)) * 0.0001 AS DECIMAL(29,4)) AS average
 FROM {_ITEMS_ONCE} WHERE subtotal IS NOT NULL GROUP BY product_id
 """
+
+DISCOUNT_BY_MONTH_SQL = f"""
+SELECT m.month, COUNT(*) AS items,
+       COUNT(*) FILTER (WHERE i.subtotal < i.quantity * i.price) AS discounted_items,
+       CAST(COALESCE(SUM(i.quantity * i.price - i.subtotal) FILTER (WHERE i.subtotal < i.quantity * i.price), 0)
+            AS DECIMAL(29,4)) AS discount
+FROM {_ITEMS_ONCE} i
+JOIN (SELECT DISTINCT order_id, strftime(order_date, '%Y-%m') AS month FROM retail_orders) m
+  ON i.order_id = m.order_id
+GROUP BY m.month
+"""

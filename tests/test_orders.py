@@ -44,3 +44,10 @@ def test_sample_with_replacement_is_seeded_and_near_fraction(spark, sf_dir):
     n = a.count()
     # Poisson(0.1) per row: mean 0.1 * total, sd sqrt(0.1 * total).
     assert abs(n - 0.1 * total) < 5 * (0.1 * total) ** 0.5
+
+
+@pytest.mark.parametrize("base_fixture,duck_fixture", [("sf_dir", "duck"), ("odd_dir", "duck_odd")])
+def test_status_transition_counts(request, spark, base_fixture, duck_fixture):
+    base = request.getfixturevalue(base_fixture)
+    con = request.getfixturevalue(duck_fixture)
+    assert_same(orders.status_transition_counts_job(spark, base), con, orders.STATUS_TRANSITION_COUNTS_SQL)

@@ -26,3 +26,10 @@ def test_matches_reference_sql(spark, sf_dir, duck, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, duck_odd, job, sql):
     assert_same(job(spark, odd_dir), duck_odd, sql)
+
+
+@pytest.mark.parametrize("base_fixture,duck_fixture", [("sf_dir", "duck"), ("odd_dir", "duck_odd")])
+def test_discount_by_month(request, spark, base_fixture, duck_fixture):
+    base = request.getfixturevalue(base_fixture)
+    con = request.getfixturevalue(duck_fixture)
+    assert_same(revenue.discount_by_month_job(spark, base), con, revenue.DISCOUNT_BY_MONTH_SQL)
