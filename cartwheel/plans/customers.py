@@ -194,7 +194,7 @@ def customer_product_lists_job(spark: SparkSession, base: str) -> DataFrame:
     return customer_product_lists(Tables(spark, base).order_facts)
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------------
+# --- result SQL (DuckDB) ------------------------------------------------------------
 
 CUSTOMER_TOTALS_SQL = """
 SELECT customer_id, CAST(SUM(product_cost) AS DECIMAL(29,4)) AS total FROM order_facts GROUP BY customer_id

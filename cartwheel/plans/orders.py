@@ -265,7 +265,7 @@ def order_item_nested_job(spark: SparkSession, base: str) -> DataFrame:
     return order_item_nested(t.retail_orders, t.retail_order_items)
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------------
+# --- result SQL (DuckDB) ------------------------------------------------------------
 
 _TRIM = "regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
 _CURRENT = f"""

@@ -279,7 +279,7 @@ def average_item_value_job(spark: SparkSession, base: str) -> DataFrame:
     return average_item_value(Tables(spark, base).retail_order_items)
 
 
-# --- reference SQL (DuckDB) stating what each report returns --------------------
+# --- result SQL (DuckDB) stating what each report returns ------------------------
 
 _ITEMS_ONCE = "(SELECT DISTINCT * FROM retail_order_items)"
 _DAYS = "(SELECT DISTINCT order_id, CAST(order_date AS DATE) AS order_day FROM retail_orders)"

@@ -293,7 +293,7 @@ def all_sales_lines_job(spark: SparkSession, base: str) -> DataFrame:
     return all_sales_lines(t.order_facts, t.retail_order_items)
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------------
+# --- result SQL (DuckDB) ------------------------------------------------------------
 
 _LABELS = """(SELECT p.product_id, c.category_name FROM product_dim p
   JOIN subcategory_dim s ON p.subcategory_id = s.subcategory_id JOIN category_dim c ON s.category_id = c.category_id)"""

@@ -50,7 +50,7 @@ def word_count_normalized_job(spark: SparkSession, base: str) -> DataFrame:
     return word_count_normalized(Tables(spark, base).comment_lines)
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------------
+# --- result SQL (DuckDB) ------------------------------------------------------------
 
 COMMENT_TOKENS_SQL = """
 SELECT file_name, line_no,

@@ -1,5 +1,7 @@
 """Generic operators on rows the tests build, including odd rows."""
 
+from pyspark.sql import functions as F
+
 from cartwheel.operators import keyed, row_ids, sampling, setops
 from cartwheel.operators.joins import broadcast_if_small, join_pairs
 
@@ -18,8 +20,7 @@ def test_reduce_count_fold_and_group(spark):
     counts = {r["key"]: r["n"] for r in keyed.count_by_key(df, ["key"]).collect()}
     assert counts["A"] == 5 and counts["H"] == 500
     avg = keyed.aggregate_by_key(
-        df, ["key"], {"s": __import__("pyspark.sql.functions", fromlist=["sum"]).sum("value"),
-                      "n": __import__("pyspark.sql.functions", fromlist=["count"]).count("value")},
+        df, ["key"], {"s": F.sum("value"), "n": F.count("value")},
         lambda acc: [(acc["s"] / acc["n"]).alias("avg")])
     assert {r["key"]: r["avg"] for r in avg.collect()}["B"] == 4.5
     groups = {r["key"]: r["value"] for r in keyed.group_by_key(df, ["key"], "value").collect()}
