@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.functions.tokens import space_tokens, words
+from cartwheel.functions.tokens import WORD_PATTERN, space_tokens, words
 from cartwheel.sources.tables import Tables
 
 
@@ -26,13 +26,27 @@ def word_count(lines: DataFrame) -> DataFrame:
     return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
+def _line_words(lines: DataFrame) -> DataFrame:
+    """(file_name, line_no, word) for every normalised word of every line.
+
+    ASCII text is already in NFC form, so only lines with other characters go
+    through the Python normaliser; the rest stay in the JVM.
+    """
+    ascii_only = F.col("text").rlike(r"^[\x00-\x7F]*$")
+    plain = lines.where(ascii_only).select(
+        "file_name", "line_no",
+        F.explode(F.regexp_extract_all(F.lower("text"), F.lit(WORD_PATTERN), 0)).alias("word"))
+    other = lines.where(~ascii_only).select("file_name", "line_no", F.explode(words(F.col("text"))).alias("word"))
+    return plain.unionByName(other)
+
+
 def word_count_normalized(lines: DataFrame) -> DataFrame:
     """Occurrences and distinct lines of each normalised word.
 
     Counts are first taken per (word, line), so the second aggregation sees
     one row per line a word occurs in and needs no distinct-count machinery.
     """
-    exploded = lines.select("file_name", "line_no", F.explode(words(F.col("text"))).alias("word"))
+    exploded = _line_words(lines)
     per_line = exploded.groupBy("word", "file_name", "line_no").agg(F.count(F.lit(1)).alias("n"))
     return per_line.groupBy("word").agg(
         F.sum("n").cast("bigint").alias("n"), F.count(F.lit(1)).alias("lines"))
