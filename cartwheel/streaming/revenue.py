@@ -9,9 +9,11 @@ Built from Spark's own stateful streaming operators, all JVM-side:
 * every micro-batch's pairs are summed per day and merged into a stored daily
   table exactly once per epoch.
 
-Nothing is dropped for lateness, so the de-duplication and join state keep
-every key; on a cluster use the RocksDB state store provider so the state
-lives on local disk with incremental checkpoints.
+By default nothing is dropped for lateness, so the de-duplication and join
+state keep every key; on a cluster use the RocksDB state store provider so
+the state lives on local disk with incremental checkpoints.  A ``retention``
+window bounds the state to that span of ingest time instead, for feeds whose
+lateness is known to be bounded.
 """
 
 from __future__ import annotations
@@ -24,12 +26,30 @@ from cartwheel.schemas import MONEY_SUM
 from cartwheel.streaming.sinks import idempotent_batch_writer
 
 
-def revenue_pairs(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Stream of (order_day, item_id, subtotal): each distinct item once per day of its order."""
-    days = orders.select("order_id", F.to_date("order_date").alias("order_day")).dropDuplicates(
-        ["order_id", "order_day"])
-    once = items.select("item_id", "order_id", "subtotal").dropDuplicates(["item_id"])
-    return once.join(days, "order_id").select("order_day", "item_id", "subtotal")
+def revenue_pairs(orders: DataFrame, items: DataFrame, retention: str | None = None) -> DataFrame:
+    """Stream of (order_day, item_id, subtotal): each distinct item once per day of its order.
+
+    Without ``retention`` every order and item stays in state, so any late row
+    still counts.  With ``retention`` (e.g. ``"60 days"``), state is bounded:
+    copies are de-duplicated within that window of ingest time, and an item
+    is joined to its order only if the two arrived within ``retention`` of
+    each other; rows outside the window are not counted.
+    """
+    if retention is None:
+        days = orders.select("order_id", F.to_date("order_date").alias("order_day")).dropDuplicates(
+            ["order_id", "order_day"])
+        once = items.select("item_id", "order_id", "subtotal").dropDuplicates(["item_id"])
+        return once.join(days, "order_id").select("order_day", "item_id", "subtotal")
+    days = (orders.select("order_id", F.to_date("order_date").alias("order_day"),
+                          F.col("ingested_at").cast("timestamp").alias("o_at"))
+            .withWatermark("o_at", retention).dropDuplicatesWithinWatermark(["order_id", "order_day"]))
+    once = (items.select(F.col("order_id").alias("i_order_id"), "item_id", "subtotal",
+                         F.col("ingested_at").cast("timestamp").alias("i_at"))
+            .withWatermark("i_at", retention).dropDuplicatesWithinWatermark(["item_id"]))
+    window = F.expr(f"INTERVAL {retention}")
+    cond = ((F.col("i_order_id") == F.col("order_id"))
+            & F.col("i_at").between(F.col("o_at") - window, F.col("o_at") + window))
+    return once.join(days, cond).select("order_day", "item_id", "subtotal")
 
 
 def _merge_pairs(table: SnapshotTable, batch: DataFrame, tag: str) -> None:
@@ -48,7 +68,7 @@ def _merge_pairs(table: SnapshotTable, batch: DataFrame, tag: str) -> None:
 
 
 def start_daily_revenue_stream(spark: SparkSession, orders: DataFrame, items: DataFrame, table_path: str,
-                               checkpoint: str, available_now: bool = True):
+                               checkpoint: str, available_now: bool = True, retention: str | None = None):
     """Start the incremental daily revenue query; returns the StreamingQuery.
 
     ``orders`` and ``items`` are streaming DataFrames with the shop tables'
@@ -56,7 +76,7 @@ def start_daily_revenue_stream(spark: SparkSession, orders: DataFrame, items: Da
     in the snapshot table at ``table_path``.
     """
     writer = idempotent_batch_writer(spark, table_path, _merge_pairs)
-    stream = revenue_pairs(orders, items).writeStream.foreachBatch(writer).option(
+    stream = revenue_pairs(orders, items, retention).writeStream.foreachBatch(writer).option(
         "checkpointLocation", checkpoint).outputMode("append")
     stream = stream.trigger(availableNow=True) if available_now else stream
     return stream.start()
