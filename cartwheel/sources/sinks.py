@@ -21,17 +21,22 @@ _TEXT_OPTIONS = {
     "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
+# Zone-less timestamps are written with microseconds unless a caller asks for
+# a shorter pattern; reading accepts both.
+FULL_TIMESTAMP = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+READ_TIMESTAMP = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
 
-def write_text(df: DataFrame, path: str, sep: str = "\t") -> str:
+def write_text(df: DataFrame, path: str, sep: str = "\t", timestamp_format: str = FULL_TIMESTAMP) -> str:
     """Write one text line per row with real field values; fail if ``path`` exists.
 
     Fields are separated by ``sep``; a field containing the separator or a
-    quote is quoted; null is written as ``\\N``; spaces are kept as they are.
+    quote is quoted; null is written as ``\\N``; spaces are kept as they are;
+    zone-less timestamps use ``timestamp_format``.
     """
-    df.write.mode("errorifexists").options(**_TEXT_OPTIONS).option("sep", sep).csv(path)
+    (df.write.mode("errorifexists").options(**_TEXT_OPTIONS).option("sep", sep)
+     .option("timestampNTZFormat", timestamp_format).csv(path))
     return path
 
 
@@ -39,12 +44,12 @@ def read_text(spark: SparkSession, path: str, schema: T.StructType | str, sep: s
     """Read lines written by :func:`write_text` back into typed columns."""
     options = {k: v for k, v in _TEXT_OPTIONS.items() if k != "emptyValue"}
     return (spark.read.schema(schema).options(**options).option("sep", sep)
-            .option("mode", "FAILFAST").csv(path))
+            .option("timestampNTZFormat", READ_TIMESTAMP).option("mode", "FAILFAST").csv(path))
 
 
-def write_tsv(df: DataFrame, path: str) -> str:
+def write_tsv(df: DataFrame, path: str, timestamp_format: str = FULL_TIMESTAMP) -> str:
     """Write ``key<TAB>value`` lines without a header; fail if ``path`` exists."""
-    return write_text(df, path, sep="\t")
+    return write_text(df, path, sep="\t", timestamp_format=timestamp_format)
 
 
 def write_parquet(df: DataFrame, path: str) -> str:

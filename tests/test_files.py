@@ -100,3 +100,16 @@ def test_partition_summaries_cover_every_row(spark, sf_dir):
         assert sorted(r["partition_id"] for r in rows) == list(range(n))
         assert sum(r["rows"] for r in rows) == items.count()
         assert sum(r["units"] for r in rows) == items.agg({"quantity": "sum"}).first()[0]
+
+
+def test_revenue_export_writes_plain_date_and_total(spark, odd_dir, tmp_path):
+    from cartwheel.sources import exports
+
+    raw = spark.read.parquet(f"{odd_dir}/raw_lines.parquet")
+    run = str(tmp_path / "run")
+    back = exports.daily_revenue_from_exports(spark, raw, run)
+    lines = [r["value"] for r in spark.read.text(f"{run}/revenue").collect()]
+    assert lines and len(lines) == back.count()
+    for line in lines:
+        date, total = line.split("\t")
+        assert len(date) == 19 and date[10] == " " and "." in total
