@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions.text import lower_email, normalize_gender, null_text, trim_ws
+from cartwheel.operators.joins import skew_split_join
 from cartwheel.operators.keyed import sorted_multiset
 from cartwheel.plans.datasets import dataset_dir, run_stamp
 from cartwheel.schemas import CUSTOMERS, MONEY, MONEY_SUM
@@ -57,10 +58,16 @@ def customer_sales_below(shoppers: DataFrame, facts: DataFrame, bound: int = DEF
     return left.join(right, "customer_id").select(*left.columns, *fact_cols)
 
 
-def customer_sales(shoppers: DataFrame, facts: DataFrame) -> DataFrame:
-    """Every sale line paired with its customer's six columns, as stored."""
-    return facts.select("customer_id", "product_id", F.col("product_cost").alias("total")).join(
-        shoppers.select(*CUSTOMER_COLUMNS), "customer_id").select(*CUSTOMER_COLUMNS, "product_id", "total")
+def customer_sales(shoppers: DataFrame, facts: DataFrame, hot_rows: int = 1_000_000) -> DataFrame:
+    """Every sale line paired with its customer's six columns, as stored.
+
+    Customers with at least ``hot_rows`` sale lines (such as a shared guest
+    account) are joined through a broadcast of their own shopper rows, so
+    their lines never pile up in one task.
+    """
+    lines = facts.select("customer_id", "product_id", F.col("product_cost").alias("total"))
+    paired = skew_split_join(lines, shoppers.select(*CUSTOMER_COLUMNS), "customer_id", min_rows=hot_rows)
+    return paired.select(*CUSTOMER_COLUMNS, "product_id", "total")
 
 
 EXPORT_SCHEMA = T.StructType(CUSTOMERS.fields + [

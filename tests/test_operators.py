@@ -105,3 +105,18 @@ def test_timestamp_parsing_ignores_session_zone(spark):
         assert got == ["2023-03-12 02:30:00", None, None]
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_skew_split_join_equals_plain_join(spark):
+    from cartwheel.operators.joins import hot_keys, skew_split_join
+
+    # A third of the fact rows share one key; one key is missing from the dimension; one is null.
+    fact_rows = [(7, i) for i in range(3000)] + [(k % 50, i) for k, i in zip(range(6000), range(6000))]
+    fact_rows += [(999, 1), (None, 2)]
+    fact = spark.createDataFrame(fact_rows, "k bigint, v bigint").repartition(6)
+    dim = spark.createDataFrame([(k, f"name{k}") for k in range(50)], "k bigint, name string")
+    assert hot_keys(fact, "k", 1000) == [7]
+    split = skew_split_join(fact, dim, "k", min_rows=1000)
+    plain = fact.join(dim, "k")
+    assert sorted(split.collect()) == sorted(plain.collect())
+    assert sorted(skew_split_join(fact, dim, "k", min_rows=10**9).collect()) == sorted(plain.collect())
