@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.plans.revenue import _per_order
+from cartwheel.plans.revenue import per_order_revenue
 from cartwheel.plans.shop import items_once
 from cartwheel.sources.tables import Tables
 
@@ -32,7 +32,7 @@ def approx_order_value_quantiles(orders: DataFrame, items: DataFrame, accuracy:
     percentile summary has rank error about 1/``accuracy`` of the month's orders.
     """
     months = orders.select("order_id", F.date_format("order_date", "yyyy-MM").alias("month")).distinct()
-    values = _per_order(items).join(months, "order_id").select(
+    values = per_order_revenue(items).join(months, "order_id").select(
         "month", F.coalesce("total", F.lit(0)).cast("double").alias("value"))
     agg = values.groupBy("month").agg(
         F.count(F.lit(1)).alias("orders"),

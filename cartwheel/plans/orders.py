@@ -8,13 +8,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartwheel.functions.text import normalize_status
-from cartwheel.operators.joins import broadcast_if_small, join_pairs
+from cartwheel.operators.joins import join_pairs
 from cartwheel.operators.sampling import hash_sample, sample_with_replacement
 from cartwheel.operators.tables import SnapshotTable
 from cartwheel.plans.datasets import dataset_dir
-from cartwheel.plans.revenue import _per_order
-from cartwheel.plans.shop import current_row_struct, current_status, items_once
+from cartwheel.plans.revenue import per_order_revenue
+from cartwheel.plans.shop import current_row_struct, current_status
 from cartwheel.schemas import MONEY_SUM
 from cartwheel.sources.tables import Tables
 
@@ -144,7 +143,7 @@ def customer_lifetime_summary(orders: DataFrame, items: DataFrame) -> DataFrame:
                  .groupBy("order_id", "customer_id")
                  .agg(F.min(F.to_date("order_date")).alias("first_day"),
                       F.max(F.to_date("order_date")).alias("last_day")))
-    revenue = _per_order(items).select("order_id", "total")
+    revenue = per_order_revenue(items).select("order_id", "total")
     joined = per_order.join(revenue, "order_id", "left")
     summary = joined.groupBy("customer_id").agg(
         F.min("first_day").alias("first_day"),

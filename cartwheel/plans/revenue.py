@@ -23,7 +23,7 @@ from cartwheel.sources.tables import Tables
 DEFAULT_DAY = dt.date(2023, 1, 31)
 
 
-def _per_order(items: DataFrame) -> DataFrame:
+def per_order_revenue(items: DataFrame) -> DataFrame:
     """Per order id: subtotal sum (nulls ignored) and distinct item count."""
     return items_once_by_order(items, "subtotal").groupBy("order_id").agg(
         F.sum("subtotal").alias("total"),
@@ -37,7 +37,7 @@ def daily_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
     Items count once per item id; items of unknown orders drop out; the total
     is null on a day whose subtotals are all null.
     """
-    joined = _per_order(items).join(order_days(orders), "order_id")
+    joined = per_order_revenue(items).join(order_days(orders), "order_id")
     return joined.groupBy("order_day").agg(
         F.sum("total").cast(MONEY_SUM).alias("total"),
         F.sum("items").cast("bigint").alias("items"),
@@ -75,7 +75,7 @@ def price_total_on_date(orders: DataFrame, items: DataFrame, day: dt.date = DEFA
 def monthly_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Revenue, orders with items and distinct items per 'yyyy-MM' month."""
     months = orders.select("order_id", F.date_format("order_date", "yyyy-MM").alias("month")).distinct()
-    joined = _per_order(items).join(months, "order_id")
+    joined = per_order_revenue(items).join(months, "order_id")
     return joined.groupBy("month").agg(
         F.sum("total").cast(MONEY_SUM).alias("total"),
         F.count_distinct("order_id").alias("orders"),
