@@ -113,3 +113,43 @@ def test_revenue_export_writes_plain_date_and_total(spark, odd_dir, tmp_path):
     for line in lines:
         date, total = line.split("\t")
         assert len(date) == 19 and date[10] == " " and "." in total
+
+
+def _python_type(values):
+    """Narrowest of int, bigint, string holding every value (customer exports
+    carry only ids and text, so wider numeric types do not arise)."""
+    def is_int(v, bits):
+        digits = v.strip().lstrip("+-")
+        return digits.isdigit() and -2 ** (bits - 1) <= int(v) < 2 ** (bits - 1)
+
+    if all(is_int(v, 32) for v in values):
+        return "int"
+    if all(is_int(v, 64) for v in values):
+        return "bigint"
+    return "string"
+
+
+def test_inferred_read_matches_brute_force(spark, sf_dir):
+    raw = spark.read.parquet(f"{sf_dir}/raw_lines.parquet").where("file_name like 'exports/customers/%'")
+    lines = sorted((r["line_no"], r["line"]) for r in raw.collect())
+    header = lines[0][1].lstrip("﻿").rstrip("\r")
+    body = [line.lstrip("﻿").rstrip("\r") for _, line in lines]
+    body = [line for line in body if line not in ("", header)]
+    names = header.split("\t")
+    columns = []
+    for i in range(len(names)):
+        vals = []
+        for line in body:
+            parts = line.split("\t")
+            v = parts[i].strip(" ") if i < len(parts) else None
+            vals.append(None if v in (None, "", "NULL") else v)
+        columns.append(vals)
+    expected_types = [_python_type([v for v in col if v is not None]) for col in columns]
+    df = custom.inferred_customer_read_job(spark, sf_dir)
+    assert df.columns == names
+    assert [t for _, t in df.dtypes] == expected_types
+    assert df.count() == len(body)
+    got = sorted(tuple(None if x is None else str(x) for x in r) for r in df.collect())
+    want = sorted(tuple(None if v is None else (str(int(v)) if t != "string" else v)
+                        for v, t in zip(row, expected_types)) for row in zip(*columns))
+    assert got == want
