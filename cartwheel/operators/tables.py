@@ -67,6 +67,10 @@ class SnapshotTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.log_path = f"{self.path}/_commits"
+        # Newest commit as last read or written through this object; a table
+        # has one writer at a time, so the log is read once per object.
+        self._last: dict | None = None
+        self._loaded = False
 
     def _log(self) -> DataFrame | None:
         try:
@@ -77,11 +81,12 @@ class SnapshotTable:
 
     def last_commit(self) -> dict | None:
         """The newest commit record (version, folder, batch), or None."""
-        log = self._log()
-        if log is None:
-            return None
-        row = log.orderBy(F.col("version").desc()).limit(1).collect()
-        return row[0].asDict() if row else None
+        if not self._loaded:
+            log = self._log()
+            row = [] if log is None else log.orderBy(F.col("version").desc()).limit(1).collect()
+            self._last = row[0].asDict() if row else None
+            self._loaded = True
+        return self._last
 
     def current(self) -> DataFrame | None:
         commit = self.last_commit()
@@ -99,6 +104,8 @@ class SnapshotTable:
             [(version, folder, batch, dt.datetime.now(dt.timezone.utc).isoformat())],
             "version BIGINT, folder STRING, batch STRING, committed_at STRING")
         record.coalesce(1).write.mode("append").json(self.log_path)
+        self._last = {"version": version, "folder": folder, "batch": batch}
+        self._loaded = True
         return self.spark.read.parquet(folder)
 
     def upsert(self, updates: DataFrame, keys: list[str], incoming_wins: Column | None = None,
