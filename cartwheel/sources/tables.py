@@ -29,3 +29,11 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.base, name)
+
+
+def register_views(spark: SparkSession, base: str, names: list[str]) -> list[str]:
+    """Register tables of ``base`` as temporary views under their own names,
+    so they can be queried with ``spark.sql`` (names resolve case-insensitively)."""
+    for name in names:
+        read_table(spark, base, name).createOrReplaceTempView(name)
+    return names

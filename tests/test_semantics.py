@@ -114,3 +114,17 @@ def test_derived_orders_and_items_keep_totals(spark):
     assert lines.count() == facts.count()
     total = sum(r["subtotal"] for r in lines.collect())
     assert total == sum(r["sales_amount"] for r in facts.collect())
+
+
+def test_sql_over_views_matches_dataframe_job(spark, sf_dir):
+    from cartwheel.sources.tables import register_views
+
+    register_views(spark, sf_dir, ["retail_orders", "retail_order_items"])
+    sql = spark.sql("""
+        SELECT d.order_day, CAST(SUM(i.subtotal) AS DECIMAL(29,4)) AS total, COUNT(*) AS items
+        FROM (SELECT DISTINCT item_id, order_id, subtotal FROM Retail_Order_Items) i
+        JOIN (SELECT DISTINCT order_id, to_date(order_date) AS order_day FROM RETAIL_ORDERS) d
+          ON i.order_id = d.order_id
+        GROUP BY d.order_day""")
+    job = revenue.daily_revenue_job(spark, sf_dir)
+    assert sorted(sql.collect()) == sorted(job.collect())
