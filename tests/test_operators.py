@@ -120,3 +120,53 @@ def test_skew_split_join_equals_plain_join(spark):
     plain = fact.join(dim, "k")
     assert sorted(split.collect()) == sorted(plain.collect())
     assert sorted(skew_split_join(fact, dim, "k", min_rows=10**9).collect()) == sorted(plain.collect())
+
+
+def test_catalog_table_load_truncate_reload(spark, tmp_path):
+    from cartwheel.operators.tables import insert_select, reload_table, truncate_table
+
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS cartwheel_test_db LOCATION '{tmp_path}/db'")
+    spark.sql("CREATE TABLE IF NOT EXISTS cartwheel_test_db.t (a BIGINT, b STRING) USING parquet")
+    rows = spark.createDataFrame([(1, "x"), (2, "y")], "first bigint, second string")
+    insert_select(rows, "cartwheel_test_db.t")  # by position: names differ
+    insert_select(rows, "cartwheel_test_db.t")
+    assert spark.table("cartwheel_test_db.t").count() == 4
+    truncate_table(spark, "cartwheel_test_db.t")
+    assert spark.table("cartwheel_test_db.t").count() == 0
+    insert_select(rows.where("first = 2"), "cartwheel_test_db.t")
+    assert [tuple(r) for r in spark.table("cartwheel_test_db.t").collect()] == [(2, "y")]
+    again = reload_table(spark, rows, "cartwheel_test_db.t", "a BIGINT, b STRING")
+    assert sorted(tuple(r) for r in again.collect()) == [(1, "x"), (2, "y")]
+
+
+def test_run_stamp_is_year_first_utc_and_sorts():
+    import datetime as dt
+
+    from cartwheel.plans.datasets import run_stamp
+
+    early = run_stamp(dt.datetime(2025, 1, 31, 23, 59, 59, 89_000, tzinfo=dt.timezone.utc))
+    later = run_stamp(dt.datetime(2025, 2, 1, 0, 0, 0, 0, tzinfo=dt.timezone.utc))
+    assert early == "20250131T235959.089Z" and early < later
+
+
+def test_caller_scalar_and_generator_match_builtins(spark, odd_dir):
+    import pandas as pd
+    from pyspark.sql import types as T
+
+    from cartwheel.operators.caller import apply_generator, apply_scalar
+    from cartwheel.plans.revenue import item_units
+
+    items = spark.read.parquet(f"{odd_dir}/retail_order_items.parquet")
+    doubled = items.select("item_id", "quantity",
+                           apply_scalar(lambda q: q * 2, T.LongType(), "quantity").alias("q2"))
+    assert doubled.where("q2 != quantity * 2").count() == 0
+
+    def expand(pdf: pd.DataFrame) -> pd.DataFrame:
+        rows = [(i, u, p, c) for i, q, p, c in zip(pdf.item_id, pdf.quantity, pdf.product_id, pdf.price)
+                for u in range(1, int(q) + 1)]
+        return pd.DataFrame(rows, columns=["item_id", "unit_no", "product_id", "price"])
+
+    once = items.dropDuplicates(["item_id"]).select("item_id", "quantity", "product_id", "price")
+    generated = apply_generator(once, expand,
+                                "item_id bigint, unit_no int, product_id bigint, price decimal(19,4)")
+    assert sorted(generated.collect()) == sorted(item_units(items).collect())
