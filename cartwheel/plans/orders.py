@@ -200,6 +200,7 @@ def status_transition_counts(orders: DataFrame) -> DataFrame:
 # --- jobs -------------------------------------------------------------------------
 
 def current_order_status_job(spark: SparkSession, base: str) -> DataFrame:
+    """One current row per order, merged into the dataset's stored current-orders table."""
     cur = current_status(Tables(spark, base).retail_orders)
     return merge_current_status(spark, cur, f"{dataset_dir(spark, base)}/current_orders")
 

@@ -244,12 +244,14 @@ def product_catalog_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def warehouse_orders_load_job(spark: SparkSession, base: str) -> DataFrame:
+    """Derived orders loaded (replacing earlier rows) into the dataset's warehouse orders table."""
     db = warehouse_database(spark, base)
     return load_warehouse_orders(spark, Tables(spark, base).order_facts, db,
                                  f"{dataset_dir(spark, base)}/warehouse")
 
 
 def warehouse_items_load_job(spark: SparkSession, base: str) -> DataFrame:
+    """Derived items with gap-free ids loaded (after emptying it) into the warehouse items table."""
     db = warehouse_database(spark, base)
     return load_warehouse_items(spark, Tables(spark, base).order_facts, db,
                                 f"{dataset_dir(spark, base)}/warehouse")
