@@ -61,6 +61,6 @@ def skew_split_join(fact: DataFrame, dim: DataFrame, key: str, min_rows: int = 1
     if not hot:
         return fact.join(dim, key)
     is_hot = F.col(key).isin(hot)
-    hot_part = fact.where(is_hot).join(F.broadcast(dim.where(is_hot)), key)
+    hot_part = fact.where(is_hot).join(broadcast_if_small(dim.where(is_hot)), key)
     cold_part = fact.where(~is_hot | F.col(key).isNull()).join(dim.where(~is_hot), key)
     return hot_part.unionByName(cold_part)
