@@ -139,6 +139,26 @@ def customer_product_lists(facts: DataFrame) -> DataFrame:
     return lists.select("customer_id", "products", F.size("products").cast("bigint").alias("lines"))
 
 
+def monthly_active_customers(facts: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per month: distinct customers buying on the web, in the shop (orders
+    with at least one item), and in both channels that month.
+
+    Each channel is first reduced to distinct (customer, month) pairs with
+    partial aggregation, so a busy account contributes one pair per month.
+    """
+    web = (facts.select("customer_id", F.date_format("order_date", "yyyy-MM").alias("month"))
+           .distinct().withColumn("web", F.lit(True)))
+    with_items = orders.where(F.col("customer_id").isNotNull()).join(
+        items.select("order_id").distinct(), "order_id", "left_semi")
+    shop = (with_items.select("customer_id", F.date_format("order_date", "yyyy-MM").alias("month"))
+            .distinct().withColumn("shop", F.lit(True)))
+    both = web.join(shop, ["customer_id", "month"], "full")
+    return both.groupBy("month").agg(
+        F.count(F.when(F.col("web"), 1)).alias("web_customers"),
+        F.count(F.when(F.col("shop"), 1)).alias("shop_customers"),
+        F.count(F.when(F.col("web") & F.col("shop"), 1)).alias("both_customers"))
+
+
 # --- jobs -------------------------------------------------------------------------
 
 def customer_totals_job(spark: SparkSession, base: str) -> DataFrame:
@@ -197,6 +217,11 @@ def sales_extract_job(spark: SparkSession, base: str) -> DataFrame:
     return sales_extract(Tables(spark, base).order_facts)
 
 
+def monthly_active_customers_job(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return monthly_active_customers(t.order_facts, t.retail_orders, t.retail_order_items)
+
+
 def customer_product_lists_job(spark: SparkSession, base: str) -> DataFrame:
     return customer_product_lists(Tables(spark, base).order_facts)
 
@@ -272,3 +297,15 @@ SELECT customer_id, list_sort(list(product_id)) AS products, COUNT(*) AS lines
 FROM (SELECT DISTINCT ON (order_number, line_number) customer_id, product_id FROM order_facts)
 GROUP BY customer_id
 """
+
+MONTHLY_ACTIVE_CUSTOMERS_SQL = """
+WITH w AS (SELECT DISTINCT customer_id, strftime(order_date, '%Y-%m') AS month FROM order_facts),
+s AS (SELECT DISTINCT o.customer_id, strftime(o.order_date, '%Y-%m') AS month FROM retail_orders o
+      WHERE o.customer_id IS NOT NULL
+        AND EXISTS (SELECT 1 FROM retail_order_items i WHERE i.order_id = o.order_id)),
+b AS (SELECT COALESCE(w.month, s.month) AS month, w.customer_id IS NOT NULL AS web, s.customer_id IS NOT NULL AS shop
+      FROM w FULL OUTER JOIN s ON w.customer_id = s.customer_id AND w.month = s.month)
+SELECT month, COUNT(*) FILTER (WHERE web) AS web_customers, COUNT(*) FILTER (WHERE shop) AS shop_customers,
+       COUNT(*) FILTER (WHERE web AND shop) AS both_customers
+FROM b GROUP BY month
+"""

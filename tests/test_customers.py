@@ -15,6 +15,7 @@ CASES = [
     (customers.customer_extract_job, customers.CUSTOMER_EXTRACT_SQL),
     (customers.sales_extract_job, customers.SALES_EXTRACT_SQL),
     (customers.customer_product_lists_job, customers.CUSTOMER_PRODUCT_LISTS_SQL),
+    (customers.monthly_active_customers_job, customers.MONTHLY_ACTIVE_CUSTOMERS_SQL),
 ]
 ORDERED = [
     (customers.customer_totals_named_job, customers.CUSTOMER_TOTALS_NAMED_SQL),
