@@ -196,3 +196,23 @@ def test_json_sales_lines_fail_on_invalid_json(spark):
     for rows in (missing_comma, unclosed):
         with pytest.raises(Exception):
             read_json_array_lines(_lines(spark, rows)).collect()
+
+
+def test_customer_and_sales_files_in_both_formats_read_alike(spark, tmp_path):
+    # Made-up customers and sales, once as TSV with headers and once as JSON arrays.
+    tsv_c = _write(tmp_path / "c.tsv", "﻿CustomerID\tFName\tMName\tLName\tGender\tEmail\n"
+                   "11000\tAnn\tNULL\tLee\tF\tann@x.test\n11001\tBo\tK.\tKim\tM\tbo@x.test\n")
+    json_c = _write(tmp_path / "c.json", '[\n {"CustomerKey": "11000", "FirstName": "Ann", "LastName": "Lee", '
+                    '"Gender": "F", "EmailAddress": "ann@x.test"},\n {"CustomerKey": "11001", "FirstName": "Bo", '
+                    '"MiddleName": "K.", "LastName": "Kim", "Gender": "M", "EmailAddress": "bo@x.test"}\n]\n')
+    a = sorted(tuple(r) for r in files.read_customers_tsv(spark, tsv_c).collect())
+    b = sorted(tuple(r) for r in files.read_customers_json(spark, json_c).collect())
+    assert a == b and a[0] == (11000, "Ann", None, "Lee", "F", "ann@x.test")
+
+    tsv_s = _write(tmp_path / "s.tsv", "CustomerID\tProductID\tTotal\n11000\t310\t2171.2942\n11000\t310\t2171.2942\n")
+    json_s = _write(tmp_path / "s.json", '[{"CustomerKey": "11000", "ProductKey": "310", '
+                    '"TotalProductCost": "2171.2942"}, {"CustomerKey": 11000, "ProductKey": 310, '
+                    '"TotalProductCost": 2171.2942}]')
+    s1 = sorted(tuple(r) for r in files.read_sales_tsv(spark, tsv_s).collect())
+    s2 = sorted(tuple(r) for r in files.read_sales_json(spark, json_s).collect())
+    assert s1 == s2 == [(11000, 310, Decimal("2171.2942"))] * 2
