@@ -44,29 +44,41 @@ def daily_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def _orders_on(orders: DataFrame, day: dt.date) -> DataFrame:
+    """Order rows whose order time falls on ``day`` (a range filter that reaches the scan)."""
+    start = dt.datetime.combine(day, dt.time())
+    end = start + dt.timedelta(days=1)
+    return orders.where((F.col("order_date") >= F.lit(start).cast("timestamp_ntz"))
+                        & (F.col("order_date") < F.lit(end).cast("timestamp_ntz")))
+
+
+def _items_of(items: DataFrame, day_orders: DataFrame) -> DataFrame:
+    """Items of the given orders, filtered before any shuffle.
+
+    One day's order ids are few; after a size check they are broadcast and the
+    item scan is semi-joined against them in place, so only that day's items
+    are ever de-duplicated and aggregated.
+    """
+    ids = broadcast_if_small(day_orders.select("order_id").distinct())
+    return items.join(ids, "order_id", "left_semi")
+
+
 def revenue_on_date(orders: DataFrame, items: DataFrame, day: dt.date = DEFAULT_DAY) -> DataFrame:
     """The daily revenue row of one day; no row when nothing sold that day.
 
     The day filter becomes a range predicate on ``order_date`` that reaches the
-    orders scan, and the join then only keeps items of those orders.
+    orders scan; the items are reduced to that day's orders before shuffling.
     """
-    start = dt.datetime.combine(day, dt.time())
-    end = start + dt.timedelta(days=1)
-    day_orders = orders.where((F.col("order_date") >= F.lit(start).cast("timestamp_ntz"))
-                              & (F.col("order_date") < F.lit(end).cast("timestamp_ntz")))
-    return daily_revenue(day_orders, items)
+    day_orders = _orders_on(orders, day)
+    return daily_revenue(day_orders, _items_of(items, day_orders))
 
 
 def price_total_on_date(orders: DataFrame, items: DataFrame, day: dt.date = DEFAULT_DAY) -> DataFrame:
     """Sum of unit prices (quantity ignored) over items of orders placed on ``day``."""
-    start = dt.datetime.combine(day, dt.time())
-    end = start + dt.timedelta(days=1)
-    day_orders = order_days(orders.where(
-        (F.col("order_date") >= F.lit(start).cast("timestamp_ntz"))
-        & (F.col("order_date") < F.lit(end).cast("timestamp_ntz"))))
-    per_order = items_once_by_order(items, "price").groupBy("order_id").agg(
+    day_orders = _orders_on(orders, day)
+    per_order = items_once_by_order(_items_of(items, day_orders), "price").groupBy("order_id").agg(
         F.sum("price").alias("price_total"), F.count("*").alias("items"))
-    return per_order.join(day_orders, "order_id").groupBy("order_day").agg(
+    return per_order.join(order_days(day_orders), "order_id").groupBy("order_day").agg(
         F.sum("price_total").cast(MONEY_SUM).alias("price_total"),
         F.sum("items").cast("bigint").alias("items"),
     )

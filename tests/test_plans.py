@@ -57,3 +57,11 @@ def test_totals_are_aggregated_before_the_shopper_join(spark, sf_dir):
     plan = _optimized(customers.customer_totals_named(t.shoppers, t.order_facts))
     join_at = plan.index("Join Inner")
     assert "Aggregate [customer_id" in plan[join_at:]
+
+
+def test_one_day_reports_filter_items_before_shuffling(spark, sf_dir):
+    t = Tables(spark, sf_dir)
+    for df in (revenue.revenue_on_date(t.retail_orders, t.retail_order_items),
+               revenue.price_total_on_date(t.retail_orders, t.retail_order_items)):
+        plan = _plan(df)
+        assert "BroadcastHashJoin [order_id" in plan and "LeftSemi" in plan
