@@ -1,10 +1,12 @@
 """Shop revenue reports: items joined to their orders and totalled by day,
 month, category or product, in exact decimal arithmetic.
 
-Plan shape (all reports): items are de-duplicated and pre-aggregated per order
-in one shuffle on ``order_id``; the distinct order days are joined on the same
-key; the final grouping is over a small key (a day or month) and runs with
-map-side partial sums.  Amounts stay ``decimal`` end to end, so totals do not
+Plan shape (all reports): resent item copies are removed with map-side
+partial de-duplication, then items are pre-aggregated per order, so only
+per-order sums reach the join with the distinct order days on ``order_id``;
+the final grouping is over a small key (a day or month) and runs with
+map-side partial sums.  One-day reports first semi-join the items to that
+day's (broadcast) order ids, so other days' items never shuffle.  Amounts stay ``decimal`` end to end, so totals do not
 depend on partitioning or row order.
 """
 
