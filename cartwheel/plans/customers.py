@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartwheel.functions.text import lower_email, normalize_gender, null_text, trim_ws
-from cartwheel.operators.joins import skew_split_join
+from cartwheel.operators.joins import broadcast_if_small, skew_split_join
 from cartwheel.operators.keyed import sorted_multiset
 from cartwheel.plans.datasets import dataset_dir, run_stamp
 from cartwheel.schemas import CUSTOMERS, MONEY, MONEY_SUM
@@ -44,18 +44,23 @@ def lowest_customer_totals(shoppers: DataFrame, facts: DataFrame, n: int = 20) -
 
 def customer_purchases(shoppers: DataFrame, facts: DataFrame, customer_id: int = DEFAULT_CUSTOMER) -> DataFrame:
     """Every sale line of one known customer (product and cost), repeats kept."""
-    known = shoppers.where(F.col("customer_id") == customer_id).select("customer_id")
+    known = broadcast_if_small(shoppers.where(F.col("customer_id") == customer_id).select("customer_id"))
     lines = facts.where(F.col("customer_id") == customer_id)
     return lines.join(known, "customer_id", "left_semi").select(
         "customer_id", "product_id", F.col("product_cost").alias("total"))
 
 
 def customer_sales_below(shoppers: DataFrame, facts: DataFrame, bound: int = DEFAULT_BOUND) -> DataFrame:
-    """Customers with id below ``bound`` joined to all their sale lines."""
-    left = shoppers.where(F.col("customer_id") < bound)
+    """Customers with id below ``bound`` joined to all their sale lines.
+
+    The bound filters both scans; the few matching shoppers are broadcast
+    (after a size check), so a busy customer's lines are joined where they
+    are read instead of gathering in one task.
+    """
+    left = broadcast_if_small(shoppers.where(F.col("customer_id") < bound))
     right = facts.where(F.col("customer_id") < bound)
     fact_cols = [c for c in facts.columns if c != "customer_id"]
-    return left.join(right, "customer_id").select(*left.columns, *fact_cols)
+    return right.join(left, "customer_id").select(*left.columns, *fact_cols)
 
 
 def customer_sales(shoppers: DataFrame, facts: DataFrame, hot_rows: int = 1_000_000) -> DataFrame:
