@@ -75,14 +75,15 @@ def orders_on_day(orders: DataFrame, day: dt.date = DEFAULT_DAY) -> DataFrame:
 def orders_without_items(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Orders that no item names, with their current status."""
     cur = current_status(orders).select("order_id", "order_date", "customer_id", "status")
-    return cur.join(items.select("order_id"), "order_id", "left_anti")
+    # Distinct ids collapse multi-item orders and copies map-side before the shuffle.
+    return cur.join(items.select("order_id").distinct(), "order_id", "left_anti")
 
 
 def orphan_item_report(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Items whose order id never appears among the orders, with copy counts."""
     grouped = items.groupBy("item_id", "order_id", "product_id", "subtotal", "ingested_at").agg(
         F.count(F.lit(1)).alias("copies"))
-    return grouped.join(orders.select("order_id"), "order_id", "left_anti").select(
+    return grouped.join(orders.select("order_id").distinct(), "order_id", "left_anti").select(
         "item_id", "order_id", "product_id", "subtotal", "ingested_at", "copies")
 
 
