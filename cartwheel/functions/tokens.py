@@ -25,5 +25,12 @@ def nfc(text: pd.Series) -> pd.Series:
 
 
 def words(c: Column) -> Column:
-    """Lower-cased, NFC-normalised words: runs of letters, digits, apostrophes."""
-    return F.regexp_extract_all(nfc(F.lower(c)), F.lit(WORD_PATTERN), 0)
+    """Lower-cased, NFC-normalised words: runs of letters, digits, apostrophes.
+
+    ASCII text is already in NFC form, so the normaliser receives null for it
+    and only text with other characters crosses into Python.
+    """
+    lowered = F.lower(c)
+    ascii_only = c.rlike(r"^[\x00-\x7F]*$")
+    normalised = F.coalesce(nfc(F.when(~ascii_only, lowered)), lowered)
+    return F.regexp_extract_all(normalised, F.lit(WORD_PATTERN), 0)

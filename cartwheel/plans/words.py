@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.functions.tokens import WORD_PATTERN, space_tokens, words
+from cartwheel.functions.tokens import space_tokens, words
 from cartwheel.sources.tables import Tables
 
 
@@ -27,17 +27,8 @@ def word_count(lines: DataFrame) -> DataFrame:
 
 
 def _line_words(lines: DataFrame) -> DataFrame:
-    """(file_name, line_no, word) for every normalised word of every line.
-
-    ASCII text is already in NFC form, so only lines with other characters go
-    through the Python normaliser; the rest stay in the JVM.
-    """
-    ascii_only = F.col("text").rlike(r"^[\x00-\x7F]*$")
-    plain = lines.where(ascii_only).select(
-        "file_name", "line_no",
-        F.explode(F.regexp_extract_all(F.lower("text"), F.lit(WORD_PATTERN), 0)).alias("word"))
-    other = lines.where(~ascii_only).select("file_name", "line_no", F.explode(words(F.col("text"))).alias("word"))
-    return plain.unionByName(other)
+    """(file_name, line_no, word) for every normalised word of every line."""
+    return lines.select("file_name", "line_no", F.explode(words(F.col("text"))).alias("word"))
 
 
 def word_count_normalized(lines: DataFrame) -> DataFrame:

@@ -31,3 +31,11 @@ def test_tokenising_rules_on_made_up_lines(spark):
     assert norm["été"] == (3, 1) and norm["this"] == (2, 1) and norm["file"] == (1, 1)
     toks = [(r["line_no"], r["pos"], r["token"]) for r in words.comment_tokens(lines).orderBy("line_no", "pos").collect()]
     assert toks[:3] == [(1, 1, "This"), (1, 2, "is"), (1, 3, "a")] and all(t[0] != 2 for t in toks)
+
+
+def test_decomposed_letters_count_as_the_composed_word(spark):
+    # Made-up lines: the same word precomposed and as base letters plus combining accents.
+    lines = spark.createDataFrame(
+        [("b.txt", 1, "Été"), ("b.txt", 2, "Été plain")], "file_name string, line_no bigint, text string")
+    counts = {r["word"]: (r["n"], r["lines"]) for r in words.word_count_normalized(lines).collect()}
+    assert counts == {"été": (2, 2), "plain": (1, 1)}
