@@ -156,6 +156,37 @@ def customer_lifetime_summary(orders: DataFrame, items: DataFrame) -> DataFrame:
         "avg_order_value", F.round(F.col("revenue") / F.col("orders"), 4).cast(MONEY_SUM))
 
 
+def repeat_purchase_gaps(orders: DataFrame) -> DataFrame:
+    """Per shop customer: how often they come back, in days between order days.
+
+    Output: orders, distinct order days, first and last order day, the longest
+    gap between consecutive order days and the mean gap (both null for a
+    customer with a single order day).
+
+    Orders are first reduced to one header row each, then to (customer, day)
+    counts with partial aggregation, so the per-customer window that finds
+    consecutive days sees at most one row per calendar day; its size is bounded
+    by the calendar, not by the customer's orders (the shared guest account
+    included).
+    """
+    headers = _order_header(orders).where(F.col("customer_id").isNotNull())
+    per_day = headers.groupBy("customer_id", F.to_date("order_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"))
+    w = Window.partitionBy("customer_id").orderBy("day")
+    gaps = per_day.withColumn("gap", F.datediff("day", F.lag("day").over(w)))
+    summary = gaps.groupBy("customer_id").agg(
+        F.sum("n").alias("orders"),
+        F.count(F.lit(1)).alias("order_days"),
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.max("gap").alias("max_gap_days"),
+    )
+    mean_gap = F.when(F.col("order_days") > 1, F.datediff("last_day", "first_day")
+                      / (F.col("order_days") - 1))
+    return summary.select("customer_id", "orders", "order_days", "first_day", "last_day",
+                          "max_gap_days", mean_gap.cast("double").alias("mean_gap_days"))
+
+
 def sample_orders(orders: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """Repeatable sample of orders by a hash of seed and order id."""
     return _order_header(hash_sample(orders, "order_id", fraction, seed))
@@ -249,6 +280,10 @@ def customer_lifetime_summary_job(spark: SparkSession, base: str) -> DataFrame:
     return customer_lifetime_summary(t.retail_orders, t.retail_order_items)
 
 
+def repeat_purchase_gaps_job(spark: SparkSession, base: str) -> DataFrame:
+    return repeat_purchase_gaps(Tables(spark, base).retail_orders)
+
+
 def sample_orders_job(spark: SparkSession, base: str) -> DataFrame:
     return sample_orders(Tables(spark, base).retail_orders)
 
@@ -372,3 +407,16 @@ s AS (SELECT order_id, LAG(status) OVER (PARTITION BY order_id ORDER BY updated_
 SELECT from_status, to_status, COUNT(*) AS transitions, COUNT(DISTINCT order_id) AS orders
 FROM s WHERE k > 1 AND from_status IS DISTINCT FROM to_status GROUP BY 1, 2
 """
+
+REPEAT_PURCHASE_GAPS_SQL = """
+WITH h AS (SELECT order_id, MIN(order_date) AS order_date, MIN(customer_id) AS customer_id
+           FROM retail_orders GROUP BY order_id),
+d AS (SELECT customer_id, CAST(order_date AS DATE) AS day, COUNT(*) AS n
+      FROM h WHERE customer_id IS NOT NULL GROUP BY 1, 2),
+g AS (SELECT customer_id, day, n,
+             day - LAG(day) OVER (PARTITION BY customer_id ORDER BY day) AS gap FROM d)
+SELECT customer_id, SUM(n) AS orders, COUNT(*) AS order_days, MIN(day) AS first_day,
+       MAX(day) AS last_day, CAST(MAX(gap) AS INTEGER) AS max_gap_days,
+       CASE WHEN COUNT(*) > 1 THEN (MAX(day) - MIN(day)) / (COUNT(*) - 1.0) END AS mean_gap_days
+FROM g GROUP BY customer_id
+"""

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwheel.operators.joins import broadcast_if_small
@@ -142,6 +142,29 @@ def product_quantity(items: DataFrame) -> DataFrame:
     )
 
 
+def top_products_by_category(items: DataFrame, products: DataFrame, subcategories: DataFrame,
+                             categories: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` products with the most shop revenue in each product category.
+
+    Items count once per item id and are totalled per product first, so the
+    ranking sees one row per product.  Products are labelled through their
+    subcategory ('Unassigned' for none or unknown products).  Ties on revenue
+    go to the smaller product id; products whose subtotals are all null rank
+    last.  The ``row_number() <= k`` filter lets Spark keep only the first
+    ``k`` rows per category in each task before the shuffle (a window group
+    limit), so no category moves whole.
+    """
+    totals = product_quantity(items)
+    labels = broadcast_if_small(
+        product_categories(products, subcategories, categories)
+        .join(products.select("product_id", "product_name"), "product_id"))
+    labelled = (totals.join(labels, "product_id", "left")
+                .withColumn("category_name", F.coalesce("category_name", F.lit("Unassigned"))))
+    w = Window.partitionBy("category_name").orderBy(F.col("revenue").desc_nulls_last(), "product_id")
+    ranked = labelled.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return ranked.select("category_name", "rank", "product_id", "product_name", "revenue", "units")
+
+
 def late_item_report(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Per order day: matched items, items ingested more than 24 hours after
     the order time, and the largest delay in whole hours."""
@@ -266,6 +289,12 @@ def product_quantity_job(spark: SparkSession, base: str) -> DataFrame:
     return product_quantity(Tables(spark, base).retail_order_items)
 
 
+def top_products_by_category_job(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return top_products_by_category(t.retail_order_items, t.product_dim, t.subcategory_dim,
+                                    t.category_dim)
+
+
 def late_item_report_job(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return late_item_report(t.retail_orders, t.retail_order_items)
@@ -398,3 +427,20 @@ JOIN (SELECT DISTINCT order_id, strftime(order_date, '%Y-%m') AS month FROM reta
   ON i.order_id = m.order_id
 GROUP BY m.month
 """
+
+TOP_PRODUCTS_BY_CATEGORY_SQL = """
+WITH t AS (SELECT product_id, CAST(SUM(subtotal) AS DECIMAL(29,4)) AS revenue,
+                  CAST(SUM(quantity) AS BIGINT) AS units
+           FROM (SELECT DISTINCT item_id, product_id, quantity, subtotal FROM retail_order_items)
+           GROUP BY product_id),
+l AS (SELECT p.product_id, p.product_name, COALESCE(c.category_name, 'Unassigned') AS category_name
+      FROM product_dim p LEFT JOIN subcategory_dim s ON p.subcategory_id = s.subcategory_id
+      LEFT JOIN category_dim c ON s.category_id = c.category_id),
+r AS (SELECT COALESCE(l.category_name, 'Unassigned') AS category_name, t.product_id, l.product_name,
+             t.revenue, t.units,
+             ROW_NUMBER() OVER (PARTITION BY COALESCE(l.category_name, 'Unassigned')
+                                ORDER BY t.revenue DESC NULLS LAST, t.product_id) AS rank
+      FROM t LEFT JOIN l ON t.product_id = l.product_id)
+SELECT category_name, CAST(rank AS INTEGER) AS rank, product_id, product_name, revenue, units
+FROM r WHERE rank <= 5
+"""

@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 
 from cartwheel.plans import orders
@@ -15,6 +17,7 @@ CASES = [
     (orders.customer_status_map_job, orders.CUSTOMER_STATUS_MAP_SQL),
     (orders.customer_cohort_retention_job, orders.CUSTOMER_COHORT_RETENTION_SQL),
     (orders.customer_lifetime_summary_job, orders.CUSTOMER_LIFETIME_SUMMARY_SQL),
+    (orders.repeat_purchase_gaps_job, orders.REPEAT_PURCHASE_GAPS_SQL),
     (orders.sample_orders_job, orders.SAMPLE_ORDERS_SQL),
     (orders.order_item_nested_job, orders.ORDER_ITEM_NESTED_SQL),
 ]
@@ -51,3 +54,32 @@ def test_status_transition_counts(request, spark, base_fixture, duck_fixture):
     base = request.getfixturevalue(base_fixture)
     con = request.getfixturevalue(duck_fixture)
     assert_same(orders.status_transition_counts_job(spark, base), con, orders.STATUS_TRANSITION_COUNTS_SQL)
+
+
+def test_repeat_purchase_gaps_small(spark):
+    def t(day, hour=0):
+        return dt.datetime(2023, 1, day, hour)
+
+    rows = [
+        # customer 1: three orders on days 1, 1 and 5, one order resent as a second status row
+        (1, t(1, 9), 1, "PENDING", t(1, 9), t(1, 9)),
+        (1, t(1, 9), 1, "COMPLETE", t(2), t(2)),
+        (2, t(1, 15), 1, "COMPLETE", t(1, 15), t(1, 15)),
+        (3, t(5), 1, "CLOSED", t(5), t(5)),
+        # customer 2: one order only, so no gaps
+        (4, t(3), 2, "CLOSED", t(3), t(3)),
+        # customer 3: days 2, 4 and 10 -> gaps 2 and 6
+        (5, t(2), 3, "CLOSED", t(2), t(2)),
+        (6, t(4), 3, "CLOSED", t(4), t(4)),
+        (7, t(10), 3, "CLOSED", t(10), t(10)),
+        # no customer: left out
+        (8, t(7), None, "CLOSED", t(7), t(7)),
+    ]
+    df = spark.createDataFrame(rows, "order_id bigint, order_date timestamp_ntz, customer_id bigint, "
+                                     "status string, updated_at timestamp_ntz, ingested_at timestamp_ntz")
+    got = {r.customer_id: r for r in orders.repeat_purchase_gaps(df).collect()}
+    assert set(got) == {1, 2, 3}
+    assert (got[1].orders, got[1].order_days, got[1].max_gap_days, got[1].mean_gap_days) == (3, 2, 4, 4.0)
+    assert (got[2].orders, got[2].order_days, got[2].max_gap_days, got[2].mean_gap_days) == (1, 1, None, None)
+    assert (got[3].orders, got[3].order_days, got[3].max_gap_days, got[3].mean_gap_days) == (3, 3, 6, 4.0)
+    assert (got[3].first_day, got[3].last_day) == (dt.date(2023, 1, 2), dt.date(2023, 1, 10))

@@ -10,6 +10,7 @@ CASES = [
     (revenue.monthly_revenue_job, revenue.MONTHLY_REVENUE_SQL),
     (revenue.category_revenue_monthly_job, revenue.CATEGORY_REVENUE_MONTHLY_SQL),
     (revenue.product_quantity_job, revenue.PRODUCT_QUANTITY_SQL),
+    (revenue.top_products_by_category_job, revenue.TOP_PRODUCTS_BY_CATEGORY_SQL),
     (revenue.late_item_report_job, revenue.LATE_ITEM_REPORT_SQL),
     (revenue.item_id_mismatch_check_job, revenue.ITEM_ID_MISMATCH_CHECK_SQL),
     (revenue.multi_unit_items_job, revenue.MULTI_UNIT_ITEMS_SQL),
