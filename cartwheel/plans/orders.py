@@ -8,16 +8,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartwheel.operators.joins import join_pairs
+from cartwheel.operators.joins import broadcast_if_small, join_pairs
 from cartwheel.operators.sampling import hash_sample, sample_with_replacement
 from cartwheel.operators.tables import SnapshotTable
 from cartwheel.plans.datasets import dataset_dir
 from cartwheel.plans.revenue import per_order_revenue
-from cartwheel.plans.shop import current_row_struct, current_status
+from cartwheel.plans.shop import current_row_struct, current_status, items_once_by_order
 from cartwheel.schemas import MONEY_SUM
 from cartwheel.sources.tables import Tables
 
 DEFAULT_DAY = dt.date(2023, 1, 31)
+# Current statuses of orders whose sale is final.
+FINISHED_STATUSES = ("COMPLETE", "CLOSED")
 
 # Status groups: the fixed lookup attached to an order's current status.
 STATUS_GROUPS = [
@@ -187,6 +189,30 @@ def repeat_purchase_gaps(orders: DataFrame) -> DataFrame:
                           "max_gap_days", mean_gap.cast("double").alias("mean_gap_days"))
 
 
+def daily_product_revenue(orders: DataFrame, items: DataFrame, products: DataFrame,
+                          statuses: tuple[str, ...] = FINISHED_STATUSES) -> DataFrame:
+    """Revenue and units per order day and product over finished orders,
+    sorted by day, then by revenue (largest first), then by product id.
+
+    An order counts when its current status is one of ``statuses``.  Items
+    count once and are pre-aggregated per (order, product) before the join, so
+    only one row per order and product meets the (equally sized) current
+    order rows; the hot product is summed partially on the map side.  Product
+    names come from a size-checked broadcast of the product dimension.
+    """
+    done = (current_status(orders).where(F.col("status").isin(*statuses))
+            .select("order_id", F.to_date("order_date").alias("order_day")))
+    per_order_product = (items_once_by_order(items, "product_id", "quantity", "subtotal")
+                         .groupBy("order_id", "product_id")
+                         .agg(F.sum("subtotal").alias("revenue"), F.sum("quantity").alias("units")))
+    daily = per_order_product.join(done, "order_id").groupBy("order_day", "product_id").agg(
+        F.sum("revenue").cast(MONEY_SUM).alias("revenue"), F.sum("units").cast("bigint").alias("units"))
+    names = broadcast_if_small(products.select("product_id", "product_name"))
+    return (daily.join(names, "product_id", "left")
+            .select("order_day", "product_id", "product_name", "revenue", "units")
+            .orderBy("order_day", F.col("revenue").desc(), "product_id"))
+
+
 def sample_orders(orders: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """Repeatable sample of orders by a hash of seed and order id."""
     return _order_header(hash_sample(orders, "order_id", fraction, seed))
@@ -284,6 +310,11 @@ def repeat_purchase_gaps_job(spark: SparkSession, base: str) -> DataFrame:
     return repeat_purchase_gaps(Tables(spark, base).retail_orders)
 
 
+def daily_product_revenue_job(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return daily_product_revenue(t.retail_orders, t.retail_order_items, t.product_dim)
+
+
 def sample_orders_job(spark: SparkSession, base: str) -> DataFrame:
     return sample_orders(Tables(spark, base).retail_orders)
 
@@ -420,3 +451,16 @@ SELECT customer_id, SUM(n) AS orders, COUNT(*) AS order_days, MIN(day) AS first_
        CASE WHEN COUNT(*) > 1 THEN (MAX(day) - MIN(day)) / (COUNT(*) - 1.0) END AS mean_gap_days
 FROM g GROUP BY customer_id
 """
+
+DAILY_PRODUCT_REVENUE_SQL = f"""
+WITH i AS (SELECT order_id, product_id, SUM(subtotal) AS revenue, SUM(quantity) AS units
+           FROM (SELECT DISTINCT order_id, item_id, product_id, quantity, subtotal FROM retail_order_items)
+           GROUP BY 1, 2)
+SELECT CAST(c.order_date AS DATE) AS order_day, i.product_id, p.product_name,
+       CAST(SUM(i.revenue) AS DECIMAL(29,4)) AS revenue, CAST(SUM(i.units) AS BIGINT) AS units
+FROM i JOIN {_CURRENT} c ON i.order_id = c.order_id
+LEFT JOIN product_dim p ON p.product_id = i.product_id
+WHERE c.status IN ('COMPLETE', 'CLOSED')
+GROUP BY 1, 2, 3
+ORDER BY 1, 4 DESC, 2
+"""

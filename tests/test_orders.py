@@ -56,6 +56,14 @@ def test_status_transition_counts(request, spark, base_fixture, duck_fixture):
     assert_same(orders.status_transition_counts_job(spark, base), con, orders.STATUS_TRANSITION_COUNTS_SQL)
 
 
+@pytest.mark.parametrize("base_fixture,duck_fixture", [("sf_dir", "duck"), ("odd_dir", "duck_odd")])
+def test_daily_product_revenue_in_order(request, spark, base_fixture, duck_fixture):
+    base = request.getfixturevalue(base_fixture)
+    con = request.getfixturevalue(duck_fixture)
+    assert_same(orders.daily_product_revenue_job(spark, base), con, orders.DAILY_PRODUCT_REVENUE_SQL,
+                check_order=True)
+
+
 def test_repeat_purchase_gaps_small(spark):
     def t(day, hour=0):
         return dt.datetime(2023, 1, day, hour)
