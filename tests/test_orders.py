@@ -1,4 +1,5 @@
 import datetime as dt
+from decimal import Decimal as D
 
 import pytest
 
@@ -91,3 +92,43 @@ def test_repeat_purchase_gaps_small(spark):
     assert (got[2].orders, got[2].order_days, got[2].max_gap_days, got[2].mean_gap_days) == (1, 1, None, None)
     assert (got[3].orders, got[3].order_days, got[3].max_gap_days, got[3].mean_gap_days) == (3, 3, 6, 4.0)
     assert (got[3].first_day, got[3].last_day) == (dt.date(2023, 1, 2), dt.date(2023, 1, 10))
+
+
+def test_daily_product_revenue_small(spark):
+    def t(day, hour=0):
+        return dt.datetime(2023, 3, day, hour)
+
+    status_rows = [
+        # order 1: finished, status written in lower case with padding, row resent
+        (1, t(1, 8), 5, "pending", t(1, 8), t(1, 8)),
+        (1, t(1, 8), 5, " complete ", t(2), t(2)),
+        (1, t(1, 8), 5, " complete ", t(2), t(3)),
+        # order 2: closed on the same day
+        (2, t(1, 20), 6, "CLOSED", t(1, 21), t(1, 21)),
+        # order 3: once complete, now canceled -> left out
+        (3, t(1, 9), 7, "COMPLETE", t(1, 9), t(1, 9)),
+        (3, t(1, 9), 7, "CANCELED", t(4), t(4)),
+        # order 4: next day, null status history ends finished
+        (4, t(2, 1), 8, None, t(2, 1), t(2, 1)),
+        (4, t(2, 1), 8, "CLOSED", t(2, 5), t(2, 5)),
+    ]
+    orders_df = spark.createDataFrame(status_rows, "order_id bigint, order_date timestamp_ntz, "
+                                                   "customer_id bigint, status string, "
+                                                   "updated_at timestamp_ntz, ingested_at timestamp_ntz")
+    item_rows = [
+        (10, 1, 477, 2, D("20")), (10, 1, 477, 2, D("20")),  # resent copy
+        (11, 1, 500, 1, D("5")),
+        (12, 2, 477, 1, D("10")),
+        (13, 3, 477, 9, D("90")),
+        (14, 4, 500, 3, D("15")),
+        (15, 9, 477, 1, D("1")),  # order unknown
+    ]
+    items_df = spark.createDataFrame(item_rows, "item_id bigint, order_id bigint, product_id bigint, "
+                                                "quantity int, subtotal decimal(19,4)")
+    products = spark.createDataFrame([(477, "Bottle"), (500, "Helmet")], "product_id bigint, product_name string")
+    got = [tuple(r) for r in orders.daily_product_revenue(orders_df, items_df, products).collect()]
+    assert got == [
+        (dt.date(2023, 3, 1), 477, "Bottle", D("30.0000"), 3),
+        (dt.date(2023, 3, 1), 500, "Helmet", D("5.0000"), 1),
+        (dt.date(2023, 3, 2), 500, "Helmet", D("15.0000"), 3),
+    ]

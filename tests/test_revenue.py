@@ -1,3 +1,5 @@
+from decimal import Decimal as D
+
 import pytest
 
 from cartwheel.plans import revenue
@@ -34,3 +36,31 @@ def test_discount_by_month(request, spark, base_fixture, duck_fixture):
     base = request.getfixturevalue(base_fixture)
     con = request.getfixturevalue(duck_fixture)
     assert_same(revenue.discount_by_month_job(spark, base), con, revenue.DISCOUNT_BY_MONTH_SQL)
+
+
+def test_top_products_by_category_small(spark):
+    products = spark.createDataFrame(
+        [(p, f"Product {p}", 1 if p <= 7 else None) for p in range(1, 10)],
+        "product_id bigint, product_name string, subcategory_id int")
+    subcategories = spark.createDataFrame([(1, 10, "Road Bikes")],
+                                          "subcategory_id int, category_id int, subcategory_name string")
+    categories = spark.createDataFrame([(10, "Bikes")], "category_id int, category_name string")
+    # Revenue per product 1..7 in "Bikes": 2 and 3 tie, 7 has only a null subtotal.
+    amounts = {1: "5", 2: "30", 3: "30", 4: "10", 5: "20", 6: "1", 7: None}
+    rows = [(100 + p, 1000 + p, p, 1, None if a is None else D(a)) for p, a in amounts.items()]
+    rows.append(rows[1])  # a resent copy of product 2's item counts once
+    rows.append((200, 2000, 8, 2, D("7")))  # no subcategory
+    rows.append((201, 2001, 99, 1, D("3")))  # not in the product table
+    items = spark.createDataFrame(rows, "item_id bigint, order_id bigint, product_id bigint, quantity int, "
+                                        "subtotal decimal(19,4)")
+    got = [tuple(r) for r in revenue.top_products_by_category(items, products, subcategories, categories, k=5)
+           .orderBy("category_name", "rank").collect()]
+    assert got == [
+        ("Bikes", 1, 2, "Product 2", D("30.0000"), 1),
+        ("Bikes", 2, 3, "Product 3", D("30.0000"), 1),
+        ("Bikes", 3, 5, "Product 5", D("20.0000"), 1),
+        ("Bikes", 4, 4, "Product 4", D("10.0000"), 1),
+        ("Bikes", 5, 1, "Product 1", D("5.0000"), 1),
+        ("Unassigned", 1, 8, "Product 8", D("7.0000"), 2),
+        ("Unassigned", 2, 99, None, D("3.0000"), 1),
+    ]
