@@ -236,6 +236,13 @@ def order_item_nested(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def _status_history(orders: DataFrame) -> DataFrame:
+    """One row per (order, distinct update time) with the current-row struct
+    ``r`` of that time (resent copies collapse, partially on the map side)."""
+    return (orders.select("order_id", "updated_at", current_row_struct().alias("r"))
+            .groupBy("order_id", "updated_at").agg(F.max("r").alias("r")))
+
+
 def status_transition_counts(orders: DataFrame) -> DataFrame:
     """How orders move between statuses: counts of consecutive status changes.
 
@@ -245,8 +252,7 @@ def status_transition_counts(orders: DataFrame) -> DataFrame:
     transition (null statuses included).  Per (from, to): transitions and
     distinct orders making it.
     """
-    per_time = (orders.select("order_id", "updated_at", current_row_struct().alias("r"))
-                .groupBy("order_id", "updated_at").agg(F.max("r").alias("r")))
+    per_time = _status_history(orders)
     w = Window.partitionBy("order_id").orderBy("updated_at")
     steps = per_time.select("order_id", F.lag("r.status").over(w).alias("from_status"),
                             F.col("r.status").alias("to_status"), F.row_number().over(w).alias("k"))
@@ -255,6 +261,30 @@ def status_transition_counts(orders: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("transitions"), F.count_distinct("order_id").alias("orders"))
 
 
+def status_durations(orders: DataFrame) -> DataFrame:
+    """How long orders stay in each status before the next update.
+
+    Each order's history is reduced to one row per distinct update time (as
+    in :func:`status_transition_counts`; rows without an update time are left
+    out).  A stay runs from one update time to the next, so an order's last
+    status has no stay.  Per status: orders with a stay, stays, and the mean
+    and longest stay in hours.  The per-order window sees one row per update
+    time of that order.
+    """
+    per_time = _status_history(orders.where(F.col("updated_at").isNotNull()))
+    w = Window.partitionBy("order_id").orderBy("updated_at")
+    us = F.timestamp_diff("MICROSECOND", F.col("updated_at"), F.lead("updated_at").over(w))
+    stays = (per_time.select("order_id", F.col("r.status").alias("status"), us.alias("us"))
+             .where(F.col("us").isNotNull()))
+    hour = F.lit(3_600_000_000)
+    return stays.groupBy("status").agg(
+        F.count_distinct("order_id").alias("orders"),
+        F.count(F.lit(1)).alias("stays"),
+        (F.sum("us") / F.count(F.lit(1)) / hour).alias("avg_hours"),
+        (F.max("us") / hour).alias("max_hours"),
+    )
+
+
 # --- jobs -------------------------------------------------------------------------
 
 def current_order_status_job(spark: SparkSession, base: str) -> DataFrame:
@@ -315,6 +345,10 @@ def daily_product_revenue_job(spark: SparkSession, base: str) -> DataFrame:
     return daily_product_revenue(t.retail_orders, t.retail_order_items, t.product_dim)
 
 
+def status_durations_job(spark: SparkSession, base: str) -> DataFrame:
+    return status_durations(Tables(spark, base).retail_orders)
+
+
 def sample_orders_job(spark: SparkSession, base: str) -> DataFrame:
     return sample_orders(Tables(spark, base).retail_orders)
 
@@ -464,3 +498,18 @@ WHERE c.status IN ('COMPLETE', 'CLOSED')
 GROUP BY 1, 2, 3
 ORDER BY 1, 4 DESC, 2
 """
+
+STATUS_DURATIONS_SQL = f"""
+WITH t AS (
+  SELECT order_id, updated_at, status FROM (
+    SELECT order_id, updated_at, upper({_TRIM.format(c='status')}) AS status,
+           ROW_NUMBER() OVER (PARTITION BY order_id, updated_at ORDER BY ingested_at DESC,
+                              upper({_TRIM.format(c='status')}) DESC, order_date DESC, customer_id DESC) AS rn
+    FROM retail_orders WHERE updated_at IS NOT NULL) WHERE rn = 1),
+s AS (SELECT order_id, status,
+             epoch_us(LEAD(updated_at) OVER (PARTITION BY order_id ORDER BY updated_at)) - epoch_us(updated_at) AS us
+      FROM t)
+SELECT status, COUNT(DISTINCT order_id) AS orders, COUNT(*) AS stays,
+       SUM(us) / COUNT(*) / 3600000000 AS avg_hours, MAX(us) / 3600000000 AS max_hours
+FROM s WHERE us IS NOT NULL GROUP BY status
+"""

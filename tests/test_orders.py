@@ -132,3 +132,31 @@ def test_daily_product_revenue_small(spark):
         (dt.date(2023, 3, 1), 500, "Helmet", D("5.0000"), 1),
         (dt.date(2023, 3, 2), 500, "Helmet", D("15.0000"), 3),
     ]
+
+
+@pytest.mark.parametrize("base_fixture,duck_fixture", [("sf_dir", "duck"), ("odd_dir", "duck_odd")])
+def test_status_durations(request, spark, base_fixture, duck_fixture):
+    base = request.getfixturevalue(base_fixture)
+    con = request.getfixturevalue(duck_fixture)
+    assert_same(orders.status_durations_job(spark, base), con, orders.STATUS_DURATIONS_SQL)
+
+
+def test_status_durations_small(spark):
+    def t(hour, minute=0):
+        return dt.datetime(2023, 5, 1, hour, minute)
+
+    rows = [
+        # order 1: PENDING 2 h, then PROCESSING 1.5 h, then COMPLETE (last, no stay); PENDING row resent
+        (1, "pending ", t(0), t(0)), (1, "PENDING", t(0), t(1)),
+        (1, "PROCESSING", t(2), t(2)), (1, "COMPLETE", t(3, 30), t(3, 30)),
+        # order 2: PENDING 4 h, then CANCELED; a row without update time is left out
+        (2, "PENDING", t(1), t(1)), (2, "CANCELED", t(5), t(5)), (2, "CLOSED", None, t(6)),
+        # order 3: a single status, no stay
+        (3, "CLOSED", t(4), t(4)),
+    ]
+    df = spark.createDataFrame(
+        [(o, t(0), 7, st, u, i) for o, st, u, i in rows],
+        "order_id bigint, order_date timestamp_ntz, customer_id bigint, status string, "
+        "updated_at timestamp_ntz, ingested_at timestamp_ntz")
+    got = {r.status: tuple(r)[1:] for r in orders.status_durations(df).collect()}
+    assert got == {"PENDING": (2, 2, 3.0, 4.0), "PROCESSING": (1, 1, 1.5, 1.5)}
