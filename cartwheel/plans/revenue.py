@@ -97,6 +97,32 @@ def monthly_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def revenue_trend(orders: DataFrame, items: DataFrame, days: int = 7) -> DataFrame:
+    """Daily revenue with its month-to-date total and the trailing ``days``-day total.
+
+    Both running figures are computed over the daily rows, never over items,
+    and the daily revenue is computed once.  Each day's row is spread onto
+    itself (offset 0) and the following ``days - 1`` days; one grouping per
+    target day then gives the day's own total (offset 0) and the trailing
+    total (all offsets): a fixed ``days``-fold expansion with partial sums
+    instead of one window over all days.  Month-to-date is a running sum in a
+    window per calendar month (at most 31 rows per window).  The rows are the
+    days with sales; days without sales count as nothing.
+    """
+    daily = daily_revenue(orders, items).select("order_day", "total")
+    spread = daily.select(F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("k"), "order_day", "total")
+    own = F.col("k") == 0
+    by_day = spread.groupBy(F.date_add("order_day", F.col("k")).alias("order_day")).agg(
+        F.max(F.when(own, F.lit(True))).alias("sold"),
+        F.sum(F.when(own, F.col("total"))).cast(MONEY_SUM).alias("total"),
+        F.sum("total").cast(MONEY_SUM).alias("trailing_total"))
+    month = Window.partitionBy(F.trunc("order_day", "month")).orderBy("order_day").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return by_day.where(F.col("sold")).select(
+        "order_day", "total", F.sum("total").over(month).cast(MONEY_SUM).alias("month_to_date"),
+        "trailing_total")
+
+
 def product_categories(products: DataFrame, subcategories: DataFrame, categories: DataFrame,
                        unassigned: str = "Unassigned") -> DataFrame:
     """product_id -> category_name through the subcategory; products without a
@@ -279,6 +305,11 @@ def monthly_revenue_job(spark: SparkSession, base: str) -> DataFrame:
     return monthly_revenue(t.retail_orders, t.retail_order_items)
 
 
+def revenue_trend_job(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return revenue_trend(t.retail_orders, t.retail_order_items)
+
+
 def category_revenue_monthly_job(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return category_revenue_monthly(t.retail_orders, t.retail_order_items, t.product_dim,
@@ -444,3 +475,13 @@ r AS (SELECT COALESCE(l.category_name, 'Unassigned') AS category_name, t.product
 SELECT category_name, CAST(rank AS INTEGER) AS rank, product_id, product_name, revenue, units
 FROM r WHERE rank <= 5
 """
+
+REVENUE_TREND_SQL = f"""
+WITH d AS (SELECT order_day, total FROM ({DAILY_REVENUE_SQL}))
+SELECT d.order_day, d.total,
+       CAST(SUM(d.total) OVER (PARTITION BY date_trunc('month', d.order_day) ORDER BY d.order_day
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(29,4)) AS month_to_date,
+       CAST((SELECT SUM(e.total) FROM d e WHERE e.order_day BETWEEN d.order_day - 6 AND d.order_day)
+            AS DECIMAL(29,4)) AS trailing_total
+FROM d
+"""

@@ -1,3 +1,4 @@
+import datetime as dt
 from decimal import Decimal as D
 
 import pytest
@@ -10,6 +11,7 @@ CASES = [
     (revenue.revenue_on_date_job, revenue.REVENUE_ON_DATE_SQL),
     (revenue.price_total_on_date_job, revenue.PRICE_TOTAL_ON_DATE_SQL),
     (revenue.monthly_revenue_job, revenue.MONTHLY_REVENUE_SQL),
+    (revenue.revenue_trend_job, revenue.REVENUE_TREND_SQL),
     (revenue.category_revenue_monthly_job, revenue.CATEGORY_REVENUE_MONTHLY_SQL),
     (revenue.product_quantity_job, revenue.PRODUCT_QUANTITY_SQL),
     (revenue.top_products_by_category_job, revenue.TOP_PRODUCTS_BY_CATEGORY_SQL),
@@ -64,3 +66,25 @@ def test_top_products_by_category_small(spark):
         ("Unassigned", 1, 8, "Product 8", D("7.0000"), 2),
         ("Unassigned", 2, 99, None, D("3.0000"), 1),
     ]
+
+
+def test_revenue_trend_small(spark):
+    days = {1: dt.datetime(2023, 1, 30, 10), 2: dt.datetime(2023, 1, 31, 23), 3: dt.datetime(2023, 2, 1, 1),
+            4: dt.datetime(2023, 2, 6), 5: dt.datetime(2023, 2, 8), 6: dt.datetime(2023, 2, 9)}
+    orders_df = spark.createDataFrame([(o, d, 1, "CLOSED", d, d) for o, d in days.items()],
+                                      "order_id bigint, order_date timestamp_ntz, customer_id bigint, "
+                                      "status string, updated_at timestamp_ntz, ingested_at timestamp_ntz")
+    item_rows = [(10, 1, D("1")), (11, 2, D("2")), (11, 2, D("2")), (12, 3, D("4")), (13, 4, D("8")),
+                 (14, 5, D("16")), (15, 6, None)]
+    items_df = spark.createDataFrame([(i, o, 1, 1, s, s) for i, o, s in item_rows],
+                                     "item_id bigint, order_id bigint, product_id bigint, quantity int, "
+                                     "subtotal decimal(19,4), price decimal(19,4)")
+    got = [tuple(r) for r in revenue.revenue_trend(orders_df, items_df).orderBy("order_day").collect()]
+    assert got == [
+        (dt.date(2023, 1, 30), D("1.0000"), D("1.0000"), D("1.0000")),
+        (dt.date(2023, 1, 31), D("2.0000"), D("3.0000"), D("3.0000")),
+        (dt.date(2023, 2, 1), D("4.0000"), D("4.0000"), D("7.0000")),
+        (dt.date(2023, 2, 6), D("8.0000"), D("12.0000"), D("14.0000")),
+        (dt.date(2023, 2, 8), D("16.0000"), D("28.0000"), D("24.0000")),  # Feb 2-8: 8 + 16
+        (dt.date(2023, 2, 9), None, D("28.0000"), D("24.0000")),
+    ]
