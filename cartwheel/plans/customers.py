@@ -17,6 +17,7 @@ from cartwheel.functions.text import lower_email, normalize_gender, null_text, t
 from cartwheel.operators.joins import broadcast_if_small, skew_split_join
 from cartwheel.operators.keyed import sorted_multiset
 from cartwheel.plans.datasets import dataset_dir, run_stamp
+from cartwheel.plans.revenue import per_order_revenue
 from cartwheel.schemas import CUSTOMERS, MONEY, MONEY_SUM
 from cartwheel.sources.sinks import read_text, snapshot_path, write_snapshot, write_text
 from cartwheel.sources.tables import Tables
@@ -144,6 +145,38 @@ def customer_product_lists(facts: DataFrame) -> DataFrame:
     return lists.select("customer_id", "products", F.size("products").cast("bigint").alias("lines"))
 
 
+def customer_channel_summary(facts: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per customer id: web and shop activity side by side, with the channel(s) used.
+
+    Web: distinct sale lines (resent copies once), their distinct order
+    numbers and sales amount.  Shop: orders with at least one item (any
+    status) and their item revenue.  Each channel is aggregated to one row per
+    customer with map-side partial sums before the full outer join, so the
+    busiest account meets the join as a single row.  Missing amounts count
+    as 0; rows without a customer id are left out.
+    """
+    lines = facts.select("order_number", "line_number", "customer_id", "sales_amount").distinct()
+    web = lines.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.count_distinct("order_number").alias("web_orders"),
+        F.sum("sales_amount").alias("web_sales"))
+    headers = orders.groupBy("order_id").agg(F.min("customer_id").alias("customer_id"))
+    shop = (headers.where(F.col("customer_id").isNotNull())
+            .join(per_order_revenue(items).select("order_id", "total"), "order_id")
+            .groupBy("customer_id").agg(F.count(F.lit(1)).alias("shop_orders"),
+                                        F.sum("total").alias("shop_revenue")))
+    both = web.withColumn("_web", F.lit(True)).join(shop.withColumn("_shop", F.lit(True)), "customer_id", "full")
+    channel = (F.when(F.col("_web") & F.col("_shop"), F.lit("both"))
+               .when(F.col("_web"), F.lit("web")).otherwise(F.lit("shop")))
+    zero = F.lit(0).cast(MONEY_SUM)
+    return both.select(
+        "customer_id", channel.alias("channel"),
+        F.coalesce("web_orders", F.lit(0)).cast("bigint").alias("web_orders"),
+        F.coalesce(F.col("web_sales").cast(MONEY_SUM), zero).alias("web_sales"),
+        F.coalesce("shop_orders", F.lit(0)).cast("bigint").alias("shop_orders"),
+        F.coalesce(F.col("shop_revenue").cast(MONEY_SUM), zero).alias("shop_revenue"),
+    )
+
+
 def monthly_active_customers(facts: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
     """Per month: distinct customers buying on the web, in the shop (orders
     with at least one item), and in both channels that month.
@@ -222,6 +255,11 @@ def sales_extract_job(spark: SparkSession, base: str) -> DataFrame:
     return sales_extract(Tables(spark, base).order_facts)
 
 
+def customer_channel_summary_job(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return customer_channel_summary(t.order_facts, t.retail_orders, t.retail_order_items)
+
+
 def monthly_active_customers_job(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return monthly_active_customers(t.order_facts, t.retail_orders, t.retail_order_items)
@@ -314,3 +352,20 @@ SELECT month, COUNT(*) FILTER (WHERE web) AS web_customers, COUNT(*) FILTER (WHE
        COUNT(*) FILTER (WHERE web AND shop) AS both_customers
 FROM b GROUP BY month
 """
+
+
+CUSTOMER_CHANNEL_SUMMARY_SQL = """
+WITH w AS (SELECT customer_id, COUNT(DISTINCT order_number) AS web_orders, SUM(sales_amount) AS web_sales
+           FROM (SELECT DISTINCT order_number, line_number, customer_id, sales_amount FROM order_facts)
+           WHERE customer_id IS NOT NULL GROUP BY 1),
+h AS (SELECT order_id, MIN(customer_id) AS customer_id FROM retail_orders GROUP BY 1),
+r AS (SELECT order_id, SUM(subtotal) AS total FROM (SELECT DISTINCT * FROM retail_order_items) GROUP BY 1),
+s AS (SELECT h.customer_id, COUNT(*) AS shop_orders, SUM(r.total) AS shop_revenue
+      FROM h JOIN r ON h.order_id = r.order_id WHERE h.customer_id IS NOT NULL GROUP BY 1)
+SELECT COALESCE(w.customer_id, s.customer_id) AS customer_id,
+       CASE WHEN w.customer_id IS NOT NULL AND s.customer_id IS NOT NULL THEN 'both'
+            WHEN w.customer_id IS NOT NULL THEN 'web' ELSE 'shop' END AS channel,
+       COALESCE(w.web_orders, 0) AS web_orders, CAST(COALESCE(w.web_sales, 0) AS DECIMAL(29,4)) AS web_sales,
+       COALESCE(s.shop_orders, 0) AS shop_orders, CAST(COALESCE(s.shop_revenue, 0) AS DECIMAL(29,4)) AS shop_revenue
+FROM w FULL JOIN s ON w.customer_id = s.customer_id
+"""

@@ -1,3 +1,6 @@
+import datetime as dt
+from decimal import Decimal as D
+
 import pytest
 
 from cartwheel.plans import customers
@@ -12,6 +15,7 @@ CASES = [
     (customers.shopper_snapshot_parquet_job, customers.SHOPPER_SNAPSHOT_PARQUET_SQL),
     (customers.shared_email_accounts_job, customers.SHARED_EMAIL_ACCOUNTS_SQL),
     (customers.customers_in_both_channels_job, customers.CUSTOMERS_IN_BOTH_CHANNELS_SQL),
+    (customers.customer_channel_summary_job, customers.CUSTOMER_CHANNEL_SUMMARY_SQL),
     (customers.customer_extract_job, customers.CUSTOMER_EXTRACT_SQL),
     (customers.sales_extract_job, customers.SALES_EXTRACT_SQL),
     (customers.customer_product_lists_job, customers.CUSTOMER_PRODUCT_LISTS_SQL),
@@ -67,3 +71,29 @@ def test_customer_sales_with_hot_customers_split(spark, sf_dir, duck):
     facts = read_table(spark, sf_dir, "order_facts")
     # A low threshold sends the guest account (and any busy customer) through the hot path.
     assert_same(customers.customer_sales(shoppers, facts, hot_rows=20), duck, customers.CUSTOMER_SALES_EXPORT_SQL)
+
+
+def test_customer_channel_summary_small(spark):
+    day = dt.datetime(2023, 4, 1)
+    facts = spark.createDataFrame(
+        [("SO1", 1, 1, D("10")), ("SO1", 1, 1, D("10")),  # resent line counts once
+         ("SO1", 2, 1, D("5")), ("SO2", 1, 1, None),
+         ("SO3", 1, 2, D("7")),
+         ("SO4", 1, None, D("99"))],  # no customer: left out
+        "order_number string, line_number int, customer_id bigint, sales_amount decimal(19,4)")
+    orders_df = spark.createDataFrame(
+        [(100, day, 2, "PENDING"), (100, day, 2, "COMPLETE"),  # two status rows, one order
+         (101, day, 3, "CLOSED"),
+         (102, day, 3, "CLOSED"),  # no items: not a shop order with items
+         (103, day, None, "CLOSED")],
+        "order_id bigint, order_date timestamp_ntz, customer_id bigint, status string")
+    items_df = spark.createDataFrame(
+        [(1, 100, D("3")), (1, 100, D("3")), (2, 100, D("4")), (3, 101, None), (4, 103, D("50"))],
+        "item_id bigint, order_id bigint, subtotal decimal(19,4)")
+    got = {r.customer_id: tuple(r)[1:] for r in
+           customers.customer_channel_summary(facts, orders_df, items_df).collect()}
+    assert got == {
+        1: ("web", 2, D("15.0000"), 0, D("0.0000")),
+        2: ("both", 1, D("7.0000"), 1, D("7.0000")),
+        3: ("shop", 0, D("0.0000"), 1, D("0.0000")),
+    }
