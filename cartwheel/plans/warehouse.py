@@ -118,6 +118,27 @@ def fact_quality_report(facts: DataFrame, shoppers: DataFrame, products: DataFra
                         | F.col("unknown_customer") | (F.col("unknown_products") > 0))
 
 
+def fact_load_latency(facts: DataFrame, late_days: int = 30) -> DataFrame:
+    """How late web sale lines reach the warehouse, per 'yyyy-MM' order month.
+
+    Lines count once (resent copies are identical rows).  The delay is the
+    number of calendar days from the order date to the load time.  Per month:
+    lines, lines with a load time, lines loaded more than ``late_days`` days
+    after the order, and the mean and longest delay in days.  One grouping
+    over a small key, with map-side partial aggregates.
+    """
+    lines = facts.select("order_number", "line_number", "order_date", "loaded_at").distinct()
+    delay = F.datediff(F.to_date("loaded_at"), F.to_date("order_date"))
+    per_line = lines.select(F.date_format("order_date", "yyyy-MM").alias("month"), delay.alias("d"))
+    return per_line.groupBy("month").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count("d").alias("loaded_lines"),
+        F.count(F.when(F.col("d") > late_days, 1)).alias("late_lines"),
+        F.avg("d").alias("avg_delay_days"),
+        F.max("d").alias("max_delay_days"),
+    )
+
+
 def fact_incremental_load(spark: SparkSession, facts: DataFrame, table_path: str,
                           max_batches: int | None = None) -> DataFrame:
     """Merge fact rows into a stored table in batches by load day.
@@ -266,6 +287,10 @@ def revenue_reconciliation_job(spark: SparkSession, base: str) -> DataFrame:
     return revenue_reconciliation(Tables(spark, base).order_facts)
 
 
+def fact_load_latency_job(spark: SparkSession, base: str) -> DataFrame:
+    return fact_load_latency(Tables(spark, base).order_facts)
+
+
 def fact_quality_report_job(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return fact_quality_report(t.order_facts, t.shoppers, t.product_dim)
@@ -385,3 +410,12 @@ SELECT 'web' AS channel, order_number AS order_ref, product_id, quantity, sales_
 UNION ALL
 SELECT 'shop', CAST(order_id AS VARCHAR), product_id, quantity, subtotal FROM retail_order_items
 """
+
+FACT_LOAD_LATENCY_SQL = """
+WITH l AS (SELECT DISTINCT order_number, line_number, order_date, loaded_at FROM order_facts),
+d AS (SELECT strftime(order_date, '%Y-%m') AS month,
+             CAST(loaded_at AS DATE) - CAST(order_date AS DATE) AS d FROM l)
+SELECT month, COUNT(*) AS lines, COUNT(d) AS loaded_lines, COUNT(CASE WHEN d > 30 THEN 1 END) AS late_lines,
+       AVG(d) AS avg_delay_days, CAST(MAX(d) AS INTEGER) AS max_delay_days
+FROM d GROUP BY month
+"""

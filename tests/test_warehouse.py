@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 
 from cartwheel.plans import warehouse
@@ -10,6 +12,7 @@ CASES = [
     (warehouse.order_lines_job, warehouse.ORDER_LINES_SQL),
     (warehouse.revenue_reconciliation_job, warehouse.REVENUE_RECONCILIATION_SQL),
     (warehouse.fact_quality_report_job, warehouse.FACT_QUALITY_REPORT_SQL),
+    (warehouse.fact_load_latency_job, warehouse.FACT_LOAD_LATENCY_SQL),
     (warehouse.fact_incremental_load_job, warehouse.FACT_INCREMENTAL_LOAD_SQL),
     (warehouse.order_margin_job, warehouse.ORDER_MARGIN_SQL),
     (warehouse.web_category_sales_yearly_job, warehouse.WEB_CATEGORY_SALES_YEARLY_SQL),
@@ -32,3 +35,18 @@ def test_reload_replaces_rows(spark, odd_dir):
     first = warehouse.warehouse_orders_load_job(spark, odd_dir).count()
     second = warehouse.warehouse_orders_load_job(spark, odd_dir).count()
     assert first == second
+
+
+def test_fact_load_latency_small(spark):
+    jan = dt.datetime(2023, 1, 10)
+    rows = [
+        ("SO1", 1, jan, dt.datetime(2023, 2, 9, 23, 59)),  # 30 days: not late
+        ("SO1", 1, jan, dt.datetime(2023, 2, 9, 23, 59)),  # resent copy counts once
+        ("SO1", 2, jan, dt.datetime(2023, 2, 10, 0, 1)),  # 31 days: late
+        ("SO2", 1, jan, None),  # no load time yet
+        ("SO3", 1, dt.datetime(2023, 2, 1), dt.datetime(2023, 2, 3)),
+    ]
+    facts = spark.createDataFrame(rows, "order_number string, line_number int, order_date timestamp_ntz, "
+                                        "loaded_at timestamp_ntz")
+    got = {r.month: tuple(r)[1:] for r in warehouse.fact_load_latency(facts).collect()}
+    assert got == {"2023-01": (3, 2, 1, 30.5, 31), "2023-02": (1, 1, 0, 2.0, 2)}
