@@ -195,10 +195,11 @@ def daily_product_revenue(orders: DataFrame, items: DataFrame, products: DataFra
     sorted by day, then by revenue (largest first), then by product id.
 
     An order counts when its current status is one of ``statuses``.  Items
-    count once and are pre-aggregated per (order, product) before the join, so
-    only one row per order and product meets the (equally sized) current
-    order rows; the hot product is summed partially on the map side.  Product
-    names come from a size-checked broadcast of the product dimension.
+    count once and are pre-aggregated per (order, product) before the join to
+    the one current row per order, so the join is on a uniformly spread key;
+    the per-(day, product) sums run partially on the map side, so the hot
+    product never gathers its rows in one task.  Product names come from a
+    size-checked broadcast of the product dimension.
     """
     done = (current_status(orders).where(F.col("status").isin(*statuses))
             .select("order_id", F.to_date("order_date").alias("order_day")))
