@@ -140,6 +140,34 @@ def customer_cohort_retention(orders: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("customers"))
 
 
+def new_vs_returning_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Monthly shop revenue split between new and returning customers.
+
+    A customer is new in the first 'yyyy-MM' month in which they have an
+    order with items, and returning in every later such month.  Orders are
+    joined to their per-order item revenue, then reduced to one row per
+    (customer, month) with partial sums, so the per-customer window that finds
+    the first month sees at most one row per month, bounded by the calendar
+    even for the shared guest account.  Per month: new and returning customers
+    and their revenue (missing amounts as 0).
+    """
+    headers = _order_header(orders).where(F.col("customer_id").isNotNull())
+    revenue = per_order_revenue(items).select("order_id", "total")
+    per_month = (headers.join(revenue, "order_id")
+                 .groupBy("customer_id", F.date_format("order_date", "yyyy-MM").alias("month"))
+                 .agg(F.sum("total").alias("revenue")))
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    labelled = per_month.withColumn("is_new", F.col("month") == first)
+    zero = F.lit(0).cast(MONEY_SUM)
+    return labelled.groupBy("month").agg(
+        F.count(F.when(F.col("is_new"), 1)).alias("new_customers"),
+        F.coalesce(F.sum(F.when(F.col("is_new"), F.col("revenue"))).cast(MONEY_SUM), zero).alias("new_revenue"),
+        F.count(F.when(~F.col("is_new"), 1)).alias("returning_customers"),
+        F.coalesce(F.sum(F.when(~F.col("is_new"), F.col("revenue"))).cast(MONEY_SUM), zero)
+        .alias("returning_revenue"),
+    )
+
+
 def customer_lifetime_summary(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Per shop customer: first/last order day, orders, item revenue, average order value."""
     per_order = (orders.where(F.col("customer_id").isNotNull())
@@ -332,6 +360,11 @@ def customer_cohort_retention_job(spark: SparkSession, base: str) -> DataFrame:
     return customer_cohort_retention(Tables(spark, base).retail_orders)
 
 
+def new_vs_returning_revenue_job(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return new_vs_returning_revenue(t.retail_orders, t.retail_order_items)
+
+
 def customer_lifetime_summary_job(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return customer_lifetime_summary(t.retail_orders, t.retail_order_items)
@@ -514,3 +547,18 @@ SELECT status, COUNT(DISTINCT order_id) AS orders, COUNT(*) AS stays,
        SUM(us) / COUNT(*) / 3600000000 AS avg_hours, MAX(us) / 3600000000 AS max_hours
 FROM s WHERE us IS NOT NULL GROUP BY status
 """
+
+NEW_VS_RETURNING_REVENUE_SQL = """
+WITH h AS (SELECT order_id, MIN(order_date) AS order_date, MIN(customer_id) AS customer_id
+           FROM retail_orders GROUP BY 1),
+r AS (SELECT order_id, SUM(subtotal) AS total FROM (SELECT DISTINCT * FROM retail_order_items) GROUP BY 1),
+cm AS (SELECT h.customer_id, strftime(h.order_date, '%Y-%m') AS month, SUM(r.total) AS revenue
+       FROM h JOIN r ON h.order_id = r.order_id WHERE h.customer_id IS NOT NULL GROUP BY 1, 2),
+f AS (SELECT month, revenue, month = MIN(month) OVER (PARTITION BY customer_id) AS is_new FROM cm)
+SELECT month,
+       COUNT(*) FILTER (WHERE is_new) AS new_customers,
+       CAST(COALESCE(SUM(revenue) FILTER (WHERE is_new), 0) AS DECIMAL(29,4)) AS new_revenue,
+       COUNT(*) FILTER (WHERE NOT is_new) AS returning_customers,
+       CAST(COALESCE(SUM(revenue) FILTER (WHERE NOT is_new), 0) AS DECIMAL(29,4)) AS returning_revenue
+FROM f GROUP BY month
+"""

@@ -18,6 +18,7 @@ CASES = [
     (orders.customer_status_map_job, orders.CUSTOMER_STATUS_MAP_SQL),
     (orders.customer_cohort_retention_job, orders.CUSTOMER_COHORT_RETENTION_SQL),
     (orders.customer_lifetime_summary_job, orders.CUSTOMER_LIFETIME_SUMMARY_SQL),
+    (orders.new_vs_returning_revenue_job, orders.NEW_VS_RETURNING_REVENUE_SQL),
     (orders.repeat_purchase_gaps_job, orders.REPEAT_PURCHASE_GAPS_SQL),
     (orders.sample_orders_job, orders.SAMPLE_ORDERS_SQL),
     (orders.order_item_nested_job, orders.ORDER_ITEM_NESTED_SQL),
@@ -160,3 +161,29 @@ def test_status_durations_small(spark):
         "updated_at timestamp_ntz, ingested_at timestamp_ntz")
     got = {r.status: tuple(r)[1:] for r in orders.status_durations(df).collect()}
     assert got == {"PENDING": (2, 2, 3.0, 4.0), "PROCESSING": (1, 1, 1.5, 1.5)}
+
+
+def test_new_vs_returning_revenue_small(spark):
+    def t(month, day=1):
+        return dt.datetime(2023, month, day, 12)
+
+    order_rows = [
+        # customer 1: first order with items in January (an earlier order without items does not count)
+        (1, t(1, 5), 1), (2, t(1, 20), 1), (3, t(3), 1), (9, t(1, 1), 1),
+        # customer 2: first in March
+        (4, t(3, 2), 2), (4, t(3, 2), 2),  # second status row of the same order
+        # no customer: left out
+        (5, t(3), None),
+    ]
+    orders_df = spark.createDataFrame([(o, d, c, "CLOSED", d, d) for o, d, c in order_rows],
+                                      "order_id bigint, order_date timestamp_ntz, customer_id bigint, "
+                                      "status string, updated_at timestamp_ntz, ingested_at timestamp_ntz")
+    item_rows = [(10, 1, D("5")), (11, 2, D("7")), (12, 3, D("11")), (13, 4, None), (14, 5, D("100"))]
+    items_df = spark.createDataFrame([(i, o, 1, 1, s, s) for i, o, s in item_rows],
+                                     "item_id bigint, order_id bigint, product_id bigint, quantity int, "
+                                     "subtotal decimal(19,4), price decimal(19,4)")
+    got = {r.month: tuple(r)[1:] for r in orders.new_vs_returning_revenue(orders_df, items_df).collect()}
+    assert got == {
+        "2023-01": (1, D("12.0000"), 0, D("0.0000")),
+        "2023-03": (1, D("0.0000"), 1, D("11.0000")),
+    }
