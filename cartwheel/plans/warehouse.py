@@ -224,6 +224,27 @@ def product_sales_by_channel(facts: DataFrame, items: DataFrame, products: DataF
         F.coalesce("shop_amount", F.lit(0)).cast(MONEY_SUM).alias("shop_amount"))
 
 
+def basket_size_distribution(facts: DataFrame, items: DataFrame) -> DataFrame:
+    """Orders per basket size (distinct products in the order), web and shop.
+
+    Web orders are order numbers over distinct sale lines; shop orders are
+    order ids over distinct items.  Each order is first reduced to one row
+    (its distinct product count and total value) on its own, uniformly spread
+    key; the final grouping is over (channel, size), a small key, with
+    map-side partial sums.  Per channel and size: orders and their total value.
+    """
+    web = (facts.select("order_number", "line_number", "product_id", "sales_amount").distinct()
+           .groupBy("order_number")
+           .agg(F.count_distinct("product_id").alias("products"), F.sum("sales_amount").alias("value"))
+           .select(F.lit("web").alias("channel"), "products", "value"))
+    shop = (items.select("order_id", "item_id", "product_id", "subtotal").distinct()
+            .groupBy("order_id")
+            .agg(F.count_distinct("product_id").alias("products"), F.sum("subtotal").alias("value"))
+            .select(F.lit("shop").alias("channel"), "products", "value"))
+    return web.unionByName(shop).groupBy("channel", "products").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("value").cast(MONEY_SUM).alias("total_value"))
+
+
 def all_sales_lines(facts: DataFrame, items: DataFrame) -> DataFrame:
     """Web fact lines and shop items in one table, duplicates kept."""
     web = facts.select(F.lit("web").alias("channel"), F.col("order_number").alias("order_ref"),
@@ -315,6 +336,11 @@ def product_sales_by_channel_job(spark: SparkSession, base: str) -> DataFrame:
     return product_sales_by_channel(t.order_facts, t.retail_order_items, t.product_dim)
 
 
+def basket_size_distribution_job(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return basket_size_distribution(t.order_facts, t.retail_order_items)
+
+
 def all_sales_lines_job(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return all_sales_lines(t.order_facts, t.retail_order_items)
@@ -419,3 +445,13 @@ SELECT month, COUNT(*) AS lines, COUNT(d) AS loaded_lines, COUNT(CASE WHEN d > 3
        AVG(d) AS avg_delay_days, CAST(MAX(d) AS INTEGER) AS max_delay_days
 FROM d GROUP BY month
 """
+
+BASKET_SIZE_DISTRIBUTION_SQL = """
+WITH w AS (SELECT order_number, COUNT(DISTINCT product_id) AS products, SUM(sales_amount) AS value
+           FROM (SELECT DISTINCT order_number, line_number, product_id, sales_amount FROM order_facts) GROUP BY 1),
+s AS (SELECT order_id, COUNT(DISTINCT product_id) AS products, SUM(subtotal) AS value
+      FROM (SELECT DISTINCT order_id, item_id, product_id, subtotal FROM retail_order_items) GROUP BY 1)
+SELECT channel, products, COUNT(*) AS orders, CAST(SUM(value) AS DECIMAL(29,4)) AS total_value
+FROM (SELECT 'web' AS channel, products, value FROM w UNION ALL SELECT 'shop', products, value FROM s)
+GROUP BY 1, 2
+"""

@@ -1,4 +1,5 @@
 import datetime as dt
+from decimal import Decimal as D
 
 import pytest
 
@@ -17,6 +18,7 @@ CASES = [
     (warehouse.order_margin_job, warehouse.ORDER_MARGIN_SQL),
     (warehouse.web_category_sales_yearly_job, warehouse.WEB_CATEGORY_SALES_YEARLY_SQL),
     (warehouse.product_sales_by_channel_job, warehouse.PRODUCT_SALES_BY_CHANNEL_SQL),
+    (warehouse.basket_size_distribution_job, warehouse.BASKET_SIZE_DISTRIBUTION_SQL),
     (warehouse.all_sales_lines_job, warehouse.ALL_SALES_LINES_SQL),
 ]
 
@@ -50,3 +52,19 @@ def test_fact_load_latency_small(spark):
                                         "loaded_at timestamp_ntz")
     got = {r.month: tuple(r)[1:] for r in warehouse.fact_load_latency(facts).collect()}
     assert got == {"2023-01": (3, 2, 1, 30.5, 31), "2023-02": (1, 1, 0, 2.0, 2)}
+
+
+def test_basket_size_distribution_small(spark):
+    facts = spark.createDataFrame(
+        [("SO1", 1, 7, D("10")), ("SO1", 1, 7, D("10")),  # resent line counts once
+         ("SO1", 2, 7, D("5")),  # same product twice: basket of one product
+         ("SO2", 1, 7, D("1")), ("SO2", 2, 8, D("2")),
+         ("SO3", 1, 9, None)],
+        "order_number string, line_number int, product_id bigint, sales_amount decimal(19,4)")
+    items = spark.createDataFrame(
+        [(1, 100, 7, D("3")), (1, 100, 7, D("3")), (2, 101, 7, D("4")), (3, 101, 8, D("6")), (4, 101, 9, None)],
+        "item_id bigint, order_id bigint, product_id bigint, subtotal decimal(19,4)")
+    got = {(r.channel, r.products): (r.orders, r.total_value)
+           for r in warehouse.basket_size_distribution(facts, items).collect()}
+    assert got == {("web", 1): (2, D("15.0000")), ("web", 2): (1, D("3.0000")),
+                   ("shop", 1): (1, D("3.0000")), ("shop", 3): (1, D("10.0000"))}
