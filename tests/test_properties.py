@@ -1,5 +1,6 @@
 """Property tests: column expressions against plain-Python definitions on
-generated messy text (signs, spaces, letters, punctuation, non-ASCII)."""
+generated messy text (signs, spaces, letters, punctuation, non-ASCII), and
+running revenue totals against a plain-Python fold over generated sales."""
 
 import datetime as dt
 import re
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 from cartwheel.functions.parsing import parse_decimal, parse_long, parse_timestamp
 from cartwheel.functions.text import null_text, strip_bom_and_cr
 from cartwheel.functions.tokens import space_tokens
+from cartwheel.plans.revenue import revenue_trend
 
 FIELD = st.text(alphabet=list("0123456789+-. ,:OabNUL\t") + ["é", " "], max_size=12)
 STAMP = st.builds(
@@ -79,3 +81,36 @@ def test_text_helpers_match_python(spark, values):
         trimmed = s.strip()
         assert r["n"] == (None if trimmed == "" or trimmed.upper() == "NULL" else trimmed)
         assert r["t"] == [tok for tok in s.split(" ") if tok != ""]
+
+
+def _sum_or_none(values):
+    known = [v for v in values if v is not None]
+    return sum(known, Decimal(0)) if known else None
+
+
+SALE = st.tuples(st.integers(0, 75), st.one_of(st.none(), st.integers(0, 99999)), st.booleans())
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(SALE, min_size=1, max_size=40))
+def test_revenue_trend_matches_python(spark, sales):
+    start = dt.datetime(2023, 1, 20, 13)
+    orders, items, per_day = [], [], {}
+    for n, (offset, cents, resent) in enumerate(sales):
+        when = start + dt.timedelta(days=offset)
+        amount = None if cents is None else Decimal(cents) / 100
+        orders.append((n, when, 1, "CLOSED", when, when))
+        items.extend([(n, n, 1, 1, amount, amount)] * (2 if resent else 1))
+        per_day.setdefault(when.date(), []).append(amount)
+    orders_df = spark.createDataFrame(orders, "order_id bigint, order_date timestamp_ntz, customer_id bigint, "
+                                              "status string, updated_at timestamp_ntz, ingested_at timestamp_ntz")
+    items_df = spark.createDataFrame(items, "item_id bigint, order_id bigint, product_id bigint, quantity int, "
+                                            "subtotal decimal(19,4), price decimal(19,4)")
+    totals = {d: _sum_or_none(v) for d, v in per_day.items()}
+    expected = []
+    for d in sorted(totals):
+        month = [totals[e] for e in totals if e <= d and (e.year, e.month) == (d.year, d.month)]
+        week = [totals[e] for e in totals if d - dt.timedelta(days=6) <= e <= d]
+        expected.append((d, totals[d], _sum_or_none(month), _sum_or_none(week)))
+    got = [tuple(r) for r in revenue_trend(orders_df, items_df).orderBy("order_day").collect()]
+    assert got == expected
