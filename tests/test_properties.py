@@ -1,6 +1,7 @@
 """Property tests: column expressions against plain-Python definitions on
 generated messy text (signs, spaces, letters, punctuation, non-ASCII), and
-running revenue totals against a plain-Python fold over generated sales."""
+running revenue totals and purchase gaps against plain-Python folds over
+generated sales."""
 
 import datetime as dt
 import re
@@ -12,6 +13,7 @@ from hypothesis import strategies as st
 from cartwheel.functions.parsing import parse_decimal, parse_long, parse_timestamp
 from cartwheel.functions.text import null_text, strip_bom_and_cr
 from cartwheel.functions.tokens import space_tokens
+from cartwheel.plans.orders import repeat_purchase_gaps
 from cartwheel.plans.revenue import revenue_trend
 
 FIELD = st.text(alphabet=list("0123456789+-. ,:OabNUL\t") + ["é", " "], max_size=12)
@@ -114,3 +116,30 @@ def test_revenue_trend_matches_python(spark, sales):
         expected.append((d, totals[d], _sum_or_none(month), _sum_or_none(week)))
     got = [tuple(r) for r in revenue_trend(orders_df, items_df).orderBy("order_day").collect()]
     assert got == expected
+
+
+VISIT = st.tuples(st.one_of(st.none(), st.integers(1, 4)), st.integers(0, 60), st.integers(0, 23),
+                  st.integers(1, 3))
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(VISIT, min_size=1, max_size=40))
+def test_repeat_purchase_gaps_match_python(spark, visits):
+    start = dt.datetime(2023, 2, 1)
+    rows, days = [], {}
+    for n, (customer, offset, hour, status_rows) in enumerate(visits):
+        when = start + dt.timedelta(days=offset, hours=hour)
+        rows.extend((n, when, customer, "CLOSED", when + dt.timedelta(hours=k), when) for k in range(status_rows))
+        if customer is not None:
+            days.setdefault(customer, []).append(when.date())
+    orders_df = spark.createDataFrame(rows, "order_id bigint, order_date timestamp_ntz, customer_id bigint, "
+                                            "status string, updated_at timestamp_ntz, ingested_at timestamp_ntz")
+    expected = {}
+    for customer, order_days in days.items():
+        distinct = sorted(set(order_days))
+        gaps = [(b - a).days for a, b in zip(distinct, distinct[1:])]
+        span = (distinct[-1] - distinct[0]).days
+        expected[customer] = (len(order_days), len(distinct), distinct[0], distinct[-1],
+                              max(gaps) if gaps else None, span / (len(distinct) - 1) if gaps else None)
+    got = {r.customer_id: tuple(r)[1:] for r in repeat_purchase_gaps(orders_df).collect()}
+    assert got == expected
