@@ -168,6 +168,24 @@ def new_vs_returning_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def order_time_profile(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """When shop orders are placed: orders and item revenue per ISO weekday
+    (1 = Monday) and hour of day of the order time, any status.
+
+    Orders are reduced to one header row each and joined to their per-order
+    item revenue (orders without items add 0), so only one row per order
+    reaches the final grouping over at most 7 x 24 keys, which runs with
+    map-side partial sums.
+    """
+    headers = _order_header(orders)
+    revenue = per_order_revenue(items).select("order_id", "total")
+    joined = headers.join(revenue, "order_id", "left")
+    return joined.groupBy((F.weekday("order_date") + 1).alias("weekday"), F.hour("order_date").alias("hour")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.coalesce(F.sum("total").cast(MONEY_SUM), F.lit(0).cast(MONEY_SUM)).alias("revenue"),
+    )
+
+
 def customer_lifetime_summary(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Per shop customer: first/last order day, orders, item revenue, average order value."""
     per_order = (orders.where(F.col("customer_id").isNotNull())
@@ -365,6 +383,11 @@ def new_vs_returning_revenue_job(spark: SparkSession, base: str) -> DataFrame:
     return new_vs_returning_revenue(t.retail_orders, t.retail_order_items)
 
 
+def order_time_profile_job(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return order_time_profile(t.retail_orders, t.retail_order_items)
+
+
 def customer_lifetime_summary_job(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return customer_lifetime_summary(t.retail_orders, t.retail_order_items)
@@ -562,3 +585,11 @@ SELECT month,
        CAST(COALESCE(SUM(revenue) FILTER (WHERE NOT is_new), 0) AS DECIMAL(29,4)) AS returning_revenue
 FROM f GROUP BY month
 """
+
+ORDER_TIME_PROFILE_SQL = """
+WITH h AS (SELECT order_id, MIN(order_date) AS order_date FROM retail_orders GROUP BY 1),
+r AS (SELECT order_id, SUM(subtotal) AS total FROM (SELECT DISTINCT * FROM retail_order_items) GROUP BY 1)
+SELECT CAST(isodow(h.order_date) AS INTEGER) AS weekday, CAST(hour(h.order_date) AS INTEGER) AS hour,
+       COUNT(*) AS orders, CAST(COALESCE(SUM(r.total), 0) AS DECIMAL(29,4)) AS revenue
+FROM h LEFT JOIN r ON h.order_id = r.order_id GROUP BY 1, 2
+"""

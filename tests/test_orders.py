@@ -19,6 +19,7 @@ CASES = [
     (orders.customer_cohort_retention_job, orders.CUSTOMER_COHORT_RETENTION_SQL),
     (orders.customer_lifetime_summary_job, orders.CUSTOMER_LIFETIME_SUMMARY_SQL),
     (orders.new_vs_returning_revenue_job, orders.NEW_VS_RETURNING_REVENUE_SQL),
+    (orders.order_time_profile_job, orders.ORDER_TIME_PROFILE_SQL),
     (orders.repeat_purchase_gaps_job, orders.REPEAT_PURCHASE_GAPS_SQL),
     (orders.sample_orders_job, orders.SAMPLE_ORDERS_SQL),
     (orders.order_item_nested_job, orders.ORDER_ITEM_NESTED_SQL),
@@ -187,3 +188,18 @@ def test_new_vs_returning_revenue_small(spark):
         "2023-01": (1, D("12.0000"), 0, D("0.0000")),
         "2023-03": (1, D("0.0000"), 1, D("11.0000")),
     }
+
+
+def test_order_time_profile_small(spark):
+    monday_9 = dt.datetime(2023, 1, 2, 9, 15)
+    sunday_23 = dt.datetime(2023, 1, 8, 23, 59)
+    order_rows = [(1, monday_9), (1, monday_9),  # two status rows of one order
+                  (2, monday_9 + dt.timedelta(minutes=30)), (3, sunday_23)]
+    orders_df = spark.createDataFrame([(o, d, 1, "CLOSED", d, d) for o, d in order_rows],
+                                      "order_id bigint, order_date timestamp_ntz, customer_id bigint, "
+                                      "status string, updated_at timestamp_ntz, ingested_at timestamp_ntz")
+    items_df = spark.createDataFrame([(10, 1, D("5")), (10, 1, D("5")), (11, 3, D("2"))],
+                                     "item_id bigint, order_id bigint, subtotal decimal(19,4)")
+    got = {(r.weekday, r.hour): (r.orders, r.revenue)
+           for r in orders.order_time_profile(orders_df, items_df).collect()}
+    assert got == {(1, 9): (2, D("5.0000")), (7, 23): (1, D("2.0000"))}
