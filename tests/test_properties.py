@@ -1,7 +1,7 @@
 """Property tests: column expressions against plain-Python definitions on
 generated messy text (signs, spaces, letters, punctuation, non-ASCII), and
-running revenue totals and purchase gaps against plain-Python folds over
-generated sales."""
+running revenue totals, purchase gaps and per-category product rankings
+against plain-Python folds over generated sales."""
 
 import datetime as dt
 import re
@@ -14,7 +14,7 @@ from cartwheel.functions.parsing import parse_decimal, parse_long, parse_timesta
 from cartwheel.functions.text import null_text, strip_bom_and_cr
 from cartwheel.functions.tokens import space_tokens
 from cartwheel.plans.orders import repeat_purchase_gaps
-from cartwheel.plans.revenue import revenue_trend
+from cartwheel.plans.revenue import revenue_trend, top_products_by_category
 
 FIELD = st.text(alphabet=list("0123456789+-. ,:OabNUL\t") + ["é", " "], max_size=12)
 STAMP = st.builds(
@@ -143,3 +143,37 @@ def test_repeat_purchase_gaps_match_python(spark, visits):
                               max(gaps) if gaps else None, span / (len(distinct) - 1) if gaps else None)
     got = {r.customer_id: tuple(r)[1:] for r in repeat_purchase_gaps(orders_df).collect()}
     assert got == expected
+
+
+ITEM_SALE = st.tuples(st.integers(1, 12), st.one_of(st.none(), st.sampled_from([1, 2, 3, 5])), st.booleans())
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(ITEM_SALE, min_size=1, max_size=50), st.integers(1, 4))
+def test_top_products_match_brute_force(spark, sales, k):
+    # Products 1-8 sit in two categories, 9-10 have no subcategory, 11-12 are unknown.
+    products = spark.createDataFrame(
+        [(p, f"P{p}", 1 if p <= 4 else (2 if p <= 8 else None)) for p in range(1, 11)],
+        "product_id bigint, product_name string, subcategory_id int")
+    subcategories = spark.createDataFrame([(1, 10, "a"), (2, 20, "b")],
+                                          "subcategory_id int, category_id int, subcategory_name string")
+    categories = spark.createDataFrame([(10, "Bikes"), (20, "Gear")], "category_id int, category_name string")
+    items, per_product = [], {}
+    for n, (product, amount, resent) in enumerate(sales):
+        value = None if amount is None else Decimal(amount)
+        items.extend([(n, n, product, 1, value)] * (2 if resent else 1))
+        per_product.setdefault(product, []).append(value)
+    items_df = spark.createDataFrame(items, "item_id bigint, order_id bigint, product_id bigint, quantity int, "
+                                            "subtotal decimal(19,4)")
+
+    def category(p):
+        return "Bikes" if p <= 4 else "Gear" if p <= 8 else "Unassigned"
+
+    expected = []
+    for cat in {category(p) for p in per_product}:
+        rows = [(p, _sum_or_none(v), len(v)) for p, v in per_product.items() if category(p) == cat]
+        rows.sort(key=lambda r: (r[1] is None, -(r[1] or 0), r[0]))
+        expected += [(cat, i + 1, p, f"P{p}" if p <= 10 else None, rev, units)
+                     for i, (p, rev, units) in enumerate(rows[:k])]
+    got = top_products_by_category(items_df, products, subcategories, categories, k=k).collect()
+    assert sorted(tuple(r) for r in got) == sorted(expected)
