@@ -46,7 +46,7 @@ def work_dir(spark: SparkSession) -> str:
 
     On a cluster this is the folder named by ``spark.checkpoint.dir`` (it must be
     on shared storage).  Only a local-mode session without that setting gets a
-    fresh private temporary folder, which is then also made the checkpoint dir.
+    fresh private temporary folder, which also becomes the checkpoint dir.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -57,10 +57,8 @@ def work_dir(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
-    folder = tempfile.mkdtemp(prefix="cartwheel-")
-    spark.sparkContext.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
-    return folder
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cartwheel-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
