@@ -31,27 +31,18 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def with_ids_of(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows whose doc_id may be among those of ``ids``, found without a shuffle.
+def marked(rows: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
+    """``rows`` with a column ``marked``: whether their ``on`` columns may be in ``keys``.
 
-    The ids are marked in a bitmap of 2**26 hashed slots (8 MB at any size), which the
-    scan looks into; a few other rows slip through, so a join has to follow.
+    The keys are marked in a bitmap of 2**24 hashed slots, which is broadcast: 262,144
+    numbers at any size.  A few other rows are marked too, so a join has to follow; it
+    then moves few rows instead of all.
     """
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 26)) + 1
-    parts = ids.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).toArrow()
-    marks = np.zeros((1 << 11, 1 << 12), np.uint8)
-    for part, bits in zip(parts["part"].to_pylist(), parts["bits"].to_pylist()):
-        marks[part - 1] = np.frombuffer(bits, np.uint8)
-    shared = rows.sparkSession.sparkContext.broadcast(marks.reshape(-1))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = batch.column(batch.num_columns - 1).to_numpy() - 1
-            marked = shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1
-            yield batch.select(range(batch.num_columns - 1)).filter(pa.array(marked.astype(bool)))
-
-    return rows.select("*", slot.alias("_slot")).mapInArrow(run, rows.schema)
+    slot = F.pmod(F.xxhash64(*on), F.lit(1 << 24))
+    bits = keys.select(slot.alias("slot")).selectExpr("slot div 64 as word", "shiftleft(1L, cast(slot % 64 as int)) as bit")
+    bits = bits.groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    found = rows.withColumn("slot", slot).withColumn("word", F.expr("slot div 64")).join(F.broadcast(bits), "word", "left")
+    return found.withColumn("marked", F.expr("coalesce(getbit(bits, cast(slot % 64 as int)) = 1, false)")).drop("slot", "word", "bits")
 
 
 def fold_of(doc_id: str, folds: int) -> Column:

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.common import stored
+from cartwheel.llm.common import marked, stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -46,7 +46,11 @@ def exact_duplicates(documents: DataFrame, carry: Sequence[str] = (), first: int
             F.count("*").alias("group_size"), F.max("row.doc_id").alias("keep_id"))
         groups = stored(groups.where("group_size > 1").withColumn("group", F.monotonically_increasing_id()))
         at, size = at + size, size * growth
-        split = rows.join(groups, ["node", "slice"], "left")
+        # Most texts are in no group: they end here, and only the others are moved.
+        seen = stored(marked(rows, groups, ["node", "slice"]).select(
+            "row", F.when(F.col("marked"), F.struct("node", "slice", "bytes")).alias("text")))
+        done.append(seen.where("text is null").select("row", *(F.lit(None).cast(groups.schema[c].dataType).alias(c) for c in ("group_size", "keep_id"))))
+        split = seen.where("text is not null").select("row", "text.*").join(groups, ["node", "slice"], "left")
         more = F.col("group").isNotNull() & (F.octet_length("bytes") > at)
         split = stored(split.select("row", "group_size", "keep_id", "group", F.when(more, F.col("bytes")).alias("bytes")))
         done.append(split.where("bytes is null").select("row", "group_size", "keep_id"))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cartwheel.llm.common import mix, stored, text_slices, with_ids_of, word_bounds, word_hashes
+from cartwheel.llm.common import marked, mix, stored, text_slices, word_bounds, word_hashes
 
 RARITY = 16  # words are counted in 2**RARITY buckets; the order needs no exact counts
 NEWLINE = 10
@@ -127,7 +127,7 @@ def _verified(documents: DataFrame, pairs: DataFrame, similarity: float) -> Data
     pairs = stored(pairs)
     places = pairs.select(F.col("a").alias("key"), F.col("a_first").alias("first")).union(pairs.select("b", "b_first")).distinct()
     wanted = stored(places.groupBy("first.doc_id").agg(F.collect_list(F.struct("key", "first.line")).alias("wanted")))
-    texts = with_ids_of(documents.select("doc_id", "text").where("text is not null"), wanted)
+    texts = marked(documents.select("doc_id", "text").where("text is not null"), wanted, ["doc_id"]).where("marked")
     sets = stored(texts.join(wanted, "doc_id").select("text", "wanted").mapInArrow(_wanted_sets, "key long, words array<long>")
                   .dropDuplicates(["key"]))
     of = lambda name: sets.select(F.col("key").alias(name), F.col("words").alias(f"{name}_words"))
