@@ -39,10 +39,10 @@ def marked(rows: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
     then moves few rows instead of all.
     """
     slot = F.pmod(F.xxhash64(*on), F.lit(1 << 24))
-    bits = keys.select(slot.alias("slot")).selectExpr("slot div 64 as word", "shiftleft(1L, cast(slot % 64 as int)) as bit")
-    bits = bits.groupBy("word").agg(F.bit_or("bit").alias("bits"))
-    found = rows.withColumn("slot", slot).withColumn("word", F.expr("slot div 64")).join(F.broadcast(bits), "word", "left")
-    return found.withColumn("marked", F.expr("coalesce(getbit(bits, cast(slot % 64 as int)) = 1, false)")).drop("slot", "word", "bits")
+    bits = keys.select(slot.alias("slot")).selectExpr("slot div 64 as _part", "shiftleft(1L, cast(slot % 64 as int)) as bit")
+    bits = bits.groupBy("_part").agg(F.bit_or("bit").alias("_bits"))
+    found = rows.withColumn("_slot", slot).withColumn("_part", F.expr("_slot div 64")).join(F.broadcast(bits), "_part", "left")
+    return found.withColumn("marked", F.expr("coalesce(getbit(_bits, cast(_slot % 64 as int)) = 1, false)")).drop("_slot", "_part", "_bits")
 
 
 def fold_of(doc_id: str, folds: int) -> Column:

@@ -15,17 +15,19 @@ does not settle is compared with the rest of the group.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cartwheel.llm.common import marked, mix, stored, text_slices, word_bounds, word_hashes
 
-RARITY = 16  # words are counted in 2**RARITY buckets; the order needs no exact counts
+RARITY = 22  # words are counted in 2**RARITY buckets; the order needs no exact counts
 NEWLINE = 10
+NEAREST = 2  # sets on either side that are tested before a posting is kept
 
 
 def _line_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -106,18 +108,23 @@ def _wanted_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([rows.column(0), lists], ["key", "words"])
 
 
-def _near(left: DataFrame, right: DataFrame, on: list[str], similarity: float) -> DataFrame:
-    """Pairs of posted sets (a, b) with b the earlier one, after the length, the
-    positional and the sketch filter; all three keep every true match."""
-    side = lambda rows, name: rows.select(*on, F.struct("first", "key", "sketch", "size", "place").alias(name))
-    sizes = F.col("a.size") + F.col("b.size")
+def _may_match(a: Column, b: Column, similarity: float) -> Column:
+    """Length, positional and sketch filter on two posted sets; each keeps every pair
+    that is similar.  Null if one of them is."""
+    sizes = a["size"] + b["size"]
     needed = F.ceil(similarity / (1 + similarity) * sizes - 1e-9)  # shared words that the similarity takes
-    room = F.least("a.place", "b.place") + F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
-    pairs = side(left, "a").join(side(right, "b"), on).where(
-        (F.col("b.first") < F.col("a.first"))
-        & (F.least("a.size", "b.size") >= similarity * F.greatest("a.size", "b.size") - 1e-9)
-        & (room >= needed)
-        & (F.bit_count(F.col("a.sketch").bitwiseXOR(F.col("b.sketch"))) <= sizes - 2 * needed))
+    room = F.least(a["place"], b["place"]) + F.least(a["size"] - a["place"], b["size"] - b["place"])
+    return _near_size(a["size"], b["size"], similarity) & (room >= needed) & (
+        F.bit_count(a["sketch"].bitwiseXOR(b["sketch"])) <= sizes - 2 * needed)
+
+
+def _near_size(a: Column, b: Column, similarity: float) -> Column:
+    return (a >= similarity * b - 1e-9) & (b >= similarity * a - 1e-9)
+
+
+def _earlier(pairs: DataFrame, similarity: float) -> DataFrame:
+    """Distinct pairs (a, b) of sets that may match, b being the earlier one."""
+    pairs = pairs.where(F.col("b.first") < F.col("a.first")).where(_may_match(F.col("a"), F.col("b"), similarity))
     return pairs.select(F.col("a.key").alias("a"), F.col("b.key").alias("b"), F.col("a.first").alias("a_first"),
                         F.col("b.first").alias("b_first")).dropDuplicates(["a", "b"])
 
@@ -149,17 +156,29 @@ def similar_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     first = stored(lines.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("copies")))
     again = lines.select("key", "doc_id", "line").join(first.where("copies > 1"), "key").where(place > F.col("first"))
 
-    # Post the rare words of each set once, and keep the words that several sets post.
-    posted = lines.join(first.select("key", "first"), "key").where(place == F.col("first"))
-    posted = posted.select("key", "doc_id", "line", "sketch", "size", F.posexplode("rare").alias("place", "word"))
-    word = Window.partitionBy("word").orderBy("size")
-    posted = posted.withColumn("other", F.coalesce(F.lag("key").over(word), F.lead("key").over(word)))
-    shared = stored(posted.where("other is not null").select("word", "key", place.alias("first"), "sketch", "size", "place"))
-
-    heads = shared.groupBy("word", "size").agg(F.min(F.struct("first", "key", "sketch", "place")).alias("h"), F.count("*").alias("n"))
-    heads = stored(heads.where("n > 1").select("word", "size", "h.*"))
-    settled = stored(_verified(documents, _near(shared, heads, ["word", "size"], similarity), similarity))
-    rest = _verified(documents, _near(shared.join(settled, "key", "left_anti"), shared, ["word"], similarity), similarity)
+    # Post the rare words of each set once, beside the earliest set of the same word and
+    # size.  By size, a set's possible partners lie next to it: if none of the nearest
+    # can match and the next one differs too much in size, it has no partner there.
+    rare = marked(lines, first.where("copies > 1"), ["key"])
+    once = rare.where("marked").join(first.select("key", "first"), "key").where(place == F.col("first")).select(lines.columns)
+    posted = rare.where("not marked").select(lines.columns).union(once).select(
+        "size", F.struct(place.alias("first"), "key", "sketch", "size").alias("s"), F.posexplode("rare").alias("place", "word"))
+    posted = posted.select("word", "size", F.struct("s.*", "place").alias("a"))
+    by_size = Window.partitionBy("word").orderBy("size")
+    beside = [shift("a", n).over(by_size) for shift in (F.lag, F.lead) for n in range(1, NEAREST + 1)]
+    beyond = [shift("size", NEAREST + 1).over(by_size) for shift in (F.lag, F.lead)]
+    partner = reduce(Column.__or__, [F.coalesce(test, F.lit(False)) for test in (
+        *(_may_match(F.col("a"), other, similarity) for other in beside),
+        *(_near_size(F.col("size"), other, similarity) for other in beyond))])
+    posted = posted.withColumns({"partner": partner, "b": F.first("a").over(
+        Window.partitionBy("word", "size").orderBy("a").rowsBetween(Window.unboundedPreceding, 0))})
+    shared = stored(posted.where("partner").select("word", "a", "b"))
+
+    settled = stored(_verified(documents, _earlier(shared, similarity), similarity))
+    left = marked(shared.select("word", "a", "a.key"), settled, ["key"])
+    left = left.where("not marked").union(left.where("marked").join(settled, "key", "left_anti").select(left.columns))
+    pairs = left.select("word", "a").join(shared.select("word", F.col("a").alias("b")), "word")
+    rest = _verified(documents, _earlier(pairs, similarity), similarity)
     similar = settled.union(rest).join(first.select("key", "first"), "key").select("first.*")
     return again.select("doc_id", "line").union(similar)
 
