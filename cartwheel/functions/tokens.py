@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 # A word is a maximal run of Unicode letters (with their combining marks),
 # decimal digits of any script, or apostrophes.
-WORD_PATTERN = r"[\p{L}\p{M}\p{Nd}']+"
+WORD_PATTERN = r"(?:\p{L}\p{M}*|[\p{Nd}'])+"
 
 
 def space_tokens(c: Column) -> Column:

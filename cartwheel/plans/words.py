@@ -75,7 +75,7 @@ WHERE word <> '' GROUP BY word
 WORD_COUNT_NORMALIZED_SQL = """
 SELECT word, COUNT(*) AS n, COUNT(DISTINCT (file_name, line_no)) AS lines
 FROM (SELECT file_name, line_no,
-             unnest(regexp_extract_all(nfc_normalize(lower(text)), '[\\p{L}\\p{M}\\p{Nd}'']+')) AS word
+             unnest(regexp_extract_all(nfc_normalize(lower(text)), '(?:\\p{L}\\p{M}*|[\\p{Nd}''])+')) AS word
       FROM comment_lines)
 GROUP BY word
 """
