@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from cartwheel.operators.tables import SnapshotTable
 
 
-def epoch_tag(epoch_id: int) -> str:
-    """A batch tag that sorts in epoch order as text."""
-    return f"{epoch_id:012d}"
+def epoch_tag(epoch_id: int, stream: str = "") -> str:
+    """A batch tag that names its stream and sorts in epoch order as text.  A stream
+    keeps its id as long as it goes on from the same checkpoint."""
+    return f"{stream}/{epoch_id:012d}" if stream else f"{epoch_id:012d}"
 
 
 def idempotent_batch_writer(spark: SparkSession, table_path: str,
@@ -21,14 +22,16 @@ def idempotent_batch_writer(spark: SparkSession, table_path: str,
     The snapshot table records the epoch of every commit.  If a micro-batch is
     replayed after a failure (its output was committed but the stream's own
     progress was not), the epoch is found already committed and skipped, so
-    no row is applied twice.
+    no row is applied twice.  A stream that starts with a new checkpoint numbers its
+    epochs from 0 again; they count as its own, so none is taken for a replay.
     """
     table = SnapshotTable(spark, table_path)
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        tag = epoch_tag(epoch_id)
-        last = table.last_commit()
-        if last is not None and last["batch"] is not None and last["batch"] >= tag:
+        stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
+        tag, last = epoch_tag(epoch_id, stream), table.last_commit()
+        done = last["batch"] if last is not None else None
+        if done is not None and done.rpartition("/")[0] == stream and done >= tag:
             return
         merge(table, batch, tag)
 
