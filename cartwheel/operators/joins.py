@@ -1,27 +1,10 @@
-"""Join helpers: size-checked broadcast and joins that keep each side nested."""
+"""Joins that keep each side nested."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that is ever shipped whole to every task.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after proving it has at most ``max_rows`` rows.
-
-    The proof is a bounded count (``limit(max_rows + 1).count()``), which stops
-    reading as soon as the bound is exceeded.  A larger side is returned
-    unchanged, so the join falls back to a shuffled (sort-merge or hash) join
-    and adaptive execution can still split skewed partitions.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def join_pairs(left: DataFrame, right: DataFrame, key: str | Column, left_name: str = "left",
                right_name: str = "right", how: str = "inner") -> DataFrame:
     """Join two keyed tables and keep each side whole as a struct column.
@@ -37,30 +20,3 @@ def join_pairs(left: DataFrame, right: DataFrame, key: str | Column, left_name:
     l2 = left.select(lk.alias("_k"), F.struct(*lcols).alias(left_name))
     r2 = right.select(F.col(key_name).alias("_k"), F.struct(*rcols).alias(right_name))
     return l2.join(r2, "_k", how).withColumnRenamed("_k", key_name)
-
-
-def hot_keys(df: DataFrame, key: str, min_rows: int, max_keys: int = 1000) -> list:
-    """Key values with at least ``min_rows`` rows (at most ``max_keys`` of the
-    most frequent), found with a partial-aggregated count per key."""
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_rows)
-    return [r[0] for r in counts.orderBy(F.col("_n").desc()).limit(max_keys).collect()]
-
-
-def skew_split_join(fact: DataFrame, dim: DataFrame, key: str, min_rows: int = 1_000_000,
-                    max_keys: int = 1000) -> DataFrame:
-    """Inner join of a large table to a dimension keyed uniquely by ``key``,
-    with hot keys split off.
-
-    Keys holding at least ``min_rows`` fact rows are joined against a broadcast
-    of just their dimension rows (at most ``max_keys`` rows, one per hot key), so
-    their rows stay wherever they were read and no task receives a hot key
-    whole.  All other rows take an ordinary shuffled join.  The result equals
-    ``fact.join(dim, key)``.
-    """
-    hot = hot_keys(fact, key, min_rows, max_keys)
-    if not hot:
-        return fact.join(dim, key)
-    is_hot = F.col(key).isin(hot)
-    hot_part = fact.where(is_hot).join(broadcast_if_small(dim.where(is_hot)), key)
-    cold_part = fact.where(~is_hot | F.col(key).isNull()).join(dim.where(~is_hot), key)
-    return hot_part.unionByName(cold_part)

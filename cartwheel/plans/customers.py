@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartwheel.functions.text import lower_email, normalize_gender, null_text, trim_ws
-from cartwheel.operators.joins import broadcast_if_small, skew_split_join
 from cartwheel.operators.keyed import sorted_multiset
 from cartwheel.plans.datasets import dataset_dir, run_stamp
 from cartwheel.plans.revenue import per_order_revenue
@@ -45,7 +44,7 @@ def lowest_customer_totals(shoppers: DataFrame, facts: DataFrame, n: int = 20) -
 
 def customer_purchases(shoppers: DataFrame, facts: DataFrame, customer_id: int = DEFAULT_CUSTOMER) -> DataFrame:
     """Every sale line of one known customer (product and cost), repeats kept."""
-    known = broadcast_if_small(shoppers.where(F.col("customer_id") == customer_id).select("customer_id"))
+    known = shoppers.where(F.col("customer_id") == customer_id).select("customer_id")
     lines = facts.where(F.col("customer_id") == customer_id)
     return lines.join(known, "customer_id", "left_semi").select(
         "customer_id", "product_id", F.col("product_cost").alias("total"))
@@ -58,22 +57,20 @@ def customer_sales_below(shoppers: DataFrame, facts: DataFrame, bound: int = DEF
     (after a size check), so a busy customer's lines are joined where they
     are read instead of gathering in one task.
     """
-    left = broadcast_if_small(shoppers.where(F.col("customer_id") < bound))
+    left = shoppers.where(F.col("customer_id") < bound)
     right = facts.where(F.col("customer_id") < bound)
     fact_cols = [c for c in facts.columns if c != "customer_id"]
     return right.join(left, "customer_id").select(*left.columns, *fact_cols)
 
 
-def customer_sales(shoppers: DataFrame, facts: DataFrame, hot_rows: int = 1_000_000) -> DataFrame:
+def customer_sales(shoppers: DataFrame, facts: DataFrame) -> DataFrame:
     """Every sale line paired with its customer's six columns, as stored.
 
-    Customers with at least ``hot_rows`` sale lines (such as a shared guest
-    account) are joined through a broadcast of their own shopper rows, so
-    their lines never pile up in one task.
+    Adaptive execution splits the lines of a customer with very many, such as a
+    shared guest account.
     """
     lines = facts.select("customer_id", "product_id", F.col("product_cost").alias("total"))
-    paired = skew_split_join(lines, shoppers.select(*CUSTOMER_COLUMNS), "customer_id", min_rows=hot_rows)
-    return paired.select(*CUSTOMER_COLUMNS, "product_id", "total")
+    return lines.join(shoppers.select(*CUSTOMER_COLUMNS), "customer_id").select(*CUSTOMER_COLUMNS, "product_id", "total")
 
 
 EXPORT_SCHEMA = T.StructType(CUSTOMERS.fields + [

@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartwheel.operators.joins import broadcast_if_small, join_pairs
+from cartwheel.operators.joins import join_pairs
 from cartwheel.operators.sampling import hash_sample, sample_with_replacement
 from cartwheel.operators.tables import SnapshotTable
 from cartwheel.plans.datasets import dataset_dir
@@ -254,7 +254,7 @@ def daily_product_revenue(orders: DataFrame, items: DataFrame, products: DataFra
                          .agg(F.sum("subtotal").alias("revenue"), F.sum("quantity").alias("units")))
     daily = per_order_product.join(done, "order_id").groupBy("order_day", "product_id").agg(
         F.sum("revenue").cast(MONEY_SUM).alias("revenue"), F.sum("units").cast("bigint").alias("units"))
-    names = broadcast_if_small(products.select("product_id", "product_name"))
+    names = products.select("product_id", "product_name")
     return (daily.join(names, "product_id", "left")
             .select("order_day", "product_id", "product_name", "revenue", "units")
             .orderBy("order_day", F.col("revenue").desc(), "product_id"))

@@ -17,7 +17,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartwheel.operators.joins import broadcast_if_small
 from cartwheel.plans.shop import items_once, items_once_by_order, order_days
 from cartwheel.schemas import MONEY_SUM
 from cartwheel.sources.tables import Tables
@@ -61,7 +60,7 @@ def _items_of(items: DataFrame, day_orders: DataFrame) -> DataFrame:
     item scan is semi-joined against them in place, so only that day's items
     are ever de-duplicated and aggregated.
     """
-    ids = broadcast_if_small(day_orders.select("order_id").distinct())
+    ids = day_orders.select("order_id").distinct()
     return items.join(ids, "order_id", "left_semi")
 
 
@@ -130,8 +129,8 @@ def product_categories(products: DataFrame, subcategories: DataFrame, categories
     sub = subcategories.select("subcategory_id", "category_id")
     cat = categories.select("category_id", "category_name")
     labelled = (products.select("product_id", "subcategory_id")
-                .join(broadcast_if_small(sub), "subcategory_id", "left")
-                .join(broadcast_if_small(cat), "category_id", "left"))
+                .join(sub, "subcategory_id", "left")
+                .join(cat, "category_id", "left"))
     return labelled.select("product_id", F.coalesce("category_name", F.lit(unassigned)).alias("category_name"))
 
 
@@ -148,7 +147,7 @@ def category_revenue_monthly(orders: DataFrame, items: DataFrame, products: Data
     per_order_product = (items_once_by_order(items, "product_id", "quantity", "subtotal")
                          .groupBy("order_id", "product_id")
                          .agg(F.sum("subtotal").alias("total"), F.sum("quantity").alias("units")))
-    labels = broadcast_if_small(product_categories(products, subcategories, categories))
+    labels = product_categories(products, subcategories, categories)
     labelled = (per_order_product.join(months, "order_id")
                 .join(labels, "product_id", "left")
                 .withColumn("category_name", F.coalesce("category_name", F.lit("Unassigned"))))
@@ -181,9 +180,8 @@ def top_products_by_category(items: DataFrame, products: DataFrame, subcategorie
     limit), so no category moves whole.
     """
     totals = product_quantity(items)
-    labels = broadcast_if_small(
-        product_categories(products, subcategories, categories)
-        .join(products.select("product_id", "product_name"), "product_id"))
+    labels = product_categories(products, subcategories, categories).join(
+        products.select("product_id", "product_name"), "product_id")
     labelled = (totals.join(labels, "product_id", "left")
                 .withColumn("category_name", F.coalesce("category_name", F.lit("Unassigned"))))
     w = Window.partitionBy("category_name").orderBy(F.col("revenue").desc_nulls_last(), "product_id")

@@ -9,7 +9,6 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.operators.joins import broadcast_if_small
 from cartwheel.operators.row_ids import assign_row_ids
 from cartwheel.operators.tables import SnapshotTable, reload_table
 from cartwheel.plans.datasets import dataset_dir
@@ -34,8 +33,8 @@ def order_number_to_id(c) -> F.Column:
 
 def product_catalog(products: DataFrame, subcategories: DataFrame, categories: DataFrame) -> DataFrame:
     """Products labelled with their category name through the subcategory (inner joins)."""
-    sub = broadcast_if_small(subcategories.select("subcategory_id", "category_id"))
-    cat = broadcast_if_small(categories.select("category_id", "category_name"))
+    sub = subcategories.select("subcategory_id", "category_id")
+    cat = categories.select("category_id", "category_name")
     return (products.select("product_id", "subcategory_id", "product_name")
             .join(sub, "subcategory_id").join(cat, "category_id")
             .select("product_id", "category_name", "product_name"))
@@ -103,9 +102,9 @@ def fact_quality_report(facts: DataFrame, shoppers: DataFrame, products: DataFra
     cust_ids = facts.select("customer_id").distinct()
     unknown_c = cust_ids.join(shoppers.select("customer_id"), "customer_id", "left_anti") \
         .withColumn("_unknown_c", F.lit(True))
-    known_p = broadcast_if_small(products.select("product_id").withColumn("_known_p", F.lit(True)))
+    known_p = products.select("product_id").withColumn("_known_p", F.lit(True))
     flagged = (facts.select("order_number", "line_number", "order_date", "customer_id", "product_id")
-               .join(broadcast_if_small(unknown_c), "customer_id", "left")
+               .join(unknown_c, "customer_id", "left")
                .join(known_p, "product_id", "left"))
     report = flagged.groupBy("order_number").agg(
         (F.count(F.lit(1)) - F.count_distinct("line_number")).alias("repeated_rows"),
@@ -144,20 +143,24 @@ def fact_incremental_load(spark: SparkSession, facts: DataFrame, table_path: str
     """Merge fact rows into a stored table in batches by load day.
 
     Batches are the calendar days of ``loaded_at``.  The table's commit log
-    records the last merged batch; a run merges every later batch (or the next
-    ``max_batches``) in one upsert on (order_number, line_number) where the
-    row from the latest batch wins, then records the new last batch.  A rerun
+    records the last merged batch; a run merges that day again, as more of its rows
+    may have arrived, and every later batch (or the next ``max_batches``) in one
+    upsert on (order_number, line_number) where the row from the latest batch wins,
+    then records the new last batch.  A rerun
     with nothing pending, or a replay of merged batches, leaves the rows as
     they are.
     """
     table = SnapshotTable(spark, table_path)
     last = table.last_commit()
     staged = facts.withColumn("_batch", F.date_format("loaded_at", "yyyy-MM-dd"))
+    later = F.lit(True)
     if last is not None and last["batch"]:
-        staged = staged.where(F.col("_batch") > F.lit(last["batch"]))
+        staged = staged.where(F.col("loaded_at") >= F.lit(last["batch"]).cast(facts.schema["loaded_at"].dataType))
+        later = F.col("_batch") > F.lit(last["batch"])
     if max_batches:
-        cutoff = (staged.select("_batch").distinct().orderBy("_batch").limit(max_batches)
+        cutoff = (staged.where(later).select("_batch").distinct().orderBy("_batch").limit(max_batches)
                   .agg(F.max("_batch")).first()[0])
+        cutoff = cutoff or staged.agg(F.max("_batch")).first()[0]
     else:
         cutoff = staged.agg(F.max("_batch")).first()[0]
     if cutoff is None:
@@ -195,7 +198,7 @@ def web_category_sales_yearly(facts: DataFrame, products: DataFrame, subcategori
     per_product = lines.groupBy(F.year("order_date").alias("year"), "product_id").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("sales_amount").alias("amount"),
         F.sum("product_cost").alias("cost"))
-    labels = broadcast_if_small(product_categories(products, subcategories, categories))
+    labels = product_categories(products, subcategories, categories)
     labelled = per_product.join(labels, "product_id", "left").withColumn(
         "category_name", F.coalesce("category_name", F.lit("Unassigned")))
     agg = labelled.groupBy("year", "category_name").agg(
@@ -215,7 +218,7 @@ def product_sales_by_channel(facts: DataFrame, items: DataFrame, products: DataF
     shop = (items_once(items, "product_id", "quantity", "subtotal").groupBy("product_id")
             .agg(F.sum("quantity").alias("shop_units"), F.sum("subtotal").alias("shop_amount")))
     both = web.join(shop, "product_id", "full")
-    names = broadcast_if_small(products.select("product_id", "product_name"))
+    names = products.select("product_id", "product_name")
     return both.join(names, "product_id", "left").select(
         "product_id", "product_name",
         F.coalesce("web_units", F.lit(0)).cast("bigint").alias("web_units"),

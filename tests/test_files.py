@@ -28,10 +28,10 @@ def test_delimited_reader_keeps_spaces_null_and_stray_quote(spark, tmp_path):
 
 def test_headerless_reader_with_bom_and_commas(spark, tmp_path):
     # Made-up product rows for the test.
-    p = _write(tmp_path / "p.tsv", "﻿310\tBikes\tRoad-150 Red, 62\n311\tBikes\tRoad-150 Red, 44\n")
+    p = _write(tmp_path / "p.tsv", "﻿91\tTools\tHex Key Set, small\n92\tTools\tHex Key Set, large\n")
     rows = files.read_headerless(spark, p, PRODUCTS).orderBy("product_id").collect()
-    assert [r["product_id"] for r in rows] == [310, 311]
-    assert rows[0]["product_name"] == "Road-150 Red, 62"
+    assert [r["product_id"] for r in rows] == [91, 92]
+    assert rows[0]["product_name"] == "Hex Key Set, small"
 
 
 def test_inferred_reader_types(spark, tmp_path):

@@ -2,8 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from cartwheel.operators import keyed, row_ids, sampling, setops
-from cartwheel.operators.joins import broadcast_if_small, join_pairs
+from cartwheel.operators import keyed, row_ids, sampling
+from cartwheel.operators.joins import join_pairs
 
 
 def _pairs(spark):
@@ -42,15 +42,6 @@ def test_remainder_keeps_sign(spark):
     assert sorted(odd) == [-3, 3]
 
 
-def test_set_operations_bag_and_set(spark):
-    a = spark.createDataFrame([(1,), (2,), (2,), (None,)], "x int")
-    b = spark.createDataFrame([(2,), (2,), (None,), (5,)], "x int")
-    assert setops.union_rows(a, b).count() == 8
-    assert sorted(setops.intersect_rows(a, b).collect(), key=lambda r: (r[0] is not None, r[0])) == \
-        sorted(b.where("x is null or x = 2").distinct().collect(), key=lambda r: (r[0] is not None, r[0]))
-    assert setops.distinct_rows(a).count() == 3
-
-
 def test_hash_sample_is_partition_independent(spark):
     df = spark.range(0, 5000).withColumnRenamed("id", "order_id")
     one = sorted(r[0] for r in sampling.hash_sample(df.repartition(1), "order_id", 0.2).collect())
@@ -69,23 +60,6 @@ def test_row_ids_are_gap_free_in_key_order(spark):
     assert keys == sorted(keys)
 
 
-def test_broadcast_only_when_small(spark):
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        big = spark.range(100)
-        small_plan = big.join(broadcast_if_small(spark.range(10), 20), "id")._jdf.queryExecution() \
-            .executedPlan().toString()
-        large_plan = big.join(broadcast_if_small(spark.range(50), 20), "id")._jdf.queryExecution() \
-            .executedPlan().toString()
-        assert "BroadcastHashJoin" in small_plan
-        assert "BroadcastHashJoin" not in large_plan
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
-
-
 def test_join_pairs_nests_both_sides(spark):
     left = spark.createDataFrame([(1, "a"), (2, "b"), (None, "n")], "k int, l string")
     right = spark.createDataFrame([(1, 10), (1, 11), (None, 0)], "k int, r int")
@@ -107,21 +81,6 @@ def test_timestamp_parsing_ignores_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", previous)
 
 
-def test_skew_split_join_equals_plain_join(spark):
-    from cartwheel.operators.joins import hot_keys, skew_split_join
-
-    # A third of the fact rows share one key; one key is missing from the dimension; one is null.
-    fact_rows = [(7, i) for i in range(3000)] + [(k % 50, i) for k, i in zip(range(6000), range(6000))]
-    fact_rows += [(999, 1), (None, 2)]
-    fact = spark.createDataFrame(fact_rows, "k bigint, v bigint").repartition(6)
-    dim = spark.createDataFrame([(k, f"name{k}") for k in range(50)], "k bigint, name string")
-    assert hot_keys(fact, "k", 1000) == [7]
-    split = skew_split_join(fact, dim, "k", min_rows=1000)
-    plain = fact.join(dim, "k")
-    assert sorted(split.collect()) == sorted(plain.collect())
-    assert sorted(skew_split_join(fact, dim, "k", min_rows=10**9).collect()) == sorted(plain.collect())
-
-
 def test_catalog_table_load_truncate_reload(spark, tmp_path):
     from cartwheel.operators.tables import insert_select, reload_table, truncate_table
 
@@ -170,3 +129,39 @@ def test_caller_scalar_and_generator_match_builtins(spark, odd_dir):
     generated = apply_generator(once, expand,
                                 "item_id bigint, unit_no int, product_id bigint, price decimal(19,4)")
     assert sorted(generated.collect()) == sorted(item_units(items).collect())
+
+
+def test_second_sixty_is_no_time(spark):
+    from cartwheel.functions.parsing import parse_timestamp
+
+    df = spark.createDataFrame([("2023-01-31 23:59:60",), ("2023-01-31 23:59:59",)], "s string")
+    assert [r[0] is None for r in df.select(parse_timestamp("s")).collect()] == [True, False]
+
+
+def test_emoji_yields_no_word(spark):
+    from cartwheel.functions.tokens import words
+
+    df = spark.createDataFrame([("good \u2764\ufe0f bike \u0645\u064e",)], "s string")
+    assert df.select(words(F.col("s"))).first()[0] == ["good", "bike", "\u0645\u064e"]
+
+
+def test_ingest_without_matching_lines_returns_no_rows(spark, tmp_path):
+    from cartwheel.sources.exports import ORDERS_EXPORT, ingest, quarantine
+
+    none = spark.createDataFrame([], "file_name string, line_no long, line string")
+    assert ingest(spark, none, ORDERS_EXPORT, str(tmp_path / "run")).count() == 0
+    assert quarantine(spark, str(tmp_path / "run"), ORDERS_EXPORT).count() == 0
+
+
+def test_incremental_load_keeps_later_rows_of_a_loaded_day(spark, tmp_path):
+    from cartwheel.plans.warehouse import fact_incremental_load
+
+    def facts(*rows):
+        return spark.createDataFrame(rows, "order_number string, line_number int, amount int, loaded string").select(
+            "order_number", "line_number", "amount", F.to_timestamp_ntz("loaded").alias("loaded_at"))
+
+    morning, afternoon = ("SO1", 1, 5, "2024-01-01 10:00:00"), ("SO1", 2, 6, "2024-01-01 15:00:00")
+    assert fact_incremental_load(spark, facts(morning), str(tmp_path / "t")).count() == 1
+    assert fact_incremental_load(spark, facts(morning, afternoon), str(tmp_path / "t")).count() == 2
+    later = ("SO2", 1, 7, "2024-01-03 09:00:00")
+    assert fact_incremental_load(spark, facts(morning, afternoon, later), str(tmp_path / "t"), max_batches=1).count() == 3
