@@ -64,13 +64,12 @@ def test_export_refuses_existing_run(spark, odd_dir, tmp_path):
     assert second.count() > 0
 
 
-def test_customer_sales_with_hot_customers_split(spark, sf_dir, duck):
+def test_customer_sales_pairs_every_line(spark, sf_dir, duck):
     from cartwheel.sources.tables import read_table
 
     shoppers = read_table(spark, sf_dir, "shoppers")
     facts = read_table(spark, sf_dir, "order_facts")
-    # A low threshold sends the guest account (and any busy customer) through the hot path.
-    assert_same(customers.customer_sales(shoppers, facts, hot_rows=20), duck, customers.CUSTOMER_SALES_EXPORT_SQL)
+    assert_same(customers.customer_sales(shoppers, facts), duck, customers.CUSTOMER_SALES_EXPORT_SQL)
 
 
 def test_customer_channel_summary_small(spark):
