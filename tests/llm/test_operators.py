@@ -126,7 +126,7 @@ def test_toxic_words_are_learnt_from_positive_and_unlabelled_text(spark):
     assert toxicity.train(documents, labels.limit(0)).bias < 0
 
 
-def test_network_tells_junk_from_prose():
+def test_network_tells_junk_from_prose(monkeypatch):
     junk = [("ab%% " * 60).encode(), b"again " * 50, b"LOUD!! " * 40]
     texts = [np.frombuffer(prose(i).encode() if i % 2 else junk[i % 3] + prose(i, 5).encode(), np.uint8) for i in range(240)]
     good = np.arange(240) % 2.0
@@ -134,8 +134,9 @@ def test_network_tells_junk_from_prose():
     best = np.array([quality.strongest(net, t)[0] for t in texts[160:]])
     assert np.mean((quality.probability(net, best) >= 0.5) == good[160:]) > 0.95
     long = np.frombuffer(prose(1, 30_000).encode(), np.uint8)
-    whole = np.array([quality.strongest(net, long[a : a + 1000])[0] for a in range(0, len(long), 500)]).max(axis=0)
-    assert (quality.strongest(net, long)[0] >= whole - 1)[:1].all()
+    usual = quality.strongest(net, long)[0]
+    monkeypatch.setattr(quality, "CHUNK", 1000)  # the result doesn't depend on where chunks end
+    assert np.array_equal(quality.strongest(net, long)[0], usual)
     assert 0 <= quality.probability(net, quality.strongest(net, long[:0])[0]) <= 1
 
 
