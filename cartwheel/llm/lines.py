@@ -15,13 +15,12 @@ does not settle is compared with the rest of the group.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from cartwheel.llm.common import marked, mix, stored, text_slices, word_bounds, word_hashes
 
@@ -65,9 +64,11 @@ def _sets(batches: Iterator[pa.RecordBatch], classes: np.ndarray, similarity: fl
         if not len(words):
             continue
         # Sort by line, frequency class and hash in one number, and drop repeats.
-        present, line = np.unique(line, return_inverse=True)
+        new = np.append(True, line[1:] != line[:-1])
+        present, line = line[new], np.cumsum(new) - 1
         order = classes[(words >> np.uint64(64 - RARITY)).astype(np.int64)] << np.uint64(34) | words & np.uint64((1 << 34) - 1)
-        coded = np.unique(line.astype(np.uint64) << np.uint64(40) | order)
+        coded = np.sort(line.astype(np.uint64) << np.uint64(40) | order)
+        coded = coded[np.append(True, coded[1:] != coded[:-1])]
         token, line = coded & np.uint64((1 << 34) - 1), (coded >> np.uint64(40)).astype(np.int64)
         begin = np.searchsorted(line, np.arange(len(present)))
         size = np.diff(np.append(begin, len(line)))
@@ -108,25 +109,75 @@ def _wanted_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([rows.column(0), lists], ["key", "words"])
 
 
-def _may_match(a: Column, b: Column, similarity: float) -> Column:
-    """Length, positional and sketch filter on two posted sets; each keeps every pair
-    that is similar.  Null if one of them is."""
+def _near_size(a: np.ndarray | Column, b: np.ndarray | Column, similarity: float) -> np.ndarray | Column:
+    return (a >= similarity * b - 1e-9) & (b >= similarity * a - 1e-9)
+
+
+def _may_match(a: dict, b: dict, similarity: float, lib) -> np.ndarray | Column:
+    """Length, positional and sketch filter on the postings of two sets; each keeps
+    every pair that is similar.  ``lib`` has the functions for arrays or columns."""
     sizes = a["size"] + b["size"]
-    needed = F.ceil(similarity / (1 + similarity) * sizes - 1e-9)  # shared words that the similarity takes
-    room = F.least(a["place"], b["place"]) + F.least(a["size"] - a["place"], b["size"] - b["place"])
+    needed = lib.ceil(similarity / (1 + similarity) * sizes - 1e-9)  # shared words that the similarity takes
+    room = lib.least(a["place"], b["place"]) + lib.least(a["size"] - a["place"], b["size"] - b["place"])
     return _near_size(a["size"], b["size"], similarity) & (room >= needed) & (
-        F.bit_count(a["sketch"].bitwiseXOR(b["sketch"])) <= sizes - 2 * needed)
+        lib.differing(a["sketch"], b["sketch"]) <= sizes - 2 * needed)
 
 
-def _near_size(a: Column, b: Column, similarity: float) -> Column:
-    return (a >= similarity * b - 1e-9) & (b >= similarity * a - 1e-9)
+class _Arrays:
+    ceil, least = np.ceil, np.minimum
+    differing = staticmethod(lambda a, b: np.bitwise_count(a ^ b))
 
 
-def _earlier(pairs: DataFrame, similarity: float) -> DataFrame:
-    """Distinct pairs (a, b) of sets that may match, b being the earlier one."""
-    pairs = pairs.where(F.col("b.first") < F.col("a.first")).where(_may_match(F.col("a"), F.col("b"), similarity))
-    return pairs.select(F.col("a.key").alias("a"), F.col("b.key").alias("b"), F.col("a.first").alias("a_first"),
-                        F.col("b.first").alias("b_first")).dropDuplicates(["a", "b"])
+class _Columns:
+    ceil, least = F.ceil, F.least
+    differing = staticmethod(lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+
+
+def _with_partners(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
+    """Postings that may have a partner, from postings sorted by word, size and place,
+    with the earliest posting of the same word and size as ``b`` if the two may match.
+
+    By size, a set's possible partners lie next to it: if none of the nearest can match
+    and the next one differs too much in size, it has no partner.  Only those
+    neighbours and the earliest posting are kept from one batch to the next.
+    """
+    beside = NEAREST + 1
+    rest, done = None, 0  # rows still needed, and how many of them were put out
+    for batch in chain(batches, [None]):
+        if batch is None and rest is None:
+            return
+        rows = pa.Table.from_batches([batch]) if batch is not None else rest.slice(0, 0)
+        rows = rows if rest is None else pa.concat_tables([rest, rows]).combine_chunks()
+        until = len(rows) if batch is None else max(done, len(rows) - beside)
+        at = np.arange(done, until)
+        of = {name: rows[name].to_numpy() for name in ("word", "size", "place", "sketch")}
+        take = lambda places: {name: values[places] for name, values in of.items()}
+        own, partner = take(at), np.zeros(len(at), bool)
+        for shift in (*range(-beside, 0), *range(1, beside + 1)):
+            there = (at + shift >= 0) & (at + shift < len(rows))
+            other = take(np.where(there, at + shift, at))
+            near = _near_size(own["size"], other["size"], similarity) if abs(shift) == beside else _may_match(own, other, similarity, _Arrays)
+            partner |= there & (own["word"] == other["word"]) & near
+        begins = np.append(True, (of["word"][1:] != of["word"][:-1]) | (of["size"][1:] != of["size"][:-1]))[: len(rows)]
+        earliest = np.maximum.accumulate(np.where(begins, np.arange(len(rows)), 0))
+        at, head = at[partner], earliest[at[partner]]
+        suits = (at != head) & _may_match(take(at), take(head), similarity, _Arrays)
+        found, first = rows.take(pa.array(at)), rows.take(pa.array(head)).select(["key", "doc_id", "line"]).combine_chunks()
+        b = pa.StructArray.from_arrays([c.combine_chunks() for c in first.columns], first.column_names, mask=pa.array(~suits))
+        yield from found.append_column("b", b).combine_chunks().to_batches()
+        # Go on with the earliest posting of the group at the cut, then its neighbours.
+        keep = max(0, until - beside)
+        if keep:
+            rest = pa.concat_tables([rows.slice(int(earliest[keep]), 1), rows.slice(keep)])
+            done = until - keep + 1
+        else:
+            rest, done = rows, until
+
+
+def _pairs(rows: DataFrame, a: str, b: str) -> DataFrame:
+    """Distinct pairs (a, b) of sets, each with the place of its first line."""
+    place = lambda name: F.struct(F.col(f"{name}doc_id").alias("doc_id"), F.col(f"{name}line").alias("line"))
+    return rows.select(F.col(f"{a}key").alias("a"), F.col(f"{b}key").alias("b"), place(a).alias("a_first"), place(b).alias("b_first")).dropDuplicates(["a", "b"])
 
 
 def _verified(documents: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
@@ -156,29 +207,23 @@ def similar_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     first = stored(lines.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("copies")))
     again = lines.select("key", "doc_id", "line").join(first.where("copies > 1"), "key").where(place > F.col("first"))
 
-    # Post the rare words of each set once, beside the earliest set of the same word and
-    # size.  By size, a set's possible partners lie next to it: if none of the nearest
-    # can match and the next one differs too much in size, it has no partner there.
+    # Post the rare words of each set once.
     rare = marked(lines, first.where("copies > 1"), ["key"])
     once = rare.where("marked").join(first.select("key", "first"), "key").where(place == F.col("first")).select(lines.columns)
     posted = rare.where("not marked").select(lines.columns).union(once).select(
-        "size", F.struct(place.alias("first"), "key", "sketch", "size").alias("s"), F.posexplode("rare").alias("place", "word"))
-    posted = posted.select("word", "size", F.struct("s.*", "place").alias("a"))
-    by_size = Window.partitionBy("word").orderBy("size")
-    beside = [shift("a", n).over(by_size) for shift in (F.lag, F.lead) for n in range(1, NEAREST + 1)]
-    beyond = [shift("size", NEAREST + 1).over(by_size) for shift in (F.lag, F.lead)]
-    partner = reduce(Column.__or__, [F.coalesce(test, F.lit(False)) for test in (
-        *(_may_match(F.col("a"), other, similarity) for other in beside),
-        *(_near_size(F.col("size"), other, similarity) for other in beyond))])
-    posted = posted.withColumns({"partner": partner, "b": F.first("a").over(
-        Window.partitionBy("word", "size").orderBy("a").rowsBetween(Window.unboundedPreceding, 0))})
-    shared = stored(posted.where("partner").select("word", "a", "b"))
-
-    settled = stored(_verified(documents, _earlier(shared, similarity), similarity))
-    left = marked(shared.select("word", "a", "a.key"), settled, ["key"])
+        "size", "key", "sketch", "doc_id", "line", F.posexplode("rare").alias("place", "word"))
+    posted = posted.repartition("word").sortWithinPartitions("word", "size", "doc_id", "line")
+    shared = stored(posted.mapInArrow(
+        lambda batches: _with_partners(batches, similarity),
+        f"{', '.join(f'{c} {t}' for c, t in posted.dtypes)}, b struct<key:long,doc_id:{kind},line:int>"))
+
+    settled = stored(_verified(documents, _pairs(shared.where("b is not null"), "", "b."), similarity))
+    shared = shared.drop("b")
+    left = marked(shared, settled, ["key"])
     left = left.where("not marked").union(left.where("marked").join(settled, "key", "left_anti").select(left.columns))
-    pairs = left.select("word", "a").join(shared.select("word", F.col("a").alias("b")), "word")
-    rest = _verified(documents, _earlier(pairs, similarity), similarity)
+    pairs = left.alias("a").join(shared.alias("b"), "word").where("struct(b.doc_id, b.line) < struct(a.doc_id, a.line)")
+    sides = [{name: F.col(f"{side}.{name}") for name in ("size", "place", "sketch")} for side in "ab"]
+    rest = _verified(documents, _pairs(pairs.where(_may_match(*sides, similarity, _Columns)), "a.", "b."), similarity)
     similar = settled.union(rest).join(first.select("key", "first"), "key").select("first.*")
     return again.select("doc_id", "line").union(similar)
 

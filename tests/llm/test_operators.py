@@ -5,6 +5,7 @@ import re
 from datetime import datetime
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -174,3 +175,16 @@ def test_captures_are_judged_by_the_lists_of_their_day(spark):
     found = sorted((r.page_id, r.blocked, r.lists) for r in urls.filter_captures(captures, changes).collect())
     assert found == [(1, True, ["spam"]), (1, True, ["spam"]), (2, True, ["ads", "spam"]), (3, True, ["spam"]),
                      (4, True, ["ads", "spam"]), (5, False, []), (6, False, []), (7, False, [])]
+
+
+def test_partners_do_not_depend_on_where_batches_end():
+    rng = np.random.default_rng(5)
+    n = 500
+    word, size = np.sort(rng.integers(0, 12, n)), rng.integers(3, 30, n)
+    order = np.lexsort((size, word))
+    rows = pa.RecordBatch.from_pydict({
+        "word": word[order].astype(np.int32), "size": size[order].astype(np.int32), "place": rng.integers(0, 2, n).astype(np.int32),
+        "key": np.arange(n), "sketch": rng.integers(0, 3, n), "doc_id": np.arange(n), "line": np.zeros(n, np.int32)})
+    found = lambda step: [r for b in lines._with_partners((rows.slice(i, step) for i in range(0, n, step)), 0.8) for r in b.to_pylist()]
+    assert 0 < len(found(n)) < n and any(r["b"] for r in found(n))
+    assert found(1) == found(7) == found(64) == found(n)
