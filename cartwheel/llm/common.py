@@ -51,7 +51,7 @@ def fold_of(doc_id: str, folds: int) -> Column:
 
 
 def text_slices(
-    batches: Iterator[pa.RecordBatch], column: str = "text", most: int = 1 << 21
+    batches: Iterator[pa.RecordBatch], column: str = "text", most: int = 1 << 19
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Cut Arrow batches into runs of rows with about ``most`` bytes of text (one
     row at least).  Yields the rows, their UTF-8 bytes end to end, and the offset

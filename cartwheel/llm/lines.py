@@ -19,6 +19,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,7 +43,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(1 << RARITY, np.int64)
     for _, data, offsets in text_slices(batches):
         words, _, _ = _line_words(data, offsets)
-        total += np.bincount((words >> np.uint64(64 - RARITY)).astype(np.int64), minlength=len(total))
+        np.add.at(total, (words >> np.uint64(64 - RARITY)).astype(np.int64), 1)
     found = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(total[found])], ["bucket", "n"])
 
@@ -135,7 +136,7 @@ class _Columns:
 
 def _with_partners(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
     """Postings that may have a partner, from postings sorted by word, size and place,
-    with the earliest posting of the same word and size as ``b`` if the two may match.
+    with the earliest posting of the word up to there as ``b`` if the two may match.
 
     By size, a set's possible partners lie next to it: if none of the nearest can match
     and the next one differs too much in size, it has no partner.  Only those
@@ -158,14 +159,18 @@ def _with_partners(batches: Iterator[pa.RecordBatch], similarity: float) -> Iter
             other = take(np.where(there, at + shift, at))
             near = _near_size(own["size"], other["size"], similarity) if abs(shift) == beside else _may_match(own, other, similarity, _Arrays)
             partner |= there & (own["word"] == other["word"]) & near
-        begins = np.append(True, (of["word"][1:] != of["word"][:-1]) | (of["size"][1:] != of["size"][:-1]))[: len(rows)]
-        earliest = np.maximum.accumulate(np.where(begins, np.arange(len(rows)), 0))
+        # Each further word counts down, so the running minimum starts afresh with it.
+        by_place = pc.sort_indices(rows, [("doc_id", "ascending"), ("line", "ascending")]).to_numpy()
+        rank = np.empty(len(rows), np.int64)
+        rank[by_place] = np.arange(len(rows))
+        word = np.cumsum(np.append(0, of["word"][1:] != of["word"][:-1]))[: len(rows)] * len(rows)
+        earliest = by_place[np.minimum.accumulate(rank - word) + word]
         at, head = at[partner], earliest[at[partner]]
-        suits = (at != head) & _may_match(take(at), take(head), similarity, _Arrays)
+        suits = (rank[at] > rank[head]) & _may_match(take(at), take(head), similarity, _Arrays)
         found, first = rows.take(pa.array(at)), rows.take(pa.array(head)).select(["key", "doc_id", "line"]).combine_chunks()
         b = pa.StructArray.from_arrays([c.combine_chunks() for c in first.columns], first.column_names, mask=pa.array(~suits))
         yield from found.append_column("b", b).combine_chunks().to_batches()
-        # Go on with the earliest posting of the group at the cut, then its neighbours.
+        # Go on with the earliest posting of the word at the cut, then its neighbours.
         keep = max(0, until - beside)
         if keep:
             rest = pa.concat_tables([rows.slice(int(earliest[keep]), 1), rows.slice(keep)])
@@ -212,7 +217,10 @@ def similar_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     once = rare.where("marked").join(first.select("key", "first"), "key").where(place == F.col("first")).select(lines.columns)
     posted = rare.where("not marked").select(lines.columns).union(once).select(
         "size", "key", "sketch", "doc_id", "line", F.posexplode("rare").alias("place", "word"))
-    posted = posted.repartition("word").sortWithinPartitions("word", "size", "doc_id", "line")
+    # Sizes rise for half of the words and fall for the others, so that a variant comes
+    # after the group's earliest member under some word, whichever of them is longer.
+    by_size = F.when(F.col("word") % 2 == 0, F.col("size")).otherwise(-F.col("size"))
+    posted = posted.repartition("word").sortWithinPartitions("word", by_size, "doc_id", "line")
     shared = stored(posted.mapInArrow(
         lambda batches: _with_partners(batches, similarity),
         f"{', '.join(f'{c} {t}' for c, t in posted.dtypes)}, b struct<key:long,doc_id:{kind},line:int>"))
