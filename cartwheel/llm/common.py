@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.session import ensure_checkpoint_dir, work_dir
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: Multiplier of the polynomial word hash; odd, so it has an inverse modulo 2**64.
 PRIME = 0x9E3779B97F4A7C15
 SPACES = np.zeros(256, bool)
@@ -24,10 +25,16 @@ LOWER[65:91] += 32
 
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet to a new folder under the shared work folder and
-    read it back: later steps start from files that outlive lost executors."""
+    read it back: later steps start from files that outlive lost executors.  Spark
+    drops the write's shuffle files at its end, as nothing reads them again."""
     spark = df.sparkSession
     path = f"{work_dir(spark)}/llm-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
