@@ -231,7 +231,7 @@ def similar_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     left = left.where("not marked").union(left.where("marked").join(settled, "key", "left_anti").select(left.columns))
     pairs = left.alias("a").join(shared.alias("b"), "word").where("struct(b.doc_id, b.line) < struct(a.doc_id, a.line)")
     sides = [{name: F.col(f"{side}.{name}") for name in ("size", "place", "sketch")} for side in "ab"]
-    rest = _verified(documents, _pairs(pairs.where(_may_match(*sides, similarity, _Columns)), "a.", "b."), similarity)
+    rest = stored(_verified(documents, _pairs(pairs.where(_may_match(*sides, similarity, _Columns)), "a.", "b."), similarity))
     similar = settled.union(rest).join(first.select("key", "first"), "key").select("first.*")
     return again.select("doc_id", "line").union(similar)
 
