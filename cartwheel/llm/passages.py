@@ -1,7 +1,7 @@
 """Removal of passages that repeat across documents, by sliding runs of sentences.
 
-From every sentence on, the shortest run of several sentences that has enough words
-is hashed.  Runs are compared over all documents; every occurrence but the first
+From every sentence on, and up to every sentence, the shortest run of several sentences
+that has enough words is hashed; together they cover a passage to its last sentence.  Runs are compared over all documents; every occurrence but the first
 (by doc_id, then position) is repeated text, and the sentences it covers go.
 """
 
@@ -44,6 +44,15 @@ def _runs(data: np.ndarray, offsets: np.ndarray, sentences: int, words: int) ->
     end = np.maximum(np.arange(len(sizes)) + sentences, np.searchsorted(total, total[:-1] + words))
     begin = np.flatnonzero(end <= np.searchsorted(owner, owner, "right"))
     end = end[begin]
+    # The shortest run up to each sentence, where it isn't also the shortest from its start.
+    until = np.arange(1, len(sizes) + 1)
+    start = np.minimum(until - sentences, np.searchsorted(total, total[1:] - words, "right") - 1)
+    until = until[start >= np.searchsorted(owner, owner)]
+    start = start[until - 1]
+    ends = np.zeros(len(sizes) + 1, np.int64)
+    ends[begin] = end
+    new = ends[start] != until
+    begin, end = np.append(begin, start[new]), np.append(end, until[new])
     up, down = _powers(len(hashes) + 1)
     sums = np.concatenate(([np.uint64(0)], np.cumsum(hashes * up[: len(hashes)], dtype=np.uint64)))
     run = mix((sums[end] - sums[begin]) * down[begin] + (end - begin).astype(np.uint64) * np.uint64(PRIME))

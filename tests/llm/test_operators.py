@@ -87,6 +87,15 @@ def test_repeated_passages_go_from_later_documents(spark):
     assert found[2].text == f"{prose(14)} {prose(15)}" and found[2].removed_sentences == 6
 
 
+def test_repeated_passages_go_to_their_last_short_sentence(spark):
+    words = prose(17, 18).replace(".", "").split()
+    shared = " ".join(" ".join(words[a:b]) + "." for a, b in ((0, 10), (10, 15), (15, 18)))
+    texts = {1: f"{prose(12)} {shared} {prose(13)}", 2: f"{prose(14)} {shared} {prose(15)}", 3: shared}
+    found = {r.doc_id: r for r in passages.without_repeated_passages(docs(spark, texts)).collect()}
+    assert found[1].text == texts[1] and found[2].text == f"{prose(14)} {prose(15)}" and found[3].text == ""
+    assert found[2].removed_sentences == found[3].removed_sentences == 3
+
+
 def test_benchmark_items_are_found_with_small_edits(spark):
     item = prose(21, 40)
     edited = " ".join(["other", *item.split()[1:]])
