@@ -18,12 +18,37 @@ from cartwheel.llm.common import PRIME, SPACES, mix, stored, text_slices, word_b
 
 STOPS = np.isin(np.arange(256), [ord(c) for c in ".!?"])
 NEWLINE = 10
+#: A sentence of so many words is divided, so that text without stops has runs too.
+LONG = 50
+#: A word divides a long sentence if its hash is the least among so many words on either side.
+REACH = 8
+
+
+def _divided(words: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """``first``, where sentences start among the word hashes, with the places that
+    divide long ones.  They depend on the words around them alone, so a copy is divided
+    alike wherever it stands; what is still long, such as one word over and over, is
+    divided at even steps."""
+    def place() -> tuple[np.ndarray, np.ndarray]:
+        size = np.diff(np.append(first, len(words)))
+        return np.arange(len(words)) - np.repeat(first, size), np.repeat(size, size)
+
+    at, size = place()
+    if not (size >= LONG).any():
+        return first
+    least = np.flatnonzero((size >= LONG) & (at >= REACH) & (at + REACH < size))
+    for k in range(1, REACH + 1):
+        least = least[(words[least] < words[least - k]) & (words[least] <= words[least + k])]
+    first = np.union1d(first, least)
+    at, size = place()
+    return np.union1d(first, np.flatnonzero((size >= LONG) & (at % (LONG // 2) == 0)))
 
 
 def _sentences(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Of each sentence: where its first word starts, a hash of its words, their
     number, and its text.  A sentence ends at a line break, or at a stop before
-    white space; one without words belongs to the sentence before it."""
+    white space; one without words belongs to the sentence before it.  The parts of a
+    divided long sentence count as sentences."""
     starts, _ = word_bounds(data, offsets)
     if not len(starts):
         return tuple(np.zeros(0, np.int64) for _ in range(4))
@@ -31,8 +56,10 @@ def _sentences(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     ends[:-1] |= STOPS[data[:-1]] & SPACES[data[1:]]
     number = np.concatenate(([0], np.cumsum(ends)))[starts] + np.searchsorted(offsets, starts, "right")
     first = np.flatnonzero(np.concatenate(([True], number[1:] != number[:-1])))
+    words = word_hashes(data, starts)
+    first = _divided(words, first)
     up, down = _powers(len(starts))
-    hashes = mix(np.add.reduceat(word_hashes(data, starts) * up[: len(starts)], first) * down[first])
+    hashes = mix(np.add.reduceat(words * up[: len(starts)], first) * down[first])
     return starts[first], hashes, np.diff(np.append(first, len(starts))), np.searchsorted(offsets, starts[first], "right") - 1
 
 
@@ -105,7 +132,8 @@ def without_repeated_passages(documents: DataFrame, sentences: int = 2, words: i
     """The documents without the sentences of passages that occurred before.
 
     A passage is a run of at least ``sentences`` sentences with at least ``words``
-    words in all; A-Z are folded and white space doesn't matter.  All rows and columns
+    words in all; A-Z are folded and white space doesn't matter.  A sentence of LONG words
+    or more counts as several, so it is a passage by itself.  All rows and columns
     stay, with ``removed_sentences`` added (it replaces a column of that name); a null
     text stays null, a row without an id is left alone, and rows that share an id
     lose the same sentences, as far as they have them.

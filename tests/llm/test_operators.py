@@ -96,6 +96,18 @@ def test_repeated_passages_go_to_their_last_short_sentence(spark):
     assert found[2].removed_sentences == found[3].removed_sentences == 3
 
 
+def test_repeated_text_without_stops_goes(spark):
+    plain = lambda seed, n: prose(seed, n).replace(".", "")
+    shared, same = plain(18, 400), "again " * 120
+    texts = {1: shared, 2: shared, 3: f"{plain(19, 70)} {shared} {plain(20, 70)}", 4: plain(27, 50), 5: plain(27, 50), 6: same, 7: same,
+             8: plain(28, 49), 9: plain(28, 49)}
+    found = {r.doc_id: r.text for r in passages.without_repeated_passages(docs(spark, texts)).collect()}
+    assert found[1] == texts[1] and found[4] == texts[4] and found[2] == found[5] == found[7] == ""
+    left = found[3].split()
+    assert left[:60] == texts[3].split()[:60] and left[-60:] == texts[3].split()[-60:] and len(left) < 240
+    assert found[8] == found[9] == texts[8]  # a single sentence of usual length is no passage
+
+
 def test_benchmark_items_are_found_with_small_edits(spark):
     item = prose(21, 40)
     edited = " ".join(["other", *item.split()[1:]])
