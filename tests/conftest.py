@@ -7,7 +7,7 @@ from cartwheel.session import local_session
 
 TABLES = [
     "shoppers", "product_dim", "subcategory_dim", "category_dim", "order_facts",
-    "retail_orders", "retail_order_items", "raw_lines", "comment_lines",
+    "retail_orders", "retail_order_items", "raw_lines", "dimension_lines", "comment_lines",
 ]
 
 
