@@ -1,9 +1,10 @@
 """Finds benchmark items in documents by SimHash over item-sized windows.
 
 Every window of a document that is as long as an item gets a 64-bit SimHash of its
-word shingles.  The items' fingerprints are indexed by blocks of eight bits: two
-fingerprints within the radius of 15 bits agree in one of the eight blocks up to a
-single bit, so looking up each block and its one-bit neighbours finds them all.
+word shingles; for a longer item, the whole document is the window.  The items'
+fingerprints are indexed by blocks of eight bits: two fingerprints within the radius of
+15 bits agree in one of the eight blocks up to a single bit, so looking up each block
+and its one-bit neighbours finds them all.
 Candidates are verified by the weighted Jaccard similarity of their shingles.
 
 In a window that is similar to an item, at least that share of the shingles occurs in
@@ -114,7 +115,12 @@ def _search(items: Items, shingles: np.ndarray, known: np.ndarray, similarity: f
     whose shingles those in some item are marked as ``known``."""
     best: dict[int, tuple[float, int]] = {}
     before = np.concatenate(([0], np.cumsum(known)))
-    for size in sorted(size for size in items.postings if size <= len(shingles)):
+    lightest = 1 / (1 + np.log(items.spread.max()))
+    for length in sorted(items.postings):
+        # Of a longer item, the document lacks that many shingles at least.
+        size = min(length, len(shingles))
+        if size < similarity * (size + (length - size) * lightest) - 1e-9:
+            break
         starts = np.flatnonzero(before[size:] - before[:-size] >= similarity * size - 1e-9)
         for group in np.split(starts, np.flatnonzero(np.diff(starts) > size) + 1) if len(starts) else ():
             for at in range(0, len(group), 1 << 12):
@@ -123,7 +129,7 @@ def _search(items: Items, shingles: np.ndarray, known: np.ndarray, similarity: f
                 ones = np.zeros((len(part) + 1, 64), np.int32)
                 np.cumsum(np.unpackbits(part.view(np.uint8).reshape(-1, 8), axis=1), axis=0, out=ones[1:])
                 codes = _fingerprint(ones[own - own[0] + size] - ones[own - own[0]], size)
-                for window, item in zip(*_candidates(items, size, codes)):
+                for window, item in zip(*_candidates(items, length, codes)):
                     start = own[window]
                     value = _similarity(items, shingles[start : start + size], items.shingles[item])
                     if value >= similarity - 1e-9 and value > best.get(item, (0,))[0]:

@@ -121,6 +121,14 @@ def test_benchmark_items_are_found_with_small_edits(spark):
     assert decontamination.benchmark_matches(docs(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_item_without_its_last_word_is_found(spark):
+    item = prose(30, 40)
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    texts = {1: item.rsplit(" ", 1)[0], 2: " ".join(item.split()[:30])}
+    rows = decontamination.benchmark_matches(docs(spark, texts), benchmark).collect()
+    assert [(r.doc_id, r.first_word, round(r.similarity, 6)) for r in rows] == [(1, 0, round(35 / 36, 6))]
+
+
 def test_tokens_equal_the_tokenizer_library_and_decode_back():
     import tiktoken
     tokens = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
