@@ -52,7 +52,7 @@ class Items:
     ids: list
     sizes: np.ndarray  # shingles in each item
     shingles: list[np.ndarray]
-    known: np.ndarray  # all items' shingles, sorted, and in how many items each is
+    known: np.ndarray  # these items' shingles and all shared ones, sorted, and in how many items each is
     spread: np.ndarray
     codes: np.ndarray
     postings: dict[int, tuple[np.ndarray, np.ndarray]]  # by size: block and byte, sorted, and the item
@@ -63,20 +63,46 @@ class Items:
         return np.where(self.known[at] == shingles, 1 / (1 + np.log(self.spread[at])), 1.0)
 
 
-def index_items(ids: list, texts: list[str], width: int) -> list[Items]:
-    """Index items by shingle width: an item of fewer words is one shingle."""
-    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts, pa.string())], ["n", "text"])
-    by_width: dict[int, list[tuple[object, np.ndarray]]] = {}
-    for rows, data, offsets in text_slices(iter([batch])):
+def _item_shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[object, int, np.ndarray]]:
+    """First column, shingle width and shingles of each item that has words; an item
+    of fewer words than ``width`` is one shingle."""
+    for rows, data, offsets in text_slices(batches):
         starts, _ = word_bounds(data, offsets, BETWEEN)
         words = np.split(word_hashes(data, starts, BETWEEN), np.searchsorted(starts, offsets[1:-1]))
-        for n, own in zip(rows.column(0).to_pylist(), words):
+        for name, own in zip(rows.column(0).to_pylist(), words):
             if len(own):
                 use = min(width, len(own))
-                by_width.setdefault(use, []).append((ids[n], _shingles(own, use)))
+                yield name, use, _shingles(own, use)
+
+
+def shared_shingles(benchmark: DataFrame, width: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """By shingle width: the shingles of several items, sorted, and in how many each is."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, use, shingles in _item_shingles(iter([batch]), width):
+                own = np.unique(shingles)
+                yield pa.RecordBatch.from_pydict({"width": pa.array(np.full(len(own), use, np.int32)), "shingle": own.view(np.int64)})
+
+    counts = benchmark.select("item_id", "text").mapInArrow(run, "width int, shingle long").groupBy("width", "shingle").agg(
+        F.count("*").alias("n")).where("n > 1").toArrow()
+    widths, shingles, n = (counts[c].to_numpy() for c in ("width", "shingle", "n"))
+    order = np.argsort(shingles.view(np.uint64))
+    widths, shingles, n = widths[order], shingles.view(np.uint64)[order], n[order]
+    return {int(use): (shingles[widths == use], n[widths == use]) for use in np.unique(widths)}
+
+
+def index_items(ids: list, texts: list[str], width: int, shared: dict[int, tuple[np.ndarray, np.ndarray]]) -> list[Items]:
+    """Index items by shingle width, given the shared shingles of the whole benchmark."""
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts, pa.string())], ["n", "text"])
+    by_width: dict[int, list[tuple[object, np.ndarray]]] = {}
+    for n, use, shingles in _item_shingles(iter([batch]), width):
+        by_width.setdefault(use, []).append((ids[n], shingles))
     found = []
     for use, items in by_width.items():
-        known, spread = np.unique(np.concatenate([np.unique(s) for _, s in items]), return_counts=True)
+        several, counts = shared.get(use, (np.zeros(0, np.uint64), np.zeros(0, np.int64)))
+        known = np.unique(np.concatenate([several, *(s for _, s in items)]))
+        spread = np.ones(len(known), np.int64)
+        spread[np.searchsorted(known, several)] = counts
         bits = [np.unpackbits(s.view(np.uint8).reshape(-1, 8), axis=1).sum(axis=0, dtype=np.int64) for _, s in items]
         codes = np.array([_fingerprint(b, len(s)) for b, (_, s) in zip(bits, items)])
         sizes, postings = np.array([len(s) for _, s in items]), {}
@@ -144,19 +170,21 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, width: int = 5
     Words are runs of letters and digits with A-Z folded; shingles are ``width`` of
     them.  Returns one row per document row and item found in it: doc_id, item_id,
     first_word (from 0) and similarity of its best window.  Items are looked up in
-    blocks of BLOCK, each sent to a scan of the documents, so their number isn't
-    bounded.  Null texts, and items without words, match nothing; repeated items each
+    blocks of BLOCK, each sent to a scan of the documents; the shingles that several
+    items share go along with every block, at 16 bytes each, so that weights don't
+    depend on the blocks.  Null texts, and items without words, match nothing; repeated items each
     match; an empty table on either side gives no rows.
     """
     kind, item_kind = (t.schema[c].dataType.simpleString() for t, c in ((documents, "doc_id"), (benchmark, "item_id")))
     items = benchmark.select("item_id", "text").where("text is not null")
     blocks = max(1, -(-items.count() // BLOCK))
     numbered = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)))
+    shared = shared_shingles(items, width)
     result = None
     for block in range(blocks):
         own = numbered.where(F.col("block") == block).toArrow()
         index = documents.sparkSession.sparkContext.broadcast(
-            index_items(own["item_id"].to_pylist(), own["text"].to_pylist(), width))
+            index_items(own["item_id"].to_pylist(), own["text"].to_pylist(), width, shared))
 
         def run(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for rows, data, offsets in text_slices(batches):

@@ -129,6 +129,22 @@ def test_benchmark_item_without_its_last_word_is_found(spark):
     assert [(r.doc_id, r.first_word, round(r.similarity, 6)) for r in rows] == [(1, 0, round(35 / 36, 6))]
 
 
+def test_similarity_does_not_depend_on_blocks_of_items(spark, monkeypatch):
+    words = prose(31, 54).split()
+    item = " ".join(words)
+    others = [(i, " ".join([*words[:44], *prose(32 + i, 10).split()])) for i in (2, 3, 4)]
+    # What the document has instead of the item's last words is shared by other items.
+    ending = prose(40, 9)
+    others += [(i, f"{ending} {prose(32 + i, 20)}") for i in (5, 6, 7)]
+    benchmark = spark.createDataFrame([(1, item), *others], "item_id long, text string")
+    texts = {1: " ".join([*words[:49], ending]), 2: item}
+    find = lambda: sorted(tuple(r) for r in decontamination.benchmark_matches(docs(spark, texts), benchmark, similarity=0.5).collect())
+    whole = find()
+    assert {(1, 1), (2, 1)} <= {r[:2] for r in whole}
+    monkeypatch.setattr(decontamination, "BLOCK", 1)
+    assert find() == whole
+
+
 def test_tokens_equal_the_tokenizer_library_and_decode_back():
     import tiktoken
     tokens = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
