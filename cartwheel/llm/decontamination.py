@@ -3,8 +3,8 @@
 Every window of a document that is as long as an item gets a 64-bit SimHash of its
 word shingles; for a longer item, the whole document is the window.  The items'
 fingerprints are indexed by blocks of eight bits: two fingerprints within the radius of
-15 bits agree in one of the eight blocks up to a single bit, so looking up each block
-and its one-bit neighbours finds them all.
+23 bits agree in one of the eight blocks up to two bits, so looking up each block and
+its neighbours of one and two bits finds them all.
 Candidates are verified by the weighted Jaccard similarity of their shingles.
 
 In a window that is similar to an item, at least that share of the shingles occurs in
@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm.common import PRIME, mix, stored, text_slices, word_bounds, word_hashes
 
-RADIUS = 15
+RADIUS = 23
 #: Items that are looked up in one pass over the documents.
 BLOCK = 20_000
 BETWEEN = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
-FLIPS = np.array([0, *(1 << np.arange(8))], np.uint8)
+FLIPS = np.array([b for b in range(256) if b.bit_count() <= 2], np.uint8)
 
 
 def _shingles(words: np.ndarray, width: int) -> np.ndarray:

@@ -145,6 +145,16 @@ def test_similarity_does_not_depend_on_blocks_of_items(spark, monkeypatch):
     assert find() == whole
 
 
+def test_similar_windows_lie_within_the_radius():
+    rng = np.random.default_rng(8)
+    bits = lambda s: decontamination._fingerprint(np.unpackbits(s.view(np.uint8).reshape(-1, 8), axis=1).sum(axis=0, dtype=np.int64), len(s))
+    far = 0
+    for _ in range(2000):
+        a, b = (rng.integers(0, 1 << 64, n, np.uint64) for n in (50, 5))
+        far += np.bitwise_count(bits(a) ^ bits(np.append(a[5:], b))).sum() > decontamination.RADIUS  # similarity 45 / 55
+    assert far == 0
+
+
 def test_tokens_equal_the_tokenizer_library_and_decode_back():
     import tiktoken
     tokens = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
