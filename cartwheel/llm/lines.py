@@ -64,16 +64,20 @@ def _sets(batches: Iterator[pa.RecordBatch], classes: np.ndarray, similarity: fl
         words, line, first = _line_words(data, offsets)
         if not len(words):
             continue
-        # Sort by line, frequency class and hash in one number, and drop repeats.
+        # Sort by line, frequency class and part of the hash in one number, and drop repeats.
         new = np.append(True, line[1:] != line[:-1])
         present, line = line[new], np.cumsum(new) - 1
         order = classes[(words >> np.uint64(64 - RARITY)).astype(np.int64)] << np.uint64(34) | words & np.uint64((1 << 34) - 1)
-        coded = np.sort(line.astype(np.uint64) << np.uint64(40) | order)
-        coded = coded[np.append(True, coded[1:] != coded[:-1])]
-        token, line = coded & np.uint64((1 << 34) - 1), (coded >> np.uint64(40)).astype(np.int64)
+        coded = line.astype(np.uint64) << np.uint64(40) | order
+        by_code = np.argsort(coded)
+        if ((np.diff(coded[by_code]) == 0) & (np.diff(words[by_code]) != 0)).any():
+            by_code = np.lexsort((words, coded))  # different words of a line agree in that part
+        words, line = words[by_code], line[by_code]
+        new = np.append(True, (words[1:] != words[:-1]) | (line[1:] != line[:-1]))
+        words, line = words[new], line[new]
         begin = np.searchsorted(line, np.arange(len(present)))
         size = np.diff(np.append(begin, len(line)))
-        spread = mix(token)
+        spread = mix(words)
         key = np.add.reduceat(spread, begin)
         sketch = np.bitwise_xor.reduceat(np.uint64(1) << (spread >> np.uint64(58)), begin)
         posted = size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1

@@ -79,6 +79,19 @@ def test_similar_lines_match_brute_force(spark):
         assert found[i].text == kept
 
 
+def test_words_that_agree_in_part_of_their_hash_are_told_apart(spark):
+    names = [f"id{i:07d}" for i in range(1 << 20)]
+    hashes = lines.word_hashes(np.frombuffer(" ".join(names).encode(), np.uint8), np.arange(len(names)) * 10)
+    low = hashes & np.uint64((1 << 34) - 1)
+    order = np.argsort(low)
+    pairs = [(names[order[i]], names[order[i + 1]]) for i in np.flatnonzero(np.diff(low[order]) == 0)]
+    assert pairs
+    a, b = pairs[0]
+    texts = {2 * i + k: pair[k] for i, pair in enumerate(pairs) for k in (0, 1)} | {9000: f"{a} {b} {a}", 9001: f"{b} {a} {b}", 9002: f"{a} x y"}
+    found = {r.doc_id: r.removed_lines for r in lines.without_similar_lines(docs(spark, texts)).collect()}
+    assert [i for i, gone in found.items() if gone] == [9001]
+
+
 def test_repeated_passages_go_from_later_documents(spark):
     shared = prose(11, 60)
     texts = {1: f"{prose(12)} {shared} {prose(13)}", 2: f"{prose(14)} {shared} {prose(15)}", 3: prose(16), 4: None, 5: ""}
