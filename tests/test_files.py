@@ -184,6 +184,33 @@ def test_json_sales_lines_regular_and_irregular_layouts(spark):
     ]
 
 
+def test_json_sales_files_of_any_layout_are_read_by_element(spark, monkeypatch):
+    import json
+
+    from cartwheel.sources import exports
+
+    # A made-up sales file with objects over several lines and several on a line.
+    monkeypatch.setattr(exports, "_SUM_LINES", 7)
+    sales = [{"CustomerKey": str(i), "Note": 'a "],[{" b\\', "More": [{"x": [i]}, {}], "ProductKey": i + 1} for i in range(60)]
+    text = json.dumps(sales[:30], indent=1)[:-2] + ",\n\n" + json.dumps(sales[30:])[1:]
+    rows = [("exports/sales/f.json", i, x) for i, x in enumerate(text.split("\n"), 1)] + [("exports/sales/g.json", 1, "[ ]")]
+    lines = _lines(spark, rows)
+    found = exports.read_json_array_lines(lines)
+    assert sorted(tuple(r)[1:] for r in found.collect()) == [(i, i + 1, None) for i in range(60)]
+    elements = exports._array_elements(lines.withColumnRenamed("line", "t"))
+    assert elements.count() == 60 and max(len(r.text) for r in elements.collect()) < 200
+
+
+@pytest.mark.parametrize("text", ['{"CustomerKey": 1}', '[{"CustomerKey": 1} {"CustomerKey": 2}]', '[{"CustomerKey": 1},]', "[,]",
+                                  '[{"CustomerKey": 1}] []', '[{"CustomerKey": 1}', '[{"CustomerKey": 1]]', "[5]", "x []"])
+def test_json_sales_text_that_is_no_array_of_objects_fails(spark, text):
+    from cartwheel.sources.exports import read_json_array_lines
+
+    # Deliberately broken made-up files.
+    with pytest.raises(Exception, match="invalid JSON"):
+        read_json_array_lines(_lines(spark, [("exports/sales/h.json", 1, text)])).collect()
+
+
 def test_json_sales_lines_fail_on_invalid_json(spark):
     from cartwheel.sources.exports import read_json_array_lines
 
