@@ -1,12 +1,12 @@
 """Byte-level BPE encoding and decoding by backtracking over longest matches.
 
-The tokens' bytes are mapped to Latin-1 characters and put into an Aho-Corasick
-automaton, which finds the longest token at every position of a piece in one pass.
-Encoding takes the longest token, and shorter ones where it must: two neighbours
-are compatible if no merge across their border would have come first, and a
-position from which nothing compatible follows is closed for good.  Every position
-is closed at most once, so the time is linear in the piece.  Compatibility of two
-tokens and the ids of a piece are remembered.
+Merging a text by rank gives the one sequence of tokens in which every two neighbours
+fit: merged by themselves, their joined bytes give back exactly these two.  So it can
+be found without merging.  The tokens' bytes are mapped to Latin-1 characters and put
+into an Aho-Corasick automaton, which finds all tokens in a piece in one pass.  The
+longest token at each place is tried first, and shorter ones where it does not fit.
+There is one sequence up to any place, so a place from which nothing leads on is closed
+for good, and the time is linear in the piece.  Which tokens fit is remembered.
 """
 
 from __future__ import annotations
@@ -14,19 +14,18 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
-from collections.abc import Callable, Iterator
+import struct
 
 import ahocorasick
 import numpy as np
-import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
+from cartwheel.llm.tokens import REMEMBERED, Memory, coded, merge_by_rank
+
 #: The split pattern of the vocabulary files: contractions, then letters, digits or
 #: other signs with at most one leading space, then white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Entries a worker remembers, of words, pieces and pairs each, before it starts afresh.
-REMEMBERED = 400_000
 #: White space after a space, or at the end after one: such texts are not cut at spaces.
 SPACE_RUN = re.compile(r" (?:\s|$)")
 
@@ -41,177 +40,86 @@ def read_ranks(path: str) -> list[bytes]:
     return tokens
 
 
-class Memory(dict):
-    """Remembers the packed ids of short strings, a bounded number of them."""
-
-    def __init__(self, make: Callable[[str], bytes]):
-        self.make = make
-
-    def remember(self, key: str, ids: bytes) -> None:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        if len(key) <= 48:
-            self[key] = ids
-
-    def __missing__(self, key: str) -> bytes:
-        ids = self.make(key)
-        self.remember(key, ids)
-        return ids
-
-
-class Encoder:
+class ByteCoder:
     """Encodes and decodes with one vocabulary."""
 
     def __init__(self, tokens: list[bytes]):
         self.tokens = tokens
-        self.sizes = [len(token) for token in tokens]
         self.ids = {token: i for i, token in enumerate(tokens)}
-        self.split = regex.compile(PATTERN).findall
+        self.words_of = regex.compile(PATTERN).findall
         self.automaton = ahocorasick.Automaton()
         for i, token in enumerate(tokens):
-            self.automaton.add_word(token.decode("latin-1"), i)
+            if self._merged(token) == [token]:  # else merging never leads to it
+                self.automaton.add_word(token.decode("latin-1"), (len(token), i))
         self.automaton.make_automaton()
-        self.shorter = [self._prefix(token) for token in tokens]
-        # The last merge that makes each token; single bytes are their own halves.
-        self.merged: dict[tuple[int, int], int] = {}
-        self.halves: list[tuple[int, int]] = []
-        self.pairs: dict[tuple[int, int], bool] = {}
-        for i, token in enumerate(tokens):
-            self.halves.append(self._halves(i, token))
-        self.pairs.clear()
-        self.pieces = Memory(self._encode_part)
-        self.words = Memory(lambda word: self._encode_part(" " + word))
-
-    def _prefix(self, token: bytes) -> int | None:
-        """The longest token that is a proper prefix."""
-        return next((i for n in range(len(token) - 1, 0, -1) if (i := self.ids.get(token[:n])) is not None), None)
-
-    def _halves(self, i: int, token: bytes) -> tuple[int, int]:
-        left = self.shorter[i]
-        while left is not None:
-            right = self.ids.get(token[self.sizes[left] :])
-            if right is not None and left < i and right < i and self._compatible(left, right):
-                self.merged[left, right] = i
-                return left, right
-            left = self.shorter[left]
-        return i, i
-
-    def _compatible(self, left: int, right: int) -> bool:
-        """Whether merging ever leaves a border between these two neighbours: undo
-        their merges from the latest on, and look for an earlier merge across it."""
-        limit = len(self.tokens) + 1
-        while True:
-            if self.merged.get((left, right), limit) < limit:
-                return False
-            if left > right:
-                limit, left = left, self.halves[left][1]
-                if left == limit:
-                    limit, right = right + 1, self.halves[right][0]
-                    if right + 1 == limit:
-                        return True
-            else:
-                limit, right = right + 1, self.halves[right][0]
-                if right + 1 == limit:
-                    limit, left = left, self.halves[left][1]
-                    if left == limit:
-                        return True
+        self.fitting: dict[tuple[int, int], bool] = {}
+        self.pieces = Memory(self._encode_piece)
+        self.words = Memory(lambda word: self._encode_text(" " + word))
+
+    def _merged(self, data: bytes) -> list[bytes]:
+        """The tokens that merging by rank makes of these bytes."""
+        ids = self.ids
+        return merge_by_rank([data[i : i + 1] for i in range(len(data))],
+                             lambda a, b: (ids[a + b], a + b) if a + b in ids else None)
+
+    def _fit(self, left: int, right: int) -> bool:
+        fit = self.fitting.get((left, right))
+        if fit is None:
+            if len(self.fitting) >= REMEMBERED:
+                self.fitting.clear()
+            pair = [self.tokens[left], self.tokens[right]]
+            fit = self.fitting[left, right] = self._merged(b"".join(pair)) == pair
+        return fit
 
     def encode_piece(self, piece: bytes) -> list[int]:
         """The ids of one match of the split pattern."""
-        if (whole := self.ids.get(piece)) is not None:
-            return [whole]
-        size, sizes, shorter, pairs = len(piece), self.sizes, self.shorter, self.pairs
-        longest = [None] * (size + 1)
-        for last, token in self.automaton.iter(piece.decode("latin-1")):
-            longest[last + 1 - sizes[token]] = token  # later ends are longer
-        is_open = bytearray(b"\1") * (size + 1)
-        found: list[int] = []
-        at, token = 0, longest[0]
-        while token is not None:
-            before = found[-1] if found else None
-            while True:
-                fits = is_open[at + sizes[token]]
-                if fits and before is not None:
-                    fits = pairs.get((before, token))
-                    if fits is None:
-                        if len(pairs) >= REMEMBERED:
-                            pairs.clear()
-                        fits = pairs[before, token] = self._compatible(before, token)
-                if fits:
-                    found.append(token)
-                    at += sizes[token]
-                    token = longest[at]
-                    break
-                token = shorter[token]
-                if token is None:
-                    is_open[at] = 0
-                    token = found.pop()
-                    at -= sizes[token]
-                    break
-        return found
-
-    def _encode_part(self, part: str) -> bytes:
-        known, ids = self.pieces, []
-        for piece in self.split(part):
-            found = known.get(piece)
-            if found is None:
-                found = np.array(self.encode_piece(piece.encode()), "<u4").tobytes()
-                known.remember(piece, found)
-            ids.append(found)
-        return b"".join(ids)
+        if piece in self.ids:
+            return [self.ids[piece]]
+        starting: list[list[tuple[int, int]]] = [[] for _ in range(len(piece) + 1)]
+        for last, (size, token) in self.automaton.iter(piece.decode("latin-1")):
+            starting[last + 1 - size].append((last + 1, token))  # later ends come later
+        path: list[int] = []
+        places = [0]
+        # A place's tokens are used up from the longest on, so an empty list closes it.
+        while places[-1] < len(piece):
+            left = starting[places[-1]]
+            if not left:
+                places.pop()
+                path.pop()
+                continue
+            end, token = left.pop()
+            if (end == len(piece) or starting[end]) and (not path or self._fit(path[-1], token)):
+                path.append(token)
+                places.append(end)
+        return path
+
+    def _encode_piece(self, piece: str) -> bytes:
+        ids = self.encode_piece(piece.encode())
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _encode_text(self, text: str) -> bytes:
+        return b"".join(map(self.pieces.__getitem__, self.words_of(text)))
 
     def encode(self, text: str) -> bytes:
-        """The ids of a whole text as little-endian unsigned 32-bit integers.
+        """The packed ids of a whole text.
 
         A match of the pattern never reaches over a space before another sign, so a
         text without runs of white space is cut there and known words are looked up.
         """
         if SPACE_RUN.search(text):
-            return self._encode_part(text)
+            return self._encode_text(text)
         first, *words = text.split(" ")
-        return self._encode_part(first) + b"".join(map(self.words.__getitem__, words))
+        return self._encode_text(first) + b"".join(map(self.words.__getitem__, words))
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that packed ids stand for."""
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-_ENCODERS: dict[str, Encoder] = {}
-
-
 def token_ids(documents: DataFrame, vocabulary: str, ids: bool = False) -> DataFrame:
-    """Encode whole texts and decode the ids again.
-
-    ``vocabulary`` is a rank file on the machine that runs the driver program; its
-    tokens, at most some tens of thousands, are broadcast.  Returns one row per input
-    row: doc_id, n_tokens, ids_sha256 (of the ids as little-endian unsigned 32-bit
-    integers), decoded_sha256 (of the decoded bytes) and, with ``ids``, the packed
-    token_ids.  A null text counts as empty and has no tokens; special tokens are
-    ordinary text; repeated rows stay; an empty table gives no rows.
-    """
+    """Encode whole texts and decode the ids again, as :func:`cartwheel.llm.tokens.coded`
+    says.  ``vocabulary`` is a rank file on the machine that runs the driver program; it
+    holds some tens of thousands of tokens.  Special tokens are ordinary text."""
     tokens = read_ranks(vocabulary)
     key = hashlib.sha256(b"\n".join(map(base64.b64encode, tokens))).hexdigest()
-    shared = documents.sparkSession.sparkContext.broadcast(tokens)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if key not in _ENCODERS:
-            _ENCODERS.clear()
-            _ENCODERS[key] = Encoder(shared.value)
-        encoder = _ENCODERS[key]
-        for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.slice(at, 256)
-                coded = [encoder.encode(text or "") for text in part.column(1).to_pylist()]
-                columns = {
-                    "doc_id": part.column(0),
-                    "n_tokens": pa.array([len(packed) // 4 for packed in coded], pa.int64()),
-                    "ids_sha256": pa.array([hashlib.sha256(packed).hexdigest() for packed in coded]),
-                    "decoded_sha256": pa.array([hashlib.sha256(encoder.decode(packed)).hexdigest() for packed in coded]),
-                }
-                if ids:
-                    columns["token_ids"] = pa.array(coded, pa.binary())
-                yield pa.RecordBatch.from_pydict(columns)
-
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", token_ids binary" * ids
-    return documents.select("doc_id", "text").mapInArrow(run, schema)
+    return coded(documents, tokens, key, ByteCoder, ids)

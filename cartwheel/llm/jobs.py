@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import bpe, decontamination, exact, lines, passages, private, quality, simhash, toxicity
+from cartwheel.llm import bpe, decontamination, exact, lines, passages, private, quality, simhash, toxicity, whitening, word_bpe
 from cartwheel.llm.common import fold_of
 from cartwheel.sources.tables import read_table
 
@@ -57,6 +57,17 @@ def document_tokens(spark: SparkSession, folder: str, tokenizers: str | None = N
     return bpe.token_ids(read_table(spark, folder, "documents"), ranks)
 
 
+def document_word_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """As :func:`document_tokens`, with the vocabulary of marked word ends."""
+    vocabulary = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return word_bpe.token_ids(read_table(spark, folder, "documents"), vocabulary)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's values in the four strongest components of all embeddings."""
+    return whitening.whitened(read_table(spark, folder, "embeddings"))
+
+
 def documents_without_similar_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without lines that repeat or nearly repeat earlier ones."""
     return lines.without_similar_lines(read_table(spark, folder, "documents").select("doc_id", "text"))

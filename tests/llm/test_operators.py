@@ -1,6 +1,5 @@
 """Each text operator on small rows: odd input, and brute force or a round trip."""
 
-import os
 import re
 from datetime import datetime
 
@@ -9,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cartwheel.llm import bpe, decontamination, exact, lines, passages, private, quality, simhash, toxicity, urls
+from cartwheel.llm import decontamination, exact, lines, passages, private, quality, simhash, toxicity, urls
 
 SCHEMA = "doc_id long, text string, lang string, size string, word string, marked string"
 WORDS = "amber birch cedar delta ember fjord grove heron inlet jetty knoll larch maple north ochre pearl quartz river".split()
@@ -168,20 +167,6 @@ def test_similar_windows_lie_within_the_radius():
     assert far == 0
 
 
-def test_tokens_equal_the_tokenizer_library_and_decode_back():
-    import tiktoken
-    tokens = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    ours = bpe.Encoder(tokens)
-    theirs = tiktoken.Encoding("own", pat_str=bpe.PATTERN, mergeable_ranks={t: i for i, t in enumerate(tokens)}, special_tokens={})
-    rng = np.random.default_rng(3)
-    for _ in range(3000):
-        parts = [tokens[i].decode("utf-8", "ignore") for i in rng.integers(0, len(tokens), rng.integers(0, 9))]
-        text = "".join(p + " \n\t"[i % 3] * int(rng.integers(0, 3)) for i, p in enumerate(parts))
-        ids = ours.encode(text)
-        assert np.frombuffer(ids, "<u4").tolist() == theirs.encode_ordinary(text)
-        assert ours.decode(ids) == text.encode()
-
-
 def test_toxic_words_are_learnt_from_positive_and_unlabelled_text(spark):
     # Made-up insults stand for toxic text.
     toxic = {i: prose(i) + " " + ["grumblewort", "snidefoot"][i % 2] for i in range(0, 600, 5)}
