@@ -3,7 +3,7 @@
 Merging a text by rank gives the one sequence of tokens in which every two neighbours
 fit: merged by themselves, their joined bytes give back exactly these two.  So it can
 be found without merging.  The tokens' bytes are mapped to Latin-1 characters and put
-into an Aho-Corasick automaton, which finds all tokens in a piece in one pass.  The
+into the trie of an Aho-Corasick automaton, which tells how far a token may reach.  The
 longest token at each place is tried first, and shorter ones where it does not fit.
 There is one sequence up to any place, so a place from which nothing leads on is closed
 for good, and the time is linear in the piece.  Which tokens fit is remembered.
@@ -47,14 +47,14 @@ class ByteCoder:
         self.tokens = tokens
         self.ids = {token: i for i, token in enumerate(tokens)}
         self.words_of = regex.compile(PATTERN).findall
+        self.merging = {token: i for token, i in self.ids.items() if self._merged(token) == [token]}  # merges lead to them
         self.automaton = ahocorasick.Automaton()
-        for i, token in enumerate(tokens):
-            if self._merged(token) == [token]:  # else merging never leads to it
-                self.automaton.add_word(token.decode("latin-1"), (len(token), i))
-        self.automaton.make_automaton()
+        for token in self.merging:
+            self.automaton.add_word(token.decode("latin-1"), len(token))
+        self.longest = max(map(len, self.merging))
         self.fitting: dict[tuple[int, int], bool] = {}
         self.pieces = Memory(self._encode_piece)
-        self.words = Memory(lambda word: self._encode_text(" " + word))
+        self.words = Memory(self._encode_after_space)
 
     def _merged(self, data: bytes) -> list[bytes]:
         """The tokens that merging by rank makes of these bytes."""
@@ -63,40 +63,50 @@ class ByteCoder:
                              lambda a, b: (ids[a + b], a + b) if a + b in ids else None)
 
     def _fit(self, left: int, right: int) -> bool:
-        fit = self.fitting.get((left, right))
-        if fit is None:
-            if len(self.fitting) >= REMEMBERED:
-                self.fitting.clear()
-            pair = [self.tokens[left], self.tokens[right]]
-            fit = self.fitting[left, right] = self._merged(b"".join(pair)) == pair
+        """Whether the two tokens fit, found out and remembered."""
+        if len(self.fitting) >= REMEMBERED:
+            self.fitting.clear()
+        pair = [self.tokens[left], self.tokens[right]]
+        fit = self.fitting[left, right] = self._merged(b"".join(pair)) == pair
         return fit
 
     def encode_piece(self, piece: bytes) -> list[int]:
         """The ids of one match of the split pattern."""
         if piece in self.ids:
             return [self.ids[piece]]
-        starting: list[list[tuple[int, int]]] = [[] for _ in range(len(piece) + 1)]
-        for last, (size, token) in self.automaton.iter(piece.decode("latin-1")):
-            starting[last + 1 - size].append((last + 1, token))  # later ends come later
+        text, size, fitting = piece.decode("latin-1"), len(piece), self.fitting
+        # Up to where a place's next token to try may reach; the place itself closes it.
+        ends: dict[int, int] = {}
         path: list[int] = []
         places = [0]
-        # A place's tokens are used up from the longest on, so an empty list closes it.
-        while places[-1] < len(piece):
-            left = starting[places[-1]]
-            if not left:
+        while (at := places[-1]) < size:
+            end = ends.get(at)
+            if end is None:
+                end = at + self.automaton.longest_prefix(text[at : at + self.longest])
+            if end == at:
                 places.pop()
                 path.pop()
                 continue
-            end, token = left.pop()
-            if (end == len(piece) or starting[end]) and (not path or self._fit(path[-1], token)):
-                path.append(token)
-                places.append(end)
+            ends[at] = end - 1
+            token = self.merging.get(piece[at:end])
+            if token is None or ends.get(end) == end:
+                continue
+            if path:
+                fit = fitting.get((path[-1], token))
+                if not (self._fit(path[-1], token) if fit is None else fit):
+                    continue
+            path.append(token)
+            places.append(end)
         return path
 
     def _encode_piece(self, piece: str) -> bytes:
         ids = self.encode_piece(piece.encode())
         return struct.pack(f"<{len(ids)}I", *ids)
 
+    def _encode_after_space(self, word: str) -> bytes:
+        # Letters only are one match of the pattern.
+        return self._encode_piece(" " + word) if word.isalpha() else self._encode_text(" " + word)
+
     def _encode_text(self, text: str) -> bytes:
         return b"".join(map(self.pieces.__getitem__, self.words_of(text)))
 
