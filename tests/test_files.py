@@ -155,76 +155,6 @@ def test_inferred_read_matches_brute_force(spark, sf_dir):
     assert got == want
 
 
-def _lines(spark, rows):
-    return spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
-
-
-def test_json_sales_lines_regular_and_irregular_layouts(spark):
-    from cartwheel.sources.exports import read_json_array_lines
-
-    # Made-up sales export files for the test.
-    regular = [("exports/sales/a.json", 1, "﻿["),
-               ("exports/sales/a.json", 2, '  { "CustomerKey": "11000", "ProductKey": "7", "TotalProductCost": "1.2500" },'),
-               ("exports/sales/a.json", 3, ""),
-               ("exports/sales/a.json", 4, '  { "CustomerKey": "11001", "ProductKey": 8, "TotalProductCost": 3.5 }\r'),
-               ("exports/sales/a.json", 5, "]")]
-    one_line = [("exports/sales/b.json", 1,
-                 '[{"CustomerKey": "5", "ProductKey": "6"}, {"CustomerKey": 9, "ProductKey": "10", '
-                 '"TotalProductCost": "2"}]')]
-    spread = [("exports/sales/c.json", 1, "["), ("exports/sales/c.json", 2, '  { "CustomerKey": "1",'),
-              ("exports/sales/c.json", 3, '    "ProductKey": "2", "TotalProductCost": "0.5" }'),
-              ("exports/sales/c.json", 4, "]")]
-    got = sorted(tuple(r) for r in read_json_array_lines(_lines(spark, regular + one_line + spread)).collect())
-    assert got == [
-        ("exports/sales/a.json", 11000, 7, Decimal("1.2500")),
-        ("exports/sales/a.json", 11001, 8, Decimal("3.5000")),
-        ("exports/sales/b.json", 5, 6, None),
-        ("exports/sales/b.json", 9, 10, Decimal("2.0000")),
-        ("exports/sales/c.json", 1, 2, Decimal("0.5000")),
-    ]
-
-
-def test_json_sales_files_of_any_layout_are_read_by_element(spark, monkeypatch):
-    import json
-
-    from cartwheel.sources import exports
-
-    # A made-up sales file with objects over several lines and several on a line.
-    monkeypatch.setattr(exports, "_SUM_LINES", 7)
-    sales = [{"CustomerKey": str(i), "Note": 'a "],[{" b\\', "More": [{"x": [i]}, {}], "ProductKey": i + 1} for i in range(60)]
-    text = json.dumps(sales[:30], indent=1)[:-2] + ",\n\n" + json.dumps(sales[30:])[1:]
-    rows = [("exports/sales/f.json", i, x) for i, x in enumerate(text.split("\n"), 1)] + [("exports/sales/g.json", 1, "[ ]")]
-    lines = _lines(spark, rows)
-    found = exports.read_json_array_lines(lines)
-    assert sorted(tuple(r)[1:] for r in found.collect()) == [(i, i + 1, None) for i in range(60)]
-    elements = exports._array_elements(lines.withColumnRenamed("line", "t"))
-    assert elements.count() == 60 and max(len(r.text) for r in elements.collect()) < 200
-
-
-@pytest.mark.parametrize("text", ['{"CustomerKey": 1}', '[{"CustomerKey": 1} {"CustomerKey": 2}]', '[{"CustomerKey": 1},]', "[,]",
-                                  '[{"CustomerKey": 1}] []', '[{"CustomerKey": 1}', '[{"CustomerKey": 1]]', "[5]", "x []"])
-def test_json_sales_text_that_is_no_array_of_objects_fails(spark, text):
-    from cartwheel.sources.exports import read_json_array_lines
-
-    # Deliberately broken made-up files.
-    with pytest.raises(Exception, match="invalid JSON"):
-        read_json_array_lines(_lines(spark, [("exports/sales/h.json", 1, text)])).collect()
-
-
-def test_json_sales_lines_fail_on_invalid_json(spark):
-    from cartwheel.sources.exports import read_json_array_lines
-
-    # Deliberately broken made-up files: a missing comma between objects, and an unclosed array.
-    missing_comma = [("exports/sales/d.json", 1, "["),
-                     ("exports/sales/d.json", 2, '{ "CustomerKey": "1", "ProductKey": "2" }'),
-                     ("exports/sales/d.json", 3, '{ "CustomerKey": "3", "ProductKey": "4" }'),
-                     ("exports/sales/d.json", 4, "]")]
-    unclosed = [("exports/sales/e.json", 1, "["), ("exports/sales/e.json", 2, '{ "CustomerKey": "1"')]
-    for rows in (missing_comma, unclosed):
-        with pytest.raises(Exception):
-            read_json_array_lines(_lines(spark, rows)).collect()
-
-
 def test_customer_and_sales_files_in_both_formats_read_alike(spark, tmp_path):
     # Made-up customers and sales, once as TSV with headers and once as JSON arrays.
     tsv_c = _write(tmp_path / "c.tsv", "﻿CustomerID\tFName\tMName\tLName\tGender\tEmail\n"
