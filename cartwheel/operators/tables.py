@@ -1,24 +1,15 @@
-"""Stored tables: catalog tables loaded by position, and keyed snapshot tables
-that support upserts with a commit log.
-
-Plain Parquet has no multi-file transactions, so a keyed table here is a
-series of immutable snapshot folders plus a small JSON commit log.  An upsert
-writes a complete new snapshot into a fresh folder and only then appends its
-commit record; readers always see the newest committed snapshot, a crash
-between the two steps leaves the previous snapshot current, and nothing is
-ever deleted or overwritten.
-"""
+"""Stored tables: catalog tables loaded by position, and keyed tables in partitions
+that take merges."""
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import types as T
 
-from cartwheel.session import work_dir
+from cartwheel.session import ensure_checkpoint_dir, work_dir
 
 WAREHOUSE_DB = "cartwheel_warehouse"
 
@@ -58,77 +49,66 @@ def reload_table(spark: SparkSession, df: DataFrame, qualified: str, ddl: str) -
     return spark.table(qualified)
 
 
-# --- snapshot tables with upserts ---------------------------------------------------
-
-class SnapshotTable:
-    """A keyed table stored as immutable snapshots under ``path``."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.log_path = f"{self.path}/_commits"
-        # Newest commit as last read or written through this object; a table
-        # has one writer at a time, so the log is read once per object.
-        self._last: dict | None = None
-        self._loaded = False
-
-    def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(
-                "version BIGINT, folder STRING, batch STRING, committed_at STRING").json(self.log_path)
-        except AnalysisException:
-            return None
-
-    def last_commit(self) -> dict | None:
-        """The newest commit record (version, folder, batch), or None."""
-        if not self._loaded:
-            log = self._log()
-            row = [] if log is None else log.orderBy(F.col("version").desc()).limit(1).collect()
-            self._last = row[0].asDict() if row else None
-            self._loaded = True
-        return self._last
-
-    def current(self) -> DataFrame | None:
-        commit = self.last_commit()
-        if commit is None:
-            return None
-        return self.spark.read.parquet(commit["folder"])
-
-    def commit(self, df: DataFrame, batch: str | None = None) -> DataFrame:
-        """Write ``df`` as the next snapshot and record it; return the snapshot."""
-        last = self.last_commit()
-        version = 0 if last is None else last["version"] + 1
-        folder = f"{self.path}/snapshots/v{version:09d}-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(folder)
-        record = self.spark.createDataFrame(
-            [(version, folder, batch, dt.datetime.now(dt.timezone.utc).isoformat())],
-            "version BIGINT, folder STRING, batch STRING, committed_at STRING")
-        record.coalesce(1).write.mode("append").json(self.log_path)
-        self._last = {"version": version, "folder": folder, "batch": batch}
-        self._loaded = True
-        return self.spark.read.parquet(folder)
-
-    def upsert(self, updates: DataFrame, keys: list[str], incoming_wins: Column | None = None,
-               batch: str | None = None) -> DataFrame:
-        """Merge ``updates`` (one row per key) into the table and commit.
-
-        A key not yet stored is inserted.  A stored key is replaced by the
-        incoming row when ``incoming_wins`` is true for the pair (columns of
-        the incoming row are prefixed ``new.``, stored ones ``old.``); by
-        default the incoming row always wins.
+# --- keyed tables in partitions ---------------------------------------------------
+
+@dataclass(frozen=True)
+class PartitionedTable:
+    """Rows stored as Parquet, with one folder for each value of the column ``partition``.
+
+    Changes are worked out in full first; then only the partitions whose rows differ are
+    overwritten.  So merging the same rows again writes nothing, and a merge that was
+    broken off is completed by repeating it.  A table has one writer at a time.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: T.StructType
+    partition: str
+
+    def rows(self) -> DataFrame:
+        """The stored rows; none if nothing was stored yet."""
+        nothing = self.spark.createDataFrame([], self.schema)
+        nothing.write.mode("ignore").partitionBy(self.partition).parquet(self.path)
+        return self.spark.read.schema(self.schema).parquet(self.path)
+
+    def within(self, rows: DataFrame, values: list) -> DataFrame:
+        """The ``rows`` in some partitions."""
+        wanted = F.col(self.partition).isin([v for v in values if v is not None])
+        return rows.where(wanted | F.col(self.partition).isNull() if None in values else wanted)
+
+    def replace(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        """Store ``new`` in place of ``old``, the stored rows of whole partitions, each
+        of which keeps a row at least; return all stored rows."""
+        ensure_checkpoint_dir(self.spark)
+        new = new.select(self.schema.names).checkpoint()
+        content = lambda rows: rows.groupBy(self.partition).agg(
+            F.count("*"), F.sum(F.xxhash64(*self.schema.names).cast("decimal(38,0)")))
+        changed = [row[0] for row in content(new).subtract(content(old)).collect()]
+        if changed:
+            (self.within(new, changed).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(self.partition).parquet(self.path))
+        return self.rows()
+
+    def merge(self, updates: DataFrame, keys: list[str], newer: Column | None = None,
+              combined: dict[str, Column] | None = None) -> DataFrame:
+        """Insert ``updates`` (one row per key) or put them in place of stored rows.
+
+        A stored row is replaced where ``newer`` holds, by default always; ``combined``
+        gives columns made from both rows.  Both name the incoming row ``new`` and the
+        stored one ``old``.  A stored key stays in its partition; only keys are read to find it.
         """
-        current = self.current()
-        if current is None:
-            return self.commit(updates, batch)
-        cols = updates.columns
-        new = updates.withColumn("_in_new", F.lit(True)).alias("new")
-        old = current.select(*cols).withColumn("_in_old", F.lit(True)).alias("old")
-        cond = [F.col(f"new.{k}").eqNullSafe(F.col(f"old.{k}")) for k in keys]
-        joined = new.join(old, cond, "full")
-        new_present = F.coalesce(F.col("new._in_new"), F.lit(False))
-        old_present = F.coalesce(F.col("old._in_old"), F.lit(False))
-        wins = F.lit(True) if incoming_wins is None else incoming_wins
-        take_new = new_present & (~old_present | F.coalesce(wins, F.lit(False)))
-        merged = joined.select(*[
-            F.when(take_new, F.col(f"new.{c}")).otherwise(F.col(f"old.{c}")).alias(c) for c in cols])
-        return self.commit(merged, batch)
+        ensure_checkpoint_dir(self.spark)
+        stored = self.rows()
+        same = lambda a, b: [F.col(f"{a}.{k}").eqNullSafe(F.col(f"{b}.{k}")) for k in keys]
+        place = F.when(F.col("at.found"), F.col(f"at.{self.partition}")).otherwise(F.col(f"new.{self.partition}"))
+        places = stored.select(*keys, self.partition, F.lit(True).alias("found"))
+        placed = updates.alias("new").join(places.alias("at"), same("new", "at"), "left").select(
+            *[F.col(f"new.{c}") for c in self.schema.names if c != self.partition], place.alias(self.partition)).checkpoint()
+        old = self.within(stored, [row[0] for row in placed.select(self.partition).distinct().collect()])
+        new = placed.withColumn("found", F.lit(True)).alias("new")
+        pairs = new.join(old.withColumn("found", F.lit(True)).alias("old"), same("new", "old"), "full")
+        both = F.col("new.found") & F.col("old.found")
+        wins = F.when(both, F.lit(True) if newer is None else F.coalesce(newer, F.lit(False))).otherwise(F.col("new.found").isNotNull())
+        either = lambda c: F.when(wins, F.col(f"new.{c}")).otherwise(F.col(f"old.{c}"))
+        column = lambda c: F.when(both, combined[c]).otherwise(either(c)) if c in (combined or {}) else either(c)
+        return self.replace(old, pairs.select(*[column(c).alias(c) for c in self.schema.names]))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.operators.joins import join_pairs
 from cartwheel.operators.sampling import hash_sample, sample_with_replacement
-from cartwheel.operators.tables import SnapshotTable
+from cartwheel.operators.tables import PartitionedTable
 from cartwheel.plans.datasets import dataset_dir
 from cartwheel.plans.revenue import per_order_revenue
 from cartwheel.plans.shop import current_row_struct, current_status, items_once_by_order
@@ -35,16 +35,21 @@ STATUS_GROUPS = [
 ]
 
 
-def merge_current_status(spark: SparkSession, current: DataFrame, table_path: str) -> DataFrame:
-    """Upsert current rows into the stored current-orders table.
+def merge_current_status(spark: SparkSession, orders: DataFrame, table_path: str) -> DataFrame:
+    """Merge status rows into the stored table of current orders and return it.
 
-    A stored order is replaced only by a row with an equal or newer update
-    time, so replaying old input never rolls a status back and a rerun over
-    the same input leaves the table's rows unchanged.
+    A stored order is replaced only by a row with an equal or newer update time, so
+    replaying old input never rolls a status back.  The table keeps each order's update
+    times, so ``versions`` also counts those of earlier merges.  Orders lie in one folder
+    per month of their order date; a merge rewrites the months it changes.
     """
-    table = SnapshotTable(spark, table_path)
-    newer = F.col("new.updated_at") >= F.col("old.updated_at")
-    return table.upsert(current, ["order_id"], incoming_wins=newer)
+    month = F.date_format("order_date", "yyyy-MM").alias("month")
+    times = orders.groupBy("order_id").agg(F.sort_array(F.collect_set("updated_at")).alias("times"))
+    current = current_status(orders).drop("versions").join(times, "order_id").withColumn("month", month)
+    table = PartitionedTable(spark, table_path, current.schema, "month")
+    stored = table.merge(current, ["order_id"], newer=F.col("new.updated_at") >= F.col("old.updated_at"),
+                         combined={"times": F.sort_array(F.array_union("new.times", "old.times"))})
+    return stored.select("order_id", "order_date", "customer_id", "status", "updated_at", F.size("times").cast("bigint").alias("versions"))
 
 
 def order_status_labels(orders: DataFrame, spark: SparkSession) -> DataFrame:
@@ -336,8 +341,7 @@ def status_durations(orders: DataFrame) -> DataFrame:
 
 def current_order_status_job(spark: SparkSession, base: str) -> DataFrame:
     """One current row per order, merged into the dataset's stored current-orders table."""
-    cur = current_status(Tables(spark, base).retail_orders)
-    return merge_current_status(spark, cur, f"{dataset_dir(spark, base)}/current_orders")
+    return merge_current_status(spark, Tables(spark, base).retail_orders, f"{dataset_dir(spark, base)}/current_orders")
 
 
 def order_status_labels_job(spark: SparkSession, base: str) -> DataFrame:

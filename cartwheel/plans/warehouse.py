@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.operators.row_ids import assign_row_ids
-from cartwheel.operators.tables import SnapshotTable, reload_table
+from cartwheel.operators.tables import PartitionedTable, reload_table
 from cartwheel.plans.datasets import dataset_dir
 from cartwheel.plans.revenue import product_categories
 from cartwheel.schemas import MONEY_DIFF, MONEY_SUM
@@ -142,37 +142,26 @@ def fact_incremental_load(spark: SparkSession, facts: DataFrame, table_path: str
                           max_batches: int | None = None) -> DataFrame:
     """Merge fact rows into a stored table in batches by load day.
 
-    Batches are the calendar days of ``loaded_at``.  The table's commit log
-    records the last merged batch; a run merges that day again, as more of its rows
-    may have arrived, and every later batch (or the next ``max_batches``) in one
-    upsert on (order_number, line_number) where the row from the latest batch wins,
-    then records the new last batch.  A rerun
-    with nothing pending, or a replay of merged batches, leaves the rows as
-    they are.
+    Batches are the calendar days of ``loaded_at``; the last one merged is the last in
+    the table.  A run merges that day again, as more of its rows may have arrived, and
+    every later one (or the next ``max_batches``) at once on (order_number, line_number),
+    where the row from the latest day wins.  Lines lie in one folder per month of their
+    order date; a merge rewrites the months it changes, and a rerun none.
     """
-    table = SnapshotTable(spark, table_path)
-    last = table.last_commit()
-    staged = facts.withColumn("_batch", F.date_format("loaded_at", "yyyy-MM-dd"))
-    later = F.lit(True)
-    if last is not None and last["batch"]:
-        staged = staged.where(F.col("loaded_at") >= F.lit(last["batch"]).cast(facts.schema["loaded_at"].dataType))
-        later = F.col("_batch") > F.lit(last["batch"])
+    schema = facts.withColumn("order_month", F.lit("")).schema
+    table = PartitionedTable(spark, table_path, schema, "order_month")
+    day = F.to_date("loaded_at")
+    last = table.rows().agg(F.max(day)).first()[0]
+    pending = facts.where(day >= F.lit(last)) if last else facts
     if max_batches:
-        cutoff = (staged.where(later).select("_batch").distinct().orderBy("_batch").limit(max_batches)
-                  .agg(F.max("_batch")).first()[0])
-        cutoff = cutoff or staged.agg(F.max("_batch")).first()[0]
-    else:
-        cutoff = staged.agg(F.max("_batch")).first()[0]
-    if cutoff is None:
-        current = table.current()
-        return current if current is not None else facts.limit(0)
-    staged = staged.where(F.col("_batch") <= F.lit(cutoff))
-    cols = facts.columns
-    others = [c for c in cols if c not in FACT_KEY]
-    latest = staged.groupBy(*FACT_KEY).agg(
-        F.max(F.struct("_batch", *others)).alias("_r"))
-    updates = latest.select(*FACT_KEY, *[F.col(f"_r.{c}").alias(c) for c in others]).select(*cols)
-    return table.upsert(updates, FACT_KEY, batch=cutoff)
+        days = pending.where(day > F.lit(last)) if last else pending
+        until = days.select(day.alias("day")).distinct().orderBy("day").limit(max_batches).agg(F.max("day")).first()[0]
+        pending = pending.where(day <= F.lit(until or last))
+    others = [c for c in facts.columns if c not in FACT_KEY]
+    latest = pending.groupBy(*FACT_KEY).agg(F.max(F.struct(day.alias("_day"), *others)).alias("_r"))
+    updates = latest.select(*FACT_KEY, *[F.col(f"_r.{c}").alias(c) for c in others])
+    updates = updates.withColumn("order_month", F.date_format("order_date", "yyyy-MM"))
+    return table.merge(updates, FACT_KEY).select(facts.columns)
 
 
 def order_margin(facts: DataFrame) -> DataFrame:

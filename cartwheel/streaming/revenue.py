@@ -6,8 +6,8 @@ Built from Spark's own stateful streaming operators, all JVM-side:
 * order status rows are reduced to distinct (order id, order day) pairs;
 * a stream-stream inner join on the order id pairs each item with each day of
   its order exactly once, whichever side arrives first and however late;
-* every micro-batch's pairs are summed per day and merged into a stored daily
-  table exactly once per epoch.
+* every micro-batch's pairs are summed per day and stored in a folder of their own,
+  which a replay overwrites; the table adds the batches up.
 
 By default nothing is dropped for lateness, so the de-duplication and join
 state keep every key; on a cluster use the RocksDB state store provider so
@@ -21,9 +21,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.operators.tables import SnapshotTable
 from cartwheel.schemas import MONEY_SUM
-from cartwheel.streaming.sinks import idempotent_batch_writer
+from cartwheel.streaming.sinks import batch_writer, read_batches
+
+BATCH_SCHEMA = "order_day date, total decimal(29,4), items bigint"
 
 
 def revenue_pairs(orders: DataFrame, items: DataFrame, retention: str | None = None) -> DataFrame:
@@ -52,38 +53,24 @@ def revenue_pairs(orders: DataFrame, items: DataFrame, retention: str | None = N
     return once.join(days, cond).select("order_day", "item_id", "subtotal")
 
 
-def _merge_pairs(table: SnapshotTable, batch: DataFrame, tag: str) -> None:
-    deltas = batch.groupBy("order_day").agg(F.sum("subtotal").alias("d_total"), F.count(F.lit(1)).alias("d_items"))
-    current = table.current()
-    if current is None:
-        merged = deltas.select("order_day", F.col("d_total").cast(MONEY_SUM).alias("total"),
-                               F.col("d_items").cast("bigint").alias("items"))
-    else:
-        j = current.join(deltas, "order_day", "full")
-        total = F.when(F.col("total").isNull() & F.col("d_total").isNull(), F.lit(None)).otherwise(
-            F.coalesce("total", F.lit(0)) + F.coalesce("d_total", F.lit(0)))
-        merged = j.select("order_day", total.cast(MONEY_SUM).alias("total"),
-                          (F.coalesce("items", F.lit(0)) + F.coalesce("d_items", F.lit(0))).cast("bigint").alias("items"))
-    table.commit(merged, tag)
-
-
 def start_daily_revenue_stream(spark: SparkSession, orders: DataFrame, items: DataFrame, table_path: str,
                                checkpoint: str, available_now: bool = True, retention: str | None = None):
     """Start the incremental daily revenue query; returns the StreamingQuery.
 
     ``orders`` and ``items`` are streaming DataFrames with the shop tables'
-    columns.  Progress and operator state live in ``checkpoint``; results are
-    in the snapshot table at ``table_path``.
+    columns.  Progress and operator state live in ``checkpoint``; each micro-batch's
+    sums per day are stored under ``table_path``.
     """
-    writer = idempotent_batch_writer(spark, table_path, _merge_pairs)
-    stream = revenue_pairs(orders, items, retention).writeStream.foreachBatch(writer).option(
+    def per_day(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("order_day").agg(F.sum("subtotal").cast(MONEY_SUM).alias("total"), F.count("*").alias("items"))
+
+    stream = revenue_pairs(orders, items, retention).writeStream.foreachBatch(batch_writer(spark, table_path, per_day)).option(
         "checkpointLocation", checkpoint).outputMode("append")
     stream = stream.trigger(availableNow=True) if available_now else stream
     return stream.start()
 
 
 def daily_revenue_table(spark: SparkSession, table_path: str) -> DataFrame:
-    current = SnapshotTable(spark, table_path).current()
-    if current is None:
-        return spark.createDataFrame([], "order_day date, total decimal(29,4), items bigint")
-    return current
+    """Revenue and items per order day, added up over the micro-batches stored so far."""
+    return read_batches(spark, table_path, BATCH_SCHEMA).groupBy("order_day").agg(
+        F.sum("total").cast(MONEY_SUM).alias("total"), F.sum("items").alias("items"))

@@ -1,4 +1,4 @@
-"""Exactly-once upserts from streaming micro-batches into snapshot tables."""
+"""Storing the results of streaming micro-batches so that a replay changes nothing."""
 
 from __future__ import annotations
 
@@ -6,33 +6,24 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.operators.tables import SnapshotTable
 
+def batch_writer(spark: SparkSession, path: str, result: Callable[[DataFrame], DataFrame]):
+    """A ``foreachBatch`` function that stores each micro-batch's ``result`` in a folder
+    named by its stream and epoch.
 
-def epoch_tag(epoch_id: int, stream: str = "") -> str:
-    """A batch tag that names its stream and sorts in epoch order as text.  A stream
-    keeps its id as long as it goes on from the same checkpoint."""
-    return f"{stream}/{epoch_id:012d}" if stream else f"{epoch_id:012d}"
-
-
-def idempotent_batch_writer(spark: SparkSession, table_path: str,
-                            merge: Callable[[SnapshotTable, DataFrame, str], None]):
-    """A ``foreachBatch`` function that applies ``merge`` once per epoch.
-
-    The snapshot table records the epoch of every commit.  If a micro-batch is
-    replayed after a failure (its output was committed but the stream's own
-    progress was not), the epoch is found already committed and skipped, so
-    no row is applied twice.  A stream that starts with a new checkpoint numbers its
-    epochs from 0 again; they count as its own, so none is taken for a replay.
+    If a batch is replayed after a failure, it overwrites its own folder, so no row
+    counts twice.  A stream keeps its id as long as it goes on from the same checkpoint;
+    with a new one it numbers its epochs from 0 again, in folders of its own.
     """
-    table = SnapshotTable(spark, table_path)
-
     def write(batch: DataFrame, epoch_id: int) -> None:
-        stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
-        tag, last = epoch_tag(epoch_id, stream), table.last_commit()
-        done = last["batch"] if last is not None else None
-        if done is not None and done.rpartition("/")[0] == stream and done >= tag:
-            return
-        merge(table, batch, tag)
+        stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"
+        result(batch).write.mode("overwrite").parquet(f"{path}/stream={stream}/epoch={epoch_id}")
 
     return write
+
+
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of all stored micro-batches with their ``stream`` and ``epoch``."""
+    schema = f"{schema}, stream string, epoch bigint"
+    spark.createDataFrame([], schema).write.mode("ignore").partitionBy("stream", "epoch").parquet(path)
+    return spark.read.schema(schema).parquet(path)

@@ -3,8 +3,8 @@
 A streaming aggregation per order id keeps, in Spark's state store, the
 newest row seen (by update time, then ingest time) and the set of distinct
 update times.  In update mode each micro-batch emits the orders whose
-aggregate changed; those rows are upserted into a stored table keyed by order
-id exactly once per epoch.  A late row older than the stored status adds to
+aggregate changed; those rows are merged into a stored table keyed by order
+id, which rewrites the months of these orders.  A late row older than the stored status adds to
 the version count but never replaces the status.
 """
 
@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartwheel.operators.tables import SnapshotTable
+from cartwheel.operators.tables import PartitionedTable
 from cartwheel.plans.shop import current_row_struct
-from cartwheel.streaming.sinks import idempotent_batch_writer
 
 CURRENT_SCHEMA = T.StructType([
     T.StructField("order_id", T.LongType()),
@@ -39,24 +38,23 @@ def current_status_changes(orders: DataFrame) -> DataFrame:
         F.size("times").cast("bigint").alias("versions"))
 
 
-def _upsert(table: SnapshotTable, batch: DataFrame, tag: str) -> None:
-    # Update mode emits each changed order once per micro-batch, with its full
-    # aggregate, so the incoming row always wins.
-    table.upsert(batch, ["order_id"], batch=tag)
+def _table(spark: SparkSession, path: str) -> PartitionedTable:
+    return PartitionedTable(spark, path, T.StructType([*CURRENT_SCHEMA.fields, T.StructField("month", T.StringType())]), "month")
 
 
 def start_status_upsert_stream(spark: SparkSession, orders: DataFrame, table_path: str, checkpoint: str,
                                available_now: bool = True):
     """Start the status upsert query over the streaming ``orders`` DataFrame."""
-    writer = idempotent_batch_writer(spark, table_path, _upsert)
-    stream = current_status_changes(orders).writeStream.foreachBatch(writer).option(
+    def merge(batch: DataFrame, epoch_id: int) -> None:
+        # Update mode emits each changed order once per micro-batch, with its full
+        # aggregate, so the incoming row always wins and a replayed batch changes nothing.
+        _table(spark, table_path).merge(batch.withColumn("month", F.date_format("order_date", "yyyy-MM")), ["order_id"])
+
+    stream = current_status_changes(orders).writeStream.foreachBatch(merge).option(
         "checkpointLocation", checkpoint).outputMode("update")
     stream = stream.trigger(availableNow=True) if available_now else stream
     return stream.start()
 
 
 def current_status_table(spark: SparkSession, table_path: str) -> DataFrame:
-    current = SnapshotTable(spark, table_path).current()
-    if current is None:
-        return spark.createDataFrame([], CURRENT_SCHEMA)
-    return current.select(*[f.name for f in CURRENT_SCHEMA.fields])
+    return _table(spark, table_path).rows().select(CURRENT_SCHEMA.names)

@@ -158,10 +158,49 @@ def test_incremental_load_keeps_later_rows_of_a_loaded_day(spark, tmp_path):
 
     def facts(*rows):
         return spark.createDataFrame(rows, "order_number string, line_number int, amount int, loaded string").select(
-            "order_number", "line_number", "amount", F.to_timestamp_ntz("loaded").alias("loaded_at"))
+            "order_number", "line_number", "amount", F.to_timestamp_ntz("loaded").alias("order_date"),
+            F.to_timestamp_ntz("loaded").alias("loaded_at"))
 
     morning, afternoon = ("SO1", 1, 5, "2024-01-01 10:00:00"), ("SO1", 2, 6, "2024-01-01 15:00:00")
     assert fact_incremental_load(spark, facts(morning), str(tmp_path / "t")).count() == 1
     assert fact_incremental_load(spark, facts(morning, afternoon), str(tmp_path / "t")).count() == 2
     later = ("SO2", 1, 7, "2024-01-03 09:00:00")
     assert fact_incremental_load(spark, facts(morning, afternoon, later), str(tmp_path / "t"), max_batches=1).count() == 3
+
+
+def test_merge_rewrites_only_the_months_it_changes(spark, tmp_path):
+    from pathlib import Path
+
+    from cartwheel.operators.tables import PartitionedTable
+
+    rows = lambda *rows: spark.createDataFrame(rows, "id int, at int, note string, month string")
+    table = PartitionedTable(spark, str(tmp_path / "t"), rows().schema, "month")
+    files = lambda: {month: sorted(p.name for p in Path(table.path).glob(f"month={month}/*.parquet")) for month in ("a", "b", "c")}
+    found = lambda df: sorted(tuple(r) for r in df.collect())
+    assert table.rows().count() == 0
+    assert found(table.merge(rows((1, 1, "x", "a"), (2, 1, None, "b")), ["id"])) == [(1, 1, "x", "a"), (2, 1, None, "b")]
+    before = files()
+    # A key stays in its month, and equal rows are not written again.
+    merged = table.merge(rows((1, 1, "x", "a"), (2, 2, "y", "c"), (3, 1, "z", "c")), ["id"])
+    assert found(merged) == [(1, 1, "x", "a"), (2, 2, "y", "b"), (3, 1, "z", "c")]
+    after = files()
+    assert after["a"] == before["a"] and after["b"] != before["b"]
+    older = table.merge(rows((2, 1, "old", "b")), ["id"], newer=F.col("new.at") >= F.col("old.at"))
+    assert found(older) == found(merged) and files() == after
+    both = table.merge(rows((2, 1, "old", "b")), ["id"], newer=F.col("new.at") >= F.col("old.at"), combined={"note": F.concat("old.note", "new.note")})
+    assert found(both)[1] == (2, 2, "yold", "b")
+
+
+def test_versions_count_update_times_over_all_merges(spark, tmp_path):
+    from cartwheel.plans.orders import merge_current_status
+
+    def orders(*rows):
+        rows = spark.createDataFrame([(1, 7, *r) for r in rows], "order_id long, customer_id long, status string, at string")
+        at = F.to_timestamp_ntz("at")
+        return rows.select("order_id", "customer_id", "status", at.alias("updated_at"), at.alias("ingested_at"),
+                           F.to_timestamp_ntz(F.lit("2024-01-01")).alias("order_date"))
+
+    first, second, late = ("pending", "2024-01-02"), ("complete", "2024-01-04"), ("on_hold", "2024-01-03")
+    for batch, expected in (((first,), ("PENDING", 1)), ((second, first), ("COMPLETE", 2)), ((late,), ("COMPLETE", 3)), ((late,), ("COMPLETE", 3))):
+        (row,) = merge_current_status(spark, orders(*batch), str(tmp_path / "t")).collect()
+        assert (row.status, row.versions) == expected
