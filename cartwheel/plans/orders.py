@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cartwheel.functions.text import normalize_status
 from cartwheel.operators.joins import join_pairs
 from cartwheel.operators.sampling import hash_sample, sample_with_replacement
 from cartwheel.operators.tables import PartitionedTable
@@ -59,6 +60,27 @@ def order_status_labels(orders: DataFrame, spark: SparkSession) -> DataFrame:
     return cur.join(F.broadcast(lookup), "status").select("order_id", "status", "status_group")
 
 
+def order_backlog_daily(orders: DataFrame) -> DataFrame:
+    """How many orders stand in each open status at the end of every day.
+
+    An order enters a status on the day of an update and leaves it on the day of the next
+    one.  Entries and exits are added up per day and status; running sums over the
+    calendar, a row per day and status, give the backlog.  Days without updates appear.
+    """
+    newest = F.max(F.struct("ingested_at", normalize_status("status").alias("status"))).alias("row")
+    updates = orders.groupBy("order_id", "updated_at").agg(newest).select("order_id", "updated_at", "row.status")
+    following = F.lead("updated_at").over(Window.partitionBy("order_id").orderBy("updated_at"))
+    open_statuses = [status for status, group in STATUS_GROUPS if group == "open"]
+    stays = updates.withColumn("next", following).where(F.col("status").isin(open_statuses))
+    moves = F.explode(F.array(F.struct(F.to_date("updated_at").alias("day"), F.lit(1).alias("change")),
+                              F.struct(F.to_date("next").alias("day"), F.lit(-1).alias("change"))))
+    changes = stays.select("status", moves.alias("move")).groupBy("move.day", "status").agg(F.sum("move.change").alias("change"))
+    days = orders.agg(F.explode(F.sequence(F.to_date(F.min("updated_at")), F.to_date(F.max("updated_at")))).alias("day"))
+    calendar = days.select("day", F.explode(F.array(*map(F.lit, open_statuses))).alias("status"))
+    so_far = F.sum("change").over(Window.partitionBy("status").orderBy("day"))
+    return calendar.join(changes, ["day", "status"], "left").select("day", "status", so_far.alias("orders")).where("orders > 0")
+
+
 def status_counts(orders: DataFrame) -> DataFrame:
     """Orders per current status; null status is its own group."""
     return current_status(orders).groupBy("status").agg(F.count(F.lit(1)).alias("orders"))
@@ -348,6 +370,10 @@ def order_status_labels_job(spark: SparkSession, base: str) -> DataFrame:
     return order_status_labels(Tables(spark, base).retail_orders, spark)
 
 
+def order_backlog_daily_job(spark: SparkSession, base: str) -> DataFrame:
+    return order_backlog_daily(Tables(spark, base).retail_orders)
+
+
 def status_counts_job(spark: SparkSession, base: str) -> DataFrame:
     return status_counts(Tables(spark, base).retail_orders)
 
@@ -439,6 +465,7 @@ _CURRENT = f"""
   FROM retail_orders) WHERE rn = 1)
 """
 
+CURRENT_ORDERS_SQL = _CURRENT
 CURRENT_ORDER_STATUS_SQL = f"SELECT * FROM {_CURRENT}"
 
 ORDER_STATUS_LABELS_SQL = f"""
@@ -448,6 +475,16 @@ FROM {_CURRENT} c JOIN (VALUES ('COMPLETE','done'), ('CLOSED','done'), ('CANCELE
   ('ON_HOLD','open'), ('PAYMENT_REVIEW','open')) g(status, status_group) ON c.status = g.status
 """
 
+ORDER_BACKLOG_DAILY_SQL = f"""
+WITH u AS (SELECT order_id, updated_at, upper({_TRIM.format(c='status')}) AS status FROM retail_orders
+           QUALIFY row_number() OVER (PARTITION BY order_id, updated_at ORDER BY ingested_at DESC, upper({_TRIM.format(c='status')}) DESC NULLS LAST) = 1),
+d AS (SELECT CAST(unnest(generate_series(min(updated_at)::DATE, max(updated_at)::DATE, INTERVAL 1 DAY)) AS DATE) AS day FROM retail_orders),
+s AS (SELECT *, lead(updated_at) OVER (PARTITION BY order_id ORDER BY updated_at) AS next FROM u)
+SELECT day, status, count(*) AS orders
+FROM d JOIN s ON s.updated_at < d.day + INTERVAL 1 DAY AND (s.next IS NULL OR s.next >= d.day + INTERVAL 1 DAY)
+WHERE status IN ('PENDING', 'PENDING_PAYMENT', 'PROCESSING', 'ON_HOLD', 'PAYMENT_REVIEW') GROUP BY ALL
+"""
+
 STATUS_COUNTS_SQL = f"SELECT status, COUNT(*) AS orders FROM {_CURRENT} GROUP BY status"
 
 ORDERS_ON_DAY_SQL = """
