@@ -15,8 +15,3 @@ def md5_unit(seed: int | str, key: Column) -> Column:
     """
     digest = F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string")))
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") / F.lit(4294967296.0)
-
-
-def key_bucket(keys: list[Column], buckets: int) -> Column:
-    """A stable bucket number in [0, buckets) from a hash of the key columns."""
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")

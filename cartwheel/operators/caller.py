@@ -58,12 +58,12 @@ def apply_aggregate(df: DataFrame, keys: list[str],
     plus the accumulator fields of ``acc_schema``).  ``merge`` folds the
     accumulator rows of one key into a single accumulator (a dict of fields).
 
-    The merge runs three times: inside each Arrow batch before any shuffle;
-    then after a shuffle on (key, salt), which spreads a hot key's partials
-    over ``fan_in`` tasks; then after a shuffle on the key, over at most
-    ``fan_in`` partials per key.  Each step folds a whole partition in one
-    pandas pass.  The result does not depend on row order or partitioning
-    when ``merge`` is associative and commutative.
+    The merge is a tree of three levels: inside each Arrow batch before any shuffle;
+    then per key and group of source tasks, so that a hot key's partials go to up to
+    ``fan_in`` tasks; then per key, over at most ``fan_in`` partials.  After a shuffle,
+    rows come sorted by key and are folded batch by batch: a task holds one batch and
+    one accumulator.  The result does not depend on row order or partitioning when
+    ``merge`` is associative and commutative.
     """
     key_fields = [df.schema[k] for k in keys]
     out_schema = T.StructType(key_fields + list(acc_schema.fields))
@@ -81,12 +81,17 @@ def apply_aggregate(df: DataFrame, keys: list[str],
             if len(pdf):
                 yield fold(init(pdf))
 
-    def fold_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = [pdf for pdf in batches if len(pdf)]
-        if parts:
-            yield fold(pd.concat(parts, ignore_index=True)[names])
-
-    partials = df.mapInPandas(partial, out_schema)
-    salted = partials.repartition(*keys, F.pmod(F.xxhash64(*partials.columns), F.lit(fan_in)))
-    level1 = salted.mapInPandas(fold_partition, out_schema)
-    return level1.repartition(*keys).mapInPandas(fold_partition, out_schema)
+    def fold_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last = None  # the batch's last key may go on in the next one
+        for pdf in batches:
+            if len(pdf):
+                folded = fold(pdf[names] if last is None else pd.concat([last, pdf[names]], ignore_index=True))
+                yield folded.iloc[:-1]
+                last = folded.iloc[-1:]
+        if last is not None:
+            yield last
+
+    partials = df.mapInPandas(partial, out_schema).withColumn("_group", F.spark_partition_id() % fan_in)
+    grouped = partials.repartition(*keys, "_group").sortWithinPartitions(*keys).drop("_group")
+    merged = grouped.mapInPandas(fold_sorted, out_schema)
+    return merged.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(fold_sorted, out_schema)

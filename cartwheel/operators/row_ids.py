@@ -32,9 +32,9 @@ def assign_row_ids(df: DataFrame, order_cols: list[str], id_col: str = "row_id",
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = [num_ranges] if num_ranges else []  # by default as many as the rows' size asks for
     tagged = df.withColumn("_src", F.monotonically_increasing_id())
-    ranged = (tagged.repartitionByRange(n, *order_cols, "_src")
+    ranged = (tagged.repartitionByRange(*ranges, *order_cols, "_src")
               .sortWithinPartitions(*order_cols, "_src")
               .checkpoint(eager=True))
     pos = ranged.withColumn("_pos", F.monotonically_increasing_id())

@@ -24,7 +24,7 @@ PARTITION_SUMMARY = T.StructType([
 ])
 
 
-def summarise_partition(partition_id: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def summarise_partition(partition_id: int | None, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Rows, units and item id range of one partition (batches streamed, not held)."""
     rows = units = 0
     lo = hi = None
@@ -39,10 +39,12 @@ def summarise_partition(partition_id: int, batches: Iterator[pd.DataFrame]) -> I
                          "min_item_id": lo, "max_item_id": hi}])
 
 
-def per_partition_summaries(items: DataFrame) -> DataFrame:
-    """One summary row per data partition of the item table, with its number."""
-    return map_partitions(items.select("item_id", "quantity"), summarise_partition, PARTITION_SUMMARY,
-                          with_index=True)
+def per_partition_summaries(items: DataFrame, numbered: bool = True) -> DataFrame:
+    """One summary row per data partition of the item table, with its number or without."""
+    rows = items.select("item_id", "quantity")
+    if numbered:
+        return map_partitions(rows, summarise_partition, PARTITION_SUMMARY, with_index=True)
+    return map_partitions(rows, lambda batches: summarise_partition(None, batches), PARTITION_SUMMARY)
 
 
 PRICE_RANGE = T.StructType([

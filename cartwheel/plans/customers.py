@@ -53,9 +53,7 @@ def customer_purchases(shoppers: DataFrame, facts: DataFrame, customer_id: int =
 def customer_sales_below(shoppers: DataFrame, facts: DataFrame, bound: int = DEFAULT_BOUND) -> DataFrame:
     """Customers with id below ``bound`` joined to all their sale lines.
 
-    The bound filters both scans; the few matching shoppers are broadcast
-    (after a size check), so a busy customer's lines are joined where they
-    are read instead of gathering in one task.
+    The bound filters both scans; Spark chooses the join by the size of what is left.
     """
     left = shoppers.where(F.col("customer_id") < bound)
     right = facts.where(F.col("customer_id") < bound)

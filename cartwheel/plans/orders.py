@@ -271,8 +271,8 @@ def daily_product_revenue(orders: DataFrame, items: DataFrame, products: DataFra
     count once and are pre-aggregated per (order, product) before the join to
     the one current row per order, so the join is on a uniformly spread key;
     the per-(day, product) sums run partially on the map side, so the hot
-    product never gathers its rows in one task.  Product names come from a
-    size-checked broadcast of the product dimension.
+    product never gathers its rows in one task.  Product names are
+    joined last.
     """
     done = (current_status(orders).where(F.col("status").isin(*statuses))
             .select("order_id", F.to_date("order_date").alias("order_day")))

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.operators.caller import apply_generator
@@ -39,21 +39,29 @@ def customer_category_profile(facts: DataFrame, products: DataFrame, subcategori
         (F.size("spend") == 0).alias("no_category"))
 
 
-def balanced_postings(items: pd.DataFrame) -> pd.DataFrame:
+def balanced_postings() -> Column:
     """What is owed, the full price as revenue, and the discount where there is one."""
-    items = items[items["subtotal"].notna()]
-    full = items["quantity"] * items["price"]
-    posted = [items.assign(account=account, amount=amount) for account, amount in (
-        ("receivable", items["subtotal"]), ("revenue", -full), ("discount", full - items["subtotal"]))]
-    rows = pd.concat(posted)
-    return rows[(rows["account"] != "discount") | (rows["amount"] != 0)][["item_id", "order_id", "account", "amount"]]
+    full, owed = F.col("quantity") * F.col("price"), F.col("subtotal")
+    posting = lambda account, amount: F.struct(F.lit(account).alias("account"), amount.cast(MONEY_SUM).alias("amount"))
+    postings = F.array(posting("receivable", owed), posting("revenue", -full), posting("discount", full - owed))
+    return F.when(owed.isNotNull(), F.filter(postings, lambda p: (p["account"] != "discount") | (p["amount"] != 0)))
 
 
-def sales_ledger(items: DataFrame, postings: Callable[[pd.DataFrame], pd.DataFrame] = balanced_postings) -> DataFrame:
-    """Ledger postings of shop items, resent copies left out.  ``postings`` gets items
-    in batches and returns any number of rows (item_id, order_id, account, amount)."""
+def sales_ledger(items: DataFrame, postings: Callable[[dict], Iterable[tuple]] | None = None) -> DataFrame:
+    """Ledger postings of shop items, resent copies left out.
+
+    ``postings`` is a function of one item, a dict of its columns, that returns any
+    number of postings (account, amount).  By default every item is posted so that its
+    amounts sum to zero; that needs no Python.
+    """
     once = items_once(items, "order_id", "quantity", "subtotal", "price")
-    return apply_generator(once, postings, "item_id bigint, order_id bigint, account string, amount decimal(29,4)")
+    if postings is None:
+        return once.select("item_id", "order_id", F.inline(balanced_postings()))
+
+    def post(batch: pd.DataFrame) -> pd.DataFrame:
+        rows = [(item["item_id"], item["order_id"], *posting) for item in batch.to_dict("records") for posting in postings(item)]
+        return pd.DataFrame(rows, columns=["item_id", "order_id", "account", "amount"])
+    return apply_generator(once, post, "item_id bigint, order_id bigint, account string, amount decimal(29,4)")
 
 
 def customer_category_profile_job(spark: SparkSession, base: str) -> DataFrame:

@@ -56,9 +56,8 @@ def _orders_on(orders: DataFrame, day: dt.date) -> DataFrame:
 def _items_of(items: DataFrame, day_orders: DataFrame) -> DataFrame:
     """Items of the given orders, filtered before any shuffle.
 
-    One day's order ids are few; after a size check they are broadcast and the
-    item scan is semi-joined against them in place, so only that day's items
-    are ever de-duplicated and aggregated.
+    One day's order ids are few, so Spark sends them to the item scan if their size
+    allows; only that day's items are ever de-duplicated and aggregated.
     """
     ids = day_orders.select("order_id").distinct()
     return items.join(ids, "order_id", "left_semi")

@@ -96,22 +96,23 @@ def fact_quality_report(facts: DataFrame, shoppers: DataFrame, products: DataFra
     """Order numbers with any defect: repeated lines, several dates or customers,
     unknown customers, unknown products.
 
-    Unknown ids are found on the distinct ids first (small), then flagged on
-    the fact with a join whose small side is broadcast only after a size check.
+    Repeated lines are merged, with their number, before anything else moves; an order's
+    few distinct values are then gathered as sets.
     """
+    lines = facts.groupBy("order_number", "line_number", "order_date", "customer_id", "product_id").agg(F.count("*").alias("rows"))
     cust_ids = facts.select("customer_id").distinct()
     unknown_c = cust_ids.join(shoppers.select("customer_id"), "customer_id", "left_anti") \
         .withColumn("_unknown_c", F.lit(True))
     known_p = products.select("product_id").withColumn("_known_p", F.lit(True))
-    flagged = (facts.select("order_number", "line_number", "order_date", "customer_id", "product_id")
-               .join(unknown_c, "customer_id", "left")
+    distinct = lambda c: F.size(F.collect_set(c)).cast("bigint")
+    flagged = (lines.join(unknown_c, "customer_id", "left")
                .join(known_p, "product_id", "left"))
     report = flagged.groupBy("order_number").agg(
-        (F.count(F.lit(1)) - F.count_distinct("line_number")).alias("repeated_rows"),
-        F.count_distinct("order_date").alias("dates"),
-        F.count_distinct("customer_id").alias("customers"),
+        (F.sum("rows") - distinct("line_number")).alias("repeated_rows"),
+        distinct("order_date").alias("dates"),
+        distinct("customer_id").alias("customers"),
         F.coalesce(F.bool_or("_unknown_c"), F.lit(False)).alias("unknown_customer"),
-        F.count_distinct(F.when(F.col("_known_p").isNull(), F.col("product_id"))).alias("unknown_products"),
+        distinct(F.when(F.col("_known_p").isNull(), F.col("product_id"))).alias("unknown_products"),
     )
     return report.where((F.col("repeated_rows") > 0) | (F.col("dates") > 1) | (F.col("customers") > 1)
                         | F.col("unknown_customer") | (F.col("unknown_products") > 0))

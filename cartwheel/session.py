@@ -22,6 +22,8 @@ RECOMMENDED_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": "32m",
     "spark.sql.caseSensitive": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Keeps the state of streams on local disk instead of in executor memory.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

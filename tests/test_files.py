@@ -13,6 +13,7 @@ from tests.oracle import assert_same
 
 
 def _write(path, text):
+    path.parent.mkdir(exist_ok=True)
     path.write_text(text, encoding="utf-8")
     return str(path)
 
@@ -40,6 +41,15 @@ def test_inferred_reader_types(spark, tmp_path):
     assert dict(df.dtypes)["id"] == "int" and dict(df.dtypes)["amount"] == "double"
 
 
+def test_inferred_reader_matches_columns_by_name(spark, tmp_path):
+    # Made-up files with their columns in different order.
+    _write(tmp_path / "many" / "a.tsv", "\ufeffid\tname\r\n1\tx\r\n\r\n2\tNULL\r\nid\tname\r\n")
+    _write(tmp_path / "many" / "b.tsv", "amount\tname\tid\n2.5\ty\t3\n\tz\t4\textra\n")
+    df = files.read_inferred(spark, str(tmp_path / "many"))
+    assert df.dtypes == [("id", "int"), ("name", "string"), ("amount", "double")]
+    assert sorted(tuple(r) for r in df.collect()) == [(1, "x", None), (2, None, None), (3, "y", 2.5), (4, "z", None)]
+
+
 def test_json_array_reader_quoted_and_bare_numbers(spark, tmp_path):
     # Made-up sales for the test.
     p = _write(tmp_path / "s.json", '[\n { "CustomerKey": "11000", "ProductKey": "310", "TotalProductCost": "2171.2942" },\n'
@@ -56,12 +66,13 @@ def test_json_array_reader_quoted_and_bare_numbers(spark, tmp_path):
 
 def test_text_writer_round_trip_and_refuses_existing(spark, tmp_path):
     # Made-up rows with nulls, padding, tabs and quotes for the test.
-    df = spark.createDataFrame([(1, " a ", None, "x\ty"), (2, "", "q\"z", None)],
+    df = spark.createDataFrame([(1, " a ", None, "x\ty"), (2, "", "q\"z", None), (3, "two\nlines\r", "\\n\\\\", "\\N")],
                                "id bigint, a string, b string, c string")
     path = str(tmp_path / "out")
     write_text(df, path)
     back = read_text(spark, path, df.schema)
     assert sorted(back.collect()) == sorted(df.collect())
+    assert spark.read.text(path).count() == 3
     with pytest.raises(Exception):
         write_tsv(df, path)
 
@@ -93,6 +104,16 @@ def test_price_range_independent_of_partitioning(spark, odd_dir):
     assert one == seven
 
 
+def test_merge_folds_a_hot_key_in_several_tasks(spark):
+    from cartwheel.operators.caller import apply_aggregate
+
+    rows = spark.range(0, 20_000, numPartitions=40).selectExpr("if(id % 10 = 0, id div 100, null) as k", "1L as n")
+    one = lambda pdf: pdf[["k", "n"]]
+    found = apply_aggregate(rows, ["k"], one, lambda acc: {"n": int(acc["n"].sum())}, T.StructType([T.StructField("n", T.LongType())]), fan_in=8)
+    counts = {r.k: r.n for r in found.collect()}
+    assert counts == {None: 18_000} | {k: 10 for k in range(200)} and found.count() == 201
+
+
 def test_partition_summaries_cover_every_row(spark, sf_dir):
     items = spark.read.parquet(f"{sf_dir}/retail_order_items.parquet")
     for n in (1, 7):
@@ -100,6 +121,8 @@ def test_partition_summaries_cover_every_row(spark, sf_dir):
         assert sorted(r["partition_id"] for r in rows) == list(range(n))
         assert sum(r["rows"] for r in rows) == items.count()
         assert sum(r["units"] for r in rows) == items.agg({"quantity": "sum"}).first()[0]
+        plain = custom.per_partition_summaries(items.repartition(n), numbered=False).collect()
+        assert len(plain) == n and {r["partition_id"] for r in plain} == {None} and sum(r["rows"] for r in plain) == items.count()
 
 
 def test_revenue_export_writes_plain_date_and_total(spark, odd_dir, tmp_path):

@@ -22,5 +22,5 @@ def test_ledger_balances_and_takes_another_function(spark):
         "item_id bigint, order_id bigint, product_id bigint, quantity int, subtotal decimal(19,4), price decimal(19,4)")
     rows = sorted((r.item_id, r.account, r.amount) for r in sales_ledger(items).collect())
     assert rows == [(1, "discount", D(2)), (1, "receivable", D(8)), (1, "revenue", D(-10)), (2, "receivable", D(5)), (2, "revenue", D(-5))]
-    one = sales_ledger(items, lambda pdf: pdf.assign(account="x", amount=pdf["price"])[["item_id", "order_id", "account", "amount"]])
-    assert one.count() == 3
+    some = sales_ledger(items, lambda item: [("x", item["price"])] * item["quantity"] if item["subtotal"] else [])
+    assert sorted(tuple(r) for r in some.collect()) == [(1, 7, "x", D(5)), (1, 7, "x", D(5)), (2, 7, "x", D(5))]
