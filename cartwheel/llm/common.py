@@ -1,18 +1,19 @@
 """Helpers that the text operators share: stored intermediate tables, Arrow
-text columns seen as numpy bytes, word hashes, and connected components."""
+text columns seen as numpy bytes, and word hashes."""
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.session import ensure_checkpoint_dir, work_dir
+from cartwheel.session import work_dir
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: Multiplier of the polynomial word hash; odd, so it has an inverse modulo 2**64.
@@ -23,12 +24,12 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """Write ``df`` as Parquet to a new folder under the shared work folder and
-    read it back: later steps start from files that outlive lost executors.  Spark
-    drops the write's shuffle files at its end, as nothing reads them again."""
+def stored(df: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder under the shared work folder, or in
+    ``folder``, and read it back: later steps start from files that outlive lost
+    executors.  Spark drops the write's shuffle files at its end, as nothing reads them again."""
     spark = df.sparkSession
-    path = f"{work_dir(spark)}/llm-{uuid.uuid4().hex}"
+    path = f"{folder or work_dir(spark)}/llm-{uuid.uuid4().hex}"
     before = spark.conf.get(SHUFFLE_CLEANUP)
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
@@ -38,14 +39,27 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[str]:
+    """A new folder under the shared work folder that is deleted in the end; the result
+    of the steps in between has to be stored outside of it."""
+    folder = f"{work_dir(spark)}/llm-{uuid.uuid4().hex}"
+    try:
+        yield folder
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def marked(rows: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
     """``rows`` with a column ``marked``: whether their ``on`` columns may be in ``keys``.
 
-    The keys are marked in a bitmap of 2**24 hashed slots, which is broadcast: 262,144
-    numbers at any size.  A few other rows are marked too, so a join has to follow; it
-    then moves few rows instead of all.
+    The keys are marked in a bitmap, which is broadcast.  It has at least 16 slots a key,
+    so few other rows are marked too, and from 2**24 to 2**28 in all (2 to 32 MB).  A join
+    has to follow; it then moves few rows instead of all.
     """
-    slot = F.pmod(F.xxhash64(*on), F.lit(1 << 24))
+    slots = 1 << min(28, max(24, (16 * keys.count()).bit_length()))
+    slot = F.pmod(F.xxhash64(*on), F.lit(slots))
     bits = keys.select(slot.alias("slot")).selectExpr("slot div 64 as _part", "shiftleft(1L, cast(slot % 64 as int)) as bit")
     bits = bits.groupBy("_part").agg(F.bit_or("bit").alias("_bits"))
     found = rows.withColumn("_slot", slot).withColumn("_part", F.expr("_slot div 64")).join(F.broadcast(bits), "_part", "left")
@@ -64,13 +78,14 @@ def text_slices(
     row at least).  Yields the rows, their UTF-8 bytes end to end, and the offset
     where each text starts, with the total length last.  Null texts are empty."""
     for batch in batches:
-        texts = pc.fill_null(batch.column(batch.schema.get_field_index(column)), "")
+        # One type whatever the session's settings: UTF-8 with 64-bit offsets.
+        texts = pc.fill_null(batch.column(batch.schema.get_field_index(column)).cast(pa.large_string()), "")
         if isinstance(texts, pa.ChunkedArray):
             texts = texts.combine_chunks()
         if not len(texts):
             continue
         _, offsets, data = texts.buffers()
-        offsets = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
+        offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
         data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
         row = 0
         while row < len(texts):
@@ -120,29 +135,3 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, between: np.ndarray = SPAC
         return np.zeros(0, np.uint64)
     up, down = _powers(len(data))
     return mix(np.add.reduceat(np.where(between, np.uint64(0), _BYTE_CODES)[data] * up[: len(data)], starts) * down[starts])
-
-
-def components(links: DataFrame) -> DataFrame:
-    """Connected components of the undirected ``links`` (src, dst).
-
-    Returns (node, component), component being the smallest node reachable; nodes
-    without a link to another node are left out.  Alternating star contraction:
-    each pass ties the neighbours of a node to its smallest one, so long chains
-    halve, and a node with very many links is a plain skewed join key.
-    """
-    ensure_checkpoint_dir(links.sparkSession)
-    edges = links.select("src", "dst").where("src <> dst").distinct().checkpoint()
-    before = None
-    while True:
-        both = edges.union(edges.select("dst", "src"))
-        least = both.groupBy("src").agg(F.least("src", F.min("dst")).alias("low"))
-        edges = both.where("dst > src").join(least, "src").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
-        edges = edges.where("src <> dst").distinct()
-        down = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
-        least = down.groupBy("src").agg(F.min("dst").alias("low"))
-        edges = down.join(least, "src").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
-        edges = edges.union(least.select("src", "low")).where("src <> dst").distinct().checkpoint()
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(20,0)"))).first()
-        if now == before:
-            return edges.select(F.col("src").alias("node"), F.col("dst").alias("component"))
-        before = now

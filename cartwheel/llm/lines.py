@@ -7,9 +7,11 @@ whole set rule out most pairs that meet by chance, and what is left is verified
 the full sets.  A line goes if a line before it (by doc_id, then line number) is
 similar enough.
 
-Equal sets are merged before anything is posted.  In a group of many variants of
-one line, each is first held against the group's earliest member; only what this
-does not settle is compared with the rest of the group.
+Equal sets are merged before anything is posted, and words that occur once are not
+posted at all.  The postings of a word lie sorted by size, so a set's possible partners
+are its neighbours: each posting is held against them, and against the word's earliest
+one, in a single pass.  The earliest partner is verified; only where that is no match,
+and others are left, are these compared too.
 """
 
 from __future__ import annotations
@@ -23,11 +25,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.common import marked, mix, stored, text_slices, word_bounds, word_hashes
+from cartwheel.llm.common import marked, mix, scratch, stored, text_slices, word_bounds, word_hashes
 
 RARITY = 22  # words are counted in 2**RARITY buckets; the order needs no exact counts
 NEWLINE = 10
-NEAREST = 2  # sets on either side that are tested before a posting is kept
+ONCE = 2  # the frequency class of words that occur once
+NEAREST = 128  # sets on either side that a posting is held against
 
 
 def _line_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -80,9 +83,11 @@ def _sets(batches: Iterator[pa.RecordBatch], classes: np.ndarray, similarity: fl
         spread = mix(words)
         key = np.add.reduceat(spread, begin)
         sketch = np.bitwise_xor.reduceat(np.uint64(1) << (spread >> np.uint64(58)), begin)
-        posted = size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1
-        ends = np.concatenate(([0], np.cumsum(posted)))
-        taken = np.arange(ends[-1]) + np.repeat(begin - ends[:-1], posted)
+        # The rarest words, less those that no other line has.
+        posted = np.repeat(begin + size - np.ceil(similarity * size - 1e-9).astype(np.int64), size)
+        shared = classes[(words >> np.uint64(64 - RARITY)).astype(np.int64)] > ONCE
+        taken = np.flatnonzero((np.arange(len(words)) <= posted) & shared)
+        ends = np.searchsorted(taken, np.append(begin, len(words)))
         owner = np.searchsorted(first, present, "right") - 1
         yield pa.RecordBatch.from_arrays([
             rows.column(0).take(pa.array(owner)), pa.array((present - first[owner]).astype(np.int32)),
@@ -139,12 +144,13 @@ class _Columns:
 
 
 def _with_partners(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
-    """Postings that may have a partner, from postings sorted by word, size and place,
-    with the earliest posting of the word up to there as ``b`` if the two may match.
+    """Postings that may have a partner, from postings sorted by word, size and place;
+    with the earliest partner before them as ``b``, and whether there may be others.
 
-    By size, a set's possible partners lie next to it: if none of the nearest can match
-    and the next one differs too much in size, it has no partner.  Only those
-    neighbours and the earliest posting are kept from one batch to the next.
+    By size, a set's possible partners lie next to it, so the neighbours are tested one
+    step further at a time, as long as the word and a near size go on.  A posting whose
+    row of neighbours is longer than that is kept in any case.  Only the neighbours and
+    the word's earliest posting are kept from one batch to the next.
     """
     beside = NEAREST + 1
     rest, done = None, 0  # rows still needed, and how many of them were put out
@@ -154,26 +160,42 @@ def _with_partners(batches: Iterator[pa.RecordBatch], similarity: float) -> Iter
         rows = pa.Table.from_batches([batch]) if batch is not None else rest.slice(0, 0)
         rows = rows if rest is None else pa.concat_tables([rest, rows]).combine_chunks()
         until = len(rows) if batch is None else max(done, len(rows) - beside)
-        at = np.arange(done, until)
         of = {name: rows[name].to_numpy() for name in ("word", "size", "place", "sketch")}
         take = lambda places: {name: values[places] for name, values in of.items()}
-        own, partner = take(at), np.zeros(len(at), bool)
-        for shift in (*range(-beside, 0), *range(1, beside + 1)):
-            there = (at + shift >= 0) & (at + shift < len(rows))
-            other = take(np.where(there, at + shift, at))
-            near = _near_size(own["size"], other["size"], similarity) if abs(shift) == beside else _may_match(own, other, similarity, _Arrays)
-            partner |= there & (own["word"] == other["word"]) & near
-        # Each further word counts down, so the running minimum starts afresh with it.
         by_place = pc.sort_indices(rows, [("doc_id", "ascending"), ("line", "ascending")]).to_numpy()
         rank = np.empty(len(rows), np.int64)
         rank[by_place] = np.arange(len(rows))
+        partner, before = np.zeros(len(rows), bool), np.zeros(len(rows), np.int64)  # any, and how many earlier ones
+        head = np.full(len(rows), len(rows))  # rank of the earliest partner
+        for way in (-1, 1):
+            at = np.arange(done, until)
+            for step in range(1, beside + 1):
+                at = at[(at + way * step >= 0) & (at + way * step < len(rows))]
+                other = at + way * step
+                near = (of["word"][at] == of["word"][other]) & _near_size(of["size"][at], of["size"][other], similarity)
+                at, other = at[near], other[near]
+                if not len(at):
+                    break
+                if step == beside:  # too many to test
+                    partner[at], before[at] = True, 2
+                    break
+                match = _may_match(take(at), take(other), similarity, _Arrays)
+                partner[at[match]] = True
+                at_match, other = at[match], rank[other[match]]
+                earlier = other < rank[at_match]
+                before[at_match] += earlier
+                head[at_match] = np.where(earlier, np.minimum(head[at_match], other), head[at_match])
+        # Each further word counts down, so the running minimum starts afresh with it.
         word = np.cumsum(np.append(0, of["word"][1:] != of["word"][:-1]))[: len(rows)] * len(rows)
         earliest = by_place[np.minimum.accumulate(rank - word) + word]
-        at, head = at[partner], earliest[at[partner]]
-        suits = (rank[at] > rank[head]) & _may_match(take(at), take(head), similarity, _Arrays)
-        found, first = rows.take(pa.array(at)), rows.take(pa.array(head)).select(["key", "doc_id", "line"]).combine_chunks()
-        b = pa.StructArray.from_arrays([c.combine_chunks() for c in first.columns], first.column_names, mask=pa.array(~suits))
-        yield from found.append_column("b", b).combine_chunks().to_batches()
+        at = np.arange(done, until)
+        suits = (rank[at] > rank[earliest[at]]) & _may_match(take(at), take(earliest[at]), similarity, _Arrays)
+        head[at[suits]] = rank[earliest[at[suits]]]
+        at = at[partner[at] | suits]
+        found = rows.take(pa.array(at))
+        first = rows.take(pa.array(by_place[np.minimum(head[at], len(rows) - 1)])).select(["key", "doc_id", "line"]).combine_chunks()
+        b = pa.StructArray.from_arrays([c.combine_chunks() for c in first.columns], first.column_names, mask=pa.array(head[at] == len(rows)))
+        yield from found.append_column("b", b).append_column("more", pa.array(before[at] > 1)).combine_chunks().to_batches()
         # Go on with the earliest posting of the word at the cut, then its neighbours.
         keep = max(0, until - beside)
         if keep:
@@ -189,14 +211,14 @@ def _pairs(rows: DataFrame, a: str, b: str) -> DataFrame:
     return rows.select(F.col(f"{a}key").alias("a"), F.col(f"{b}key").alias("b"), place(a).alias("a_first"), place(b).alias("b_first")).dropDuplicates(["a", "b"])
 
 
-def _verified(documents: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+def _verified(documents: DataFrame, pairs: DataFrame, similarity: float, folder: str) -> DataFrame:
     """Keys of the sets that are similar to their earlier partner, by full sets."""
-    pairs = stored(pairs)
+    pairs = stored(pairs, folder)
     places = pairs.select(F.col("a").alias("key"), F.col("a_first").alias("first")).union(pairs.select("b", "b_first")).distinct()
-    wanted = stored(places.groupBy("first.doc_id").agg(F.collect_list(F.struct("key", "first.line")).alias("wanted")))
+    wanted = stored(places.groupBy("first.doc_id").agg(F.collect_list(F.struct("key", "first.line")).alias("wanted")), folder)
     texts = marked(documents.select("doc_id", "text").where("text is not null"), wanted, ["doc_id"]).where("marked")
     sets = stored(texts.join(wanted, "doc_id").select("text", "wanted").mapInArrow(_wanted_sets, "key long, words array<long>")
-                  .dropDuplicates(["key"]))
+                  .dropDuplicates(["key"]), folder)
     of = lambda name: sets.select(F.col("key").alias(name), F.col("words").alias(f"{name}_words"))
     shared = F.size(F.array_intersect("a_words", "b_words"))
     union = F.size("a_words") + F.size("b_words") - shared
@@ -207,37 +229,42 @@ def _verified(documents: DataFrame, pairs: DataFrame, similarity: float) -> Data
 def similar_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     """(doc_id, line) of every line that has a similar line before it; lines are
     numbered from 0.  A line without words is never similar to another."""
+    with scratch(documents.sparkSession) as folder:
+        return stored(_similar_lines(documents, similarity, folder))
+
+
+def _similar_lines(documents: DataFrame, similarity: float, folder: str) -> DataFrame:
     classes = word_frequency(documents)
     kind = documents.schema["doc_id"].dataType.simpleString()
     place = F.struct("doc_id", "line")
     lines = stored(documents.where("doc_id is not null").select("doc_id", "text").mapInArrow(
         lambda batches: _sets(batches, classes, similarity),
-        f"doc_id {kind}, line int, key long, sketch long, size int, rare array<int>"))
-    first = stored(lines.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("copies")))
-    again = lines.select("key", "doc_id", "line").join(first.where("copies > 1"), "key").where(place > F.col("first"))
-
-    # Post the rare words of each set once.
-    rare = marked(lines, first.where("copies > 1"), ["key"])
-    once = rare.where("marked").join(first.select("key", "first"), "key").where(place == F.col("first")).select(lines.columns)
-    posted = rare.where("not marked").select(lines.columns).union(once).select(
-        "size", "key", "sketch", "doc_id", "line", F.posexplode("rare").alias("place", "word"))
+        f"doc_id {kind}, line int, key long, sketch long, size int, rare array<int>"), folder)
+    first = stored(lines.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1"), folder)
+
+    # Post the rare words of each set once: of its first line, if it has copies.
+    found = marked(lines, first, ["key"])
+    once = found.where("not marked").select(lines.columns).union(
+        found.where("marked").join(first, "key", "left").where(F.col("first").isNull() | (place == F.col("first"))).select(lines.columns))
+    posted = once.select("size", "key", "sketch", "doc_id", "line", F.posexplode("rare").alias("place", "word"))
     # Sizes rise for half of the words and fall for the others, so that a variant comes
     # after the group's earliest member under some word, whichever of them is longer.
     by_size = F.when(F.col("word") % 2 == 0, F.col("size")).otherwise(-F.col("size"))
     posted = posted.repartition("word").sortWithinPartitions("word", by_size, "doc_id", "line")
     shared = stored(posted.mapInArrow(
         lambda batches: _with_partners(batches, similarity),
-        f"{', '.join(f'{c} {t}' for c, t in posted.dtypes)}, b struct<key:long,doc_id:{kind},line:int>"))
+        f"{', '.join(f'{c} {t}' for c, t in posted.dtypes)}, b struct<key:long,doc_id:{kind},line:int>, more boolean"), folder)
 
-    settled = stored(_verified(documents, _pairs(shared.where("b is not null"), "", "b."), similarity))
-    shared = shared.drop("b")
-    left = marked(shared, settled, ["key"])
-    left = left.where("not marked").union(left.where("marked").join(settled, "key", "left_anti").select(left.columns))
+    settled = stored(_verified(documents, _pairs(shared.where("b is not null"), "", "b."), similarity, folder), folder)
+    left = shared.where("more").join(settled, "key", "left_anti")
     pairs = left.alias("a").join(shared.alias("b"), "word").where("struct(b.doc_id, b.line) < struct(a.doc_id, a.line)")
     sides = [{name: F.col(f"{side}.{name}") for name in ("size", "place", "sketch")} for side in "ab"]
-    rest = stored(_verified(documents, _pairs(pairs.where(_may_match(*sides, similarity, _Columns)), "a.", "b."), similarity))
-    similar = settled.union(rest).join(first.select("key", "first"), "key").select("first.*")
-    return again.select("doc_id", "line").union(similar)
+    rest = _verified(documents, _pairs(pairs.where(_may_match(*sides, similarity, _Columns)), "a.", "b."), similarity, folder)
+
+    # Copies of a similar line are similar as well, as are all copies but the first.
+    copies = lines.select("key", "doc_id", "line").join(first, "key").where(place > F.col("first")).select("doc_id", "line")
+    similar = lines.select("key", "doc_id", "line").join(settled.union(rest), "key", "left_semi").select("doc_id", "line")
+    return copies.union(similar).distinct()
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -24,7 +24,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.common import LOWER, SPACES, components, stored, text_slices, word_bounds
+from cartwheel.llm.common import LOWER, SPACES, stored, text_slices, word_bounds
+from cartwheel.operators.components import components
 
 SEED = 42
 

@@ -230,7 +230,9 @@ def test_captures_are_judged_by_the_lists_of_their_day(spark):
                      (4, True, ["ads", "spam"]), (5, False, []), (6, False, []), (7, False, [])]
 
 
-def test_partners_do_not_depend_on_where_batches_end():
+@pytest.mark.parametrize("nearest", [3, 128])
+def test_partners_do_not_depend_on_where_batches_end(nearest, monkeypatch):
+    monkeypatch.setattr(lines, "NEAREST", nearest)
     rng = np.random.default_rng(5)
     n = 500
     word, size = np.sort(rng.integers(0, 12, n)), rng.integers(3, 30, n)
@@ -241,3 +243,11 @@ def test_partners_do_not_depend_on_where_batches_end():
     found = lambda step: [r for b in lines._with_partners((rows.slice(i, step) for i in range(0, n, step)), 0.8) for r in b.to_pylist()]
     assert 0 < len(found(n)) < n and any(r["b"] for r in found(n))
     assert found(1) == found(7) == found(64) == found(n)
+    # Every posting with a possible partner before it has one, or is looked at again.
+    every = rows.to_pylist()
+    suits = lambda a, b: lines._may_match({k: np.array(v) for k, v in a.items()}, {k: np.array(v) for k, v in b.items()}, 0.8, lines._Arrays)
+    kept = {r["key"]: r for r in found(n)}
+    for a in every:
+        before = [b["key"] for b in every if b["word"] == a["word"] and b["key"] < a["key"] and suits(a, b)]
+        if before:
+            assert kept[a["key"]]["more"] or kept[a["key"]]["b"]["key"] == min(before)
