@@ -61,8 +61,9 @@ def word_frequency(documents: DataFrame) -> np.ndarray:
 
 
 def _sets(batches: Iterator[pa.RecordBatch], classes: np.ndarray, similarity: float) -> Iterator[pa.RecordBatch]:
-    """One row per line with words: its place, the key, sketch and size of its word
-    set, and its rarest words."""
+    """One row per line with words: its place, the key, sketch and size of its word set,
+    32 bits of each word's hash from the rarest on, and which of them are posted: as many
+    as a similar line must share one of, less those at the front that no other line has."""
     for rows, data, offsets in text_slices(batches):
         words, line, first = _line_words(data, offsets)
         if not len(words):
@@ -83,40 +84,16 @@ def _sets(batches: Iterator[pa.RecordBatch], classes: np.ndarray, similarity: fl
         spread = mix(words)
         key = np.add.reduceat(spread, begin)
         sketch = np.bitwise_xor.reduceat(np.uint64(1) << (spread >> np.uint64(58)), begin)
-        # The rarest words, less those that no other line has.
-        posted = np.repeat(begin + size - np.ceil(similarity * size - 1e-9).astype(np.int64), size)
-        shared = classes[(words >> np.uint64(64 - RARITY)).astype(np.int64)] > ONCE
-        taken = np.flatnonzero((np.arange(len(words)) <= posted) & shared)
-        ends = np.searchsorted(taken, np.append(begin, len(words)))
+        alone = np.add.reduceat((classes[(words >> np.uint64(64 - RARITY)).astype(np.int64)] <= ONCE).astype(np.int64), begin)
+        posted = size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1
+        short = (spread >> np.uint64(32)).astype(np.uint32).view(np.int32)
         owner = np.searchsorted(first, present, "right") - 1
         yield pa.RecordBatch.from_arrays([
             rows.column(0).take(pa.array(owner)), pa.array((present - first[owner]).astype(np.int32)),
             pa.array(key.view(np.int64)), pa.array(sketch.view(np.int64)), pa.array(size.astype(np.int32)),
-            pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array((spread[taken] >> np.uint64(32)).astype(np.uint32).view(np.int32))),
-        ], ["doc_id", "line", "key", "sketch", "size", "rare"])
-
-
-def _wanted_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct word hashes of the lines asked for, from rows (text, wanted)."""
-    def lines() -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, texts = [], []
-            for text, wanted in zip(batch.column(0), batch.column(1).to_pylist()):
-                parts = text.as_py().split("\n")
-                keys += [w["key"] for w in wanted]
-                texts += [parts[w["line"]] for w in wanted]
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(texts, pa.string())], ["key", "text"])
-
-    for rows, data, offsets in text_slices(lines()):
-        starts, _ = word_bounds(data, offsets)
-        words, owner = word_hashes(data, starts), np.searchsorted(offsets, starts, "right") - 1
-        order = np.lexsort((words, owner))
-        words, owner = words[order], owner[order]
-        new = np.ones(len(words), bool)
-        new[1:] = (words[1:] != words[:-1]) | (owner[1:] != owner[:-1])
-        ends = np.searchsorted(owner[new], np.arange(len(rows) + 1)).astype(np.int32)
-        lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(words[new].view(np.int64)))
-        yield pa.RecordBatch.from_arrays([rows.column(0), lists], ["key", "words"])
+            pa.array(alone.astype(np.int32)), pa.array(np.maximum(posted - alone, 0).astype(np.int32)),
+            pa.ListArray.from_arrays(pa.array(np.append(begin, len(words)).astype(np.int32)), pa.array(short)),
+        ], ["doc_id", "line", "key", "sketch", "size", "alone", "posted", "words"])
 
 
 def _near_size(a: np.ndarray | Column, b: np.ndarray | Column, similarity: float) -> np.ndarray | Column:
@@ -205,25 +182,16 @@ def _with_partners(batches: Iterator[pa.RecordBatch], similarity: float) -> Iter
             rest, done = rows, until
 
 
-def _pairs(rows: DataFrame, a: str, b: str) -> DataFrame:
-    """Distinct pairs (a, b) of sets, each with the place of its first line."""
-    place = lambda name: F.struct(F.col(f"{name}doc_id").alias("doc_id"), F.col(f"{name}line").alias("line"))
-    return rows.select(F.col(f"{a}key").alias("a"), F.col(f"{b}key").alias("b"), place(a).alias("a_first"), place(b).alias("b_first")).dropDuplicates(["a", "b"])
-
-
-def _verified(documents: DataFrame, pairs: DataFrame, similarity: float, folder: str) -> DataFrame:
-    """Keys of the sets that are similar to their earlier partner, by full sets."""
+def _verified(lines: DataFrame, pairs: DataFrame, similarity: float, folder: str) -> DataFrame:
+    """Keys ``a`` of the ``pairs`` (a, b) of word sets that are similar.  Two words of a pair
+    count as one if 32 bits of their hashes agree."""
     pairs = stored(pairs, folder)
-    places = pairs.select(F.col("a").alias("key"), F.col("a_first").alias("first")).union(pairs.select("b", "b_first")).distinct()
-    wanted = stored(places.groupBy("first.doc_id").agg(F.collect_list(F.struct("key", "first.line")).alias("wanted")), folder)
-    texts = marked(documents.select("doc_id", "text").where("text is not null"), wanted, ["doc_id"]).where("marked")
-    sets = stored(texts.join(wanted, "doc_id").select("text", "wanted").mapInArrow(_wanted_sets, "key long, words array<long>")
-                  .dropDuplicates(["key"]), folder)
+    keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
+    sets = marked(lines, keys, ["key"]).where("marked").select("key", "words").dropDuplicates(["key"])
     of = lambda name: sets.select(F.col("key").alias(name), F.col("words").alias(f"{name}_words"))
     shared = F.size(F.array_intersect("a_words", "b_words"))
     union = F.size("a_words") + F.size("b_words") - shared
-    return pairs.select("a", "b").join(of("a"), "a").join(of("b"), "b").where(shared >= similarity * union - 1e-9).select(
-        F.col("a").alias("key")).distinct()
+    return pairs.join(of("a"), "a").join(of("b"), "b").where(shared >= similarity * union - 1e-9).select(F.col("a").alias("key")).distinct()
 
 
 def similar_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -239,14 +207,14 @@ def _similar_lines(documents: DataFrame, similarity: float, folder: str) -> Data
     place = F.struct("doc_id", "line")
     lines = stored(documents.where("doc_id is not null").select("doc_id", "text").mapInArrow(
         lambda batches: _sets(batches, classes, similarity),
-        f"doc_id {kind}, line int, key long, sketch long, size int, rare array<int>"), folder)
+        f"doc_id {kind}, line int, key long, sketch long, size int, alone int, posted int, words array<int>"), folder)
     first = stored(lines.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1"), folder)
 
     # Post the rare words of each set once: of its first line, if it has copies.
     found = marked(lines, first, ["key"])
     once = found.where("not marked").select(lines.columns).union(
         found.where("marked").join(first, "key", "left").where(F.col("first").isNull() | (place == F.col("first"))).select(lines.columns))
-    posted = once.select("size", "key", "sketch", "doc_id", "line", F.posexplode("rare").alias("place", "word"))
+    posted = once.select("size", "key", "sketch", "doc_id", "line", F.posexplode(F.slice("words", F.col("alone") + 1, F.col("posted"))).alias("place", "word"))
     # Sizes rise for half of the words and fall for the others, so that a variant comes
     # after the group's earliest member under some word, whichever of them is longer.
     by_size = F.when(F.col("word") % 2 == 0, F.col("size")).otherwise(-F.col("size"))
@@ -255,11 +223,15 @@ def _similar_lines(documents: DataFrame, similarity: float, folder: str) -> Data
         lambda batches: _with_partners(batches, similarity),
         f"{', '.join(f'{c} {t}' for c, t in posted.dtypes)}, b struct<key:long,doc_id:{kind},line:int>, more boolean"), folder)
 
-    settled = stored(_verified(documents, _pairs(shared.where("b is not null"), "", "b."), similarity, folder), folder)
-    left = shared.where("more").join(settled, "key", "left_anti")
+    # Most sets are similar to their earliest partner; only the others are held against all.
+    earliest = F.min(F.struct("b.doc_id", "b.line", "b.key")).alias("b")
+    pairs = shared.where("b is not null").groupBy(F.col("key").alias("a")).agg(earliest).select("a", F.col("b.key").alias("b"))
+    settled = stored(_verified(lines, pairs, similarity, folder), folder)
+    left = shared.where("more or b is not null").join(settled, "key", "left_anti")
     pairs = left.alias("a").join(shared.alias("b"), "word").where("struct(b.doc_id, b.line) < struct(a.doc_id, a.line)")
     sides = [{name: F.col(f"{side}.{name}") for name in ("size", "place", "sketch")} for side in "ab"]
-    rest = _verified(documents, _pairs(pairs.where(_may_match(*sides, similarity, _Columns)), "a.", "b."), similarity, folder)
+    pairs = pairs.where(_may_match(*sides, similarity, _Columns)).select(F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct()
+    rest = _verified(lines, pairs, similarity, folder)
 
     # Copies of a similar line are similar as well, as are all copies but the first.
     copies = lines.select("key", "doc_id", "line").join(first, "key").where(place > F.col("first")).select("doc_id", "line")
