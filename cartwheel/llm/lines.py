@@ -30,6 +30,7 @@ from cartwheel.llm.common import marked, mix, scratch, stored, text_slices, word
 RARITY = 22  # words are counted in 2**RARITY buckets; the order needs no exact counts
 NEWLINE = 10
 ONCE = 2  # the frequency class of words that occur once
+COUNTS = 16  # parts of a set whose sizes, modulo 16, are kept
 NEAREST = 128  # sets on either side that a posting is held against
 
 
@@ -84,16 +85,20 @@ def _sets(batches: Iterator[pa.RecordBatch], classes: np.ndarray, similarity: fl
         spread = mix(words)
         key = np.add.reduceat(spread, begin)
         sketch = np.bitwise_xor.reduceat(np.uint64(1) << (spread >> np.uint64(58)), begin)
+        counts = np.zeros(len(present), np.uint64)
+        for part in range(COUNTS):
+            inside = np.add.reduceat((spread & np.uint64(COUNTS - 1) == part).astype(np.uint64), begin)
+            counts |= (inside & np.uint64(15)) << np.uint64(4 * part)
         alone = np.add.reduceat((classes[(words >> np.uint64(64 - RARITY)).astype(np.int64)] <= ONCE).astype(np.int64), begin)
         posted = size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1
         short = (spread >> np.uint64(32)).astype(np.uint32).view(np.int32)
         owner = np.searchsorted(first, present, "right") - 1
         yield pa.RecordBatch.from_arrays([
             rows.column(0).take(pa.array(owner)), pa.array((present - first[owner]).astype(np.int32)),
-            pa.array(key.view(np.int64)), pa.array(sketch.view(np.int64)), pa.array(size.astype(np.int32)),
+            pa.array(key.view(np.int64)), pa.array(sketch.view(np.int64)), pa.array(counts.view(np.int64)), pa.array(size.astype(np.int32)),
             pa.array(alone.astype(np.int32)), pa.array(np.maximum(posted - alone, 0).astype(np.int32)),
             pa.ListArray.from_arrays(pa.array(np.append(begin, len(words)).astype(np.int32)), pa.array(short)),
-        ], ["doc_id", "line", "key", "sketch", "size", "alone", "posted", "words"])
+        ], ["doc_id", "line", "key", "sketch", "counts", "size", "alone", "posted", "words"])
 
 
 def _near_size(a: np.ndarray | Column, b: np.ndarray | Column, similarity: float) -> np.ndarray | Column:
@@ -101,24 +106,41 @@ def _near_size(a: np.ndarray | Column, b: np.ndarray | Column, similarity: float
 
 
 def _may_match(a: dict, b: dict, similarity: float, lib) -> np.ndarray | Column:
-    """Length, positional and sketch filter on the postings of two sets; each keeps
-    every pair that is similar.  ``lib`` has the functions for arrays or columns."""
+    """Length, positional and two sketch filters on the postings of two sets; each keeps
+    every pair that is similar.  The parities of parts of two sets differ in no more
+    places than the sets do; nor do the sizes of their parts, which tell long lines
+    apart.  ``lib`` has the functions for arrays or columns."""
     sizes = a["size"] + b["size"]
     needed = lib.ceil(similarity / (1 + similarity) * sizes - 1e-9)  # shared words that the similarity takes
     room = lib.least(a["place"], b["place"]) + lib.least(a["size"] - a["place"], b["size"] - b["place"])
     return _near_size(a["size"], b["size"], similarity) & (room >= needed) & (
-        lib.differing(a["sketch"], b["sketch"]) <= sizes - 2 * needed)
+        lib.differing(a["sketch"], b["sketch"]) <= sizes - 2 * needed) & (lib.apart(a["counts"], b["counts"]) <= sizes - 2 * needed)
 
 
 class _Arrays:
     ceil, least = np.ceil, np.minimum
     differing = staticmethod(lambda a, b: np.bitwise_count(a ^ b))
 
+    @staticmethod
+    def apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The sum of differences of 16 numbers of 4 bits each, either way round."""
+        a, b, top, low = np.asarray(a).view(np.uint64), np.asarray(b).view(np.uint64), np.uint64(0x8888888888888888), np.uint64(0x0F0F0F0F0F0F0F0F)
+        less = lambda x, y: ((x | top) - (y & ~top)) ^ ((x ^ ~y) & top)  # modulo 16 in each part
+        one = less(a, b)
+        wide = ((one & top) >> np.uint64(3)) * np.uint64(15)
+        one = (one & ~wide) | (less(np.uint64(0), one) & wide)
+        return (((one & low) + ((one >> np.uint64(4)) & low)) * np.uint64(0x0101010101010101) >> np.uint64(56)).astype(np.int64)
+
 
 class _Columns:
     ceil, least = F.ceil, F.least
     differing = staticmethod(lambda a, b: F.bit_count(a.bitwiseXOR(b)))
 
+    @staticmethod
+    def apart(a: Column, b: Column) -> Column:
+        part = lambda c, i: F.shiftrightunsigned(c, 4 * i).bitwiseAND(F.lit(15))
+        return sum((F.abs((part(a, i) - part(b, i) + 24) % 16 - 8) for i in range(COUNTS)), F.lit(0))
+
 
 def _with_partners(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
     """Postings that may have a partner, from postings sorted by word, size and place;
@@ -137,7 +159,7 @@ def _with_partners(batches: Iterator[pa.RecordBatch], similarity: float) -> Iter
         rows = pa.Table.from_batches([batch]) if batch is not None else rest.slice(0, 0)
         rows = rows if rest is None else pa.concat_tables([rest, rows]).combine_chunks()
         until = len(rows) if batch is None else max(done, len(rows) - beside)
-        of = {name: rows[name].to_numpy() for name in ("word", "size", "place", "sketch")}
+        of = {name: rows[name].to_numpy() for name in ("word", "size", "place", "sketch", "counts")}
         take = lambda places: {name: values[places] for name, values in of.items()}
         by_place = pc.sort_indices(rows, [("doc_id", "ascending"), ("line", "ascending")]).to_numpy()
         rank = np.empty(len(rows), np.int64)
@@ -170,7 +192,7 @@ def _with_partners(batches: Iterator[pa.RecordBatch], similarity: float) -> Iter
         head[at[suits]] = rank[earliest[at[suits]]]
         at = at[partner[at] | suits]
         found = rows.take(pa.array(at))
-        first = rows.take(pa.array(by_place[np.minimum(head[at], len(rows) - 1)])).select(["key", "doc_id", "line"]).combine_chunks()
+        first = rows.take(pa.array(by_place[np.minimum(head[at], len(rows) - 1)])).select(["doc_id", "line"]).combine_chunks()
         b = pa.StructArray.from_arrays([c.combine_chunks() for c in first.columns], first.column_names, mask=pa.array(head[at] == len(rows)))
         yield from found.append_column("b", b).append_column("more", pa.array(before[at] > 1)).combine_chunks().to_batches()
         # Go on with the earliest posting of the word at the cut, then its neighbours.
@@ -183,15 +205,15 @@ def _with_partners(batches: Iterator[pa.RecordBatch], similarity: float) -> Iter
 
 
 def _verified(lines: DataFrame, pairs: DataFrame, similarity: float, folder: str) -> DataFrame:
-    """Keys ``a`` of the ``pairs`` (a, b) of word sets that are similar.  Two words of a pair
-    count as one if 32 bits of their hashes agree."""
+    """(doc_id, line) of each line ``a`` that is similar to ``b``, for ``pairs`` (a, b) of
+    lines.  Two words of a pair count as one if 32 bits of their hashes agree."""
     pairs = stored(pairs, folder)
-    keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-    sets = marked(lines, keys, ["key"]).where("marked").select("key", "words").dropDuplicates(["key"])
-    of = lambda name: sets.select(F.col("key").alias(name), F.col("words").alias(f"{name}_words"))
+    places = pairs.select("a.*").union(pairs.select("b.*")).distinct()
+    sets = marked(lines, places, ["doc_id", "line"]).where("marked").select("doc_id", "line", "words").dropDuplicates(["doc_id", "line"])
+    of = lambda name: sets.select(F.struct("doc_id", "line").alias(name), F.col("words").alias(f"{name}_words"))
     shared = F.size(F.array_intersect("a_words", "b_words"))
     union = F.size("a_words") + F.size("b_words") - shared
-    return pairs.join(of("a"), "a").join(of("b"), "b").where(shared >= similarity * union - 1e-9).select(F.col("a").alias("key")).distinct()
+    return pairs.join(of("a"), "a").join(of("b"), "b").where(shared >= similarity * union - 1e-9).select("a.*").distinct()
 
 
 def similar_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -207,36 +229,34 @@ def _similar_lines(documents: DataFrame, similarity: float, folder: str) -> Data
     place = F.struct("doc_id", "line")
     lines = stored(documents.where("doc_id is not null").select("doc_id", "text").mapInArrow(
         lambda batches: _sets(batches, classes, similarity),
-        f"doc_id {kind}, line int, key long, sketch long, size int, alone int, posted int, words array<int>"), folder)
+        f"doc_id {kind}, line int, key long, sketch long, counts long, size int, alone int, posted int, words array<int>"), folder)
     first = stored(lines.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1"), folder)
 
     # Post the rare words of each set once: of its first line, if it has copies.
     found = marked(lines, first, ["key"])
     once = found.where("not marked").select(lines.columns).union(
         found.where("marked").join(first, "key", "left").where(F.col("first").isNull() | (place == F.col("first"))).select(lines.columns))
-    posted = once.select("size", "key", "sketch", "doc_id", "line", F.posexplode(F.slice("words", F.col("alone") + 1, F.col("posted"))).alias("place", "word"))
+    posted = once.select("size", "sketch", "counts", "doc_id", "line", F.posexplode(F.slice("words", F.col("alone") + 1, F.col("posted"))).alias("place", "word"))
     # Sizes rise for half of the words and fall for the others, so that a variant comes
     # after the group's earliest member under some word, whichever of them is longer.
     by_size = F.when(F.col("word") % 2 == 0, F.col("size")).otherwise(-F.col("size"))
     posted = posted.repartition("word").sortWithinPartitions("word", by_size, "doc_id", "line")
     shared = stored(posted.mapInArrow(
         lambda batches: _with_partners(batches, similarity),
-        f"{', '.join(f'{c} {t}' for c, t in posted.dtypes)}, b struct<key:long,doc_id:{kind},line:int>, more boolean"), folder)
+        f"{', '.join(f'{c} {t}' for c, t in posted.dtypes)}, b struct<doc_id:{kind},line:int>, more boolean"), folder)
 
     # Most sets are similar to their earliest partner; only the others are held against all.
-    earliest = F.min(F.struct("b.doc_id", "b.line", "b.key")).alias("b")
-    pairs = shared.where("b is not null").groupBy(F.col("key").alias("a")).agg(earliest).select("a", F.col("b.key").alias("b"))
+    pairs = shared.where("b is not null").groupBy(place.alias("a")).agg(F.min("b").alias("b"))
     settled = stored(_verified(lines, pairs, similarity, folder), folder)
-    left = shared.where("more or b is not null").join(settled, "key", "left_anti")
+    left = shared.where("more or b is not null").join(settled, ["doc_id", "line"], "left_anti")
     pairs = left.alias("a").join(shared.alias("b"), "word").where("struct(b.doc_id, b.line) < struct(a.doc_id, a.line)")
-    sides = [{name: F.col(f"{side}.{name}") for name in ("size", "place", "sketch")} for side in "ab"]
-    pairs = pairs.where(_may_match(*sides, similarity, _Columns)).select(F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct()
+    sides = [{name: F.col(f"{side}.{name}") for name in ("size", "place", "sketch", "counts")} for side in "ab"]
+    pairs = pairs.where(_may_match(*sides, similarity, _Columns)).select(
+        F.struct("a.doc_id", "a.line").alias("a"), F.struct("b.doc_id", "b.line").alias("b")).distinct()
     rest = _verified(lines, pairs, similarity, folder)
 
-    # Copies of a similar line are similar as well, as are all copies but the first.
-    copies = lines.select("key", "doc_id", "line").join(first, "key").where(place > F.col("first")).select("doc_id", "line")
-    similar = lines.select("key", "doc_id", "line").join(settled.union(rest), "key", "left_semi").select("doc_id", "line")
-    return copies.union(similar).distinct()
+    copies = lines.select("key", "doc_id", "line").join(first, "key").where(place > F.col("first")).select("doc_id", "line").distinct()
+    return copies.union(settled).union(rest)
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

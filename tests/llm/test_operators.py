@@ -239,15 +239,26 @@ def test_partners_do_not_depend_on_where_batches_end(nearest, monkeypatch):
     order = np.lexsort((size, word))
     rows = pa.RecordBatch.from_pydict({
         "word": word[order].astype(np.int32), "size": size[order].astype(np.int32), "place": rng.integers(0, 2, n).astype(np.int32),
-        "key": np.arange(n), "sketch": rng.integers(0, 3, n), "doc_id": np.arange(n), "line": np.zeros(n, np.int32)})
+        "counts": rng.integers(0, 2, n), "sketch": rng.integers(0, 3, n), "doc_id": np.arange(n), "line": np.zeros(n, np.int32)})
     found = lambda step: [r for b in lines._with_partners((rows.slice(i, step) for i in range(0, n, step)), 0.8) for r in b.to_pylist()]
     assert 0 < len(found(n)) < n and any(r["b"] for r in found(n))
     assert found(1) == found(7) == found(64) == found(n)
     # Every posting with a possible partner before it has one, or is looked at again.
     every = rows.to_pylist()
     suits = lambda a, b: lines._may_match({k: np.array(v) for k, v in a.items()}, {k: np.array(v) for k, v in b.items()}, 0.8, lines._Arrays)
-    kept = {r["key"]: r for r in found(n)}
+    kept = {r["doc_id"]: r for r in found(n)}
     for a in every:
-        before = [b["key"] for b in every if b["word"] == a["word"] and b["key"] < a["key"] and suits(a, b)]
+        before = [b["doc_id"] for b in every if b["word"] == a["word"] and b["doc_id"] < a["doc_id"] and suits(a, b)]
         if before:
-            assert kept[a["key"]]["more"] or kept[a["key"]]["b"]["key"] == min(before)
+            assert kept[a["doc_id"]]["more"] or kept[a["doc_id"]]["b"]["doc_id"] == min(before)
+
+
+def test_sizes_of_parts_differ_no_more_than_the_sets(spark):
+    rng = np.random.default_rng(6)
+    a, b = rng.integers(0, 1 << 62, 50), rng.integers(0, 1 << 62, 50)
+    numbers = lambda x: np.array([[v >> 4 * i & 15 for i in range(16)] for v in x.tolist()])
+    apart = np.abs(numbers(a) - numbers(b))
+    expected = np.minimum(apart, 16 - apart).sum(1)
+    assert np.array_equal(lines._Arrays.apart(a, b), expected)
+    rows = spark.createDataFrame([(int(x), int(y)) for x, y in zip(a, b)], "a long, b long")
+    assert sorted(r[0] for r in rows.select(lines._Columns.apart(F.col("a"), F.col("b"))).collect()) == sorted(expected)
