@@ -7,8 +7,8 @@ whole set rule out most pairs that meet by chance, and what is left is verified
 the full sets.  A line goes if a line before it (by doc_id, then line number) is
 similar enough.
 
-Equal sets are merged before anything is posted, and words that occur once are not
-posted at all.  The postings of a word lie sorted by size, so a set's possible partners
+Equal sets are merged before anything is posted, and words that only one set has are
+left out.  The postings of a word lie sorted by size, so a set's possible partners
 are its neighbours: each posting is held against them, and against the word's earliest
 one, in a single pass.  The earliest partner is verified; only where that is no match,
 and others are left, are these compared too.
@@ -29,7 +29,7 @@ from cartwheel.llm.common import marked, mix, scratch, stored, text_slices, word
 
 RARITY = 22  # words are counted in 2**RARITY buckets; the order needs no exact counts
 NEWLINE = 10
-ONCE = 2  # the frequency class of words that occur once
+ALONE = 1  # the frequency class of words that only one line and its copies have
 COUNTS = 16  # parts of a set whose sizes, modulo 16, are kept
 NEAREST = 128  # sets on either side that a posting is held against
 
@@ -44,27 +44,41 @@ def _line_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per word bucket: how many words, and the least and greatest code of their lines."""
     total = np.zeros(1 << RARITY, np.int64)
+    least, most = np.full(1 << RARITY, 1 << 32, np.int64), np.full(1 << RARITY, -1, np.int64)
     for _, data, offsets in text_slices(batches):
-        words, _, _ = _line_words(data, offsets)
-        np.add.at(total, (words >> np.uint64(64 - RARITY)).astype(np.int64), 1)
+        words, line, _ = _line_words(data, offsets)
+        if not len(words):
+            continue
+        bucket = (words >> np.uint64(64 - RARITY)).astype(np.int64)
+        begin = np.flatnonzero(np.append(True, line[1:] != line[:-1]))
+        codes = (np.add.reduceat(mix(words), begin) >> np.uint64(32)).astype(np.int64)
+        codes = np.repeat(codes, np.diff(np.append(begin, len(words))))
+        np.add.at(total, bucket, 1)
+        np.minimum.at(least, bucket, codes)
+        np.maximum.at(most, bucket, codes)
     found = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(total[found])], ["bucket", "n"])
+    yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(total[found]), pa.array(least[found]), pa.array(most[found])],
+                                     ["bucket", "n", "least", "most"])
 
 
 def word_frequency(documents: DataFrame) -> np.ndarray:
-    """Frequency class (twice the binary logarithm of the count) of each word bucket,
-    from all words of all documents; the table has 2**RARITY entries at any size."""
-    counts = documents.select("text").mapInArrow(_count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    classes = np.zeros(1 << RARITY, np.uint64)
-    classes[counts["bucket"].to_numpy()] = np.minimum(63, 2 * np.log2(1 + counts["n"].to_numpy()))
+    """Frequency class of each word bucket, from all words of all documents: ALONE if they
+    are of a single line and its copies (told by 32 bits of a hash), else twice the binary
+    logarithm of their count.  The table has 2**RARITY entries at any size."""
+    counts = documents.select("text").mapInArrow(_count, "bucket int, n long, least long, most long")
+    frequency = F.when(F.min("least") == F.max("most"), ALONE).otherwise(F.least(F.lit(63), 1 + 2 * F.log2(1 + F.sum("n")))).cast("tinyint")
+    counts = counts.groupBy("bucket").agg(frequency.alias("class")).toArrow()
+    classes = np.full(1 << RARITY, ALONE, np.uint64)
+    classes[counts["bucket"].to_numpy()] = counts["class"].to_numpy()
     return classes
 
 
 def _sets(batches: Iterator[pa.RecordBatch], classes: np.ndarray, similarity: float) -> Iterator[pa.RecordBatch]:
     """One row per line with words: its place, the key, sketch and size of its word set,
-    32 bits of each word's hash from the rarest on, and which of them are posted: as many
-    as a similar line must share one of, less those at the front that no other line has."""
+    and 32 bits of each word's hash from the rarest on, without words that no other set
+    has.  As many are posted as are left of those that a similar line must share one of."""
     for rows, data, offsets in text_slices(batches):
         words, line, first = _line_words(data, offsets)
         if not len(words):
@@ -89,16 +103,17 @@ def _sets(batches: Iterator[pa.RecordBatch], classes: np.ndarray, similarity: fl
         for part in range(COUNTS):
             inside = np.add.reduceat((spread & np.uint64(COUNTS - 1) == part).astype(np.uint64), begin)
             counts |= (inside & np.uint64(15)) << np.uint64(4 * part)
-        alone = np.add.reduceat((classes[(words >> np.uint64(64 - RARITY)).astype(np.int64)] <= ONCE).astype(np.int64), begin)
+        known = classes[(words >> np.uint64(64 - RARITY)).astype(np.int64)] > ALONE
+        alone = size - np.add.reduceat(known.astype(np.int64), begin)
         posted = size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1
-        short = (spread >> np.uint64(32)).astype(np.uint32).view(np.int32)
+        short = (spread[known] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+        ends = np.concatenate(([0], np.cumsum(size - alone)))
         owner = np.searchsorted(first, present, "right") - 1
         yield pa.RecordBatch.from_arrays([
             rows.column(0).take(pa.array(owner)), pa.array((present - first[owner]).astype(np.int32)),
             pa.array(key.view(np.int64)), pa.array(sketch.view(np.int64)), pa.array(counts.view(np.int64)), pa.array(size.astype(np.int32)),
-            pa.array(alone.astype(np.int32)), pa.array(np.maximum(posted - alone, 0).astype(np.int32)),
-            pa.ListArray.from_arrays(pa.array(np.append(begin, len(words)).astype(np.int32)), pa.array(short)),
-        ], ["doc_id", "line", "key", "sketch", "counts", "size", "alone", "posted", "words"])
+            pa.array(np.maximum(posted - alone, 0).astype(np.int32)), pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(short)),
+        ], ["doc_id", "line", "key", "sketch", "counts", "size", "posted", "words"])
 
 
 def _near_size(a: np.ndarray | Column, b: np.ndarray | Column, similarity: float) -> np.ndarray | Column:
@@ -209,10 +224,10 @@ def _verified(lines: DataFrame, pairs: DataFrame, similarity: float, folder: str
     lines.  Two words of a pair count as one if 32 bits of their hashes agree."""
     pairs = stored(pairs, folder)
     places = pairs.select("a.*").union(pairs.select("b.*")).distinct()
-    sets = marked(lines, places, ["doc_id", "line"]).where("marked").select("doc_id", "line", "words").dropDuplicates(["doc_id", "line"])
-    of = lambda name: sets.select(F.struct("doc_id", "line").alias(name), F.col("words").alias(f"{name}_words"))
+    sets = marked(lines, places, ["doc_id", "line"]).where("marked").select("doc_id", "line", "size", "words").dropDuplicates(["doc_id", "line"])
+    of = lambda name: sets.select(F.struct("doc_id", "line").alias(name), F.col("words").alias(f"{name}_words"), F.col("size").alias(f"{name}_size"))
     shared = F.size(F.array_intersect("a_words", "b_words"))
-    union = F.size("a_words") + F.size("b_words") - shared
+    union = F.col("a_size") + F.col("b_size") - shared
     return pairs.join(of("a"), "a").join(of("b"), "b").where(shared >= similarity * union - 1e-9).select("a.*").distinct()
 
 
@@ -229,14 +244,14 @@ def _similar_lines(documents: DataFrame, similarity: float, folder: str) -> Data
     place = F.struct("doc_id", "line")
     lines = stored(documents.where("doc_id is not null").select("doc_id", "text").mapInArrow(
         lambda batches: _sets(batches, classes, similarity),
-        f"doc_id {kind}, line int, key long, sketch long, counts long, size int, alone int, posted int, words array<int>"), folder)
+        f"doc_id {kind}, line int, key long, sketch long, counts long, size int, posted int, words array<int>"), folder)
     first = stored(lines.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1"), folder)
 
     # Post the rare words of each set once: of its first line, if it has copies.
     found = marked(lines, first, ["key"])
     once = found.where("not marked").select(lines.columns).union(
         found.where("marked").join(first, "key", "left").where(F.col("first").isNull() | (place == F.col("first"))).select(lines.columns))
-    posted = once.select("size", "sketch", "counts", "doc_id", "line", F.posexplode(F.slice("words", F.col("alone") + 1, F.col("posted"))).alias("place", "word"))
+    posted = once.select("size", "sketch", "counts", "doc_id", "line", F.posexplode(F.slice("words", F.lit(1), F.col("posted"))).alias("place", "word"))
     # Sizes rise for half of the words and fall for the others, so that a variant comes
     # after the group's earliest member under some word, whichever of them is longer.
     by_size = F.when(F.col("word") % 2 == 0, F.col("size")).otherwise(-F.col("size"))
