@@ -70,7 +70,7 @@ def word_frequency(documents: DataFrame) -> np.ndarray:
     counts = documents.select("text").mapInArrow(_count, "bucket int, n long, least long, most long")
     frequency = F.when(F.min("least") == F.max("most"), ALONE).otherwise(F.least(F.lit(63), 1 + 2 * F.log2(1 + F.sum("n")))).cast("tinyint")
     counts = counts.groupBy("bucket").agg(frequency.alias("class")).toArrow()
-    classes = np.full(1 << RARITY, ALONE, np.uint64)
+    classes = np.full(1 << RARITY, ALONE, np.uint8)  # it is sent to every executor
     classes[counts["bucket"].to_numpy()] = counts["class"].to_numpy()
     return classes
 
@@ -86,7 +86,7 @@ def _sets(batches: Iterator[pa.RecordBatch], classes: np.ndarray, similarity: fl
         # Sort by line, frequency class and part of the hash in one number, and drop repeats.
         new = np.append(True, line[1:] != line[:-1])
         present, line = line[new], np.cumsum(new) - 1
-        order = classes[(words >> np.uint64(64 - RARITY)).astype(np.int64)] << np.uint64(34) | words & np.uint64((1 << 34) - 1)
+        order = classes[(words >> np.uint64(64 - RARITY)).astype(np.int64)].astype(np.uint64) << np.uint64(34) | words & np.uint64((1 << 34) - 1)
         coded = line.astype(np.uint64) << np.uint64(40) | order
         by_code = np.argsort(coded)
         if ((np.diff(coded[by_code]) == 0) & (np.diff(words[by_code]) != 0)).any():
