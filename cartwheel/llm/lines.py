@@ -45,21 +45,21 @@ def _line_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per word bucket: how many words, and the least and greatest code of their lines."""
-    total = np.zeros(1 << RARITY, np.int64)
-    least, most = np.full(1 << RARITY, 1 << 32, np.int64), np.full(1 << RARITY, -1, np.int64)
+    total = np.zeros(1 << RARITY, np.uint32)
+    least, most = np.full(1 << RARITY, (1 << 32) - 1, np.uint32), np.zeros(1 << RARITY, np.uint32)
     for _, data, offsets in text_slices(batches):
         words, line, _ = _line_words(data, offsets)
         if not len(words):
             continue
         bucket = (words >> np.uint64(64 - RARITY)).astype(np.int64)
         begin = np.flatnonzero(np.append(True, line[1:] != line[:-1]))
-        codes = (np.add.reduceat(mix(words), begin) >> np.uint64(32)).astype(np.int64)
+        codes = (np.add.reduceat(mix(words), begin) >> np.uint64(32)).astype(np.uint32)
         codes = np.repeat(codes, np.diff(np.append(begin, len(words))))
-        np.add.at(total, bucket, 1)
+        np.add.at(total, bucket, np.uint32(1))
         np.minimum.at(least, bucket, codes)
         np.maximum.at(most, bucket, codes)
     found = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(total[found]), pa.array(least[found]), pa.array(most[found])],
+    yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), *(pa.array(of[found].astype(np.int64)) for of in (total, least, most))],
                                      ["bucket", "n", "least", "most"])
 
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 #: Pieces that a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 #: Longer pieces are rarely met again and not remembered.
 LONGEST_REMEMBERED = 48
 
