@@ -172,7 +172,8 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, width: int = 5
     first_word (from 0) and similarity of its best window.  Items are looked up in
     blocks of BLOCK, each sent to a scan of the documents; the shingles that several
     items share go along with every block, at 16 bytes each, so that weights don't
-    depend on the blocks.  Null texts, and items without words, match nothing; repeated items each
+    depend on the blocks.  An item of fewer than ``width`` words is found only in documents
+    as short.  Null texts, and items without words, match nothing; repeated items each
     match; an empty table on either side gives no rows.
     """
     kind, item_kind = (t.schema[c].dataType.simpleString() for t, c in ((documents, "doc_id"), (benchmark, "item_id")))
@@ -196,6 +197,8 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, width: int = 5
                     at = np.minimum(np.searchsorted(items.known, shingles), len(items.known) - 1)
                     known = items.known[at] == shingles
                     for doc in np.unique(np.searchsorted(ends, np.flatnonzero(known), "right") - 1):
+                        if items.width < width <= ends[doc + 1] - ends[doc]:
+                            continue  # a few words are no find in a longer document
                         own = slice(ends[doc], max(ends[doc], ends[doc + 1] - items.width + 1))
                         found += [(int(doc), *match) for match in _search(items, shingles[own], known[own], similarity)]
                 if found:

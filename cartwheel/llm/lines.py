@@ -288,13 +288,15 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def without_similar_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     """The documents with every line removed that repeats or nearly repeats an
-    earlier one, and ``removed_lines``, the numbers of those lines (from 0).
+    earlier one, and ``removed_lines``, the numbers of those lines (from 0), which replaces
+    a column of that name.
 
     Two lines are similar if the Jaccard similarity of their word sets (A-Z folded,
     split at white space) is at least ``similarity``.  All rows and columns of the
     input stay; a text may become empty, a null text stays null, a row without an id
     is left as it is, and rows that share an id also share the lines they lose.
     """
+    documents = documents.drop("removed_lines")
     gone = similar_lines(documents, similarity).groupBy(F.col("doc_id").alias("_id")).agg(
         F.sort_array(F.collect_set("line")).alias("removed_lines"))
     joined = documents.join(gone, documents["doc_id"] == gone["_id"], "left").select(

@@ -138,9 +138,10 @@ def without_repeated_passages(documents: DataFrame, sentences: int = 2, words: i
     text stays null, a row without an id is left alone, and rows that share an id
     lose the same sentences, as far as they have them.
     """
+    runs = "runs".ljust(1 + max(map(len, documents.columns)), "_")  # longer than any name of theirs
     found = repeated_runs(documents, sentences, words).groupBy(F.col("doc_id").alias("_id")).agg(
-        F.collect_set(F.struct("first", "until")).alias("_runs"))
+        F.collect_set(F.struct("first", "until")).alias(runs))
     documents = documents.drop("removed_sentences")
-    joined = documents.join(found, documents["doc_id"] == found["_id"], "left").select(documents["*"], "_runs")
+    joined = documents.join(found, documents["doc_id"] == found["_id"], "left").select(documents["*"], runs)
     schema = documents.withColumn("removed_sentences", F.lit(0)).schema
     return joined.mapInArrow(_cut, schema)

@@ -62,7 +62,7 @@ def pattern_spans(text: str) -> list[Span]:
     if not TELLING.search(text):
         return []
     digits = lambda match: re.sub("[^0-9]", "", match[0])
-    small = lambda part: len(part.lstrip("0")) <= 3 and int(part) <= 255
+    small = lambda part: len(part := part.lstrip("0")) <= 3 and int(part or 0) <= 255
     return [
         *_emails(text),
         *((1, *m.span()) for m in IP.finditer(text) if all(map(small, m[0].split(".")))),

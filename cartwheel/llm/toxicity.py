@@ -60,20 +60,18 @@ def fit_non_negative(
 ) -> Model:
     """Train on feature lists: ``positive`` marks the confirmed ones, the rest is
     unlabelled.  Uses the features most over-represented among the confirmed."""
-    counts = [np.zeros(1 << BUCKETS) for _ in range(2)]
-    for row, label in zip(rows, positive):
-        counts[int(label)][row] += 1
-    of = [max(1, int((positive == label).sum())) for label in (0, 1)]
-    share, usual = (counts[1] + 0.5) / of[1], (counts[0] + 0.5) / of[0]
-    gain = np.where(counts[1] >= 3, share * np.log(share / usual), 0)
-    buckets = np.sort(np.argsort(-gain, kind="stable")[:features])
+    with_label = lambda label: np.concatenate([np.zeros(0, np.int64), *(row for row, own in zip(rows, positive) if own == label)])
+    found, toxic = np.unique(with_label(True), return_counts=True)
+    found, toxic = found[toxic >= 3], toxic[toxic >= 3]
+    other = np.bincount(np.searchsorted(found, (all_others := with_label(False))[np.isin(all_others, found)]), minlength=len(found))
+    share, usual = (toxic + 0.5) / max(1, int(positive.sum())), (other + 0.5) / max(1, int((~positive).sum()))
+    gain = share * np.log(share / usual)
+    buckets = np.sort(found[np.argsort(-gain, kind="stable")[:features][np.sort(-gain)[:features] < 0]])
+    features = len(buckets)
     x = np.zeros((len(rows), features + 1), np.float32)
     x[:, -1] = 1
-    place = np.full(1 << BUCKETS, -1)
-    place[buckets] = np.arange(features)
     for i, row in enumerate(rows):
-        known = place[row]
-        x[i, known[known >= 0]] = 1
+        x[i, np.flatnonzero(np.isin(buckets, row))] = 1
     toxic, other = x[positive], x[~positive]
     w = np.zeros(features + 1)
     w[-1] = np.log(prior / (1 - prior))

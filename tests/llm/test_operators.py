@@ -133,6 +133,29 @@ def test_benchmark_items_are_found_with_small_edits(spark):
     assert decontamination.benchmark_matches(docs(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found_in_short_documents_only(spark):
+    benchmark = spark.createDataFrame([(1, "Paris"), (2, "in the end")], "item_id long, text string")
+    found = decontamination.benchmark_matches(docs(spark, {1: "The weather in Paris is fine in the end", 2: "paris!", 3: "Rome"}), benchmark)
+    assert [(r.doc_id, r.item_id) for r in found.collect()] == [(2, 1)]
+
+
+def test_columns_named_like_results_and_long_text_types_do_no_harm(spark):
+    texts = {1: "one two three four five\nsix", 2: "one two three four five"}
+    documents = docs(spark, texts).withColumnsRenamed({"lang": "removed_lines", "size": "_runs", "word": "removed_sentences"})
+    assert {r.doc_id: r.removed_lines for r in lines.without_similar_lines(documents).collect()} == {1: [], 2: [0]}
+    assert passages.without_repeated_passages(documents).where("removed_sentences = 0").count() == 2
+    expected = sorted(tuple(r) for r in simhash.near_duplicates(documents).collect())
+    spark.conf.set("spark.sql.execution.arrow.useLargeVarTypes", "true")
+    try:
+        assert sorted(tuple(r) for r in simhash.near_duplicates(documents).collect()) == expected
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.useLargeVarTypes")
+
+
+def test_long_runs_of_zeros_are_no_number_too_long():
+    assert private.pattern_spans(f"from {'0' * 5000}1.2.3.4") == [(1, 5, 5012)]
+
+
 def test_benchmark_item_without_its_last_word_is_found(spark):
     item = prose(30, 40)
     benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
