@@ -10,8 +10,8 @@ similar enough.
 Equal sets are merged before anything is posted, and words that only one set has are
 left out.  The postings of a word lie sorted by size, so a set's possible partners
 are its neighbours: each posting is held against them, and against the word's earliest
-one, in a single pass.  The earliest partner is verified; only where that is no match,
-and others are left, are these compared too.
+one, in a single pass.  The closest partner is verified; only where that is no match
+are the others compared too.
 """
 
 from __future__ import annotations
@@ -159,7 +159,7 @@ class _Columns:
 
 def _with_partners(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
     """Postings that may have a partner, from postings sorted by word, size and place;
-    with the earliest partner before them as ``b``, and whether there may be others.
+    with the closest partner before them as ``b``, and whether there may be others.
 
     By size, a set's possible partners lie next to it, so the neighbours are tested one
     step further at a time, as long as the word and a near size go on.  A posting whose
@@ -180,7 +180,9 @@ def _with_partners(batches: Iterator[pa.RecordBatch], similarity: float) -> Iter
         rank = np.empty(len(rows), np.int64)
         rank[by_place] = np.arange(len(rows))
         partner, before = np.zeros(len(rows), bool), np.zeros(len(rows), np.int64)  # any, and how many earlier ones
-        head = np.full(len(rows), len(rows))  # rank of the earliest partner
+        none = 65 * len(rows)
+        closest = np.full(len(rows), none)  # differing parities of the closest one before, times the rows, plus its rank
+        close = lambda at, other: np.bitwise_count(of["sketch"][at] ^ of["sketch"][other]).astype(np.int64) * len(rows) + rank[other]
         for way in (-1, 1):
             at = np.arange(done, until)
             for step in range(1, beside + 1):
@@ -195,20 +197,22 @@ def _with_partners(batches: Iterator[pa.RecordBatch], similarity: float) -> Iter
                     break
                 match = _may_match(take(at), take(other), similarity, _Arrays)
                 partner[at[match]] = True
-                at_match, other = at[match], rank[other[match]]
-                earlier = other < rank[at_match]
-                before[at_match] += earlier
-                head[at_match] = np.where(earlier, np.minimum(head[at_match], other), head[at_match])
+                earlier = match & (rank[other] < rank[at])
+                later, other = at[earlier], other[earlier]
+                before[later] += 1
+                closest[later] = np.minimum(closest[later], close(later, other))
         # Each further word counts down, so the running minimum starts afresh with it.
         word = np.cumsum(np.append(0, of["word"][1:] != of["word"][:-1]))[: len(rows)] * len(rows)
         earliest = by_place[np.minimum.accumulate(rank - word) + word]
         at = np.arange(done, until)
         suits = (rank[at] > rank[earliest[at]]) & _may_match(take(at), take(earliest[at]), similarity, _Arrays)
-        head[at[suits]] = rank[earliest[at[suits]]]
+        closest[at[suits]] = np.minimum(closest[at[suits]], close(at[suits], earliest[at[suits]]))
         at = at[partner[at] | suits]
         found = rows.take(pa.array(at))
-        first = rows.take(pa.array(by_place[np.minimum(head[at], len(rows) - 1)])).select(["doc_id", "line"]).combine_chunks()
-        b = pa.StructArray.from_arrays([c.combine_chunks() for c in first.columns], first.column_names, mask=pa.array(head[at] == len(rows)))
+        apart, other = np.divmod(closest[at], len(rows))
+        places = rows.take(pa.array(by_place[other]))
+        b = pa.StructArray.from_arrays([pa.array(apart.astype(np.int32)), *(places[c].combine_chunks() for c in ("doc_id", "line"))],
+                                       ["apart", "doc_id", "line"], mask=pa.array(closest[at] == none))
         yield from found.append_column("b", b).append_column("more", pa.array(before[at] > 1)).combine_chunks().to_batches()
         # Go on with the earliest posting of the word at the cut, then its neighbours.
         keep = max(0, until - beside)
@@ -258,10 +262,11 @@ def _similar_lines(documents: DataFrame, similarity: float, folder: str) -> Data
     posted = posted.repartition("word").sortWithinPartitions("word", by_size, "doc_id", "line")
     shared = stored(posted.mapInArrow(
         lambda batches: _with_partners(batches, similarity),
-        f"{', '.join(f'{c} {t}' for c, t in posted.dtypes)}, b struct<doc_id:{kind},line:int>, more boolean"), folder)
+        f"{', '.join(f'{c} {t}' for c, t in posted.dtypes)}, b struct<apart:int,doc_id:{kind},line:int>, more boolean"), folder)
 
-    # Most sets are similar to their earliest partner; only the others are held against all.
-    pairs = shared.where("b is not null").groupBy(place.alias("a")).agg(F.min("b").alias("b"))
+    # Most sets are similar to their closest partner; only the others are held against all.
+    pairs = shared.where("b is not null").groupBy(place.alias("a")).agg(F.min("b").alias("b")).select(
+        "a", F.struct("b.doc_id", "b.line").alias("b"))
     settled = stored(_verified(lines, pairs, similarity, folder), folder)
     left = shared.where("more or b is not null").join(settled, ["doc_id", "line"], "left_anti")
     pairs = left.alias("a").join(shared.alias("b"), "word").where("struct(b.doc_id, b.line) < struct(a.doc_id, a.line)")

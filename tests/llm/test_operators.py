@@ -271,9 +271,9 @@ def test_partners_do_not_depend_on_where_batches_end(nearest, monkeypatch):
     suits = lambda a, b: lines._may_match({k: np.array(v) for k, v in a.items()}, {k: np.array(v) for k, v in b.items()}, 0.8, lines._Arrays)
     kept = {r["doc_id"]: r for r in found(n)}
     for a in every:
-        before = [b["doc_id"] for b in every if b["word"] == a["word"] and b["doc_id"] < a["doc_id"] and suits(a, b)]
+        before = [((a["sketch"] ^ b["sketch"]).bit_count(), b["doc_id"]) for b in every if b["word"] == a["word"] and b["doc_id"] < a["doc_id"] and suits(a, b)]
         if before:
-            assert kept[a["doc_id"]]["more"] or kept[a["doc_id"]]["b"]["doc_id"] == min(before)
+            assert kept[a["doc_id"]]["more"] or kept[a["doc_id"]]["b"]["doc_id"] == min(before)[1]
 
 
 def test_sizes_of_parts_differ_no_more_than_the_sets(spark):
