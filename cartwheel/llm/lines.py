@@ -11,11 +11,12 @@ Equal sets are merged before anything is posted, and words that only one set has
 left out.  The postings of a word lie sorted by size, so a set's possible partners
 are its neighbours: each posting is held against them, and against the word's earliest
 one, in a single pass.  The closest partner is verified; only where that is no match
-are the others compared too.
+are the others compared too, up to the first that is similar.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import chain
 
@@ -223,6 +224,12 @@ def _with_partners(batches: Iterator[pa.RecordBatch], similarity: float) -> Iter
             rest, done = rows, until
 
 
+def _similar(a: Column, b: Column, a_size: Column, b_size: Column, similarity: float) -> Column:
+    """Whether two word sets of these sizes have the similarity."""
+    needed = similarity / (1 + similarity) * (a_size + b_size) - 1e-9
+    return F.size(F.array_intersect(a, b)) >= needed
+
+
 def _verified(lines: DataFrame, pairs: DataFrame, similarity: float, folder: str) -> DataFrame:
     """(doc_id, line) of each line ``a`` that is similar to ``b``, for ``pairs`` (a, b) of
     lines.  Two words of a pair count as one if 32 bits of their hashes agree."""
@@ -230,9 +237,26 @@ def _verified(lines: DataFrame, pairs: DataFrame, similarity: float, folder: str
     places = pairs.select("a.*").union(pairs.select("b.*")).distinct()
     sets = marked(lines, places, ["doc_id", "line"]).where("marked").select("doc_id", "line", "size", "words").dropDuplicates(["doc_id", "line"])
     of = lambda name: sets.select(F.struct("doc_id", "line").alias(name), F.col("words").alias(f"{name}_words"), F.col("size").alias(f"{name}_size"))
-    shared = F.size(F.array_intersect("a_words", "b_words"))
-    union = F.col("a_size") + F.col("b_size") - shared
-    return pairs.join(of("a"), "a").join(of("b"), "b").where(shared >= similarity * union - 1e-9).select("a.*").distinct()
+    similar = _similar(*map(F.col, ("a_words", "b_words", "a_size", "b_size")), similarity)
+    return pairs.join(of("a"), "a").join(of("b"), "b").where(similar).select("a.*").distinct()
+
+
+def _with_similar(left: DataFrame, posted: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """(doc_id, line) of each line posted in ``left`` that is similar to an earlier one in
+    ``posted``.  A semi-join takes the first such partner and makes no pairs, however many
+    variants a line has.  Postings meet by word and band of sizes: similar lines are at
+    most one band apart."""
+    partners = marked(posted, left.select("word").distinct(), ["word"]).where("marked").drop("marked")
+    places = left.select("doc_id", "line").union(partners.select("doc_id", "line")).distinct()
+    sets = marked(lines, places, ["doc_id", "line"]).where("marked").select("doc_id", "line", "words").dropDuplicates(["doc_id", "line"])
+    band = F.floor(F.log("size") / (1e-6 - math.log(similarity)))
+    a = left.join(sets, ["doc_id", "line"]).withColumn("band", F.explode(F.sequence(band - 1, band + 1))).alias("a")
+    b = partners.join(sets, ["doc_id", "line"]).withColumn("band", band).alias("b")
+    sides = [{name: F.col(f"{side}.{name}") for name in ("size", "place", "sketch", "counts")} for side in "ab"]
+    earlier = F.expr("struct(b.doc_id, b.line) < struct(a.doc_id, a.line)")
+    similar = _may_match(*sides, similarity, _Columns) & _similar(*(F.col(f"{side}.words") for side in "ab"), *(of["size"] for of in sides), similarity)
+    same = (F.col("a.word") == F.col("b.word")) & (F.col("a.band") == F.col("b.band"))
+    return a.join(b, same & earlier & similar, "left_semi").select("doc_id", "line").distinct()
 
 
 def similar_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -268,12 +292,8 @@ def _similar_lines(documents: DataFrame, similarity: float, folder: str) -> Data
     pairs = shared.where("b is not null").groupBy(place.alias("a")).agg(F.min("b").alias("b")).select(
         "a", F.struct("b.doc_id", "b.line").alias("b"))
     settled = stored(_verified(lines, pairs, similarity, folder), folder)
-    left = shared.where("more or b is not null").join(settled, ["doc_id", "line"], "left_anti")
-    pairs = left.alias("a").join(shared.alias("b"), "word").where("struct(b.doc_id, b.line) < struct(a.doc_id, a.line)")
-    sides = [{name: F.col(f"{side}.{name}") for name in ("size", "place", "sketch", "counts")} for side in "ab"]
-    pairs = pairs.where(_may_match(*sides, similarity, _Columns)).select(
-        F.struct("a.doc_id", "a.line").alias("a"), F.struct("b.doc_id", "b.line").alias("b")).distinct()
-    rest = _verified(lines, pairs, similarity, folder)
+    left = stored(shared.where("more or b is not null").drop("b", "more").join(settled, ["doc_id", "line"], "left_anti"), folder)
+    rest = _with_similar(left, shared.drop("b", "more"), lines, similarity)
 
     copies = lines.select("key", "doc_id", "line").join(first, "key").where(place > F.col("first")).select("doc_id", "line").distinct()
     return copies.union(settled).union(rest)
