@@ -135,7 +135,11 @@ def _may_match(a: dict, b: dict, similarity: float, lib) -> np.ndarray | Column:
 
 class _Arrays:
     ceil, least = np.ceil, np.minimum
-    differing = staticmethod(lambda a, b: np.bitwise_count(a ^ b))
+
+    @staticmethod
+    def differing(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The number of differing bits; numpy counts those of the absolute value, so signs have to go."""
+        return np.bitwise_count((a ^ b).view(np.uint64)).astype(np.int64)
 
     @staticmethod
     def apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -183,7 +187,7 @@ def _with_partners(batches: Iterator[pa.RecordBatch], similarity: float) -> Iter
         partner, before = np.zeros(len(rows), bool), np.zeros(len(rows), np.int64)  # any, and how many earlier ones
         none = 65 * len(rows)
         closest = np.full(len(rows), none)  # differing parities of the closest one before, times the rows, plus its rank
-        close = lambda at, other: np.bitwise_count(of["sketch"][at] ^ of["sketch"][other]).astype(np.int64) * len(rows) + rank[other]
+        close = lambda at, other: _Arrays.differing(of["sketch"][at], of["sketch"][other]) * len(rows) + rank[other]
         for way in (-1, 1):
             at = np.arange(done, until)
             for step in range(1, beside + 1):
@@ -230,10 +234,9 @@ def _similar(a: Column, b: Column, a_size: Column, b_size: Column, similarity: f
     return F.size(F.array_intersect(a, b)) >= needed
 
 
-def _verified(lines: DataFrame, pairs: DataFrame, similarity: float, folder: str) -> DataFrame:
+def _verified(lines: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
     """(doc_id, line) of each line ``a`` that is similar to ``b``, for ``pairs`` (a, b) of
     lines.  Two words of a pair count as one if 32 bits of their hashes agree."""
-    pairs = stored(pairs, folder)
     places = pairs.select("a.*").union(pairs.select("b.*")).distinct()
     sets = marked(lines, places, ["doc_id", "line"]).where("marked").select("doc_id", "line", "size", "words").dropDuplicates(["doc_id", "line"])
     of = lambda name: sets.select(F.struct("doc_id", "line").alias(name), F.col("words").alias(f"{name}_words"), F.col("size").alias(f"{name}_size"))
@@ -241,22 +244,22 @@ def _verified(lines: DataFrame, pairs: DataFrame, similarity: float, folder: str
     return pairs.join(of("a"), "a").join(of("b"), "b").where(similar).select("a.*").distinct()
 
 
-def _with_similar(left: DataFrame, posted: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+def _with_similar(left: DataFrame, posted: DataFrame, lines: DataFrame, similarity: float, folder: str) -> DataFrame:
     """(doc_id, line) of each line posted in ``left`` that is similar to an earlier one in
-    ``posted``.  A semi-join takes the first such partner and makes no pairs, however many
-    variants a line has.  Postings meet by word and band of sizes: similar lines are at
-    most one band apart."""
-    partners = marked(posted, left.select("word").distinct(), ["word"]).where("marked").drop("marked")
-    places = left.select("doc_id", "line").union(partners.select("doc_id", "line")).distinct()
-    sets = marked(lines, places, ["doc_id", "line"]).where("marked").select("doc_id", "line", "words").dropDuplicates(["doc_id", "line"])
+    ``posted``.  Semi-joins take the first such partner and make no pairs, however many
+    variants a line has: first by the filters alone, then, with the words of what is left,
+    by the similarity itself.  Postings meet by word and band of sizes: similar lines are
+    at most one band apart."""
     band = F.floor(F.log("size") / (1e-6 - math.log(similarity)))
-    a = left.join(sets, ["doc_id", "line"]).withColumn("band", F.explode(F.sequence(band - 1, band + 1))).alias("a")
-    b = partners.join(sets, ["doc_id", "line"]).withColumn("band", band).alias("b")
     sides = [{name: F.col(f"{side}.{name}") for name in ("size", "place", "sketch", "counts")} for side in "ab"]
-    earlier = F.expr("struct(b.doc_id, b.line) < struct(a.doc_id, a.line)")
-    similar = _may_match(*sides, similarity, _Columns) & _similar(*(F.col(f"{side}.words") for side in "ab"), *(of["size"] for of in sides), similarity)
-    same = (F.col("a.word") == F.col("b.word")) & (F.col("a.band") == F.col("b.band"))
-    return a.join(b, same & earlier & similar, "left_semi").select("doc_id", "line").distinct()
+    meet = (F.col("a.word") == F.col("b.word")) & (F.col("a.band") == F.col("b.band")) & F.expr(
+        "struct(b.doc_id, b.line) < struct(a.doc_id, a.line)") & _may_match(*sides, similarity, _Columns)
+    a, b = left.withColumn("band", F.explode(F.sequence(band - 1, band + 1))).alias("a"), posted.withColumn("band", band).alias("b")
+    a, b = stored(a.join(b, meet, "left_semi"), folder), stored(b.join(a, meet, "left_semi"), folder)
+    place = ["doc_id", "line"]
+    sets = marked(lines, a.select(place).union(b.select(place)).distinct(), place).where("marked").select(*place, "words").dropDuplicates(place)
+    similar = _similar(F.col("a.words"), F.col("b.words"), *(side["size"] for side in sides), similarity)
+    return a.join(sets, place).alias("a").join(b.join(sets, place).alias("b"), meet & similar, "left_semi").select(place).distinct()
 
 
 def similar_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -289,11 +292,14 @@ def _similar_lines(documents: DataFrame, similarity: float, folder: str) -> Data
         f"{', '.join(f'{c} {t}' for c, t in posted.dtypes)}, b struct<apart:int,doc_id:{kind},line:int>, more boolean"), folder)
 
     # Most sets are similar to their closest partner; only the others are held against all.
-    pairs = shared.where("b is not null").groupBy(place.alias("a")).agg(F.min("b").alias("b")).select(
-        "a", F.struct("b.doc_id", "b.line").alias("b"))
-    settled = stored(_verified(lines, pairs, similarity, folder), folder)
-    left = stored(shared.where("more or b is not null").drop("b", "more").join(settled, ["doc_id", "line"], "left_anti"), folder)
-    rest = _with_similar(left, shared.drop("b", "more"), lines, similarity)
+    pairs = stored(shared.where("b is not null").groupBy(place.alias("a")).agg(F.min("b").alias("b")).select(
+        "a", F.struct("b.doc_id", "b.line").alias("b")), folder)
+    settled = stored(_verified(lines, pairs, similarity), folder)
+    # A posting is done with if the verified partner was its only one.
+    tried = pairs.select("a.*", F.col("b").alias("tried"))
+    left = shared.where("more or b is not null").join(settled, ["doc_id", "line"], "left_anti").join(tried, ["doc_id", "line"], "left")
+    left = stored(left.where("more or struct(b.doc_id, b.line) != tried").drop("b", "more", "tried"), folder)
+    rest = _with_similar(left, shared.drop("b", "more"), lines, similarity, folder)
 
     copies = lines.select("key", "doc_id", "line").join(first, "key").where(place > F.col("first")).select("doc_id", "line").distinct()
     return copies.union(settled).union(rest)

@@ -285,3 +285,12 @@ def test_sizes_of_parts_differ_no_more_than_the_sets(spark):
     assert np.array_equal(lines._Arrays.apart(a, b), expected)
     rows = spark.createDataFrame([(int(x), int(y)) for x, y in zip(a, b)], "a long, b long")
     assert sorted(r[0] for r in rows.select(lines._Columns.apart(F.col("a"), F.col("b"))).collect()) == sorted(expected)
+
+
+def test_line_filters_agree_on_arrays_and_columns(spark):
+    rng = np.random.default_rng(7)
+    a, b = rng.integers(-(2**63), 2**63 - 1, (2, 500))
+    rows = spark.createDataFrame([(i, int(x), int(y)) for i, (x, y) in enumerate(zip(a, b))], "i int, a long, b long")
+    found = rows.select("i", lines._Columns.differing(F.col("a"), F.col("b")), lines._Columns.apart(F.col("a"), F.col("b"))).orderBy("i").collect()
+    assert [tuple(row)[1:] for row in found] == list(zip(lines._Arrays.differing(a, b).tolist(), lines._Arrays.apart(a, b).tolist()))
+    assert [row[1] for row in found] == [((int(x) ^ int(y)) % 2**64).bit_count() for x, y in zip(a, b)]
