@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.plans.shop import current_status, items_once_by_order
 from cartwheel.schemas import MONEY_SUM
+from cartwheel.session import ensure_checkpoint_dir
 from cartwheel.sources.tables import Tables
 
 DEMAND_FROM = dt.date(2024, 12, 4)
@@ -106,6 +107,9 @@ def customer_segments(orders: DataFrame, items: DataFrame, segments: int = 5) ->
     customers = own.groupBy("customer_id").agg(
         F.max(F.to_date("order_date")).alias("last"), F.count("*").alias("orders"),
         F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY_SUM).alias("revenue"))
+    # Every pass below reads one stored row per customer instead of all orders and items.
+    ensure_checkpoint_dir(orders.sparkSession)
+    customers = customers.checkpoint()
     latest = customers.agg(F.max("last")).first()[0]
     values = ["recency_days", "orders", "revenue"]
     customers = customers.withColumn("recency_days", F.datediff(F.lit(latest), "last")).select("customer_id", *values)

@@ -1,6 +1,7 @@
 """Forecasts are held against what came, and do not look ahead; segments are close groups."""
 
 import datetime as dt
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -64,3 +65,13 @@ def test_empty_tables_give_no_rows(spark, sf_dir):
     assert forecasts.product_demand_forecast(t.order_facts.limit(0)).count() == 0
     assert forecasts.customer_return_forecast(t.retail_orders.limit(0)).count() == 0
     assert forecasts.customer_segments(t.retail_orders.limit(0), t.retail_order_items).count() == 0
+
+
+def test_segments_add_up_orders_and_items_only_once(spark, tmp_path):
+    day = dt.datetime(2024, 1, 5)
+    spark.createDataFrame([(i, day + dt.timedelta(days=i), i % 9, "NEW", day, day) for i in range(30)],
+                          "order_id long, order_date timestamp_ntz, customer_id long, status string, updated_at timestamp_ntz, ingested_at timestamp_ntz"
+                          ).write.parquet(f"{tmp_path}/orders")
+    spark.createDataFrame([(i, i, Decimal(i)) for i in range(30)], "item_id long, order_id long, subtotal decimal(19,4)").write.parquet(f"{tmp_path}/items")
+    found = forecasts.customer_segments(spark.read.parquet(f"{tmp_path}/orders"), spark.read.parquet(f"{tmp_path}/items"))
+    assert found.count() == 9 and found.inputFiles() == []
