@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.plans.orders import CURRENT_ORDERS_SQL
@@ -13,13 +13,23 @@ from cartwheel.sources.tables import Tables
 LEVELS = ["period", "channel", "category_name"]
 
 
+def _levels(month: Column, channel: Column, category: Column) -> Column:
+    """The twelve totals that a month, channel and category count in, each as one text
+    with the category last, since only that may hold a colon."""
+    every = F.lit("all")
+    return F.array(*[F.concat_ws(":", period, c, name) for period in (month, F.substring(month, 1, 4), every)
+                     for c in (channel, every) for name in (category, every)])
+
+
 def sales_cube(facts: DataFrame, orders: DataFrame, items: DataFrame, products: DataFrame, subcategories: DataFrame,
                categories: DataFrame) -> DataFrame:
     """Lines, orders, customers and amount for every period (month, year or all), channel
     and category, with totals at every level.
 
-    Lines are first added up per order, month, channel and category; only those rows are
-    repeated for the levels above.  Orders and customers count once in each total.
+    Lines and amounts are first added up per month, channel and category; only those sums are
+    repeated for the levels above.  An order or customer counts once in each total: the cells
+    it is found in are gathered, at most as many as the report has.  Those with the same cells
+    are then counted together, so that no row per order and total is shuffled.
     """
     named = products.select("product_id", "subcategory_id").join(subcategories.select("subcategory_id", "category_id"), "subcategory_id").join(
         categories.select("category_id", "category_name"), "category_id").select("product_id", "category_name")
@@ -28,17 +38,26 @@ def sales_cube(facts: DataFrame, orders: DataFrame, items: DataFrame, products:
     heads = current_status(orders).select("order_id", "order_date", "customer_id")
     shop = items_once(items, "order_id", "product_id", "subtotal").join(heads, "order_id").select(
         F.lit("shop"), F.col("order_id").cast("string"), "order_date", "customer_id", "product_id", "subtotal")
-    lines = web.union(shop).join(named, "product_id", "left")
-    per_order = lines.groupBy(F.date_format("order_date", "yyyy-MM").alias("month"), "channel", F.coalesce("category_name", F.lit("Unassigned")).alias("category"),
-                              "order", "customer_id").agg(F.count("*").alias("lines"), F.sum("amount").alias("amount"))
-    every = F.lit("all")
-    levels = (per_order.withColumn("period", F.explode(F.array("month", F.substring("month", 1, 4), every)))
-              .withColumn("order", F.concat_ws(":", "channel", "order"))
-              .withColumn("channel", F.explode(F.array("channel", every)))
-              .withColumn("category_name", F.explode(F.array("category", every))))
-    return levels.groupBy(*LEVELS).agg(
-        F.sum("lines").alias("lines"), F.count_distinct("order").alias("orders"), F.count_distinct("customer_id").alias("customers"),
-        F.sum("amount").cast(MONEY_SUM).alias("amount"))
+    lines = web.union(shop).join(named, "product_id", "left").select(
+        F.date_format("order_date", "yyyy-MM").alias("month"), "channel", F.coalesce("category_name", F.lit("Unassigned")).alias("category"),
+        "order", "customer_id", "amount")
+    sums = lines.groupBy("month", "channel", "category").agg(F.count("*").alias("lines"), F.sum("amount").alias("amount")).select(
+        F.explode(_levels(F.col("month"), F.col("channel"), F.col("category"))).alias("level"), "lines", F.lit(0).alias("orders"), F.lit(0).alias("customers"), "amount")
+    # Each line stands for its order, named with its channel, and for its customer.
+    counted = F.explode(F.array(F.struct(F.col("channel").alias("kind"), F.col("order").alias("id")),
+                                F.struct(F.lit("customer").alias("kind"), F.col("customer_id").cast("string").alias("id"))))
+    cells = lines.select(counted.alias("of"), F.struct("month", "channel", "category").alias("cell")).where("of.id is not null").groupBy("of").agg(
+        F.sort_array(F.collect_set("cell")).alias("cells"))
+    alike = cells.groupBy((F.col("of.kind") == "customer").alias("customer"), "cells").agg(F.count("*").alias("n"))
+    reached = F.array_distinct(F.flatten(F.transform("cells", lambda c: _levels(c["month"], c["channel"], c["category"]))))
+    counts = alike.select(F.explode(reached).alias("level"), F.when(F.col("customer"), 0).otherwise(F.col("n")).alias("orders"),
+                          F.when(F.col("customer"), F.col("n")).otherwise(0).alias("customers"))
+    both = sums.unionByName(counts.select("level", F.lit(0).alias("lines"), "orders", "customers", F.lit(None).alias("amount")))
+    level = F.split("level", ":", 3)
+    return both.groupBy("level").agg(
+        F.sum("lines").alias("lines"), F.sum("orders").alias("orders"), F.sum("customers").alias("customers"),
+        F.sum("amount").cast(MONEY_SUM).alias("amount")).select(
+        *[level[i].alias(name) for i, name in enumerate(LEVELS)], "lines", "orders", "customers", "amount")
 
 
 def sales_cube_job(spark: SparkSession, base: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Products bought together: against SQL, and with one huge made-up basket."""
 
+import datetime as dt
+from decimal import Decimal
 from itertools import combinations
 
 import pytest
@@ -32,3 +34,20 @@ def test_pairs_of_a_huge_basket_are_spread_and_complete(spark):
     assert set(found) == set(combinations(range(300), 2))
     assert found[5, 7].together == 3 and found[5, 7].lift == pytest.approx(3 * 4 / 9) and found[5, 9].a_to_b == pytest.approx(1 / 3)
     assert baskets.product_affinity(items.limit(0)).count() == 0
+
+
+def test_cube_counts_orders_and_customers_once_in_each_total_without_repeating_rows(spark):
+    day, later = dt.datetime(2024, 1, 5), dt.datetime(2024, 2, 5)
+    facts = spark.createDataFrame([("a", 1, day, 7, 1, Decimal(2)), ("a", 2, day, 7, 2, Decimal(3)), ("b", 1, later, 7, 1, Decimal(4))],
+                                  "order_number string, line_number int, order_date timestamp_ntz, customer_id long, product_id long, sales_amount decimal(19,4)")
+    heads = spark.createDataFrame([(1, day, 7, "NEW", day, day), (2, day, None, "NEW", day, day)],
+                                  "order_id long, order_date timestamp_ntz, customer_id long, status string, updated_at timestamp_ntz, ingested_at timestamp_ntz")
+    items = spark.createDataFrame([(1, 1, 1, Decimal(5)), (2, 2, 9, None)], "item_id long, order_id long, product_id long, subtotal decimal(19,4)")
+    products = spark.createDataFrame([(1, 1), (2, 2)], "product_id long, subcategory_id long")
+    subcategories = spark.createDataFrame([(1, 1), (2, 2)], "subcategory_id long, category_id long")
+    categories = spark.createDataFrame([(1, "Bikes: all"), (2, "Helmets")], "category_id long, category_name string")
+    report = cube.sales_cube(facts, heads, items, products, subcategories, categories)
+    found = {tuple(r)[:3]: tuple(r)[3:] for r in report.collect()}
+    assert found["all", "all", "all"] == (5, 4, 1, 14) and found["2024", "web", "all"] == (3, 2, 1, 9)
+    assert found["2024-01", "all", "Bikes: all"] == (2, 2, 1, 7) and found["all", "shop", "Unassigned"] == (1, 1, 0, None)
+    assert "Expand" not in report._jdf.queryExecution().executedPlan().toString()
