@@ -1,17 +1,13 @@
 """Daily shop revenue maintained incrementally from the order and item streams.
 
-Built from Spark's own stateful streaming operators, all JVM-side:
-
-* item copies are removed by streaming de-duplication on ``item_id``;
-* order status rows are reduced to distinct (order id, order day) pairs;
-* a stream-stream inner join on the order id pairs each item with each day of
-  its order exactly once, whichever side arrives first and however late;
-* every micro-batch's pairs are summed per day and stored in a folder of their own,
-  which a replay overwrites; the table adds the batches up.
-
-By default nothing is dropped for lateness, so the de-duplication and join
-state keep every key; on a cluster use the RocksDB state store provider so
-the state lives on local disk with incremental checkpoints.  A ``retention``
+Built from Spark's own stateful streaming operators, all JVM-side.  One streaming
+aggregation per order id keeps the distinct days and the distinct items of the order,
+whichever arrive first and however late, in a single row of state.  Each micro-batch
+stores what the orders it changed have come to, in a folder of its own, which a replay
+overwrites; of an order's stored rows the newest count.
+
+By default nothing is dropped for lateness, so the state keeps every order.  It lies on
+local disk with checkpoints, not in executor memory.  A ``retention``
 window bounds the state to that span of ingest time instead, for feeds whose
 lateness is known to be bounded.
 """
@@ -22,25 +18,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.schemas import MONEY_SUM
-from cartwheel.streaming.sinks import batch_writer, read_batches
+from cartwheel.streaming.sinks import batch_writer, read_batches, state_on_disk
 
-BATCH_SCHEMA = "order_day date, total decimal(29,4), items bigint"
+BATCH_SCHEMA = "order_id bigint, order_day date, total decimal(29,4), items bigint"
 
 
-def revenue_pairs(orders: DataFrame, items: DataFrame, retention: str | None = None) -> DataFrame:
+def order_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Stream of changed orders (update output mode): each day of the order with the sum and
+    number of its distinct items.  Copies of an item are identical, so a set holds them once."""
+    days = orders.select("order_id", F.to_date("order_date").alias("day"), F.lit(None).cast(items.select(F.struct("item_id", "subtotal")).schema[0].dataType).alias("item"))
+    rows = days.union(items.select("order_id", F.lit(None).cast("date"), F.struct("item_id", "subtotal")))
+    held = rows.where("order_id is not null").groupBy("order_id").agg(F.collect_set("day").alias("days"), F.collect_set("item").alias("items"))
+    total = F.aggregate(F.filter(F.col("items")["subtotal"], lambda s: s.isNotNull()), F.lit(None).cast(MONEY_SUM),
+                        lambda total, s: (F.coalesce(total, F.lit(0)) + s).cast(MONEY_SUM))
+    return held.where(F.size("items") > 0).select("order_id", F.explode("days").alias("order_day"), total.alias("total"), F.size("items").cast("bigint").alias("items"))
+
+
+def revenue_pairs(orders: DataFrame, items: DataFrame, retention: str) -> DataFrame:
     """Stream of (order_day, item_id, subtotal): each distinct item once per day of its order.
 
-    Without ``retention`` every order and item stays in state, so any late row
-    still counts.  With ``retention`` (e.g. ``"60 days"``), state is bounded:
-    copies are de-duplicated within that window of ingest time, and an item
-    is joined to its order only if the two arrived within ``retention`` of
-    each other; rows outside the window are not counted.
+    State is bounded by ``retention`` (e.g. ``"60 days"``): copies are de-duplicated
+    within that window of ingest time, and an item is joined to its order only if the
+    two arrived within ``retention`` of each other; rows outside the window are not counted.
     """
-    if retention is None:
-        days = orders.select("order_id", F.to_date("order_date").alias("order_day")).dropDuplicates(
-            ["order_id", "order_day"])
-        once = items.select("item_id", "order_id", "subtotal").dropDuplicates(["item_id"])
-        return once.join(days, "order_id").select("order_day", "item_id", "subtotal")
     days = (orders.select("order_id", F.to_date("order_date").alias("order_day"),
                           F.col("ingested_at").cast("timestamp").alias("o_at"))
             .withWatermark("o_at", retention).dropDuplicatesWithinWatermark(["order_id", "order_day"]))
@@ -59,18 +59,30 @@ def start_daily_revenue_stream(spark: SparkSession, orders: DataFrame, items: Da
 
     ``orders`` and ``items`` are streaming DataFrames with the shop tables'
     columns.  Progress and operator state live in ``checkpoint``; each micro-batch's
-    sums per day are stored under ``table_path``.
+    results are stored under ``table_path``.
     """
     def per_day(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("order_day").agg(F.sum("subtotal").cast(MONEY_SUM).alias("total"), F.count("*").alias("items"))
+        return batch.groupBy(F.lit(None).cast("bigint").alias("order_id"), "order_day").agg(
+            F.sum("subtotal").cast(MONEY_SUM).alias("total"), F.count("*").alias("items"))
 
-    stream = revenue_pairs(orders, items, retention).writeStream.foreachBatch(batch_writer(spark, table_path, per_day)).option(
-        "checkpointLocation", checkpoint).outputMode("append")
+    if retention is None:
+        changes, result, mode = order_revenue(orders, items), lambda batch: batch, "update"
+    else:
+        changes, result, mode = revenue_pairs(orders, items, retention), per_day, "append"
+    stream = changes.writeStream.foreachBatch(batch_writer(spark, table_path, result)).option(
+        "checkpointLocation", checkpoint).outputMode(mode)
     stream = stream.trigger(availableNow=True) if available_now else stream
-    return stream.start()
+    with state_on_disk(spark):
+        return stream.start()
 
 
 def daily_revenue_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """Revenue and items per order day, added up over the micro-batches stored so far."""
-    return read_batches(spark, table_path, BATCH_SCHEMA).groupBy("order_day").agg(
-        F.sum("total").cast(MONEY_SUM).alias("total"), F.sum("items").alias("items"))
+    """Revenue and items per order day, added up over what the micro-batches stored so far.
+
+    Rows of an order replace those of earlier micro-batches; rows without an order id are
+    sums of one micro-batch, which all count.
+    """
+    rows = read_batches(spark, table_path, BATCH_SCHEMA)
+    own = F.when(F.col("order_id").isNull(), F.col("epoch")).alias("own")
+    newest = rows.groupBy("stream", "order_id", own, "order_day").agg(F.max(F.struct("epoch", "total", "items")).alias("r"))
+    return newest.groupBy("order_day").agg(F.sum("r.total").cast(MONEY_SUM).alias("total"), F.sum("r.items").alias("items"))
