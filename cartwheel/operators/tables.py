@@ -76,7 +76,8 @@ class PartitionedTable:
             F.count("*"), F.sum(F.xxhash64(*self.schema.names).cast("decimal(38,0)")))
         changed = [row[0] for row in content(new).subtract(content(old)).collect()]
         if changed:
-            (self.within(new, changed).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            # Rows of one partition are brought together, or every task would add a small file to each.
+            (self.within(new, changed).hint("rebalance", self.partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(self.partition).parquet(self.path))
         return self.rows()
 

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from cartwheel.operators.tables import PartitionedTable
 from cartwheel.plans.shop import current_row_struct
+from cartwheel.streaming.sinks import setting, state_on_disk
 
 CURRENT_SCHEMA = T.StructType([
     T.StructField("order_id", T.LongType()),
@@ -48,12 +49,15 @@ def start_status_upsert_stream(spark: SparkSession, orders: DataFrame, table_pat
     def merge(batch: DataFrame, epoch_id: int) -> None:
         # Update mode emits each changed order once per micro-batch, with its full
         # aggregate, so the incoming row always wins and a replayed batch changes nothing.
-        _table(spark, table_path).merge(batch.withColumn("month", F.date_format("order_date", "yyyy-MM")), ["order_id"])
+        # Streams turn adaptive execution off, without which every task adds a small file to each month.
+        with setting(batch.sparkSession, "spark.sql.adaptive.enabled", "true"):
+            _table(spark, table_path).merge(batch.withColumn("month", F.date_format("order_date", "yyyy-MM")), ["order_id"])
 
     stream = current_status_changes(orders).writeStream.foreachBatch(merge).option(
         "checkpointLocation", checkpoint).outputMode("update")
     stream = stream.trigger(availableNow=True) if available_now else stream
-    return stream.start()
+    with state_on_disk(spark):
+        return stream.start()
 
 
 def current_status_table(spark: SparkSession, table_path: str) -> DataFrame:

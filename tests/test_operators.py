@@ -204,3 +204,12 @@ def test_versions_count_update_times_over_all_merges(spark, tmp_path):
     for batch, expected in (((first,), ("PENDING", 1)), ((second, first), ("COMPLETE", 2)), ((late,), ("COMPLETE", 3)), ((late,), ("COMPLETE", 3))):
         (row,) = merge_current_status(spark, orders(*batch), str(tmp_path / "t")).collect()
         assert (row.status, row.versions) == expected
+
+
+def test_stored_table_keeps_few_files_in_each_partition(spark, tmp_path):
+    from cartwheel.operators.tables import PartitionedTable
+
+    rows = spark.range(0, 4000, 1, 8).selectExpr("id", "cast(id % 5 as string) AS month")
+    table = PartitionedTable(spark, str(tmp_path / "t"), rows.schema, "month")
+    assert table.replace(table.rows(), rows).count() == 4000
+    assert len(list((tmp_path / "t").glob("month=*/part-*.parquet"))) == 5
