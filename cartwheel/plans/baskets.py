@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwheel.plans.orders import CURRENT_ORDERS_SQL
-from cartwheel.plans.shop import current_status
+from cartwheel.plans.shop import current_row_struct
 from cartwheel.sources.tables import Tables
 
 BLOCK = 256  # products of a basket that are paired in one group, at most about
@@ -47,22 +47,35 @@ def product_recommendations(orders: DataFrame, items: DataFrame, most: int = 5)
     """For each customer, the ``most`` products not yet bought that are most often in
     orders with one already bought.
 
-    Of the products that go with a bought one, only the first ``most`` and as many more
-    as the customer has products can matter, since at most those are taken out.
+    Each bought product has a list of those that go with it, best first.  The heads of the
+    lists give nearly every customer ``most`` products, and what follows in a list matters
+    only if it scores no less than the last of these.  Of any list, only the first ``most``
+    and as many more as the customer has products can matter, since at most those are taken out.
     """
-    pairs = product_affinity(items)
-    ways = pairs.select(F.col("product_a").alias("had"), F.col("product_b").alias("product_id"), F.col("a_to_b").alias("score")).union(
-        pairs.select("product_b", "product_a", "b_to_a"))
-    ways = ways.withColumn("place", F.row_number().over(Window.partitionBy("had").orderBy(F.desc("score"), "product_id")))
-    buyers = current_status(orders).where("customer_id is not null").select("order_id", "customer_id")
+    way = lambda had, other, score: F.struct(F.col(had).alias("had"), F.col(other).alias("candidate"), F.col(score).alias("score"))
+    ways = product_affinity(items).select(F.inline(F.array(way("product_a", "product_b", "a_to_b"), way("product_b", "product_a", "b_to_a"))))
+    ways = ways.withColumn("place", F.row_number().over(Window.partitionBy("had").orderBy(F.desc("score"), "candidate")))
+    current = orders.groupBy("order_id").agg(F.max(current_row_struct()).alias("r"))
+    buyers = current.select("order_id", "r.customer_id").where("customer_id is not null")
     bought = items.select("order_id", "product_id").distinct().join(buyers, "order_id").select("customer_id", "product_id").distinct()
-    counts = bought.groupBy("customer_id").agg(F.count("*").alias("products"))
-    found = bought.join(counts, "customer_id").join(
-        ways.withColumnRenamed("product_id", "candidate"), (F.col("product_id") == F.col("had")) & (F.col("place") <= F.col("products") + most))
-    best = found.groupBy("customer_id", F.col("candidate").alias("product_id")).agg(F.max("score").alias("score"))
-    new = best.join(bought, ["customer_id", "product_id"], "left_anti")
-    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id"))
-    return new.withColumn("rank", rank).where(F.col("rank") <= most).select("customer_id", "rank", "product_id", "score")
+
+    def best(found: DataFrame) -> DataFrame:
+        scores = found.groupBy("customer_id", F.col("candidate").alias("product_id")).agg(F.max("score").alias("score"))
+        new = scores.join(bought, ["customer_id", "product_id"], "left_anti")
+        rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id"))
+        return new.withColumn("rank", rank).where(F.col("rank") <= most).select("customer_id", "rank", "product_id", "score")
+
+    head = most + 2
+    had = bought.withColumnRenamed("product_id", "had")
+    first = best(had.join(ways.where(F.col("place") <= head), "had"))
+    reached = first.where(F.col("rank") == most).select("customer_id", F.col("score").alias("reached"))
+    counts = had.groupBy("customer_id").agg(F.count("*").alias("products")).join(reached, "customer_id", "left")
+    matters = (F.col("place") <= F.col("products") + most) & (F.col("reached").isNull() | (F.col("score") >= F.col("reached")))
+    # Most lists end with the head: what follows it is looked at before the rest is read.
+    longer = had.join(counts, "customer_id").join(ways.where(F.col("place") == head + 1), "had").where(matters).drop("candidate", "score", "place")
+    rest = longer.join(ways.where(F.col("place") > head), "had").where(matters)
+    return best(first.withColumnRenamed("product_id", "candidate").select("customer_id", "candidate", "score").union(
+        rest.select("customer_id", "candidate", "score")))
 
 
 def product_affinity_job(spark: SparkSession, base: str) -> DataFrame:
