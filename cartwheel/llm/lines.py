@@ -1,17 +1,17 @@
 """Removal of repeated and nearly repeated lines by an exact set-similarity join.
 
-A line is the set of its words.  Words are ordered from rare to frequent, and only
-a line's rarest words are posted: two lines whose Jaccard similarity reaches the
-threshold share at least one of those.  Length, position and a parity sketch of the
-whole set rule out most pairs that meet by chance, and what is left is verified on
-the full sets.  A line goes if a line before it (by doc_id, then line number) is
-similar enough.
-
-Equal sets are merged before anything is posted, and words that only one set has are
-left out.  The postings of a word lie sorted by size, so a set's possible partners
-are its neighbours: each posting is held against them, and against the word's earliest
-one, in a single pass.  The closest partner is verified; only where that is no match
-are the others compared too, up to the first that is similar.
+A line is the set of its words, ordered from rare to frequent.  Two lines whose Jaccard
+similarity reaches the threshold have two words in common that follow each other in both,
+and the first such pair comes early, so only a line's first pairs are posted.  Few lines
+share a pair by chance, and pairs that only one line has are left out before anything
+else is moved.  Length, position and a parity sketch of the whole set rule out most lines
+that still meet by chance, and what is left is verified on the full sets.  A line goes if
+a line before it (by doc_id, then line number) is similar enough.
+
+Equal sets are merged before anything is posted.  The postings of a pair lie sorted by
+size, so a set's possible partners are its neighbours: each posting is held against them,
+and against the pair's earliest one, in a single pass.  The closest partner is verified;
+only where that is no match are the others compared too, up to the first that is similar.
 """
 
 from __future__ import annotations
@@ -30,7 +30,8 @@ from cartwheel.llm.common import marked, mix, scratch, stored, text_slices, word
 
 RARITY = 22  # words are counted in 2**RARITY buckets; the order needs no exact counts
 NEWLINE = 10
-ALONE = 1  # the frequency class of words that only one line and its copies have
+BLOCK = 1 << 14  # buckets whose counts are moved together
+KEYS = 20  # about 2**KEYS keys of postings are held against each other at once
 COUNTS = 16  # parts of a set whose sizes, modulo 16, are kept
 NEAREST = 128  # sets on either side that a posting is held against
 
@@ -45,41 +46,39 @@ def _line_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per word bucket: how many words, and the least and greatest code of their lines."""
+    """How many words are in each bucket, as rows of BLOCK counts."""
     total = np.zeros(1 << RARITY, np.uint32)
-    least, most = np.full(1 << RARITY, (1 << 32) - 1, np.uint32), np.zeros(1 << RARITY, np.uint32)
     for _, data, offsets in text_slices(batches):
-        words, line, _ = _line_words(data, offsets)
-        if not len(words):
-            continue
-        bucket = (words >> np.uint64(64 - RARITY)).astype(np.int64)
-        begin = np.flatnonzero(np.append(True, line[1:] != line[:-1]))
-        codes = (np.add.reduceat(mix(words), begin) >> np.uint64(32)).astype(np.uint32)
-        codes = np.repeat(codes, np.diff(np.append(begin, len(words))))
-        np.add.at(total, bucket, np.uint32(1))
-        np.minimum.at(least, bucket, codes)
-        np.maximum.at(most, bucket, codes)
-    found = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), *(pa.array(of[found].astype(np.int64)) for of in (total, least, most))],
-                                     ["bucket", "n", "least", "most"])
+        np.add.at(total, (_line_words(data, offsets)[0] >> np.uint64(64 - RARITY)).astype(np.int64), np.uint32(1))
+    for block, counts in enumerate(total.reshape(-1, BLOCK)):
+        if counts.any():
+            yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "counts": [counts.tobytes()]})
+
+
+def _classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The frequency classes of blocks, from all their counts."""
+    total = {}
+    for batch in batches:
+        for block, counts in zip(*(column.to_pylist() for column in batch.columns)):
+            total[block] = total.get(block, 0) + np.frombuffer(counts, np.uint32).astype(np.int64)
+    for block, counts in total.items():
+        classes = np.minimum(63, 2 * np.log2(1 + counts)).astype(np.uint8)
+        yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "classes": [classes.tobytes()]})
 
 
 def word_frequency(documents: DataFrame) -> np.ndarray:
-    """Frequency class of each word bucket, from all words of all documents: ALONE if they
-    are of a single line and its copies (told by 32 bits of a hash), else twice the binary
-    logarithm of their count.  The table has 2**RARITY entries at any size."""
-    counts = documents.select("text").mapInArrow(_count, "bucket int, n long, least long, most long")
-    frequency = F.when(F.min("least") == F.max("most"), ALONE).otherwise(F.least(F.lit(63), 1 + 2 * F.log2(1 + F.sum("n")))).cast("tinyint")
-    counts = counts.groupBy("bucket").agg(frequency.alias("class")).toArrow()
-    classes = np.full(1 << RARITY, ALONE, np.uint8)  # it is sent to every executor
-    classes[counts["bucket"].to_numpy()] = counts["class"].to_numpy()
-    return classes
-
-
-def _sets(batches: Iterator[pa.RecordBatch], classes: np.ndarray, similarity: float) -> Iterator[pa.RecordBatch]:
+    """Frequency class of each word bucket, from all words of all documents: twice the
+    binary logarithm of their count.  The table has 2**RARITY entries at any size."""
+    counts = documents.select("text").mapInArrow(_count, "block int, counts binary").repartition("block")
+    classes = np.zeros((1 << RARITY) // BLOCK * BLOCK, np.uint8).reshape(-1, BLOCK)  # it is sent to every executor
+    for row in counts.mapInArrow(_classes, "block int, classes binary").toArrow().to_pylist():
+        classes[row["block"]] = np.frombuffer(row["classes"], np.uint8)
+    return classes.ravel()
+
+
+def _sets(batches: Iterator[pa.RecordBatch], classes: np.ndarray) -> Iterator[pa.RecordBatch]:
     """One row per line with words: its place, the key, sketch and size of its word set,
-    and 32 bits of each word's hash from the rarest on, without words that no other set
-    has.  As many are posted as are left of those that a similar line must share one of."""
+    and 32 bits of each word's hash from the rarest on."""
     for rows, data, offsets in text_slices(batches):
         words, line, first = _line_words(data, offsets)
         if not len(words):
@@ -96,25 +95,115 @@ def _sets(batches: Iterator[pa.RecordBatch], classes: np.ndarray, similarity: fl
         new = np.append(True, (words[1:] != words[:-1]) | (line[1:] != line[:-1]))
         words, line = words[new], line[new]
         begin = np.searchsorted(line, np.arange(len(present)))
-        size = np.diff(np.append(begin, len(line)))
+        ends = np.append(begin, len(line))
         spread = mix(words)
         key = np.add.reduceat(spread, begin)
         sketch = np.bitwise_xor.reduceat(np.uint64(1) << (spread >> np.uint64(58)), begin)
-        counts = np.zeros(len(present), np.uint64)
-        for part in range(COUNTS):
-            inside = np.add.reduceat((spread & np.uint64(COUNTS - 1) == part).astype(np.uint64), begin)
-            counts |= (inside & np.uint64(15)) << np.uint64(4 * part)
-        known = classes[(words >> np.uint64(64 - RARITY)).astype(np.int64)] > ALONE
-        alone = size - np.add.reduceat(known.astype(np.int64), begin)
-        posted = size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1
-        short = (spread[known] >> np.uint64(32)).astype(np.uint32).view(np.int32)
-        ends = np.concatenate(([0], np.cumsum(size - alone)))
+        inside = np.bincount(line * COUNTS + (spread & np.uint64(COUNTS - 1)).astype(np.int64), minlength=COUNTS * len(present))
+        counts = ((inside.reshape(-1, COUNTS) & 15).astype(np.uint64) << np.arange(0, 4 * COUNTS, 4, dtype=np.uint64)).sum(1, dtype=np.uint64)
+        short = (spread >> np.uint64(32)).astype(np.uint32).view(np.int32)
         owner = np.searchsorted(first, present, "right") - 1
         yield pa.RecordBatch.from_arrays([
             rows.column(0).take(pa.array(owner)), pa.array((present - first[owner]).astype(np.int32)),
-            pa.array(key.view(np.int64)), pa.array(sketch.view(np.int64)), pa.array(counts.view(np.int64)), pa.array(size.astype(np.int32)),
-            pa.array(np.maximum(posted - alone, 0).astype(np.int32)), pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(short)),
-        ], ["doc_id", "line", "key", "sketch", "counts", "size", "posted", "words"])
+            pa.array(key.view(np.int64)), pa.array(sketch.view(np.int64)), pa.array(counts.view(np.int64)), pa.array(np.diff(ends).astype(np.int32)),
+            pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(short)),
+        ], ["doc_id", "line", "key", "sketch", "counts", "size", "words"])
+
+
+def _keys(batch: pa.RecordBatch, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What the sets of a batch are posted under: row, place and 64-bit key of each posting.
+
+    Of two similar sets, let one have s words, o of them in the other.  Each word that
+    only one of the sets has parts two common words at most, so the first common words
+    that follow each other in both start at place s - o * (2 - 1 / similarity) at most.
+    There are such words unless the sets are too small; these are posted by single words too.
+    """
+    lists = batch.column(batch.schema.get_field_index("words"))
+    offsets, words = lists.offsets.to_numpy().astype(np.int64), lists.values.to_numpy().view(np.uint32).astype(np.uint64)
+    size = np.diff(offsets)
+    common = np.ceil(similarity * size - 1e-9)  # at least
+
+    def posted(n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        n = n.astype(np.int64)
+        return np.repeat(np.arange(len(n)), n), np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+
+    row, place = posted(np.clip(np.floor(size - common * (2 - 1 / similarity) + 1e-9) + 1, 0, np.maximum(size - 1, 0)))
+    at = offsets[row] + place
+    pairs = mix(words[at] << np.uint64(32) | words[np.minimum(at + 1, len(words) - 1)])
+    both = size + common  # words of the set and its smallest partner
+    small = (3 * similarity / (1 + similarity) - 1) * both <= 1 + 1e-9
+    alone, first = posted(np.where(small, size - common + 1, 0))
+    return np.append(row, alone), np.append(place, first), np.append(pairs, mix(words[offsets[alone] + first]))
+
+
+def _dealt(batches: Iterator[pa.RecordBatch], similarity: float, bits: int) -> Iterator[pa.RecordBatch]:
+    """The keys of all postings, dealt by their first ``bits`` bits; each row has the next
+    32 bits of many keys.  A key that comes often is put out twice."""
+    def put_out(keys: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        codes = np.sort(np.concatenate(keys) >> np.uint64(32 - bits))
+        codes = codes[np.append([True, True], codes[2:] != codes[:-2])[: len(codes)]]
+        part = (codes >> np.uint64(32)).astype(np.int32)
+        begin = np.flatnonzero(np.append(True, part[1:] != part[:-1])[: len(part)])
+        for i, j in zip(begin, np.append(begin[1:], len(part))):
+            yield pa.RecordBatch.from_pydict({"part": part[i : i + 1], "codes": [codes[i:j].astype(np.uint32).tobytes()]})
+
+    keys, n = [], 0
+    for batch in batches:
+        keys.append(_keys(batch, similarity)[2])
+        n += len(keys[-1])
+        if n >= 1 << 22:
+            yield from put_out(keys)
+            keys, n = [], 0
+    if n:
+        yield from put_out(keys)
+
+
+def _repeated(batches: Iterator[pa.RecordBatch], slots: int) -> Iterator[pa.RecordBatch]:
+    """Per part, 2**``slots`` bits that mark the keys which come more than once; the rows
+    are sorted by part."""
+    def marks(part: int, codes: list[bytes]) -> pa.RecordBatch:
+        found = np.sort(np.frombuffer(b"".join(codes), np.uint32))
+        bits = np.zeros(1 << slots, bool)
+        bits[found[1:][found[1:] == found[:-1]] >> np.uint32(32 - slots)] = True
+        return pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "bits": [np.packbits(bits).tobytes()]})
+
+    current, held = None, []
+    for batch in batches:
+        for part, codes in zip(*(column.to_pylist() for column in batch.columns)):
+            if part != current and held:
+                yield marks(current, held)
+                held = []
+            current = part
+            held.append(codes)
+    if held:
+        yield marks(current, held)
+
+
+def _shared_keys(sets: DataFrame, similarity: float, words: int) -> np.ndarray:
+    """A bitmap by the first bits of a key, of those keys that several sets are posted
+    under.  It has from 2**20 to 2**28 slots (32 MB), by the number of ``words`` in all
+    sets; few others are marked too."""
+    bits = max(0, min(20, words.bit_length() - KEYS))
+    slots = max(20, min(28, words.bit_length())) - bits
+    dealt = sets.select("words").mapInArrow(lambda batches: _dealt(batches, similarity, bits), "part int, codes binary")
+    found = dealt.repartition("part").sortWithinPartitions("part").mapInArrow(lambda batches: _repeated(batches, slots), "part int, bits binary")
+    bitmap = np.zeros((1 << bits, (1 << slots) // 8), np.uint8)
+    for row in found.toArrow().to_pylist():
+        bitmap[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    return bitmap.ravel()
+
+
+def _postings(batches: Iterator[pa.RecordBatch], similarity: float, shared: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Size, sketches and place of each set, once per key that other sets may have too;
+    32 bits of the key as ``word``."""
+    slots = (8 * len(shared)).bit_length() - 1
+    for batch in batches:
+        row, place, key = _keys(batch, similarity)
+        slot = (key >> np.uint64(64 - slots)).astype(np.int64)
+        at = np.flatnonzero(shared[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1)
+        sets = batch.select(["size", "sketch", "counts", "doc_id", "line"]).take(pa.array(row[at]))
+        yield pa.RecordBatch.from_arrays([*sets.columns, pa.array(place[at].astype(np.int32)), pa.array(key[at].astype(np.uint32).view(np.int32))],
+                                         [*sets.schema.names, "place", "word"])
 
 
 def _near_size(a: np.ndarray | Column, b: np.ndarray | Column, similarity: float) -> np.ndarray | Column:
@@ -182,8 +271,10 @@ def _with_partners(batches: Iterator[pa.RecordBatch], similarity: float) -> Iter
         of = {name: rows[name].to_numpy() for name in ("word", "size", "place", "sketch", "counts")}
         take = lambda places: {name: values[places] for name, values in of.items()}
         by_place = pc.sort_indices(rows, [("doc_id", "ascending"), ("line", "ascending")]).to_numpy()
-        rank = np.empty(len(rows), np.int64)
-        rank[by_place] = np.arange(len(rows))
+        places = rows.select(["doc_id", "line"]).take(pa.array(by_place))
+        same = np.logical_and(*(pc.equal(c.slice(1), c.slice(0, len(c) - 1)).to_numpy() for c in places.columns))
+        rank = np.empty(len(rows), np.int64)  # a line that comes twice is not before itself
+        rank[by_place] = np.maximum.accumulate(np.where(np.append(False, same)[: len(rows)], 0, np.arange(len(rows))))
         partner, before = np.zeros(len(rows), bool), np.zeros(len(rows), np.int64)  # any, and how many earlier ones
         none = 65 * len(rows)
         closest = np.full(len(rows), none)  # differing parities of the closest one before, times the rows, plus its rank
@@ -274,15 +365,17 @@ def _similar_lines(documents: DataFrame, similarity: float, folder: str) -> Data
     kind = documents.schema["doc_id"].dataType.simpleString()
     place = F.struct("doc_id", "line")
     lines = stored(documents.where("doc_id is not null").select("doc_id", "text").mapInArrow(
-        lambda batches: _sets(batches, classes, similarity),
-        f"doc_id {kind}, line int, key long, sketch long, counts long, size int, posted int, words array<int>"), folder)
-    first = stored(lines.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1"), folder)
-
-    # Post the rare words of each set once: of its first line, if it has copies.
-    found = marked(lines, first, ["key"])
-    once = found.where("not marked").select(lines.columns).union(
-        found.where("marked").join(first, "key", "left").where(F.col("first").isNull() | (place == F.col("first"))).select(lines.columns))
-    posted = once.select("size", "sketch", "counts", "doc_id", "line", F.posexplode(F.slice("words", F.lit(1), F.col("posted"))).alias("place", "word"))
+        lambda batches: _sets(batches, classes),
+        f"doc_id {kind}, line int, key long, sketch long, counts long, size int, words array<int>"), folder)
+    first = stored(lines.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("copies")), folder)
+
+    # Post each set once: its first line, if it has copies.  The few copies that are
+    # marked by chance do no harm, so their words need not be moved to leave them out.
+    once = marked(lines, first.select("first.*"), ["doc_id", "line"]).where("marked")
+    keys = _shared_keys(once, similarity, lines.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0])
+    posted = once.select("size", "sketch", "counts", "doc_id", "line", "words").mapInArrow(
+        lambda batches: _postings(batches, similarity, keys),
+        f"size int, sketch long, counts long, doc_id {kind}, line int, place int, word int")
     # Sizes rise for half of the words and fall for the others, so that a variant comes
     # after the group's earliest member under some word, whichever of them is longer.
     by_size = F.when(F.col("word") % 2 == 0, F.col("size")).otherwise(-F.col("size"))
@@ -301,8 +394,9 @@ def _similar_lines(documents: DataFrame, similarity: float, folder: str) -> Data
     left = stored(left.where("more or struct(b.doc_id, b.line) != tried").drop("b", "more", "tried"), folder)
     rest = _with_similar(left, shared.drop("b", "more"), lines, similarity, folder)
 
-    copies = lines.select("key", "doc_id", "line").join(first, "key").where(place > F.col("first")).select("doc_id", "line").distinct()
-    return copies.union(settled).union(rest)
+    copied = first.where("copies > 1")
+    copies = lines.select("key", "doc_id", "line").join(copied, "key").where(place > F.col("first")).select("doc_id", "line")
+    return copies.union(settled).union(rest).distinct()
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

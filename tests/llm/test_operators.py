@@ -78,6 +78,13 @@ def test_similar_lines_match_brute_force(spark):
         assert found[i].text == kept
 
 
+def test_rows_that_come_twice_keep_their_lines(spark):
+    texts = {1: prose(21, 30), 2: prose(22, 30), 3: prose(21, 30) + " more"}
+    twice = docs(spark, texts).union(docs(spark, texts))
+    found = lines.without_similar_lines(twice).select("doc_id", "removed_lines").collect()
+    assert sorted(map(tuple, found)) == [(1, []), (1, []), (2, []), (2, []), (3, [0]), (3, [0])]
+
+
 def test_words_that_agree_in_part_of_their_hash_are_told_apart(spark):
     names = [f"id{i:07d}" for i in range(1 << 20)]
     hashes = lines.word_hashes(np.frombuffer(" ".join(names).encode(), np.uint8), np.arange(len(names)) * 10)
@@ -276,6 +283,32 @@ def test_partners_do_not_depend_on_where_batches_end(nearest, monkeypatch):
             assert kept[a["doc_id"]]["more"] or kept[a["doc_id"]]["b"]["doc_id"] == min(before)[1]
 
 
+@pytest.mark.parametrize("similarity", [0.4, 0.55, 0.8, 0.9])
+def test_similar_sets_are_posted_under_a_common_key(similarity):
+    rng = np.random.default_rng(8)
+    batch = lambda sets: pa.RecordBatch.from_pydict({"words": pa.array([sorted(s) for s in sets], pa.list_(pa.int32()))})
+    similar = 0
+    for _ in range(3000):
+        a = set(rng.choice(60, rng.integers(1, 30), replace=False).tolist())
+        b = a ^ set(rng.choice(60, rng.integers(0, 1 + len(a) // 2), replace=False).tolist())
+        if b and len(a & b) >= similarity * len(a | b) - 1e-9:
+            similar += 1
+            row, _, key = lines._keys(batch([a, b]), similarity)
+            assert set(key[row == 0]) & set(key[row == 1])
+    assert similar > 500
+
+
+def test_lines_that_share_single_words_are_not_compared(spark, monkeypatch):
+    """Lines of a small vocabulary share their rare words with many others of their size."""
+    compared = []
+    partners = lines._with_similar
+    monkeypatch.setattr(lines, "_with_similar", lambda left, *rest: compared.append(left.count()) or partners(left, *rest))
+    rng = np.random.default_rng(9)
+    texts = [" ".join(f"w{i}" for i in rng.choice(400, 30, replace=False)) for _ in range(6000)]
+    assert lines.similar_lines(docs(spark, texts)).count() == 0
+    assert compared[0] < len(texts) / 10
+
+
 def test_sizes_of_parts_differ_no_more_than_the_sets(spark):
     rng = np.random.default_rng(6)
     a, b = rng.integers(0, 1 << 62, 50), rng.integers(0, 1 << 62, 50)
