@@ -33,6 +33,7 @@ NEWLINE = 10
 BLOCK = 1 << 14  # buckets whose counts are moved together
 KEYS = 20  # about 2**KEYS keys of postings are held against each other at once
 COUNTS = 16  # parts of a set whose sizes, modulo 16, are kept
+WIDE = 4  # numbers of 64 parities each, for sets whose words are compared
 NEAREST = 128  # sets on either side that a posting is held against
 
 
@@ -66,19 +67,19 @@ def _classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "classes": [classes.tobytes()]})
 
 
-def word_frequency(documents: DataFrame) -> np.ndarray:
+def word_frequency(documents: DataFrame, folder: str | None = None) -> np.ndarray:
     """Frequency class of each word bucket, from all words of all documents: twice the
     binary logarithm of their count.  The table has 2**RARITY entries at any size."""
     counts = documents.select("text").mapInArrow(_count, "block int, counts binary").repartition("block")
     classes = np.zeros((1 << RARITY) // BLOCK * BLOCK, np.uint8).reshape(-1, BLOCK)  # it is sent to every executor
-    for row in counts.mapInArrow(_classes, "block int, classes binary").toArrow().to_pylist():
+    for row in stored(counts.mapInArrow(_classes, "block int, classes binary"), folder).toArrow().to_pylist():
         classes[row["block"]] = np.frombuffer(row["classes"], np.uint8)
     return classes.ravel()
 
 
 def _sets(batches: Iterator[pa.RecordBatch], classes: np.ndarray) -> Iterator[pa.RecordBatch]:
     """One row per line with words: its place, the key, sketch and size of its word set,
-    and 32 bits of each word's hash from the rarest on."""
+    and 32 bits of each word's hash from the rarest on, end to end as one value."""
     for rows, data, offsets in text_slices(batches):
         words, line, first = _line_words(data, offsets)
         if not len(words):
@@ -101,15 +102,26 @@ def _sets(batches: Iterator[pa.RecordBatch], classes: np.ndarray) -> Iterator[pa
         sketch = np.bitwise_xor.reduceat(np.uint64(1) << (spread >> np.uint64(58)), begin)
         inside = np.bincount(line * COUNTS + (spread & np.uint64(COUNTS - 1)).astype(np.int64), minlength=COUNTS * len(present))
         counts = ((inside.reshape(-1, COUNTS) & 15).astype(np.uint64) << np.arange(0, 4 * COUNTS, 4, dtype=np.uint64)).sum(1, dtype=np.uint64)
-        short = (spread >> np.uint64(32)).astype(np.uint32).view(np.int32)
+        short = (spread >> np.uint64(32)).astype(np.uint32)
         owner = np.searchsorted(first, present, "right") - 1
         yield pa.RecordBatch.from_arrays([
             rows.column(0).take(pa.array(owner)), pa.array((present - first[owner]).astype(np.int32)),
             pa.array(key.view(np.int64)), pa.array(sketch.view(np.int64)), pa.array(counts.view(np.int64)), pa.array(np.diff(ends).astype(np.int32)),
-            pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(short)),
+            pa.Array.from_buffers(pa.binary(), len(present), [None, pa.py_buffer((4 * ends).astype(np.int32)), pa.py_buffer(short)]),
         ], ["doc_id", "line", "key", "sketch", "counts", "size", "words"])
 
 
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches with ``words`` as lists of numbers; nothing is copied."""
+    for batch in batches:
+        at = batch.schema.get_field_index("words")
+        packed = batch.column(at).cast(pa.binary())
+        _, offsets, data = packed.buffers()
+        begin = np.frombuffer(offsets, np.int32)[packed.offset : packed.offset + len(packed) + 1] // 4 if len(packed) else np.zeros(1, np.int32)
+        words = pa.Array.from_buffers(pa.int32(), data.size // 4 if data else 0, [None, data or pa.py_buffer(b"")])
+        yield batch.set_column(at, "words", pa.ListArray.from_arrays(pa.array(begin), words))
+
+
 def _keys(batch: pa.RecordBatch, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """What the sets of a batch are posted under: row, place and 64-bit key of each posting.
 
@@ -148,7 +160,7 @@ def _dealt(batches: Iterator[pa.RecordBatch], similarity: float, bits: int) -> I
             yield pa.RecordBatch.from_pydict({"part": part[i : i + 1], "codes": [codes[i:j].astype(np.uint32).tobytes()]})
 
     keys, n = [], 0
-    for batch in batches:
+    for batch in _unpacked(batches):
         keys.append(_keys(batch, similarity)[2])
         n += len(keys[-1])
         if n >= 1 << 22:
@@ -179,7 +191,7 @@ def _repeated(batches: Iterator[pa.RecordBatch], slots: int) -> Iterator[pa.Reco
         yield marks(current, held)
 
 
-def _shared_keys(sets: DataFrame, similarity: float, words: int) -> np.ndarray:
+def _shared_keys(sets: DataFrame, similarity: float, words: int, folder: str) -> np.ndarray:
     """A bitmap by the first bits of a key, of those keys that several sets are posted
     under.  It has from 2**20 to 2**28 slots (32 MB), by the number of ``words`` in all
     sets; few others are marked too."""
@@ -188,7 +200,7 @@ def _shared_keys(sets: DataFrame, similarity: float, words: int) -> np.ndarray:
     dealt = sets.select("words").mapInArrow(lambda batches: _dealt(batches, similarity, bits), "part int, codes binary")
     found = dealt.repartition("part").sortWithinPartitions("part").mapInArrow(lambda batches: _repeated(batches, slots), "part int, bits binary")
     bitmap = np.zeros((1 << bits, (1 << slots) // 8), np.uint8)
-    for row in found.toArrow().to_pylist():
+    for row in stored(found, folder).toArrow().to_pylist():
         bitmap[row["part"]] = np.frombuffer(row["bits"], np.uint8)
     return bitmap.ravel()
 
@@ -197,7 +209,7 @@ def _postings(batches: Iterator[pa.RecordBatch], similarity: float, shared: np.n
     """Size, sketches and place of each set, once per key that other sets may have too;
     32 bits of the key as ``word``."""
     slots = (8 * len(shared)).bit_length() - 1
-    for batch in batches:
+    for batch in _unpacked(batches):
         row, place, key = _keys(batch, similarity)
         slot = (key >> np.uint64(64 - slots)).astype(np.int64)
         at = np.flatnonzero(shared[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1)
@@ -248,7 +260,7 @@ class _Columns:
     @staticmethod
     def apart(a: Column, b: Column) -> Column:
         part = lambda c, i: F.shiftrightunsigned(c, 4 * i).bitwiseAND(F.lit(15))
-        return sum((F.abs((part(a, i) - part(b, i) + 24) % 16 - 8) for i in range(COUNTS)), F.lit(0))
+        return sum((F.abs((part(a, i) - part(b, i) + 24).bitwiseAND(F.lit(15)) - 8) for i in range(COUNTS)), F.lit(0))
 
 
 def _with_partners(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
@@ -325,32 +337,65 @@ def _similar(a: Column, b: Column, a_size: Column, b_size: Column, similarity: f
     return F.size(F.array_intersect(a, b)) >= needed
 
 
+def _with_parities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches with ``words`` as lists, and the parities of 256 parts of each set."""
+    for batch in _unpacked(batches):
+        lists = batch.column(batch.schema.get_field_index("words"))
+        begin, words = lists.offsets.to_numpy(), lists.values.to_numpy().view(np.uint32)
+        words = words[begin[0] : begin[-1]]
+        bits = np.zeros((len(words), WIDE), np.uint64)
+        bits[np.arange(len(words)), words >> np.uint32(30)] = np.uint64(1) << (words >> np.uint32(24) & np.uint32(63)).astype(np.uint64)
+        parities = np.bitwise_xor.reduceat(bits, begin[:-1] - begin[0]) if len(batch) else bits
+        for i in range(WIDE):
+            batch = batch.append_column(f"wide{i}", pa.array(parities[:, i].view(np.int64)))
+        yield batch
+
+
+def _words_of(lines: DataFrame, places: DataFrame) -> DataFrame:
+    """Size, words and parities of the lines at ``places``, and of few others."""
+    found = marked(lines, places, ["doc_id", "line"]).where("marked").select("doc_id", "line", "size", "words")
+    kind = lines.schema["doc_id"].dataType.simpleString()
+    wide = "".join(f", wide{i} long" for i in range(WIDE))
+    return found.mapInArrow(_with_parities, f"doc_id {kind}, line int, size int, words array<int>{wide}").dropDuplicates(["doc_id", "line"])
+
+
 def _verified(lines: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
     """(doc_id, line) of each line ``a`` that is similar to ``b``, for ``pairs`` (a, b) of
     lines.  Two words of a pair count as one if 32 bits of their hashes agree."""
     places = pairs.select("a.*").union(pairs.select("b.*")).distinct()
-    sets = marked(lines, places, ["doc_id", "line"]).where("marked").select("doc_id", "line", "size", "words").dropDuplicates(["doc_id", "line"])
-    of = lambda name: sets.select(F.struct("doc_id", "line").alias(name), F.col("words").alias(f"{name}_words"), F.col("size").alias(f"{name}_size"))
+    sets = _words_of(lines, places)
+    # Both joins are by the columns that the sets are dealt by, so their words move once.
+    of = lambda name: sets.select(*(F.col(c).alias(f"{name}_{c}") for c in ("doc_id", "line", "words", "size")))
+    at = lambda name: (F.col(f"{name}.doc_id") == F.col(f"{name}_doc_id")) & (F.col(f"{name}.line") == F.col(f"{name}_line"))
     similar = _similar(*map(F.col, ("a_words", "b_words", "a_size", "b_size")), similarity)
-    return pairs.join(of("a"), "a").join(of("b"), "b").where(similar).select("a.*").distinct()
+    return pairs.join(of("a"), at("a")).join(of("b"), at("b")).where(similar).select("a.*").distinct()
 
 
 def _with_similar(left: DataFrame, posted: DataFrame, lines: DataFrame, similarity: float, folder: str) -> DataFrame:
     """(doc_id, line) of each line posted in ``left`` that is similar to an earlier one in
     ``posted``.  Semi-joins take the first such partner and make no pairs, however many
-    variants a line has: first by the filters alone, then, with the words of what is left,
-    by the similarity itself.  Postings meet by word and band of sizes: similar lines are
-    at most one band apart."""
+    variants a line has: first by the filters alone, then by more parities, then, with the
+    words of what is left, by the similarity itself.  Postings meet by word and band of
+    sizes: similar lines are at most one band apart."""
     band = F.floor(F.log("size") / (1e-6 - math.log(similarity)))
     sides = [{name: F.col(f"{side}.{name}") for name in ("size", "place", "sketch", "counts")} for side in "ab"]
-    meet = (F.col("a.word") == F.col("b.word")) & (F.col("a.band") == F.col("b.band")) & F.expr(
-        "struct(b.doc_id, b.line) < struct(a.doc_id, a.line)") & _may_match(*sides, similarity, _Columns)
+    before = (F.col("a.word") == F.col("b.word")) & (F.col("a.band") == F.col("b.band")) & F.expr(
+        "struct(b.doc_id, b.line) < struct(a.doc_id, a.line)")
+    meet = before & _may_match(*sides, similarity, _Columns)
+    posted = marked(posted, left.select("word").distinct(), ["word"]).where("marked").drop("marked")  # few words are left
     a, b = left.withColumn("band", F.explode(F.sequence(band - 1, band + 1))).alias("a"), posted.withColumn("band", band).alias("b")
     a, b = stored(a.join(b, meet, "left_semi"), folder), stored(b.join(a, meet, "left_semi"), folder)
     place = ["doc_id", "line"]
-    sets = marked(lines, a.select(place).union(b.select(place)).distinct(), place).where("marked").select(*place, "words").dropDuplicates(place)
+    sets = stored(_words_of(lines, a.select(place).union(b.select(place)).distinct()).drop("size"), folder)
+    # More parities rule out most of the pairs that still meet, so that few words are moved.
+    sizes = F.col("a.size") + F.col("b.size")
+    apart = sum((_Columns.differing(F.col(f"a.wide{i}"), F.col(f"b.wide{i}")) for i in range(WIDE)), F.lit(0))
+    near = before & (apart <= sizes - 2 * F.ceil(similarity / (1 + similarity) * sizes - 1e-9))
+    a, b = (side.join(sets.drop("words"), place).alias(name) for side, name in ((a, "a"), (b, "b")))
+    a, b = stored(a.join(b, near, "left_semi"), folder), stored(b.join(a, near, "left_semi"), folder)
+    words = sets.select(*place, "words")
     similar = _similar(F.col("a.words"), F.col("b.words"), *(side["size"] for side in sides), similarity)
-    return a.join(sets, place).alias("a").join(b.join(sets, place).alias("b"), meet & similar, "left_semi").select(place).distinct()
+    return a.join(words, place).alias("a").join(b.join(words, place).alias("b"), near & similar, "left_semi").select(place).distinct()
 
 
 def similar_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -361,18 +406,18 @@ def similar_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
 
 
 def _similar_lines(documents: DataFrame, similarity: float, folder: str) -> DataFrame:
-    classes = word_frequency(documents)
+    classes = word_frequency(documents, folder)
     kind = documents.schema["doc_id"].dataType.simpleString()
     place = F.struct("doc_id", "line")
     lines = stored(documents.where("doc_id is not null").select("doc_id", "text").mapInArrow(
         lambda batches: _sets(batches, classes),
-        f"doc_id {kind}, line int, key long, sketch long, counts long, size int, words array<int>"), folder)
+        f"doc_id {kind}, line int, key long, sketch long, counts long, size int, words binary"), folder)
     first = stored(lines.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("copies")), folder)
 
     # Post each set once: its first line, if it has copies.  The few copies that are
     # marked by chance do no harm, so their words need not be moved to leave them out.
     once = marked(lines, first.select("first.*"), ["doc_id", "line"]).where("marked")
-    keys = _shared_keys(once, similarity, lines.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0])
+    keys = _shared_keys(once, similarity, lines.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0], folder)
     posted = once.select("size", "sketch", "counts", "doc_id", "line", "words").mapInArrow(
         lambda batches: _postings(batches, similarity, keys),
         f"size int, sketch long, counts long, doc_id {kind}, line int, place int, word int")
@@ -385,12 +430,14 @@ def _similar_lines(documents: DataFrame, similarity: float, folder: str) -> Data
         f"{', '.join(f'{c} {t}' for c, t in posted.dtypes)}, b struct<apart:int,doc_id:{kind},line:int>, more boolean"), folder)
 
     # Most sets are similar to their closest partner; only the others are held against all.
-    pairs = stored(shared.where("b is not null").groupBy(place.alias("a")).agg(F.min("b").alias("b")).select(
-        "a", F.struct("b.doc_id", "b.line").alias("b")), folder)
+    unsure = shared.where("more or b is not null")
+    closest = stored(unsure.groupBy("doc_id", "line").agg(F.min("b").alias("b")).select(
+        "doc_id", "line", F.when(F.col("b").isNotNull(), F.struct("b.doc_id", "b.line")).alias("tried")), folder)
+    pairs = closest.where("tried is not null").select(place.alias("a"), F.col("tried").alias("b"))
     settled = stored(_verified(lines, pairs, similarity), folder)
     # A posting is done with if the verified partner was its only one.
-    tried = pairs.select("a.*", F.col("b").alias("tried"))
-    left = shared.where("more or b is not null").join(settled, ["doc_id", "line"], "left_anti").join(tried, ["doc_id", "line"], "left")
+    unsettled = stored(closest.join(settled, ["doc_id", "line"], "left_anti"), folder)
+    left = marked(unsure, unsettled, ["doc_id", "line"]).where("marked").drop("marked").join(unsettled, ["doc_id", "line"])
     left = stored(left.where("more or struct(b.doc_id, b.line) != tried").drop("b", "more", "tried"), folder)
     rest = _with_similar(left, shared.drop("b", "more"), lines, similarity, folder)
 

@@ -320,6 +320,19 @@ def test_sizes_of_parts_differ_no_more_than_the_sets(spark):
     assert sorted(r[0] for r in rows.select(lines._Columns.apart(F.col("a"), F.col("b"))).collect()) == sorted(expected)
 
 
+def test_parities_tell_sets_apart_before_their_words_are_compared():
+    rng = np.random.default_rng(10)
+    sets = [rng.integers(0, 1 << 32, n, np.uint32) for n in (1, 30, 40, 50)]
+    sets += [np.append(sets[3][:45], rng.integers(0, 1 << 32, 5, np.uint32))]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(5), "words": [s.tobytes() for s in sets]})
+    (found,) = lines._with_parities([batch.slice(1)])
+    assert [np.array(r["words"], np.int32).view(np.uint32).tolist() for r in found.to_pylist()] == [s.tolist() for s in sets[1:]]
+    wide = [sum((r[f"wide{i}"] % 2**64) << 64 * i for i in range(lines.WIDE)) for r in found.to_pylist()]
+    apart = lambda i, j: (wide[i - 1] ^ wide[j - 1]).bit_count()
+    assert 0 < apart(3, 4) <= 10 and all(40 < apart(i, j) <= len(sets[i]) + len(sets[j]) for i, j in ((1, 2), (1, 3), (2, 3)))
+    assert [b.num_rows for b in lines._with_parities([batch.slice(0, 0)])] == [0]
+
+
 def test_line_filters_agree_on_arrays_and_columns(spark):
     rng = np.random.default_rng(7)
     a, b = rng.integers(-(2**63), 2**63 - 1, (2, 500))
